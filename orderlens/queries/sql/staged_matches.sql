@@ -1,0 +1,6 @@
+-- Every pair of a production id and a staged row with the same filled keys.
+SELECT p.id, r.*
+FROM published_orders p
+JOIN raw_orders r
+    ON lower(nullif(trim(r.order_id, ' '), '')) = lower(trim(p.order_id, ' '))
+    AND lower(nullif(trim(r.customer_id, ' '), '')) = lower(trim(p.customer_id, ' '))
