@@ -14,7 +14,7 @@ from orderlens.functions.dates import parse_date, utc_stamp
 from orderlens.functions.keys import MATCH_KEY, missing_key_flag, order_identity
 from orderlens.functions.labels import clean_discount_code, clean_order_status, clean_payment_method
 from orderlens.functions.numbers import parse_money, parse_quantity
-from orderlens.functions.text import blank_to_null, is_missing
+from orderlens.functions.text import blank_to_null, is_missing, normalise
 from orderlens.operators.numbering import Numbered, number_rows
 from orderlens.operators.ranking import best_per_key
 from orderlens.plans.cities import with_clean_city, with_listed_zip
@@ -56,22 +56,24 @@ def clean_orders(
     An unreadable value becomes null and keeps its row; with ``strict`` it fails the job instead.
     For exports with one row per line item, name the item's column in ``extra_keys``.
     """
-    winners = latest_versions(staged, extra_keys=extra_keys)
+    items = {f"_{name}": normalise(name) for name in extra_keys}
+    winners = latest_versions(staged.withColumns(items), within=list(items)).drop(*items)
     cleaned = clean_values(winners, city_rules, city_zips, strict=strict)
     return cleaned.withColumn("data_quality_flags", missing_key_flag())
 
 
 def latest_versions(
-    staged: DataFrame, texts: Sequence[str] = ORDER_COLUMNS, extra_keys: Sequence[str] = ()
+    staged: DataFrame, texts: Sequence[str] = ORDER_COLUMNS, within: Sequence[str] = ()
 ) -> DataFrame:
     """The last loaded row of each order, unchanged. ``texts`` names the 15 staged columns.
 
     Ties go to the row whose texts sort first, so neither the order of the rows nor the way they
-    are split into batches changes the choice.
+    are split into batches changes the choice. Rows that differ in a ``within`` column do not
+    compete.
     """
     newest_first = [F.desc("loaded_at"), *[F.asc_nulls_last(name) for name in texts]]
     identified = staged.withColumn("_identity", order_identity(texts))
-    return best_per_key(identified, ["_identity", *extra_keys], newest_first).drop("_identity")
+    return best_per_key(identified, ["_identity", *within], newest_first).drop("_identity")
 
 
 def clean_values(

@@ -1,7 +1,7 @@
 """CSV order exports: one record per line, with the 15 order columns.
 
-Files are read line by line and each line is judged on its own before it is parsed. A CSV reader
-left to itself would guess at stray quotes and pass on a record with shifted fields.
+Files are read line by line and each line is judged on its own before it is split. Spark's CSV
+parser would guess at stray quotes and pass on shifted fields, and it drops NUL characters.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +14,6 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(ORDER_COLUMNS) - 1}}}\z"
-_CSV_OPTIONS = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 _PART_OF_EXPORT = r"/export=([^/]*)\.parts/[^/]*\z"
 
 
@@ -64,12 +59,13 @@ def good_rows(lines: DataFrame) -> DataFrame:
 
     Quoting is undone and an empty field is null. Spaces, case and leading zeros survive.
     """
-    fields = F.from_csv("line_text", LANDING.toDDL(), _CSV_OPTIONS)
-    others = [name for name in lines.columns if name != "line_text"]
+    line, fields, empty = F.col("line_text"), F.col("_fields"), F.lit("")
+    declared = {name: F.nullif(fields[place], empty) for place, name in enumerate(LANDING.names)}
     return (
-        lines.where(~is_skipped() & F.col("line_text").rlike(_RECORD))
-        .withColumn("fields", fields)
-        .select(*others, "fields.*")
+        lines.where(~is_skipped() & line.rlike(_RECORD))
+        .withColumn("_fields", _split(line))
+        .withColumns(declared)
+        .drop("line_text", "_fields")
     )
 
 
@@ -79,6 +75,16 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return lines.where(malformed).withColumnRenamed("line_text", "bad_line")
 
 
+def _split(record: Column) -> Column:
+    def unquote(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).otherwise(field)
+
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    unquoted = F.transform(as_written, unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
 def _name_lines(text: DataFrame) -> DataFrame:
     uri = F.col("_metadata.file_path")
     own_name = _unescape(F.substring_index(uri, "/", -1))

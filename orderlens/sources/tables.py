@@ -113,12 +113,12 @@ class AppendTable(StoredTable):
     def append(self, load_id: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Add the declared columns of ``rows``, unless the load is in; return it as stored."""
         if self.has(load_id):
-            return self._scan([self._part(load_id)])
+            return self.read(load_id)
         return self._publish(self._part(load_id), rows, check)
 
-    def read(self) -> DataFrame:
-        """The rows of all loads published so far."""
-        return self._scan(self.folder.names("load-"))
+    def read(self, load_id: str | None = None) -> DataFrame:
+        """The rows of all loads published so far, or of one."""
+        return self._scan(self.folder.names("load-") if load_id is None else [self._part(load_id)])
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of past and future loads, as a stream."""

@@ -63,7 +63,7 @@ def _corrections(earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
     contests = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
         arrivals.withColumn("sign", F.lit(1))
     )
-    winners = latest_versions(contests, extra_keys=["sign"])
+    winners = latest_versions(contests, within=["sign"])
     entries = clean_columns(winners, ["order_date", "total_price"]).select(
         order_month(), sign.alias("row_count"), (sign * F.col("total_price")).alias("revenue")
     )
