@@ -26,8 +26,9 @@ MONTH_NAMES = (
 _SHORT_NAMES = tuple(name[:3] for name in MONTH_NAMES)
 
 _YEAR = r"(?!0000)\d{4}"
-_MONTH_FIRST = rf"\A\d\d?/\d\d?/{_YEAR}\z"
-_YEAR_FIRST = rf"\A{_YEAR}([-/])\d\d?\1\d\d?\z"
+_MONTH = r"(?:0?[1-9]|1[0-2])"
+_MONTH_FIRST = rf"\A{_MONTH}/\d\d?/{_YEAR}\z"
+_YEAR_FIRST = rf"\A{_YEAR}([-/]){_MONTH}\1\d\d?\z"
 _MONTH_BY_NAME = rf"\A(?i:{'|'.join(_SHORT_NAMES + MONTH_NAMES)}) (\d\d?), {_YEAR}\z"
 
 

@@ -46,8 +46,7 @@ def parse_money(text: ColumnOrName) -> Column:
 
 def parse_plain_amount(text: ColumnOrName) -> Column:
     """Read what a database cast would: a sign, digits and one dot, rounded half up to cents."""
-    text = as_column(text)
-    return F.when(text.rlike(_PLAIN_AMOUNT), text.try_cast(PRICE))
+    return F.regexp_substr(text, F.lit(_PLAIN_AMOUNT)).try_cast(PRICE)
 
 
 def without_currency_code(text: ColumnOrName) -> Column:
@@ -57,7 +56,8 @@ def without_currency_code(text: ColumnOrName) -> Column:
 
 def with_accounting_sign(amount: Column, text: ColumnOrName) -> Column:
     """Negate ``amount`` if the text it was read from opens with a parenthesis."""
-    return F.when(as_column(text).startswith("("), -amount).otherwise(amount)
+    sign = F.when(as_column(text).startswith("("), -1).otherwise(1)
+    return (amount * sign.cast("decimal(1,0)")).cast(PRICE)
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

@@ -1,6 +1,8 @@
 """Trimming, comparing and dissecting text. A space is U+0020; tabs and the like are content."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def filled(*columns: str) -> Column:
+    """Whether none of the columns is null, in a form that Spark pushes down to the scan."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def fold(text: ColumnOrName) -> Column:
     """The form in which reports compare text: lower case, without trailing spaces."""
     return F.lower(F.rtrim(text))

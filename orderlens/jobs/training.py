@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import utc_stamp
-from orderlens.functions.text import normalise
+from orderlens.functions.text import filled, normalise
 from orderlens.models import categories, city_spellings, forecast, order_risk
 from orderlens.sources.scratch import pin
 from orderlens.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ def learn_city_spellings(
     is_training = F.col("reviewed_on") < F.lit(held_out_from)
     model = city_spellings.train(verdicts.where(is_training))
     spellings = verdicts.select("spelling").union(staged.select(normalise("city")))
-    predictions = pin(city_spellings.predict(model, spellings.dropna().distinct()))
+    predictions = pin(city_spellings.predict(model, spellings.where(filled("spelling")).distinct()))
     quality = city_spellings.evaluate(
         predictions, verdicts.where(~is_training), verdicts.where(is_training)
     )

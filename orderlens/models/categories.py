@@ -7,7 +7,7 @@ words suggest; model numbers say nothing about a category and are left out.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import fold
+from orderlens.functions.text import filled, fold
 from orderlens.models.classifier import accuracy, classify, train_classifier
 from orderlens.operators.joins import join_lookup
 from orderlens.operators.ranking import best_per_key
@@ -17,7 +17,7 @@ from orderlens.sources.scratch import pin
 def named_rows(orders: DataFrame) -> DataFrame:
     """The rows that have a product name, with name and category in their compared form."""
     folded = {name: fold(name) for name in ("product_name", "product_category")}
-    return orders.dropna(subset="product_name").withColumns(folded)
+    return orders.where(filled("product_name")).withColumns(folded)
 
 
 def predict(training: DataFrame, rows: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def predict(training: DataFrame, rows: DataFrame) -> DataFrame:
 def evaluate(predicted: DataFrame) -> DataFrame:
     """The accuracy on the predicted rows that have a category of their own."""
     correct = F.col("product_category").eqNullSafe(F.col("predicted_category"))
-    return accuracy(predicted.dropna(subset="product_category"), correct, F.col("seen"))
+    return accuracy(predicted.where(filled("product_category")), correct, F.col("seen"))
 
 
 def _words() -> Column:

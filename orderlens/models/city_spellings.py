@@ -10,14 +10,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import character_grams, normalise
+from orderlens.functions.text import character_grams, filled, normalise
 from orderlens.models.classifier import accuracy, classify, train_classifier
 from orderlens.operators.joins import join_lookup
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
     """The reviews that have a spelling, with it in lower case and trimmed."""
-    return reviews.withColumn("spelling", normalise("spelling")).dropna(subset="spelling")
+    return reviews.withColumn("spelling", normalise("spelling")).where(filled("spelling"))
 
 
 def train(training: DataFrame) -> PipelineModel | None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_from_number, month_number
 from orderlens.functions.measures import money_total, revenue, row_count, total
-from orderlens.functions.text import fold
+from orderlens.functions.text import filled, fold
 from orderlens.sources.scratch import pin
 
 YEAR = 12
@@ -41,7 +41,7 @@ def forecast_revenue(orders: DataFrame, start: date, months: int = 6) -> Forecas
     first = (start.year - 1970) * YEAR + start.month - 1
     month, amount = F.col("month"), F.col("revenue")
     monthly = pin(
-        orders.dropna(subset="order_date")
+        orders.where(filled("order_date"))
         .groupBy(
             fold("product_category").alias("product_category"),
             month_number("order_date").alias("month"),
@@ -64,7 +64,7 @@ def forecast_revenue(orders: DataFrame, start: date, months: int = 6) -> Forecas
             money_total(amount).alias("actual_revenue"),
             (F.sum("year_revenue") / YEAR).alias("baseline_revenue"),
         )
-        .dropna(subset="forecast_revenue")
+        .where(filled("forecast_revenue"))
     )
     return Forecast(rows.drop("baseline_revenue"), _errors(rows))
 

@@ -1,7 +1,7 @@
 """How likely an order is to be cancelled or returned, from what is known when it is placed.
 
-A logistic regression on category, payment method, discount code and unit price. Status, ship
-date, quantity, total and creation time can give the outcome away and are never inputs.
+A logistic regression on category, payment method, discount and unit price. Status, ship date,
+quantity, total and creation time can give the outcome away and are never inputs.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.labels import is_one_of
 from orderlens.functions.measures import total
-from orderlens.functions.text import fold
+from orderlens.functions.text import filled, fold
 from orderlens.sources.scratch import pin
 
 FAILED_STATUSES = ("Cancelled", "Returned")
 
-# Most discount codes are used once, so codes share this many weights.
-CODE_BUCKETS = 256
 FEATURES = 1 << 12
+REGULARISATION = 0.01
 
-# Each weight is pulled towards zero as strongly as a few dozen orders would pull it.
-PRIOR_STRENGTH = 10.0
+# Many discount codes are used once, so a code counts by the size that it advertises, as in SAVE10.
+_DISCOUNT_SIZE = r"\A\D+(\d\d?) *\z"
 
 
 def failed() -> Column:
@@ -46,16 +45,15 @@ def train(orders: DataFrame) -> PipelineModel:
     inputs = _inputs()
     observed = (
         orders.withColumns({**inputs, "label": failed().cast("double")})
-        .dropna(subset="label")
+        .where(filled("label"))
         .groupBy(*inputs, "label")
         .agg(F.count("*").cast("double").alias("weight"))
     )
     prior = orders.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 0.5D AS weight")
     cells = pin(observed.unionByName(prior, allowMissingColumns=True))
-    penalty = PRIOR_STRENGTH / cells.agg(F.sum("weight")).first()[0]
     stages = [
         FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=FEATURES),
-        LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-5),
+        LogisticRegression(weightCol="weight", regParam=REGULARISATION, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(cells)
 
@@ -69,7 +67,7 @@ def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
 def evaluate(scored: DataFrame) -> DataFrame:
     """One row: the scored orders with a known outcome and the area under their ROC curve."""
     label = F.col("failed").cast("double").alias("label")
-    cells = pin(scored.dropna(subset="failed").groupBy(label, "risk").count())
+    cells = pin(scored.where(filled("failed")).groupBy(label, "risk").count())
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="count", numBins=0)
     both_outcomes = cells.select("label").distinct().count() == 2
     area = F.lit(evaluator.evaluate(cells) if both_outcomes else None).cast("double")
@@ -77,11 +75,12 @@ def evaluate(scored: DataFrame) -> DataFrame:
 
 
 def _inputs() -> dict[str, Column]:
-    price = F.col("unit_price")
+    price, discount = F.col("unit_price"), F.regexp_extract("discount_code", _DISCOUNT_SIZE, 1)
     return {
         "category": fold("product_category"),
         "payment": fold("payment_method"),
-        "code_bucket": F.pmod(F.xxhash64(fold("discount_code")), CODE_BUCKETS).cast("string"),
+        "has_code": F.isnotnull("discount_code"),
+        "discount": F.when(discount != "", discount.cast("double")),
         "price_missing": price.isNull(),
         "price_level": F.round(F.log1p(F.abs(price)) * 2) / 2,
     }

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.text import filled
 from orderlens.plans.customers import customer_totals
 from orderlens.sources.scratch import pin
 
@@ -20,7 +21,7 @@ def segment_customers(orders: DataFrame, segments: int = 5) -> DataFrame:
     Orders and revenue enter as logarithms, so that a few large accounts do not get segments of
     their own, and all three are standardised. Segments are numbered by rising revenue.
     """
-    customers = pin(customer_totals(orders.dropna(subset="order_date")))
+    customers = pin(customer_totals(orders.where(filled("order_date"))))
     day = F.unix_date("last_order_date")
     traits = [-day, F.log1p("orders"), F.log1p(F.greatest("revenue", F.lit(0)))]
     count, last_day, means, spreads = customers.agg(

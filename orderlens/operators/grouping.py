@@ -43,6 +43,20 @@ def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> D
     return rows.unpivot(list(keep), list(columns), "column_name", "value")
 
 
+def cell_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``column_name`` and exact ``value`` with its ``row_count``, from one scan.
+
+    Values repeat a lot, so whatever is worked out from these costs far less than per cell.
+    """
+    name = F.lit(list(columns))[F.col("place")].alias("column_name")
+    return (
+        rows.select(F.posexplode(F.array(*columns)).alias("place", "value"))
+        .groupBy("place", "value")
+        .count()
+        .select(name, "value", F.col("count").alias("row_count"))
+    )
+
+
 def column_list(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     """One ``column_name`` row per name, to keep a per-column report whole on an empty table."""
     names = F.explode(F.lit(list(columns))).alias("column_name")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,30 +17,38 @@ def aggregate_slices(
 
     There is one grouping set per mask. A set bit rolls a dimension up, with the first dimension
     in the highest bit as in ``grouping_id``, and the result shows the mask in ``rolled_up``.
+    The dimensions are meant to have few values, as a dashboard's filters do.
 
     ``cube`` with ``count_distinct`` would shuffle one copy of the rows per grouping set and
-    counted column. Here the sums are rolled up from the finest cells, and each id is shuffled
-    with the distinct cells it occurs in, then spread over the grouping sets and counted inside
-    its partition. The shuffled volume is the same for 16 sets as for one, and the hottest id
-    contributes at most one row per cell.
+    counted column. Here each id is shuffled with the distinct finest cells it occurs in, so the
+    volume is the same for 16 sets as for one and the hottest id has one row per cell at most. An
+    id with one cell adds up like a sum and is rolled up with its cell. Only the other ids are
+    spread over the grouping sets, and they are made distinct inside their partition.
     """
     slice_key = ["rolled_up", *dimensions]
-    cells = rows.groupBy(*dimensions).agg(*[F.sum(name).alias(name) for name in summed])
+    every_set, mask = F.lit(list(masks)), F.col("rolled_up")
     sightings = (
-        rows.unpivot(list(dimensions), list(counted), "_counted", "_id")
-        .where(F.col("_id").isNotNull())
+        rows.select(*dimensions, F.posexplode(F.array(*counted)).alias("_column", "_id"))
+        .where(F.isnotnull("_id"))
         .distinct()
-        .repartition("_id")
+        .withColumn("_hash", F.xxhash64("_column", "_id"))
+        .withColumn("_cells", F.count("*").over(Window.partitionBy("_hash")))
     )
-    members = _spread(sightings, dimensions, masks).distinct().drop("_id")
+    # A null mask marks figures that are still to be rolled up.
+    own_sets = F.when(F.col("_cells") > 1, every_set).otherwise(F.array(F.lit(None)))
+    counts = (
+        _spread(sightings, dimensions, own_sets)
+        .drop("_cells")
+        .distinct()
+        .groupBy(*slice_key)
+        .agg(*[F.count_if(F.col("_column") == n).alias(name) for n, name in enumerate(counted)])
+    )
+    sums = rows.groupBy(*dimensions).agg(*[F.sum(name).alias(name) for name in summed])
+    figures = sums.unionByName(counts, allowMissingColumns=True)
     return (
-        _spread(cells, dimensions, masks)
-        .unionByName(members, allowMissingColumns=True)
+        _spread(figures, dimensions, F.when(mask.isNull(), every_set).otherwise(F.array(mask)))
         .groupBy(*slice_key)
-        .agg(
-            *[F.sum(name).alias(name) for name in summed],
-            *[F.count_if(F.col("_counted") == name).alias(name) for name in counted],
-        )
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*summed, *counted)])
     )
 
 
@@ -53,10 +61,10 @@ def _bits(dimensions: Sequence[str]) -> dict[str, int]:
     return {name: 1 << place for place, name in enumerate(reversed(dimensions))}
 
 
-def _spread(cells: DataFrame, dimensions: Sequence[str], masks: Sequence[int]) -> DataFrame:
-    mask = F.col("rolled_up")
+def _spread(cells: DataFrame, dimensions: Sequence[str], masks: Column) -> DataFrame:
+    """One copy of each row per mask, with null in the dimensions that the mask rolls up."""
     shown = {
-        name: F.when(mask.bitwiseAND(bit) == 0, F.col(name))
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) != 0, None).otherwise(F.col(name))
         for name, bit in _bits(dimensions).items()
     }
-    return cells.withColumn("rolled_up", F.explode(F.lit(list(masks)))).withColumns(shown)
+    return cells.withColumn("rolled_up", F.explode(masks)).withColumns(shown)

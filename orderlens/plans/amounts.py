@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.measures import money_total, row_count
+from orderlens.functions.measures import money_total
 from orderlens.functions.numbers import (
     MONEY_SIGNS,
     parse_money,
@@ -16,7 +16,7 @@ from orderlens.functions.numbers import (
     without_currency_code,
 )
 from orderlens.functions.text import delete_each, fold
-from orderlens.operators.grouping import melt
+from orderlens.operators.grouping import cell_counts, melt
 from orderlens.operators.joins import join_lookup
 from orderlens.operators.quantiles import cumulative_histogram, quantile_columns
 from orderlens.plans.legacy import price_as_written
@@ -56,14 +56,6 @@ def price_preview(staged: DataFrame, count: int = 20) -> DataFrame:
 
 def price_rule_differences(staged: DataFrame) -> DataFrame:
     """How many prices, and how much money, the corrected and the legacy rules read differently."""
-    readings = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            parse_money(name).alias("corrected"),
-            price_as_written(name).alias("as_written"),
-        ).alias(name)
-        for name in PRICE_COLUMNS
-    ]
     corrected, as_written = F.col("corrected"), F.col("as_written")
     outcome = (
         F.when(corrected == as_written, "same")
@@ -72,14 +64,20 @@ def price_rule_differences(staged: DataFrame) -> DataFrame:
         .when(as_written.isNotNull(), "only as written")
         .otherwise("neither")
     )
+    legacy_readings = [
+        F.when(F.col("column_name") == name, price_as_written(name, "value"))
+        for name in PRICE_COLUMNS
+    ]
+    rows = F.col("row_count")
     return (
-        staged.select(*readings)
-        .select(F.inline(F.array(*PRICE_COLUMNS)))
+        cell_counts(staged, PRICE_COLUMNS)
+        .withColumn("corrected", parse_money("value"))
+        .withColumn("as_written", F.coalesce(*legacy_readings))
         .groupBy("column_name", outcome.alias("outcome"))
         .agg(
-            row_count(),
-            money_total(corrected).alias("corrected_sum"),
-            money_total(as_written).alias("as_written_sum"),
+            F.sum(rows).alias("row_count"),
+            money_total(corrected * rows).alias("corrected_sum"),
+            money_total(as_written * rows).alias("as_written_sum"),
         )
     )
 

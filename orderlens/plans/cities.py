@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import row_count, total
-from orderlens.functions.text import blank_to_null, fold, normalise
+from orderlens.functions.text import blank_to_null, filled, fold, normalise
 from orderlens.operators.grouping import distinct_spellings
 from orderlens.operators.joins import join_lookup
 from orderlens.operators.patterns import matching_rules, with_winning_rule
@@ -37,7 +37,7 @@ def with_known_city(orders: DataFrame, city_zips: DataFrame) -> DataFrame:
 def listed_zips(city_zips: DataFrame) -> DataFrame:
     """One ``zip_code`` per ``city_key``. The list has no key, so the smallest code is taken."""
     return (
-        city_zips.dropna(subset=["city", "zip_code"])
+        city_zips.where(filled("city", "zip_code"))
         .groupBy(fold("city").alias("city_key"))
         .agg(F.min("zip_code").alias("zip_code"))
     )
@@ -45,14 +45,14 @@ def listed_zips(city_zips: DataFrame) -> DataFrame:
 
 def known_cities(city_zips: DataFrame) -> DataFrame:
     """One spelling, ``known_city``, per ``city_key`` of the list."""
-    listed = distinct_spellings(city_zips.dropna(subset="city"), ["city"])
+    listed = distinct_spellings(city_zips.where(filled("city")), ["city"])
     return listed.select(fold("city").alias("city_key"), F.col("city").alias("known_city"))
 
 
 def zip_conflicts(city_zips: DataFrame) -> DataFrame:
     """The cities listed with more than one code, and the code that is used."""
     return (
-        city_zips.dropna(subset=["city", "zip_code"])
+        city_zips.where(filled("city", "zip_code"))
         .groupBy(fold("city").alias("city"))
         .agg(F.count_distinct("zip_code").alias("code_count"), F.min("zip_code").alias("code_used"))
         .where(F.col("code_count") > 1)
@@ -66,7 +66,7 @@ def spelling_counts(staged: DataFrame) -> DataFrame:
         .count()
         .groupBy(normalise("city").alias("spelling"))
         .agg(F.min(F.trim("city")).alias("original"), F.sum("count").alias("row_count"))
-        .dropna(subset="spelling")
+        .where(filled("spelling"))
     )
 
 
@@ -79,7 +79,7 @@ def rule_preview(staged: DataFrame, city_rules: DataFrame, batch: str | None = N
     spellings = spelling_counts(staged)
     if batch is not None:
         ranges = city_rules.where(F.col("batch") == batch).withColumn("pattern", F.lit("%"))
-        covered = with_winning_rule(spellings, "spelling", ranges).dropna(subset="rule")
+        covered = with_winning_rule(spellings, "spelling", ranges).where(filled("rule"))
         spellings = covered.drop("rule")
     return with_winning_rule(spellings, "spelling", city_rules).select(
         "original",
@@ -153,7 +153,7 @@ def zip_agreement(staged: DataFrame, city_rules: DataFrame, city_zips: DataFrame
     pairs = staged.groupBy("city", "zip_code").agg(row_count())
     pairs = pairs.withColumn("exported", normalise("zip_code"))
     cleaned = with_clean_city(pairs, city_rules)
-    listed = with_listed_zip(cleaned, city_zips).dropna(subset="zip_code")
+    listed = with_listed_zip(cleaned, city_zips).where(filled("zip_code"))
     exported, rows = F.col("exported"), F.col("row_count")
     agrees = exported == F.lower(F.trim("zip_code"))
     return listed.groupBy(fold("city").alias("city"), "zip_code").agg(

@@ -72,7 +72,9 @@ def latest_versions(
     compete.
     """
     newest_first = [F.desc("loaded_at"), *[F.asc_nulls_last(name) for name in texts]]
-    identified = staged.withColumn("_identity", order_identity(texts))
+    # Exploding a single value hides how the identity derives from 15 columns. Otherwise the
+    # optimiser infers 2^15 constraints as soon as a later step copies or renames them.
+    identified = staged.withColumn("_identity", F.explode(F.array(order_identity(texts))))
     return best_per_key(identified, ["_identity", *within], newest_first).drop("_identity")
 
 

@@ -16,7 +16,7 @@ from orderlens.functions.measures import (
     total,
 )
 from orderlens.functions.numbers import ratio
-from orderlens.functions.text import fold, normalise
+from orderlens.functions.text import filled, fold, normalise
 from orderlens.operators.components import connected_components
 from orderlens.operators.grouping import fill_gaps
 from orderlens.operators.joins import join_lookup
@@ -27,7 +27,7 @@ from orderlens.schemas import KEY_COLUMNS, REVENUE
 def customer_totals(orders: DataFrame) -> DataFrame:
     """Each customer's orders, revenue, and first and last order date."""
     return (
-        orders.dropna(subset="customer_id")
+        orders.where(filled("customer_id"))
         .groupBy(_customer())
         .agg(
             order_count(),
@@ -55,7 +55,7 @@ def order_trend(orders: DataFrame) -> DataFrame:
     """Orders, customers, first-time customers and average order value per month."""
     first_month = F.min("order_month").over(Window.partitionBy("customer_id"))
     customer_months = (
-        orders.dropna(subset="customer_id")
+        orders.where(filled("customer_id"))
         .select(_customer(), order_month())
         .distinct()
         .withColumn("is_new", F.col("order_month") == first_month)
@@ -80,7 +80,7 @@ def cohorts(orders: DataFrame) -> DataFrame:
     month, cohort = F.col("month"), F.col("cohort")
     cohort_size = F.max("customers").over(Window.partitionBy(cohort))
     return (
-        orders.dropna(subset=["customer_id", "order_date"])
+        orders.where(filled("customer_id", "order_date"))
         .groupBy(_customer(), month_number("order_date").alias("month"))
         .agg(revenue())
         .withColumn("cohort", F.min(month).over(Window.partitionBy("customer_id")))
@@ -107,7 +107,7 @@ def rolling_sales(orders: DataFrame, days: int = 30) -> DataFrame:
     starts = F.struct(day, F.lit(1).alias("change"))
     ends = F.struct(F.least(day + days, F.col("next_day")).alias("day"), F.lit(-1).alias("change"))
     changes = _active_days(orders).select(F.inline(F.array(starts, ends)))
-    takings = orders.dropna(subset="order_date").groupBy(_day()).agg(revenue())
+    takings = orders.where(filled("order_date")).groupBy(_day()).agg(revenue())
     last_day = F.max(F.when(F.isnotnull("revenue"), day)).over(Window.partitionBy())
     daily = (
         takings.unionByName(changes, allowMissingColumns=True)
@@ -134,7 +134,7 @@ def linked_customers(staged: DataFrame) -> DataFrame:
     ids as linking all pairs would.
     """
     ids = staged.select(*[normalise(name).alias(name) for name in KEY_COLUMNS])
-    pairs = ids.dropna().distinct()
+    pairs = ids.where(filled(*KEY_COLUMNS)).distinct()
     shared_orders = (
         pairs.groupBy(F.xxhash64("order_id"), "order_id")
         .agg(F.min("customer_id").alias("smallest"), F.count("*").alias("customers"))
@@ -147,7 +147,7 @@ def linked_customers(staged: DataFrame) -> DataFrame:
         F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")
     )
     linked = join_lookup(members, groups, ["component"], "inner")
-    customers = ids.select("customer_id").dropna().distinct()
+    customers = ids.select("customer_id").where(filled("customer_id")).distinct()
     return customers.join(linked, "customer_id", "left").select(
         "customer_id",
         F.coalesce("group_id", "customer_id").alias("group_id"),
@@ -167,7 +167,7 @@ def _active_days(orders: DataFrame) -> DataFrame:
     """Each ``day`` on which a customer ordered, with the ``next_day`` on which they did."""
     timeline = Window.partitionBy("customer_id").orderBy("day")
     return (
-        orders.dropna(subset=["customer_id", "order_date"])
+        orders.where(filled("customer_id", "order_date"))
         .select(_customer(), _day())
         .distinct()
         .withColumn("next_day", F.lead("day").over(timeline))

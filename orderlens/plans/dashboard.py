@@ -66,4 +66,4 @@ def _measures(orders: DataFrame, masks: Sequence[int]) -> DataFrame:
         fold("customer_id").alias("customers"),
     )
     slices = aggregate_slices(facts, DIMENSIONS, masks, ["revenue"], ["orders", "customers"])
-    return slices.withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast(REVENUE))
+    return slices.withColumn("revenue", F.col("revenue").cast(REVENUE))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import month_start, parse_date
 from orderlens.functions.labels import clean_order_status
 from orderlens.functions.measures import total
-from orderlens.functions.text import normalise
+from orderlens.functions.text import filled, normalise
 from orderlens.operators.quantiles import cumulative_histogram, quantile_columns
 from orderlens.operators.ranking import best_per_key
 from orderlens.schemas import KEY_COLUMNS
@@ -24,7 +24,7 @@ def status_history(staged: DataFrame) -> DataFrame:
         *[normalise(name).alias(name) for name in KEY_COLUMNS],
         clean_order_status("order_status").alias("order_status"),
         "loaded_at",
-    ).dropna()
+    ).where(filled(*KEY_COLUMNS, "order_status"))
     per_load = best_per_key(sightings, [*KEY_COLUMNS, "loaded_at"], ["order_status"])
     timeline = Window.partitionBy(F.xxhash64(*KEY_COLUMNS), *KEY_COLUMNS).orderBy("loaded_at")
     return (
@@ -49,7 +49,7 @@ def arrival_lags(staged: DataFrame, late_after_days: int = 14) -> DataFrame:
         *[normalise(name).alias(name) for name in KEY_COLUMNS],
         parse_date("order_date").alias("order_date"),
         "loaded_at",
-    ).dropna(subset=KEY_COLUMNS)
+    ).where(filled(*KEY_COLUMNS))
     earliest_readable = [F.isnull("order_date"), "loaded_at", "order_date"]
     lags = best_per_key(dated, KEY_COLUMNS, earliest_readable).select(
         month_start("order_date").alias("order_month"),

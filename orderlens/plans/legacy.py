@@ -62,9 +62,12 @@ def clean_orders_as_written(
     return with_listed_zip(_with_city_as_written(dated, city_rules), city_zips)
 
 
-def price_as_written(column: str) -> Column:
-    """Read a price the legacy way: ``1.234,56`` is 123456 as a unit price and 1.23 as a total."""
-    text = F.col(column)
+def price_as_written(column: str, source: str | None = None) -> Column:
+    """Read a price the legacy way: ``1.234,56`` is 123456 as a unit price and 1.23 as a total.
+
+    The rule is that of the price ``column``. The text is too, unless ``source`` names another.
+    """
+    text = F.col(source or column)
     stripped = without_currency_code(delete_each(text, MONEY_SIGNS))
     dot = F.when(text.like(DOTS_ARE_GROUPING[column]), "").otherwise(".")
     return with_accounting_sign(parse_plain_amount(F.replace(stripped, F.lit("."), dot)), text)

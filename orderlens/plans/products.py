@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import money_total, revenue, row_count, total
-from orderlens.functions.text import fold
+from orderlens.functions.text import filled, fold
 from orderlens.operators.grouping import melt
 from orderlens.operators.ranking import top_per_key, top_rows
 from orderlens.plans.cleaning import clean_columns
@@ -19,7 +19,7 @@ def product_master(staged: DataFrame) -> DataFrame:
 
 def commonest_attributes(rows: DataFrame) -> DataFrame:
     """Per product, its most frequent category and name, and how many of each compete."""
-    variants = rows.dropna(subset="product_id").groupBy(*PRODUCT_COLUMNS).agg(row_count())
+    variants = rows.where(filled("product_id")).groupBy(*PRODUCT_COLUMNS).agg(row_count())
     votes = (
         melt(variants, ["product_category", "product_name"], keep=["product_id", "row_count"])
         .withColumns({"product_key": fold("product_id"), "folded": fold("value")})
@@ -73,7 +73,7 @@ def best_sellers_by_category(orders: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` products with the highest revenue in each month and category."""
     group = ["order_month", "product_category"]
     products = (
-        orders.dropna(subset=["order_date", "product_id"])
+        orders.where(filled("order_date", "product_id"))
         .groupBy(order_month(), *[fold(c).alias(c) for c in ("product_category", "product_id")])
         .agg(revenue())
     )

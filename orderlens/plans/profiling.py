@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.measures import row_count, total
-from orderlens.functions.text import fold, shape
-from orderlens.operators.grouping import column_list, melt, sum_by_text
+from orderlens.functions.measures import total
+from orderlens.functions.text import filled, fold, shape
+from orderlens.operators.grouping import cell_counts, column_list, sum_by_text
 from orderlens.operators.numbering import number_rows
 from orderlens.operators.ranking import rank_by_count, top_rows
 from orderlens.schemas import TEXT_WIDTH
@@ -25,7 +25,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def text_profile(rows: DataFrame, columns: Sequence[str], width: int = TEXT_WIDTH) -> DataFrame:
     """Per text column: its place, nulls, blanks, padding, distinct values and over-long values."""
-    value, trimmed = F.col("value"), F.trim("value")
+    value, trimmed, count = F.col("value"), F.trim("value"), F.col("row_count")
     flaws = {
         "null_rows": value.isNull(),
         "blank_rows": trimmed == "",
@@ -33,12 +33,12 @@ def text_profile(rows: DataFrame, columns: Sequence[str], width: int = TEXT_WIDT
         "over_width_rows": F.length(value) > width,
     }
     per_value = (
-        melt(rows, columns)
+        cell_counts(rows, columns)
         .groupBy("column_name", fold(value).alias("folded"))
         .agg(
-            F.count("*").alias("total_rows"),
+            F.sum(count).alias("total_rows"),
             F.max(F.length(value)).alias("max_length"),
-            *[F.count_if(flaw).alias(name) for name, flaw in flaws.items()],
+            *[F.sum(F.when(flaw, count)).alias(name) for name, flaw in flaws.items()],
         )
     )
     place = F.array_position(F.lit(rows.columns), F.col("column_name"))
@@ -76,8 +76,7 @@ def column_domains(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     distributed sort, and each column's first number is subtracted afterwards.
     """
     values = (
-        melt(rows, columns)
-        .distinct()
+        cell_counts(rows, columns)
         .groupBy("column_name", fold("value").alias("folded"))
         .agg(F.min("value").alias("raw_value"))
     )
@@ -108,10 +107,8 @@ def most_frequent(rows: DataFrame, column: str, count: int = 20) -> DataFrame:
 def value_shapes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The formats that occur in each column, with their rows, distinct texts and an example."""
     return (
-        melt(rows, columns)
-        .dropna(subset="value")
-        .groupBy("column_name", "value")
-        .agg(row_count())
+        cell_counts(rows, columns)
+        .where(filled("value"))
         .groupBy("column_name", shape("value").alias("shape"))
         .agg(
             F.sum("row_count").alias("row_count"),

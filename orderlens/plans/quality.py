@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.keys import MATCH_KEY, lacks_key, match_key, missing_key_flag
 from orderlens.functions.labels import ORDER_STATUSES, PAYMENT_METHODS, is_one_of
 from orderlens.functions.measures import row_count, total
-from orderlens.functions.text import fold, names_where
+from orderlens.functions.text import filled, fold, names_where
 from orderlens.operators.joins import join_lookup, mark_present
 from orderlens.plans.cities import with_known_city
 from orderlens.plans.cleaning import PARSERS, clean_columns, is_unreadable
@@ -57,7 +57,7 @@ def key_conflicts(staged: DataFrame) -> DataFrame:
     column disagrees if its least and greatest value differ or only some versions fill it, which
     needs no list of an order's versions, however many there are.
     """
-    keyed = staged.withColumns(match_key()).dropna(subset=MATCH_KEY)
+    keyed = staged.withColumns(match_key()).where(filled(*MATCH_KEY))
     repeated = (
         keyed.groupBy(*MATCH_KEY)
         .agg(row_count(), F.count_distinct("loaded_at").alias("load_count"))

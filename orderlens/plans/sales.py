@@ -20,7 +20,7 @@ from orderlens.functions.measures import (
     total,
 )
 from orderlens.functions.numbers import ratio
-from orderlens.functions.text import fold
+from orderlens.functions.text import filled, fold
 from orderlens.operators.grouping import aggregate_by_text, fill_gaps, sum_by_text
 from orderlens.operators.quantiles import cumulative_histogram, quantile_columns
 from orderlens.plans.cities import known_cities, with_known_city
@@ -60,7 +60,7 @@ def monthly_revenue_shift(before: DataFrame, after: DataFrame) -> DataFrame:
 def revenue_peaks(orders: DataFrame) -> DataFrame:
     """Every month's revenue, its change, and whether it beats both neighbouring months."""
     month = month_number("order_date").alias("month")
-    series = fill_gaps(orders.dropna(subset="order_date").groupBy(month).agg(revenue()), "month")
+    series = fill_gaps(orders.where(filled("order_date")).groupBy(month).agg(revenue()), "month")
     amount, calendar = F.col("revenue"), Window.orderBy("month")
     previous, following = F.lag(amount).over(calendar), F.lead(amount).over(calendar)
     return series.select(
@@ -120,7 +120,7 @@ def payment_channels(orders: DataFrame) -> DataFrame:
 def fulfilment_rate(orders: DataFrame) -> DataFrame:
     """One row: all orders, those with a delivered row, and the share they make up."""
     return (
-        orders.dropna(subset="order_id")
+        orders.where(filled("order_id"))
         .groupBy(fold("order_id"))
         .agg(F.bool_or(is_one_of("order_status", ["Delivered"])).alias("delivered"))
         .agg(F.count("*").alias("orders"), F.count_if("delivered").alias("delivered_orders"))

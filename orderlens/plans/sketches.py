@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import fold
+from orderlens.functions.text import filled, fold
 from orderlens.operators.grouping import melt
 from orderlens.plans.sales import order_month
 from orderlens.schemas import PRICE, PRICE_COLUMNS
@@ -40,7 +40,7 @@ def monthly_id_sketches(orders: DataFrame) -> DataFrame:
     """Per month, a sketch of the order ids and one of the customer ids, a few kilobytes each."""
     ids = {"order_ids": "order_id", "customer_ids": "customer_id"}
     return (
-        orders.dropna(subset="order_date")
+        orders.where(filled("order_date"))
         .groupBy(order_month(), _lane())
         .agg(*[_distinct_sketch(column).alias(name) for name, column in ids.items()])
         .groupBy("order_month")
@@ -84,7 +84,7 @@ def price_quantiles(orders: DataFrame, percents: Sequence[int] = (1, 25, 50, 75,
     categorised = orders.withColumn("product_category", fold("product_category"))
     return (
         melt(categorised, PRICE_COLUMNS, keep=["product_category"])
-        .dropna(subset="value")
+        .where(filled("value"))
         .groupBy(*group, _lane())
         .agg(F.kll_sketch_agg_bigint(cents, QUANTILE_SIZE).alias("sketch"))
         .groupBy(*group)
@@ -112,7 +112,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
     return (
         melt(rows, columns)
-        .dropna(subset="value")
+        .where(filled("value"))
         .groupBy("column_name", _lane())
         .agg(summarise.alias("sketch"), F.count("*").alias("filled"))
         .groupBy("column_name")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import normalise
+from orderlens.functions.text import filled, is_missing, normalise
 from orderlens.operators.joins import join_lookup
 from orderlens.operators.numbering import number_rows
 from orderlens.operators.patterns import with_winning_rule
@@ -16,7 +16,7 @@ DISTINCTIVE_LENGTH = 6
 
 def suggested_fixes(staged: DataFrame, city_zips: DataFrame, max_distance: int = 2) -> DataFrame:
     """Each spelling that is no listed city, with the nearest listed city if one is close."""
-    known = city_zips.select(normalise("city").alias("spelling")).dropna().distinct()
+    known = city_zips.where(~is_missing("city")).select(normalise("city")).distinct()
     nearest = with_nearest(spelling_counts(staged), "spelling", known, max_distance)
     return nearest.where(~F.col("distance").eqNullSafe(0)).select(
         "spelling", "row_count", F.col("nearest").alias("suggested_city"), "distance"
@@ -60,7 +60,7 @@ def typo_rules(city_zips: DataFrame) -> DataFrame:
             F.when(F.min(city) == F.max(city), F.min(city)).alias("only_source"),
         )
         .withColumn("city", F.coalesce("named", "only_source"))
-        .dropna(subset="city")
+        .where(filled("city"))
     )
     is_typo = F.isnull("named")
     pattern = (
@@ -84,7 +84,7 @@ def proposed_rules(staged: DataFrame, city_rules: DataFrame, city_zips: DataFram
     missed = unknown_cities(staged, city_rules, city_zips).withColumnRenamed("city", "spelling")
     return (
         with_winning_rule(missed, "spelling", typo_rules(city_zips), inline_rules=0)
-        .dropna(subset="rule")
+        .where(filled("rule"))
         .groupBy("rule.pattern", "rule.city")
         .agg(
             F.count("*").alias("spellings"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_start
 from orderlens.functions.labels import payment_channel
-from orderlens.functions.text import fold
+from orderlens.functions.text import filled, fold
 from orderlens.operators.grouping import distinct_spellings
 from orderlens.plans.cities import known_cities, listed_zips
 from orderlens.plans.products import commonest_attributes
@@ -67,7 +67,7 @@ def date_dimension(orders: DataFrame) -> DataFrame:
 
 def customer_dimension(orders: DataFrame) -> DataFrame:
     """One row per customer, with the days of their first and last order."""
-    identified = orders.dropna(subset="customer_id")
+    identified = orders.where(filled("customer_id"))
     return identified.groupBy(fold("customer_id").alias("customer_key")).agg(
         F.min("customer_id").alias("customer_id"),
         F.min("order_date").alias("first_order_date"),
@@ -82,7 +82,7 @@ def product_dimension(orders: DataFrame) -> DataFrame:
 
 def city_dimension(orders: DataFrame, city_zips: DataFrame) -> DataFrame:
     """One row per city that is listed or has orders, with its listed zip code."""
-    ordered_from = distinct_spellings(orders.dropna(subset="city"), ["city"])
+    ordered_from = distinct_spellings(orders.where(filled("city")), ["city"])
     listed = known_cities(city_zips).join(listed_zips(city_zips), "city_key", "left")
     return (
         ordered_from.withColumn("city_key", fold("city"))

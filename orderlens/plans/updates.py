@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import utc_stamp
 from orderlens.functions.keys import MATCH_KEY, match_key
-from orderlens.functions.text import fold
+from orderlens.functions.text import filled, fold
 from orderlens.operators.joins import update_from, update_where
 from orderlens.operators.numbering import Numbered
 from orderlens.operators.ranking import best_per_key
@@ -36,7 +36,7 @@ def with_backfilled(orders: DataFrame, staged: DataFrame, column: str = "order_d
     """Fill nulls of ``column`` from the last readable staged value, flagged in ``backfilled``."""
     readable_first = [F.isnull(column), F.desc("loaded_at"), column]
     winners = best_per_key(clean_columns(_keyed(staged), [column]), MATCH_KEY, readable_first)
-    values = winners.select(*MATCH_KEY, column).dropna(subset=column)
+    values = winners.select(*MATCH_KEY, column).where(filled(column))
     return update_from(orders, values, match_key(), "backfilled", where=F.isnull(column))
 
 
@@ -87,4 +87,4 @@ def narrowed(wide: DataFrame) -> DataFrame:
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(match_key()).dropna(subset=MATCH_KEY)
+    return rows.withColumns(match_key()).where(filled(*MATCH_KEY))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.schemas import STAGING_WITH_FILE
-from orderlens.sources.datasets import read_table, read_tables, restore_exports
+from orderlens.sources.datasets import read_table, read_tables, restore_exports, table_path
 from orderlens.sources.exports import read_lines
 from orderlens.sources.warehouse import Warehouse
 from orderlens.streaming.imports import start_import
@@ -52,6 +52,6 @@ def _after_replay(
     spark: SparkSession,
     data_dir: str,
 ) -> DataFrame:
-    staged = replay_staging(read_table(spark, data_dir, "raw_orders"), BATCHES)
+    staged = replay_staging(spark, table_path(data_dir, "raw_orders"), BATCHES)
     live.start(staged).awaitTermination()
     return live.read()

@@ -39,8 +39,12 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     Each export becomes one file, except that Spark cuts one too large for a task into pieces.
     """
     export = F.concat(F.url_encode("file_name"), F.lit(".parts"))
+    line = F.col("line_text")
+    # Reading takes one byte order mark off a file, so a first line that is data needs a spare one.
+    would_lose_mark = (F.col("line_no") == 1) & line.startswith(BYTE_ORDER_MARK) & ~is_skipped()
+    text = F.when(would_lose_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
     (
-        lines.select(export.alias("export"), "line_no", "line_text")
+        lines.select(export.alias("export"), "line_no", text.alias("line_text"))
         .hint("rebalance", "export")
         .sortWithinPartitions("export", "line_no")
         .drop("line_no")

@@ -7,6 +7,7 @@ from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
 from orderlens.plans.cities import merge_unknown_cities, unknown_cities
 from orderlens.plans.quality import daily_load_quality
 from orderlens.schemas import layout
+from orderlens.session import temporary_settings
 from orderlens.sources.warehouse import Warehouse
 from orderlens.streaming.sinks import UpsertTable, start_stream
 
@@ -35,9 +36,14 @@ class LiveLoadQuality:
         self.table = warehouse.snapshots("live.load_quality", _LOAD_QUALITY)
 
     def start(self, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of staged rows."""
+        """Follow a stream of staged rows.
+
+        A stream keeps the number of shuffle partitions it starts with, and writes a state file
+        for each in every batch. So the session's number is lowered for the moment of starting.
+        """
         days = daily_load_quality(staged)
-        return start_stream(days, self.table, self._replace, interval, output_mode="complete")
+        with temporary_settings(staged.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
+            return start_stream(days, self.table, self._replace, interval, output_mode="complete")
 
     def read(self) -> DataFrame:
         """The figures of every day so far."""

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StringType, TimestampNTZType
 
 from orderlens.plans.cleaning import clean_values, latest_versions
-from orderlens.schemas import LANDING, ORDER_COLUMNS, ORDER_VALUES, layout
+from orderlens.schemas import ORDER_COLUMNS, ORDER_VALUES, layout
 from orderlens.sources.warehouse import Warehouse
 from orderlens.streaming.sinks import UpsertTable, start_stream
 
-_SCHEMA = layout(**ORDER_VALUES, loaded_at=TimestampNTZType(), staged=LANDING)
+_TEXTS = [f"raw_{name}" for name in ORDER_COLUMNS]
+_SCHEMA = layout(
+    **ORDER_VALUES, loaded_at=TimestampNTZType(), **dict.fromkeys(_TEXTS, StringType())
+)
 
 
 class LiveOrders:
@@ -32,12 +35,12 @@ class LiveOrders:
 
     def read(self) -> DataFrame:
         """The 15 clean order columns and the load time of each order's winning version."""
-        return self.table.read().drop("staged")
+        return self.table.read().drop(*_TEXTS)
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        winners = latest_versions(batch).withColumn("staged", F.struct(*ORDER_COLUMNS))
+        winners = latest_versions(batch).withColumns(dict(zip(_TEXTS, map(F.col, ORDER_COLUMNS))))
         self.table.upsert(clean_values(winners, self.city_rules, self.city_zips), batch_id)
 
 
 def _newest(versions: DataFrame) -> DataFrame:
-    return latest_versions(versions, texts=[f"staged.{name}" for name in ORDER_COLUMNS])
+    return latest_versions(versions, _TEXTS)

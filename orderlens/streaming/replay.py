@@ -2,25 +2,27 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.schemas import STAGING, require_schema
 from orderlens.sources.scratch import scratch_path
 from orderlens.sources.tables import stream_parquet
 
 
-def replay_staging(staged: DataFrame, batches: int = 3) -> DataFrame:
-    """All staged rows, unchanged, as a stream of about ``batches`` micro-batches.
+def replay_staging(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
+    """All rows of a stored staging table, unchanged, as a stream of about ``batches`` batches.
 
-    A file stream cannot split a file, so the rows are spooled to the shared folder in files small
-    enough to make up that many batches.
+    A table of many files is streamed where it lies. A micro-batch takes whole files, so a table
+    of too few is first spooled to the shared folder in smaller ones.
     """
+    staged = spark.read.parquet(path)
     require_schema(staged, STAGING, "staging")
-    spark = staged.sparkSession
-    spool = scratch_path(spark, "replay")
-    staged.write.option("maxRecordsPerFile", ceil(staged.count() / batches)).parquet(spool)
-    files = len(spark.read.schema(STAGING).parquet(spool).inputFiles())
-    return stream_parquet(spark, spool, STAGING, files_per_batch(files, batches))
+    if len(staged.inputFiles()) <= batches:
+        path = scratch_path(spark, "replay")
+        rows_per_file = ceil(staged.count() / (batches * spark.sparkContext.defaultParallelism))
+        staged.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        staged = spark.read.schema(STAGING).parquet(path)
+    return stream_parquet(spark, path, STAGING, files_per_batch(len(staged.inputFiles()), batches))
 
 
 def files_per_batch(files: int, batches: int) -> int:

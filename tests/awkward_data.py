@@ -27,7 +27,9 @@ WIDE_PRODUCTION = schemas.layout(
     created_at=TIME,
 )
 EXPORT_LINES = schemas.layout(file_name=TEXT, line_no=LongType(), line_text=TEXT)
-CITY_REVIEWS = schemas.layout(review_id=LongType(), spelling=TEXT, city=TEXT, reviewed_on=DateType())
+CITY_REVIEWS = schemas.layout(
+    review_id=LongType(), spelling=TEXT, city=TEXT, reviewed_on=DateType()
+)
 
 DATES = (
     "3/5/2024|03/05/2024| 12/31/2023 |2/29/2024|2/29/2023|02/30/2024|25/03/2024|3/5/24|0/5/2024|"
@@ -35,6 +37,7 @@ DATES = (
     "Mar 05, 2024|MARCH 5, 2024|may 1, 2024|Sept 5, 2024|Mar  5, 2024|Mar 5 2024|Feb 30, 2024|"
     "12/31/9999|3/5/2024\t|3/5/2024\n|٣/٥/٢٠٢٤|TBD"
 ).split("|")
+QUANTITIES = "1|-1| -01 |+2|003|0|-0|2.0|-1.0|two|-1\t|2147483647|2147483648|-2147483648".split("|")
 PRICES = (
     "19.99|$19.99|250|007.5|$1,234.56|USD 45.10|45.1 usd|U$SD5|US D5|($1,200.50)|-7.25|$(5.00)|"
     " (5.00)|(-5)|-(5)|--5|+5|(5|()|-|.|.5|5.|1.234,56|1.234.56|1.234.567|1,234.567|12,50|1.000|"
@@ -54,17 +57,17 @@ TEXTS = {
     "product_id": ["P-1", "p-1", "P-1 ", " P-1", *[f"P-{n}" for n in range(25)]],
     "product_category": ["Toys", "TOYS", "toys ", " Toys", "Café", "CAFÉ", "Cafe", "Books\xa0"],
     "product_name": ["Quolm Headset 215", "QUOLM HEADSET 215 ", 'Lamp, 27"', "in\\out", "é🌿" * 150],
-    "quantity": "1|-1| -01 |+2|003|0|-0|2.0|-1.0|two|-1\t|2147483647|2147483648|-2147483648".split("|"),
+    "quantity": QUANTITIES,
     "unit_price": PRICES,
     "total_price": PRICES,
     "discount_code": ["save10", " SAVE10", "été10", "NA", " na", "None ", "null", "n/a", "\t"],
-    "payment_method": ["CC", " cc", "cod ", "Pay Pal", "Pay  Pal", "PAYPAL", "Cash on Delivery", "IOU"],
+    "payment_method": "CC| cc|cod |Pay Pal|Pay  Pal|PAYPAL|Cash on Delivery|IOU".split("|"),
     "city": CITIES,
     "zip_code": ["75001", " 75001 ", "75001.0", "150", "0150", "ec1a", "EC1A"],
     "order_status": ["Delivered", "DELIVRED", " delivered", "delivered ", "canceled", "Returned"],
 }
 AMOUNTS = [None, *map(Decimal, "0 0.01 0.99 1.00 9.99 10.00 10.01 -10.00 20.00 100.00".split())]
-DAYS = [date(2022, 12, 31), date(2023, 1, 1), date(2023, 1, 30), date(2023, 1, 31), date(2023, 5, 2)]
+DAYS = [date(2022, 12, 31), *[date(2023, 1, day) for day in (1, 30, 31)], date(2023, 5, 2)]
 VALUES = {
     "order_date": [None, *DAYS, date(2023, 7, 1), date(2023, 12, 31)],
     "ship_date": [None, *DAYS, date(2024, 1, 2)],

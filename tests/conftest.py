@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from orderlens.session import build_session
+from orderlens.sources.datasets import read_tables
 from orderlens.sources.lookups import city_zip_lookup
 from orderlens.sources.warehouse import Warehouse
 from tests.awkward_data import write_dataset
@@ -49,6 +50,12 @@ def awkward_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("awkward"), size=600)
 
 
+@pytest.fixture(scope="session")
+def awkward_inputs(spark, awkward_dir):
+    """What cleaning takes: staged rows, city rules and zip codes."""
+    return read_tables(spark, awkward_dir, "raw_orders", "city_rules", "city_zip_mapping")
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """All tables without a single row."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from orderlens.plans.cleaning import clean_orders
 from orderlens.plans.legacy import clean_orders_as_written
-from orderlens.sources.datasets import read_tables
 from tests.support import MONDAY, TUESDAY, assert_same_rows, staged_table, tuples
 
 # Column: the staged text, its corrected value and its legacy value.
@@ -98,7 +97,7 @@ def test_strict_cleaning_fails_on_unreadable_but_not_on_missing_values(spark, lo
 
 
 @pytest.mark.parametrize("clean", [clean_orders, clean_orders_as_written])
-def test_repeating_and_reordering_rows_changes_nothing(spark, awkward_dir, clean):
-    staged, *lookups = read_tables(spark, awkward_dir, "raw_orders", "city_rules", "city_zip_mapping")
+def test_repeating_and_reordering_rows_changes_nothing(awkward_inputs, clean):
+    staged, *lookups = awkward_inputs
     shuffled = staged.union(staged).repartition(5).sortWithinPartitions(F.rand(1))
     assert_same_rows(clean(shuffled, *lookups), clean(staged, *lookups))

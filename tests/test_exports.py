@@ -68,3 +68,10 @@ def test_an_archive_is_restored_as_one_ordered_file_per_export(spark, tmp_path):
     files = list((tmp_path / "out").glob("*/part-*"))
     assert [path.read_text() for path in files] == [" line 1 \n line 2 \n line 3 \n"] * 3
     assert_same_rows(exports.read_lines(spark, tmp_path / "out"), archive.drop("line_no"))
+
+
+def test_a_restored_first_line_that_is_no_header_keeps_its_byte_order_mark(spark, tmp_path):
+    line = exports.BYTE_ORDER_MARK + exports.HEADER.replace(",", ";")
+    archive = frame(spark, "file_name string, line_no long, line_text string", [("a.csv", 1, line)])
+    exports.write_lines(archive, tmp_path / "out")
+    assert tuples(exports.read_lines(spark, tmp_path / "out")) == [("a.csv", line)]

@@ -7,7 +7,8 @@ import pytest
 
 from orderlens.functions import dates, labels, numbers, text
 from orderlens.plans.legacy import price_as_written
-from tests.support import frame, settings, tuples
+from orderlens.session import temporary_settings
+from tests.support import frame, tuples
 
 MARCH_5 = date(2024, 3, 5)
 
@@ -30,8 +31,9 @@ MONEY = {
     "1,000": ("1000", "1000", "1000"),
     "0.125": ("0.13", "0.13", None),
     "99,999,999.99": ("99999999.99", "99999999.99", "99999999.99"),
-    **dict.fromkeys(["100000000", "1e3", "free", "5\n", "1" + ",000" * 5000, "", None], (None,) * 3),
 }
+NO_MONEY = ["100000000", "1e3", "free", "5\n", "1" + ",000" * 5000, "", None]
+MONEY |= dict.fromkeys(NO_MONEY, (None, None, None))
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -42,7 +44,7 @@ def apply(spark, request):
         rows = frame(spark, f"{column} string", [(value,) for value in texts]).repartition(1)
         return dict(tuples(rows.select(column, function(column).alias("result"))))
 
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield evaluate
 
 
@@ -106,7 +108,7 @@ def test_quantities(apply):
     [
         (text.blank_to_null, {" a  b ": "a  b", "\t": "\t", "\xa0": "\xa0", "  ": None}),
         (labels.clean_discount_code, {"été10 ": "ÉTÉ10", "n/a": "N/A", " na": None, "None": None}),
-        (labels.clean_payment_method, {" cc": "Credit Card", "MoMo": "Mobile Money", "iou ": "iou"}),
+        (labels.clean_payment_method, {" cc": "Credit Card", "MoMo": "Mobile Money", "x ": "x"}),
         (labels.clean_order_status, {"DELIVRED": "Delivered", "canceled": "canceled", " ": None}),
     ],
 )
@@ -116,7 +118,8 @@ def test_labels_are_cleaned_and_stay_so_when_cleaned_again(apply, clean, expecte
 
 
 def test_shapes_and_grams_count_whole_characters(apply):
-    assert apply(text.shape, ["Mar 05, 2024", "é1"]) == {"Mar 05, 2024": "A 99, 9999", "é1": "é9"}
+    shapes = {"Mar 05, 2024": "A 99, 9999", "é1": "é9"}
+    assert apply(text.shape, shapes) == shapes
     pairs = apply(lambda column: text.character_grams(column, 2), ["a🌿\nb", "a"])
     assert pairs == {"a🌿\nb": ["a🌿", "🌿\n", "\nb"], "a": []}
 

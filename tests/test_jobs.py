@@ -9,8 +9,8 @@ from orderlens.errors import DataQualityError, ReconciliationError, SchemaError,
 from orderlens.jobs import ingest, maintenance, publish, reporting
 from orderlens.jobs.refresh import refresh_from_exports
 from orderlens.plans import dashboard
-from orderlens.schemas import PRODUCTION
-from orderlens.sources.datasets import read_table, read_tables, table_path
+from orderlens.schemas import PRODUCT_COLUMNS, PRODUCTION
+from orderlens.sources.datasets import read_table, table_path
 from orderlens.sources.warehouse import Warehouse
 from tests.support import (
     MONDAY,
@@ -88,19 +88,18 @@ def test_a_stopped_publish_leaves_the_earlier_table(spark, warehouse, lookups, m
     assert tuples(warehouse.production.read(), "id", "city", "created_at") == [(1, "Paris", TUESDAY)]
 
 
-def test_merging_again_changes_nothing(spark, shop, awkward_dir, monkeypatch):
-    inputs = read_tables(spark, awkward_dir, "raw_orders", "city_rules", "city_zip_mapping")
+def test_merging_again_changes_nothing(spark, shop, awkward_dir, awkward_inputs, monkeypatch):
     with stopping_before(monkeypatch, "clean_orders"), pytest.raises(Stop):
-        publish.merge_orders(shop, *inputs)
+        publish.merge_orders(shop, *awkward_inputs)
     assert_same_rows(shop.production.read(), read_table(spark, awkward_dir, "published_orders"))
 
-    merged = publish.merge_orders(shop, *inputs).select(*PRODUCTION.names)
+    merged = publish.merge_orders(shop, *awkward_inputs).select(*PRODUCTION.names)
     assert_same_rows(shop.production.read(), merged)
-    publish.merge_orders(shop, *inputs)
+    publish.merge_orders(shop, *awkward_inputs)
     assert_same_rows(shop.production.read(), merged)
 
-    flags = {flag for (flag,) in tuples(shop.read("quarantine.keyless_orders"), "data_quality_flags")}
-    assert flags == {"missing order_id", "missing customer_id"}
+    flags = tuples(shop.read("quarantine.keyless_orders"), "data_quality_flags")
+    assert set(flags) == {("missing order_id",), ("missing customer_id",)}
 
 
 @pytest.mark.parametrize("broken_id", [1, None])
@@ -116,7 +115,7 @@ def test_a_broken_primary_key_is_refused(spark, warehouse, lookups, broken_id):
 @pytest.mark.parametrize(
     ("repair", "source", "changed"),
     [
-        (maintenance.refresh_columns, "raw_orders", ["product_id", "product_category", "product_name"]),
+        (maintenance.refresh_columns, "raw_orders", PRODUCT_COLUMNS),
         (maintenance.backfill_order_dates, "raw_orders", ["order_date"]),
         (maintenance.fill_zip_codes, "city_zip_mapping", ["zip_code"]),
     ],

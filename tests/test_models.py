@@ -66,7 +66,7 @@ def test_city_spellings_are_learned_without_the_held_out_labels(spark, warehouse
     predicted = dict(tuples(result, "spelling", "predicted_city"))
     verdicts = tuples(city_spellings.verdicts(reviews), "spelling", "city", "reviewed_on")
     seen = {spelling for spelling, _, day in verdicts if day < OCTOBER}
-    hits = [(predicted[text] == city, text in seen) for text, city, day in verdicts if day >= OCTOBER]
+    hits = [(predicted[s] == city, s in seen) for s, city, day in verdicts if day >= OCTOBER]
 
     report = warehouse.read("reports.city_spellings").first()
     assert report.accuracy == pytest.approx(np.mean([hit for hit, _ in hits]))
@@ -149,8 +149,8 @@ def test_the_forecast_follows_growth_and_season_past_a_stand_in_date(spark):
 
 
 def test_segments_are_tight_and_all_in_use(spark, shop_dir):
-    rows = np.array([row[1:] for row in tuples(estimates.segment_customers(spark, shop_dir))], float)
-    recency, orders, revenue, segment = rows.T
+    rows = tuples(estimates.segment_customers(spark, shop_dir).drop("customer_id"))
+    recency, orders, revenue, segment = np.array(rows, float).T
     points = np.column_stack([recency, np.log1p(orders), np.log1p(revenue.clip(0))])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segment) == set(range(5))

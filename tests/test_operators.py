@@ -14,13 +14,15 @@ from orderlens.operators.patterns import matching_rules, with_winning_rule
 from orderlens.operators.quantiles import cumulative_histogram, quantile_columns
 from orderlens.operators.slices import aggregate_slices
 from orderlens.operators.typos import with_nearest, with_typo_cluster
+from orderlens.session import temporary_settings
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rule_table, settings, tuples
+from tests.support import assert_same_rows, frame, rule_table, tuples
 
 
 def random_texts(seed, alphabet, count, longest):
     draw = random.Random(seed)
-    return sorted({"".join(draw.choices(alphabet, k=draw.randint(0, longest))) for _ in range(count)})
+    texts = {"".join(draw.choices(alphabet, k=draw.randint(0, longest))) for _ in range(count)}
+    return sorted(texts)
 
 
 def text_table(spark, texts):
@@ -62,7 +64,7 @@ def test_numbers_are_gapless_across_uneven_and_empty_partitions(spark):
 
 
 def test_ordered_numbers_follow_the_order_across_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered, _ = number_rows(spark.range(1000), "n", order_by=[F.desc("id")])
     assert numbered.rdd.getNumPartitions() > 1
     assert sorted(tuples(numbered)) == [(n, 1000 - n) for n in range(1, 1001)]
@@ -110,11 +112,16 @@ def test_the_first_applying_rule_wins(spark, inline_rules):
     draw = random.Random(5)
     alphabet = "ab_\\'é🌿\n"
     texts = random_texts(6, alphabet, 400, 6)
-    patterns = [p for p in random_texts(7, alphabet + "%%%%B", 150, 5) if p.strip("%") or len(p) < 2]
+    drawn = random_texts(7, alphabet + "%%%%B", 150, 5)
+    patterns = [pattern for pattern in drawn if pattern.strip("%") or len(pattern) < 2]
     ranges = [("", None), ("A", "b"), ("b", "🌿"), ("_", "é")]
     rules = [(p, "city", *draw.choice(ranges)) for p in sorted(patterns, key=len, reverse=True)]
     applying = {
-        text: [n for n, (p, _, *span) in enumerate(rules, 1) if brute_force.rule_applies(text, p, *span)]
+        text: [
+            rule_id
+            for rule_id, (pattern, _, low, high) in enumerate(rules, 1)
+            if brute_force.rule_applies(text, pattern, low, high)
+        ]
         for text in texts
     }
 

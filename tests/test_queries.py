@@ -30,7 +30,7 @@ def test_query_matches_its_sql(spark, data_dir, name):
         (jobs.publish_clean_orders_as_written, "legacy_clean_orders"),
     ],
 )
-def test_publishing_gives_the_clean_rows_gapless_ids_and_one_time(spark, data_dir, query, statement):
+def test_published_rows_are_clean_numbered_and_stamped(spark, data_dir, query, statement):
     published = query(spark, data_dir).toArrow()
     expected = run_sql(data_dir, equivalent_sql(statement))
     assert published.schema.names == PRODUCTION.names
@@ -65,6 +65,7 @@ def test_price_preview_shows_twenty_of_the_staged_rows(spark, data_dir):
 
 def test_streamed_import_stages_every_good_line_under_its_file_name(spark, data_dir):
     staged = live.stream_import_files(spark, data_dir).toArrow()
-    good = f"SELECT * EXCLUDE (bad_line) FROM ({equivalent_sql('export_records')}) WHERE bad_line IS NULL"
+    records = equivalent_sql("export_records")
+    good = f"SELECT * EXCLUDE (bad_line) FROM ({records}) WHERE bad_line IS NULL"
     assert_same_rows(staged.drop(["loaded_at"]), run_sql(data_dir, good))
     assert staged["loaded_at"].null_count == 0

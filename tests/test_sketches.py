@@ -29,9 +29,9 @@ def assert_frequent_values(found, data_dir):
 def assert_quantiles(found, data_dir):
     prices = f"""SELECT category_key, column_name, list(price ORDER BY price)
         FROM {FACTS} UNPIVOT (price FOR column_name IN (unit_price, total_price)) GROUP BY ALL"""
-    exact = {(category, column): values for category, column, values in tuples(run_sql(data_dir, prices))}
+    exact = {row[:2]: row[2] for row in tuples(run_sql(data_dir, prices))}
     rows = tuples(found)
-    assert {row[:3] for row in rows} == {(*key, pct) for key in exact for pct in (1, 25, 50, 75, 99)}
+    assert {row[:3] for row in rows} == {(*key, p) for key in exact for p in (1, 25, 50, 75, 99)}
     for category, column, percent, count, price in rows:
         values = exact[category, column]
         first, last = bisect_left(values, price) + 1, bisect_right(values, price)
@@ -50,7 +50,8 @@ def test_column_cardinalities(spark, data_dir):
 
 
 def test_active_customers_count_once_in_longer_periods(spark, data_dir):
-    periods = f"""SELECT grain, start, count(DISTINCT order_key), count(DISTINCT customer_key) FROM (
+    periods = f"""SELECT grain, start, count(DISTINCT order_key), count(DISTINCT customer_key)
+    FROM (
         SELECT *, unnest(['month', 'year', 'all']) AS grain,
             unnest([order_month, date_trunc('year', order_date)::DATE, NULL]) AS start
         FROM {FACTS} WHERE order_date IS NOT NULL
@@ -71,6 +72,7 @@ def test_frequent_values(spark, data_dir):
 
 def test_bounds_hold_when_full_sketches_of_many_tasks_are_merged(spark, large_shop_dir):
     staged = read_table(spark, large_shop_dir, "raw_orders").repartition(7)
-    assert_frequent_values(sketches.frequent_values(staged, estimates.WATCHED_COLUMNS), large_shop_dir)
+    frequent = sketches.frequent_values(staged, estimates.WATCHED_COLUMNS)
+    assert_frequent_values(frequent, large_shop_dir)
     orders = read_table(spark, large_shop_dir, "published_orders").repartition(3)
     assert_quantiles(sketches.price_quantiles(orders), large_shop_dir)

@@ -46,14 +46,18 @@ def test_proposed_rules_equal_trying_every_derived_rule(spark, data_dir):
         applying = [r for r in fitting if brute_force.rule_applies(spelling, r[0], "", None)]
         if applying:
             repaired[applying[0]][spelling] = rows
-    expected = [(*rule, len(own), sum(own.values()), min(own)) for rule, own in repaired.items() if own]
+    expected = [
+        (*rule, len(own), sum(own.values()), min(own)) for rule, own in repaired.items() if own
+    ]
     assert_same_rows(cities.propose_city_rules(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("batch", "low", "high"), [("b", "b", "f"), ("o", "o", None), ("?", "", "")])
-def test_a_batch_preview_is_that_range_of_the_full_preview(spark, awkward_dir, batch, low, high):
+@pytest.mark.parametrize(
+    ("batch", "span"), [("b", ("b", "f")), ("o", ("o", None)), ("no such batch", ("", ""))]
+)
+def test_a_batch_preview_is_that_range_of_the_full_preview(spark, awkward_dir, batch, span):
     everything = tuples(run_sql(awkward_dir, equivalent_sql("preview_city_rules")))
-    expected = [row for row in everything if brute_force.rule_applies(row[0].lower(), "%", low, high)]
+    expected = [row for row in everything if brute_force.rule_applies(row[0].lower(), "%", *span)]
     assert_same_rows(cities.preview_city_rules(spark, awkward_dir, batch), expected)
 
 
@@ -86,4 +90,5 @@ def test_no_rule_is_proposed_for_a_repaired_or_ambiguous_spelling(spark, lookups
     city_zips = city_zip_lookup(spark, {"Paris": "1", "Bern": "2", "Born": "3"})
     texts = ["aPris", "Prais", "PRAIS", "Brn", "Krakow"]
     staged = staged_table(spark, *[{"city": text} for text in texts])
-    assert tuples(proposed_rules(staged, lookups[0], city_zips)) == [("prais", "Paris", 1, 2, "prais")]
+    proposed = proposed_rules(staged, lookups[0], city_zips)
+    assert tuples(proposed) == [("prais", "Paris", 1, 2, "prais")]

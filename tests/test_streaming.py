@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from orderlens.queries import equivalent_sql
-from orderlens.sources.datasets import read_table, read_tables
+from orderlens.sources.datasets import read_table
 from orderlens.sources.tables import StoredTable
 from orderlens.streaming.imports import start_import
 from orderlens.streaming.monitors import LiveLoadQuality, LiveUnknownCities
@@ -51,9 +51,9 @@ def crash_after_first_write(monkeypatch, start):
 
 @pytest.mark.parametrize("name", FOLLOWERS)
 def test_loads_in_reverse_order_and_a_crash_do_not_change_the_result(
-    spark, warehouse, awkward_dir, monkeypatch, name
+    warehouse, awkward_dir, awkward_inputs, monkeypatch, name
 ):
-    staged, *lookups = read_tables(spark, awkward_dir, "raw_orders", "city_rules", "city_zip_mapping")
+    staged, *lookups = awkward_inputs
     is_recent = F.month("loaded_at") > 10
 
     def start():
@@ -120,9 +120,12 @@ def test_compaction_keeps_the_rows_and_still_recognises_replays(spark, warehouse
     assert_same_rows(table.unmerged(), [("a", 3), ("a", 1)])
 
 
-def test_a_replay_comes_in_several_batches(spark, warehouse, awkward_dir):
-    staged = read_table(spark, awkward_dir, "raw_orders")
-    stream = LiveLoadQuality(warehouse).start(replay_staging(staged, batches=4))
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_replay_comes_in_several_batches(spark, warehouse, awkward_dir, tmp_path, files):
+    staged, path = read_table(spark, awkward_dir, "raw_orders"), str(tmp_path / "staged")
+    staged.repartition(files).write.parquet(path)
+    stream = LiveLoadQuality(warehouse).start(replay_staging(spark, path, batches=4))
     stream.awaitTermination()
     sizes = [progress.numInputRows for progress in stream.recentProgress]
     assert (len(sizes), sum(sizes)) == (4, staged.count())
+    assert (path in stream.lastProgress.sources[0].description) == (files == 8)
