@@ -40,14 +40,17 @@ def import_lines(
 
     The quarantine is written first, so a load that is in ``target`` is complete.
     """
+    if target.has(load_id):
+        log.info("load %s is imported already", load_id)
+        return
+    read, skipped = lines.agg(F.count("*"), F.count_if(exports.is_skipped())).first()
+    if delivered_lines is not None:
+        reconcile("lines delivered", read, delivered_lines)
     bad = quarantine.append(load_id, exports.bad_lines(lines))
 
     def lines_add_up(good: DataFrame) -> None:
-        read, skipped = lines.agg(F.count("*"), F.count_if(exports.is_skipped())).first()
         counts = {"good": good.count(), "bad": bad.count(), "skipped": skipped}
         reconcile("good, bad and skipped lines", sum(counts.values()), read)
-        if delivered_lines is not None:
-            reconcile("lines delivered", read, delivered_lines)
         log.info("load %s: %s", load_id, counts)
 
     target.append(load_id, exports.good_rows(lines), lines_add_up)

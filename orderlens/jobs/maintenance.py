@@ -88,6 +88,7 @@ def narrow_column_types(warehouse: Warehouse, backup_name: str) -> DataFrame:
     The table is backed up first, and the conversion is rehearsed on that copy. Rows with a price
     too large go whole to ``quarantine.oversized_prices``. The rehearsal's result replaces the
     table only if it accounts for every row and every date and price. Returns the new table.
+    A backup is never overwritten, so a second attempt needs a new ``backup_name``.
     """
     backup = back_up_production(warehouse, backup_name)
     fits = updates.fits_production()

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.measures import row_count
 from orderlens.functions.text import fold
 
 
@@ -30,14 +31,23 @@ def aggregate_by_text(rows: DataFrame, column: str, *measures: Column) -> DataFr
 def distinct_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct combinations of text columns, ignoring case and trailing spaces."""
     return (
-        rows.select(*columns)
-        .distinct()
+        rows.groupBy(*columns)
+        .agg(row_count())
         .groupBy(*[fold(name) for name in columns])
-        .agg(F.min(F.struct(*columns)).alias("smallest"))
-        .select("smallest.*")
+        .agg(smallest_counted(*columns).alias("smallest"))
+        .select(*[f"smallest.{name}" for name in columns])
     )
 
 
+def smallest_counted(*columns: str) -> Column:
+    """The smallest combination, as a struct, among rows that have been counted in ``row_count``.
+
+    The count goes along because the optimiser would otherwise find the counting redundant, drop
+    it, and sort all the original rows.
+    """
+    return F.min(F.struct(*columns, "row_count"))
+
+
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell, as ``column_name`` and ``value``, so one scan serves all the columns."""
     return rows.unpivot(list(keep), list(columns), "column_name", "value")
@@ -52,8 +62,8 @@ def cell_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         rows.select(F.posexplode(F.array(*columns)).alias("place", "value"))
         .groupBy("place", "value")
-        .count()
-        .select(name, "value", F.col("count").alias("row_count"))
+        .agg(row_count())
+        .select(name, "value", "row_count")
     )
 
 

@@ -1,10 +1,13 @@
-"""Lookups and updates that never add, drop or multiply the rows they are applied to."""
+"""Lookups, updates and membership tests that never multiply the rows they are applied to."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The 8-byte key hashes of up to this many rows may be broadcast.
+BROADCAST_HASHES = 5_000_000
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -67,6 +70,21 @@ def update_from(
     return updated.select(*target.columns, new.isNotNull().alias(flag))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Count whether a hash of each row fits a broadcast."""
+    return rows.count() <= BROADCAST_HASHES
+
+
+def sharing_key_hash(rows: DataFrame, other: DataFrame, key: Column, broadcast: bool) -> DataFrame:
+    """The rows whose ``key`` occurs in ``other``, and the rare ones whose hash merely collides.
+
+    With ``broadcast``, for which ``other`` must pass :func:`is_small`, ``rows`` is not shuffled.
+    """
+    hashes = other.select(F.xxhash64(key).alias("_wanted"))
+    hashes = F.broadcast(hashes) if broadcast else hashes
+    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def mark_present(rows: DataFrame, other: DataFrame, flags: Mapping[str, str]) -> DataFrame:
     """For each column in ``flags``, add the named boolean: whether ``other`` has the same value.
 

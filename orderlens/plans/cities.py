@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import row_count, total
-from orderlens.functions.text import blank_to_null, filled, fold, normalise
+from orderlens.functions.text import blank_to_null, filled, fold, is_missing, normalise
 from orderlens.operators.grouping import distinct_spellings
 from orderlens.operators.joins import join_lookup
 from orderlens.operators.patterns import matching_rules, with_winning_rule
@@ -130,13 +130,14 @@ def cities_after_cleaning(
 
 def unknown_cities(staged: DataFrame, city_rules: DataFrame, city_zips: DataFrame) -> DataFrame:
     """The cities that are still not listed after cleaning, and when they were loaded."""
-    texts = staged.groupBy("city").agg(
+    located = staged.where(~is_missing("city"))
+    texts = located.groupBy("city").agg(
         row_count(),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
     cleaned = with_known_city(with_clean_city(texts, city_rules), city_zips)
-    return merge_unknown_cities(cleaned.where(F.isnotnull("city") & F.isnull("known_city")))
+    return merge_unknown_cities(cleaned.where(F.isnull("known_city")))
 
 
 def merge_unknown_cities(sightings: DataFrame) -> DataFrame:
@@ -152,13 +153,15 @@ def zip_agreement(staged: DataFrame, city_rules: DataFrame, city_zips: DataFrame
     """Per listed city, how often the exported zip code is missing, the listed one, or another."""
     pairs = staged.groupBy("city", "zip_code").agg(row_count())
     pairs = pairs.withColumn("exported", normalise("zip_code"))
-    cleaned = with_clean_city(pairs, city_rules)
-    listed = with_listed_zip(cleaned, city_zips).where(filled("zip_code"))
+    cleaned = with_listed_zip(with_clean_city(pairs, city_rules), city_zips)
     exported, rows = F.col("exported"), F.col("row_count")
     agrees = exported == F.lower(F.trim("zip_code"))
-    return listed.groupBy(fold("city").alias("city"), "zip_code").agg(
+    per_city = cleaned.groupBy(fold("city").alias("city")).agg(
+        F.min("zip_code").alias("zip_code"),
         total(F.when(exported.isNull(), rows)).alias("missing_rows"),
         total(F.when(agrees, rows)).alias("agreeing_rows"),
         total(F.when(~agrees, rows)).alias("differing_rows"),
         F.count_distinct(exported).alias("distinct_zips"),
     )
+    # Filtering any earlier would be pushed down to the scan, rules and all.
+    return per_city.where(filled("zip_code"))

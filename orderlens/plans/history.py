@@ -26,9 +26,10 @@ def status_history(staged: DataFrame) -> DataFrame:
         "loaded_at",
     ).where(filled(*KEY_COLUMNS, "order_status"))
     per_load = best_per_key(sightings, [*KEY_COLUMNS, "loaded_at"], ["order_status"])
-    timeline = Window.partitionBy(F.xxhash64(*KEY_COLUMNS), *KEY_COLUMNS).orderBy("loaded_at")
+    timeline = Window.partitionBy("key_hash", *KEY_COLUMNS).orderBy("loaded_at")
     return (
-        per_load.withColumn("previous", F.lag("order_status").over(timeline))
+        per_load.withColumn("key_hash", F.xxhash64(*KEY_COLUMNS))
+        .withColumn("previous", F.lag("order_status").over(timeline))
         .where(~F.col("order_status").eqNullSafe(F.col("previous")))
         .select(
             *KEY_COLUMNS,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.measures import total
 from orderlens.functions.text import filled, fold, shape
-from orderlens.operators.grouping import cell_counts, column_list, sum_by_text
+from orderlens.operators.grouping import cell_counts, column_list, smallest_counted, sum_by_text
 from orderlens.operators.numbering import number_rows
 from orderlens.operators.ranking import rank_by_count, top_rows
 from orderlens.schemas import TEXT_WIDTH
@@ -78,7 +78,7 @@ def column_domains(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = (
         cell_counts(rows, columns)
         .groupBy("column_name", fold("value").alias("folded"))
-        .agg(F.min("value").alias("raw_value"))
+        .agg(smallest_counted("value")["value"].alias("raw_value"))
     )
     numbered = number_rows(values, "number", order_by=["column_name", "folded"]).rows
     one_per_column = numbered.groupBy("column_name").agg(F.min("number").alias("first"))

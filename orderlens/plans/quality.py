@@ -3,11 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.keys import MATCH_KEY, lacks_key, match_key, missing_key_flag
+from orderlens.functions.keys import (
+    MATCH_KEY,
+    lacks_key,
+    match_key,
+    missing_key_flag,
+    order_identity,
+)
 from orderlens.functions.labels import ORDER_STATUSES, PAYMENT_METHODS, is_one_of
 from orderlens.functions.measures import row_count, total
 from orderlens.functions.text import filled, fold, names_where
-from orderlens.operators.joins import join_lookup, mark_present
+from orderlens.operators.joins import is_small, join_lookup, mark_present, sharing_key_hash
 from orderlens.plans.cities import with_known_city
 from orderlens.plans.cleaning import PARSERS, clean_columns, is_unreadable
 from orderlens.schemas import DATE_COLUMNS, DETAIL_COLUMNS, KEY_COLUMNS, ORDER_COLUMNS
@@ -80,7 +86,12 @@ def key_conflicts(staged: DataFrame) -> DataFrame:
 
 
 def landing_verdicts(landing: DataFrame, staged: DataFrame) -> DataFrame:
-    """Give each landed row a ``verdict``: ``repeat``, ``no key``, ``changed`` or ``new``."""
+    """Give each landed row a ``verdict``: ``repeat``, ``no key``, ``changed`` or ``new``.
+
+    A delivery is usually tiny beside staging. Then only the staged rows of its orders are shuffled.
+    """
+    if is_small(landing):
+        staged = sharing_key_hash(staged, landing, order_identity(), broadcast=True)
     compared = (
         F.struct(*ORDER_COLUMNS).alias("texts"),
         F.when(~lacks_key(), F.array(*match_key().values())).alias("key"),

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import filled, is_missing, normalise
 from orderlens.operators.joins import join_lookup
 from orderlens.operators.numbering import number_rows
-from orderlens.operators.patterns import with_winning_rule
+from orderlens.operators.patterns import matching_rules
+from orderlens.operators.ranking import best_per_key
 from orderlens.operators.typos import with_nearest, with_typo_cluster
 from orderlens.plans.cities import known_cities, spelling_counts, unknown_cities
+from orderlens.sources.scratch import pin
 
 # A misspelling shorter than this turns up inside unrelated names, so it must match a whole value.
 DISTINCTIVE_LENGTH = 6
@@ -17,7 +19,7 @@ DISTINCTIVE_LENGTH = 6
 def suggested_fixes(staged: DataFrame, city_zips: DataFrame, max_distance: int = 2) -> DataFrame:
     """Each spelling that is no listed city, with the nearest listed city if one is close."""
     known = city_zips.where(~is_missing("city")).select(normalise("city")).distinct()
-    nearest = with_nearest(spelling_counts(staged), "spelling", known, max_distance)
+    nearest = with_nearest(pin(spelling_counts(staged)), "spelling", known, max_distance)
     return nearest.where(~F.col("distance").eqNullSafe(0)).select(
         "spelling", "row_count", F.col("nearest").alias("suggested_city"), "distance"
     )
@@ -28,7 +30,7 @@ def spelling_clusters(staged: DataFrame) -> DataFrame:
 
     This needs neither rules nor a list of cities, so it also finds towns nobody has listed yet.
     """
-    members = with_typo_cluster(spelling_counts(staged).drop("original"), "spelling")
+    members = with_typo_cluster(pin(spelling_counts(staged).drop("original")), "spelling")
     commonest = F.min(F.struct(-F.col("row_count"), "spelling"))["spelling"]
     clusters = members.groupBy("cluster").agg(
         commonest.alias("cluster_name"), F.count("*").alias("cluster_size")
@@ -82,9 +84,9 @@ def typo_rules(city_zips: DataFrame) -> DataFrame:
 def proposed_rules(staged: DataFrame, city_rules: DataFrame, city_zips: DataFrame) -> DataFrame:
     """The derived rules that would repair spellings which the present rules leave unknown."""
     missed = unknown_cities(staged, city_rules, city_zips).withColumnRenamed("city", "spelling")
+    matches = matching_rules(pin(missed), "spelling", typo_rules(city_zips))
     return (
-        with_winning_rule(missed, "spelling", typo_rules(city_zips), inline_rules=0)
-        .where(filled("rule"))
+        best_per_key(matches, ["spelling"], ["rule.rule_id"])
         .groupBy("rule.pattern", "rule.city")
         .agg(
             F.count("*").alias("spellings"),

@@ -3,7 +3,8 @@ WITH RECURSIVE pairs AS (
     FROM raw_orders
     WHERE c <> ''
 ),
-links AS (SELECT DISTINCT x.c AS a, y.c AS b FROM pairs x JOIN pairs y ON x.o = y.o AND x.c <> y.c),
+spokes AS (SELECT c AS a, min(c) OVER (PARTITION BY o) AS b FROM pairs WHERE o IS NOT NULL),
+links AS (SELECT a, b FROM spokes UNION SELECT b, a FROM spokes),
 reached(customer_id, origin) AS (
     SELECT DISTINCT c, c FROM pairs WHERE c NOT IN (SELECT a FROM links WHERE b < a)
     UNION

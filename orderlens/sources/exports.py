@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.schemas import LANDING, ORDER_COLUMNS
+from orderlens.sources.folders import file_stream
 
 HEADER = ",".join(ORDER_COLUMNS)
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -20,17 +21,15 @@ _PART_OF_EXPORT = r"/export=([^/]*)\.parts/[^/]*\z"
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every line of the exports in and below a folder.
 
-    An export is a file, or a folder ``export=NAME.parts`` of files if it comes in pieces.
+    An export is a file, or a folder ``export=NAME.parts`` of files if it comes in pieces. Names
+    that begin with a dot or an underscore are passed over, so a sender can upload under one.
     """
     return _name_lines(spark.read.text(str(folder), recursiveFileLookup=True))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like :func:`read_lines`, as a stream that takes up each file once when it appears."""
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _name_lines(reader.text(str(folder), recursiveFileLookup=True))
+    return _name_lines(file_stream(spark, files_per_batch).text(str(folder)))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

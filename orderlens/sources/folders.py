@@ -7,6 +7,19 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes up each file in and below a folder once, whatever its age.
+
+    By default Spark would pass over a file dated a week before the newest it has seen, as a late
+    delivery that was copied with its timestamps may well be.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader
 
 
 class Folder:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from orderlens.errors import TableError
 from orderlens.schemas import require_schema
-from orderlens.sources.folders import Folder
+from orderlens.sources.folders import Folder, file_stream
 
 # Receives the rows as they were written, and raises to keep them from being published.
 Check = Callable[[DataFrame], None]
@@ -122,18 +122,9 @@ class AppendTable(StoredTable):
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of past and future loads, as a stream."""
-        return stream_parquet(self.spark, self.folder.path, self.schema, files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(self.schema)
+        return reader.parquet(self.folder.path)
 
     @staticmethod
     def _part(load_id: str) -> str:
         return f"load-{quote(load_id, safe='')}"
-
-
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files in and below a folder, leaving out hidden drafts."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)

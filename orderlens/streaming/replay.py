@@ -5,8 +5,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.schemas import STAGING, require_schema
+from orderlens.sources.folders import file_stream
 from orderlens.sources.scratch import scratch_path
-from orderlens.sources.tables import stream_parquet
 
 
 def replay_staging(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
@@ -20,9 +20,12 @@ def replay_staging(spark: SparkSession, path: str, batches: int = 3) -> DataFram
     if len(staged.inputFiles()) <= batches:
         path = scratch_path(spark, "replay")
         rows_per_file = ceil(staged.count() / (batches * spark.sparkContext.defaultParallelism))
-        staged.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        # The spool is read once, so building dictionaries for it would not pay.
+        writer = staged.write.option("parquet.enable.dictionary", False)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(path)
         staged = spark.read.schema(STAGING).parquet(path)
-    return stream_parquet(spark, path, STAGING, files_per_batch(len(staged.inputFiles()), batches))
+    reader = file_stream(spark, files_per_batch(len(staged.inputFiles()), batches))
+    return reader.schema(STAGING).parquet(path)
 
 
 def files_per_batch(files: int, batches: int) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql.types import DateType, LongType
 
 from orderlens.functions.keys import order_identity
 from orderlens.functions.measures import money_total
+from orderlens.operators.joins import is_small, sharing_key_hash
 from orderlens.plans.cleaning import clean_columns, latest_versions
 from orderlens.plans.sales import order_month
 from orderlens.schemas import REVENUE, STAGING, layout
@@ -16,9 +17,6 @@ from orderlens.streaming.sinks import UpsertTable, start_stream
 
 _SCHEMA = layout(order_month=DateType(), row_count=LongType(), revenue=REVENUE)
 
-# The 8-byte hashes of up to this many orders are broadcast; those of more are shuffled.
-BROADCAST_ORDERS = 5_000_000
-
 
 class LiveRevenue:
     """``live.monthly_revenue``: rows and revenue per month, counting each order's newest version.
@@ -43,19 +41,14 @@ class LiveRevenue:
         return self.table.read().where(F.col("row_count") > 0)
 
     def _book(self, batch: DataFrame, batch_id: int) -> None:
-        # The figures go first: they must be worked out from the versions before this batch.
         arrivals = pin(latest_versions(batch))
-        self.table.upsert(_corrections(self._earlier_versions(arrivals), arrivals), batch_id)
+        # An order that a hash collision draws in does no harm: it is taken out and put back.
+        seen = self.versions.unmerged()
+        earlier = sharing_key_hash(seen, arrivals, order_identity(), broadcast=is_small(arrivals))
+        # The figures go first: they must be worked out from the versions before this batch.
+        self.table.upsert(_corrections(earlier, arrivals), batch_id)
         self.versions.upsert(arrivals, batch_id)
 
-    def _earlier_versions(self, arrivals: DataFrame) -> DataFrame:
-        """Matching by hash is safe: an order drawn in by a collision is taken out and put back."""
-        order_hash = F.xxhash64(order_identity())
-        touched = arrivals.select(order_hash.alias("touched"))
-        if touched.count() <= BROADCAST_ORDERS:
-            touched = F.broadcast(touched)
-        return self.versions.unmerged().join(touched, order_hash == F.col("touched"), "left_semi")
-
 
 def _corrections(earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per month, the winners among all versions minus the winners among the earlier ones."""

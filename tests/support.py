@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructType
 
+from orderlens.queries import equivalent_sql
 from orderlens.schemas import ORDER_COLUMNS, PRODUCTION, STAGING, layout
 from orderlens.sources.exports import HEADER
 from orderlens.sources.folders import Folder
@@ -90,8 +91,9 @@ def assert_same_rows(found, expected) -> None:
     assert (list(found - expected)[:5], list(expected - found)[:5]) == ([], [])
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run a statement in DuckDB, with the dataset's tables as views."""
+def run_sql(data_dir: str, name: str) -> pa.Table:
+    """Run the library's statement of this name in DuckDB, with the dataset's tables as views."""
+    sql = equivalent_sql(name)
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             if path.stem in sql:

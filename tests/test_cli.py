@@ -3,7 +3,7 @@
 import pytest
 
 from orderlens.cli import main
-from orderlens.queries import all_queries, equivalent_sql
+from orderlens.queries import all_queries
 from orderlens.streaming.revenue import LiveRevenue
 from tests.support import assert_same_rows, run_sql, tuples, write_export
 
@@ -50,5 +50,5 @@ def test_a_named_query_is_listed_and_written_whole(spark, shop_dir, tmp_path, ca
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
     output = str(tmp_path / "result")
     assert main(["query", "monthly_revenue", "--data", shop_dir, "--output", output]) == 0
-    expected = run_sql(shop_dir, equivalent_sql("monthly_revenue"))
+    expected = run_sql(shop_dir, "monthly_revenue")
     assert_same_rows(spark.read.parquet(output), expected)

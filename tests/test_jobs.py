@@ -4,11 +4,13 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from orderlens.errors import DataQualityError, ReconciliationError, SchemaError, TableError
 from orderlens.jobs import ingest, maintenance, publish, reporting
 from orderlens.jobs.refresh import refresh_from_exports
 from orderlens.plans import dashboard
+from orderlens.plans.cleaning import as_production_rows
 from orderlens.schemas import PRODUCT_COLUMNS, PRODUCTION
 from orderlens.sources.datasets import read_table, table_path
 from orderlens.sources.warehouse import Warehouse
@@ -32,16 +34,17 @@ def shop(spark, tmp_path, awkward_dir):
     return Warehouse(spark, tmp_path / "shop", table_path(awkward_dir, "published_orders"))
 
 
-def test_an_import_that_misses_lines_lands_nothing(warehouse, tmp_path):
+def test_a_delivery_lands_only_when_complete_and_only_once(warehouse, tmp_path):
     folder = write_export(tmp_path / "in" / "a.csv", {"order_id": "ORD-1"}, "cut off")
     with pytest.raises(ReconciliationError, match="lines delivered"):
-        ingest.import_exports(warehouse, folder, "april", delivered_lines=4)
-    assert warehouse.landing.read().isEmpty()
+        ingest.import_exports(warehouse, folder, "april", delivered_lines=5)
+    assert not warehouse.landing.has("april")
 
+    write_export(tmp_path / "in" / "b.csv", "END")
     for _ in range(2):
-        ingest.import_exports(warehouse, folder, "april", delivered_lines=3)
+        ingest.import_exports(warehouse, folder, "april", delivered_lines=5)
     assert tuples(warehouse.landing.read(), "order_id") == [("ORD-1",)]
-    assert tuples(warehouse.bad_lines.read()) == [("a.csv", "cut off")]
+    assert_same_rows(warehouse.bad_lines.read(), [("a.csv", "cut off"), ("b.csv", "END")])
 
 
 def test_a_stopped_or_repeated_load_is_appended_once(spark, warehouse, monkeypatch):
@@ -85,7 +88,21 @@ def test_a_stopped_publish_leaves_the_earlier_table(spark, warehouse, lookups, m
     assert_same_rows(warehouse.production.read(), earlier)
 
     job(warehouse, staged, *lookups, created_at=TUESDAY)
-    assert tuples(warehouse.production.read(), "id", "city", "created_at") == [(1, "Paris", TUESDAY)]
+    stored = warehouse.production.read()
+    assert tuples(stored, "id", "city", "created_at") == [(1, "Paris", TUESDAY)]
+
+
+def test_tasks_that_fail_halfway_leave_no_gaps_or_repeats(spark, warehouse):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    orders = production_table(spark, *[{}] * 50).repartition(3)
+    rows, _ = as_production_rows(orders.mapInArrow(fail_at_first_attempt, PRODUCTION))
+    stored = warehouse.production.replace(rows.mapInArrow(fail_at_first_attempt, rows.schema))
+    assert_same_rows(stored.select("id"), orders.select("id"))
+    assert_same_rows(stored.select("order_id"), orders.select("order_id"))
 
 
 def test_merging_again_changes_nothing(spark, shop, awkward_dir, awkward_inputs, monkeypatch):

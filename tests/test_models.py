@@ -14,38 +14,19 @@ from orderlens.models import city_spellings, order_risk
 from orderlens.models.forecast import forecast_revenue
 from orderlens.models.segments import segment_customers
 from orderlens.operators.joins import update_where
-from orderlens.queries import equivalent_sql, estimates
+from orderlens.queries import estimates
 from orderlens.sources.datasets import read_table, read_tables
 from tests.support import assert_same_rows, production_table, run_sql, tuples
 
 JULY, OCTOBER = date(2023, 7, 1), date(2023, 10, 1)
-FACTS = f"({equivalent_sql('folded_orders')})"
 
-# For each model, the columns of its result that are fixed whatever it learns.
+# For each model, the SQL for the columns of its result that are fixed whatever it learns.
 FIXED_COLUMNS = {
-    estimates.learn_city_spellings: """
-        SELECT DISTINCT lower(trim(city, ' ')) AS spelling
-        FROM (SELECT city FROM raw_orders UNION SELECT spelling FROM city_reviews)
-        WHERE spelling <> ''""",
-    estimates.impute_missing_categories: f"""
-        SELECT id, category_key AS product_category FROM {FACTS}
-        WHERE product_name IS NOT NULL AND (category_key IS NULL OR created_at >= '{JULY}')""",
-    estimates.predict_failed_orders: f"""
-        SELECT id, CASE WHEN status_key IN ('cancelled', 'returned', 'delivered')
-            THEN status_key <> 'delivered' END AS failed
-        FROM {FACTS} WHERE order_date >= '{JULY}'""",
-    estimates.forecast_revenue: f"""
-        SELECT c AS product_category, m AS order_month, coalesce(sum(amount), 0) AS actual_revenue
-        FROM (
-            SELECT DISTINCT category_key AS c, make_date(2023, unnest(range(7, 13)), 1) AS m
-            FROM {FACTS} WHERE order_date < '{JULY}'
-        ) LEFT JOIN {FACTS} ON category_key IS NOT DISTINCT FROM c AND order_month = m
-        GROUP BY c, m""",
-    estimates.segment_customers: f"""
-        SELECT customer_key AS customer_id, count(DISTINCT order_key) AS orders,
-            sum(amount) AS revenue, max(max(order_date)) OVER () - max(order_date) AS recency_days
-        FROM {FACTS} WHERE customer_key IS NOT NULL AND order_date IS NOT NULL
-        GROUP BY customer_key""",
+    estimates.learn_city_spellings: "spellings_to_predict",
+    estimates.impute_missing_categories: "rows_to_categorise",
+    estimates.predict_failed_orders: "held_out_outcomes",
+    estimates.forecast_revenue: "actual_revenue",
+    estimates.segment_customers: "customer_traits",
 }
 
 
@@ -124,7 +105,7 @@ def test_the_forecast_beats_last_years_mean_without_seeing_the_future(spark, lar
     misses = Counter()
     for _, month, forecast, actual in tuples(rows):
         misses[month] += forecast - float(actual)
-    totals = dict(tuples(run_sql(large_shop_dir, equivalent_sql("monthly_revenue"))))
+    totals = dict(tuples(run_sql(large_shop_dir, "monthly_revenue")))
     mean = sum(v for month, v in totals.items() if month and date(2022, 7, 1) <= month < JULY) / 12
     error = sum(map(abs, misses.values()))
     baseline = float(sum(abs(mean - totals[month]) for month in misses))

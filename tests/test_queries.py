@@ -6,6 +6,7 @@ import pytest
 
 from orderlens.queries import all_queries, equivalent_sql, jobs, live, quality
 from orderlens.schemas import ORDER_COLUMNS, PRODUCTION
+from orderlens.sources.datasets import read_table
 from tests.support import assert_same_rows, bag, run_sql, tuples
 
 STATED_IN_SQL = [name for name in all_queries() if equivalent_sql(name)]
@@ -14,7 +15,7 @@ STATED_IN_SQL = [name for name in all_queries() if equivalent_sql(name)]
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_matches_its_sql(spark, data_dir, name):
     result = all_queries()[name](spark, data_dir)
-    found, expected = result.toArrow(), run_sql(data_dir, equivalent_sql(name))
+    found, expected = result.toArrow(), run_sql(data_dir, name)
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
@@ -32,7 +33,7 @@ def test_query_matches_its_sql(spark, data_dir, name):
 )
 def test_published_rows_are_clean_numbered_and_stamped(spark, data_dir, query, statement):
     published = query(spark, data_dir).toArrow()
-    expected = run_sql(data_dir, equivalent_sql(statement))
+    expected = run_sql(data_dir, statement)
     assert published.schema.names == PRODUCTION.names
     assert_same_rows(published.select(ORDER_COLUMNS), expected.select(ORDER_COLUMNS))
     assert sorted(published["id"].to_pylist()) == list(range(1, len(published) + 1))
@@ -45,10 +46,10 @@ def test_published_rows_are_clean_numbered_and_stamped(spark, data_dir, query, s
 
 def test_merging_keeps_published_ids_and_numbers_new_rows_above_them(spark, data_dir):
     merged = jobs.merge_clean_orders(spark, data_dir).toArrow()
-    expected = run_sql(data_dir, equivalent_sql("merged_orders"))
+    expected = run_sql(data_dir, "merged_orders")
     assert_same_rows(merged.drop(["id", "created_at"]), expected)
 
-    before = dict(tuples(run_sql(data_dir, "SELECT id, created_at FROM published_orders")))
+    before = dict(tuples(read_table(spark, data_dir, "published_orders"), "id", "created_at"))
     rows = tuples(merged, "id", "created_at", "published_id")
     assert {new: created for new, created, old in rows if new == old} == before
     inserted = sorted(new for new, _, old in rows if old is None)
@@ -58,14 +59,14 @@ def test_merging_keeps_published_ids_and_numbers_new_rows_above_them(spark, data
 
 def test_price_preview_shows_twenty_of_the_staged_rows(spark, data_dir):
     preview = bag(quality.preview_price_cleaning(spark, data_dir))
-    everything = bag(run_sql(data_dir, equivalent_sql("stripped_prices")))
+    everything = bag(run_sql(data_dir, "stripped_prices"))
     assert preview.total() == min(20, everything.total())
     assert preview <= everything
 
 
 def test_streamed_import_stages_every_good_line_under_its_file_name(spark, data_dir):
     staged = live.stream_import_files(spark, data_dir).toArrow()
-    records = equivalent_sql("export_records")
-    good = f"SELECT * EXCLUDE (bad_line) FROM ({records}) WHERE bad_line IS NULL"
-    assert_same_rows(staged.drop(["loaded_at"]), run_sql(data_dir, good))
+    records = run_sql(data_dir, "export_records")
+    good = records.filter(records["bad_line"].is_null())
+    assert_same_rows(staged.drop(["loaded_at"]), good.drop(["bad_line"]))
     assert staged["loaded_at"].null_count == 0

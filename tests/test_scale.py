@@ -11,7 +11,7 @@ from orderlens.queries import all_queries
 from orderlens.session import temporary_settings
 from orderlens.sources.datasets import read_table, read_tables
 from orderlens.sources.scratch import pin
-from tests.support import executed_plan
+from tests.support import assert_same_rows, executed_plan, run_sql
 
 # A cluster in miniature: nothing fits a broadcast, and a few kilobytes make a large partition.
 MINIATURE = {
@@ -67,9 +67,25 @@ def test_row_by_row_steps_do_not_shuffle(spark, shop_dir, name):
     assert plan.count("FileScan") == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["distinct_products", "status_distribution", "zip_agreement", "propose_city_rules"]
+)
+def test_texts_are_counted_before_they_are_sorted_or_matched(spark, shop_dir, name):
+    plan = executed_plan(all_queries()[name](spark, shop_dir))
+    steps = re.split(r"Exchange", plan)
+    scanning = [step.split("FileScan")[0] for step in steps if "_orders.parquet" in step]
+    assert scanning
+    assert not [step for step in scanning if "Sort" in step or "lambdafunction" in step]
+
+
+def test_a_delivery_too_large_to_broadcast_gets_the_same_verdicts(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("orderlens.operators.joins.BROADCAST_HASHES", 0)
+    verdicts = all_queries()["classify_landing_rows"](spark, awkward_dir)
+    assert_same_rows(verdicts, run_sql(awkward_dir, "classify_landing_rows"))
+
+
 def test_reports_read_only_their_columns_and_push_filters_down(spark, shop_dir):
-    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = executed_plan(customers.cohorts(read_table(spark, shop_dir, "published_orders")))
+    plan = executed_plan(customers.cohorts(read_table(spark, shop_dir, "published_orders")))
     assert "struct<customer_id:string,order_date:date,total_price:decimal(10,2)>" in plan
     assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(order_date)]" in plan
 

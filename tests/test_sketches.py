@@ -4,21 +4,17 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 
 from orderlens.plans import sketches
-from orderlens.queries import equivalent_sql, estimates
+from orderlens.queries import estimates
 from orderlens.sources.datasets import read_table
 from tests.support import run_sql, tuples
 
-FACTS = f"({equivalent_sql('folded_orders')})"
-
 
 def is_close(estimate, exact):
     return abs(estimate - exact) <= max(0.05 * exact, 2 if exact else 0)
 
 
 def assert_frequent_values(found, data_dir):
-    cells = f"""SELECT column_name, lower(rtrim(cell, ' ')) FROM ({equivalent_sql("staged_cells")})
-        WHERE cell IS NOT NULL AND column_name IN {estimates.WATCHED_COLUMNS}"""
-    counts = Counter(tuples(run_sql(data_dir, cells)))
+    counts = Counter({row[:2]: row[2] for row in tuples(run_sql(data_dir, "exact_value_counts"))})
     filled = Counter(column for column, _ in counts.elements())
     reported = {(column, value): count for column, value, count in tuples(found)}
     assert {key for key, count in counts.items() if count * 500 >= filled[key[0]]} <= set(reported)
@@ -27,9 +23,7 @@ def assert_frequent_values(found, data_dir):
 
 
 def assert_quantiles(found, data_dir):
-    prices = f"""SELECT category_key, column_name, list(price ORDER BY price)
-        FROM {FACTS} UNPIVOT (price FOR column_name IN (unit_price, total_price)) GROUP BY ALL"""
-    exact = {row[:2]: row[2] for row in tuples(run_sql(data_dir, prices))}
+    exact = {row[:2]: row[2] for row in tuples(run_sql(data_dir, "sorted_prices"))}
     rows = tuples(found)
     assert {row[:3] for row in rows} == {(*key, p) for key in exact for p in (1, 25, 50, 75, 99)}
     for category, column, percent, count, price in rows:
@@ -42,7 +36,7 @@ def assert_quantiles(found, data_dir):
 
 
 def test_column_cardinalities(spark, data_dir):
-    profile = run_sql(data_dir, equivalent_sql("profile_staging"))
+    profile = run_sql(data_dir, "profile_staging")
     exact = dict(tuples(profile, "column_name", "distinct_values"))
     found = dict(tuples(estimates.approx_column_cardinality(spark, data_dir)))
     assert found.keys() == exact.keys()
@@ -50,13 +44,7 @@ def test_column_cardinalities(spark, data_dir):
 
 
 def test_active_customers_count_once_in_longer_periods(spark, data_dir):
-    periods = f"""SELECT grain, start, count(DISTINCT order_key), count(DISTINCT customer_key)
-    FROM (
-        SELECT *, unnest(['month', 'year', 'all']) AS grain,
-            unnest([order_month, date_trunc('year', order_date)::DATE, NULL]) AS start
-        FROM {FACTS} WHERE order_date IS NOT NULL
-    ) GROUP BY ALL"""
-    exact = {row[:2]: row[2:] for row in tuples(run_sql(data_dir, periods))}
+    exact = {row[:2]: row[2:] for row in tuples(run_sql(data_dir, "exact_active_customers"))}
     found = {row[:2]: row[2:] for row in tuples(estimates.approx_active_customers(spark, data_dir))}
     assert found.keys() == exact.keys()
     assert all(all(map(is_close, found[period], exact[period])) for period in exact)

@@ -4,7 +4,7 @@ import pytest
 
 from orderlens.plans.cities import with_clean_city, with_listed_zip
 from orderlens.plans.spellings import proposed_rules, typo_rules
-from orderlens.queries import cities, equivalent_sql
+from orderlens.queries import cities
 from orderlens.sources.datasets import read_table
 from orderlens.sources.lookups import EUROPEAN_CITY_ZIPS, city_zip_lookup
 from tests import brute_force
@@ -12,12 +12,12 @@ from tests.support import assert_same_rows, run_sql, staged_table, tuples
 
 
 def spelling_counts(data_dir):
-    return dict(tuples(run_sql(data_dir, equivalent_sql("city_spelling_counts"))))
+    return dict(tuples(run_sql(data_dir, "city_spelling_counts")))
 
 
 def test_suggestions_equal_a_search_of_all_cities(spark, data_dir):
-    listed = tuples(run_sql(data_dir, "SELECT lower(trim(city, ' ')) FROM city_zip_mapping"))
-    known = {city for (city,) in listed if city}
+    listed = tuples(run_sql(data_dir, "listed_cities"), "city_key")
+    known = {city.strip(" ") for (city,) in listed} - {""}
     expected = [
         (spelling, rows, *brute_force.nearest(spelling, known, 2))
         for spelling, rows in spelling_counts(data_dir).items()
@@ -39,7 +39,7 @@ def test_clusters_equal_those_from_comparing_all_pairs(spark, data_dir):
 def test_proposed_rules_equal_trying_every_derived_rule(spark, data_dir):
     derived = typo_rules(read_table(spark, data_dir, "city_zip_mapping")).orderBy("rule_id")
     rules = tuples(derived, "pattern", "city")
-    unknown = run_sql(data_dir, equivalent_sql("stream_unknown_cities"))
+    unknown = run_sql(data_dir, "stream_unknown_cities")
     repaired = {rule: {} for rule in rules}
     for spelling, rows in tuples(unknown, "city", "row_count"):
         fitting = (rule for rule in rules if rule[0].strip("%") in spelling)
@@ -56,7 +56,7 @@ def test_proposed_rules_equal_trying_every_derived_rule(spark, data_dir):
     ("batch", "span"), [("b", ("b", "f")), ("o", ("o", None)), ("no such batch", ("", ""))]
 )
 def test_a_batch_preview_is_that_range_of_the_full_preview(spark, awkward_dir, batch, span):
-    everything = tuples(run_sql(awkward_dir, equivalent_sql("preview_city_rules")))
+    everything = tuples(run_sql(awkward_dir, "preview_city_rules"))
     expected = [row for row in everything if brute_force.rule_applies(row[0].lower(), "%", *span)]
     assert_same_rows(cities.preview_city_rules(spark, awkward_dir, batch), expected)
 

@@ -1,12 +1,12 @@
 """Streams under late rows, other batch boundaries and restarts. All rows are made up."""
 
+import os
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from orderlens.queries import equivalent_sql
 from orderlens.sources.datasets import read_table
 from orderlens.sources.tables import StoredTable
 from orderlens.streaming.imports import start_import
@@ -66,14 +66,14 @@ def test_loads_in_reverse_order_and_a_crash_do_not_change_the_result(
     start().awaitTermination()
 
     result = FOLLOWERS[name](warehouse, *lookups).read()
-    assert_same_rows(result, run_sql(awkward_dir, equivalent_sql(name)))
+    assert_same_rows(result, run_sql(awkward_dir, name))
 
 
 @pytest.mark.parametrize("broadcast_orders", [0, 10], ids=["shuffled", "broadcast"])
 def test_a_correction_leaves_its_month_and_a_stale_version_is_ignored(
     spark, warehouse, monkeypatch, broadcast_orders
 ):
-    monkeypatch.setattr("orderlens.streaming.revenue.BROADCAST_ORDERS", broadcast_orders)
+    monkeypatch.setattr("orderlens.operators.joins.BROADCAST_HASHES", broadcast_orders)
     revenue = LiveRevenue(warehouse)
     revenue.table.compact_after = revenue.versions.compact_after = 1
     arrivals = [
@@ -88,7 +88,7 @@ def test_a_correction_leaves_its_month_and_a_stale_version_is_ignored(
         assert tuples(revenue.read()) == [expected]
 
 
-def test_a_crashed_import_resumes_and_then_keeps_watching(warehouse, tmp_path, monkeypatch):
+def test_a_crashed_import_resumes_and_takes_up_old_files(warehouse, tmp_path, monkeypatch):
     for name in "ab":
         folder = write_export(tmp_path / "in" / f"{name}.csv", {"order_id": name}, f"cut {name}")
 
@@ -98,7 +98,9 @@ def test_a_crashed_import_resumes_and_then_keeps_watching(warehouse, tmp_path, m
     crash_after_first_write(monkeypatch, start)
     watching = start(interval="100 milliseconds")
     try:
+        watching.processAllAvailable()
         write_export(tmp_path / "c.csv", {"order_id": "c"})
+        os.utime(tmp_path / "c.csv", (0, 0))
         (tmp_path / "in" / "c.csv").hardlink_to(tmp_path / "c.csv")
         watching.processAllAvailable()
     finally:
