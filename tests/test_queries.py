@@ -1,5 +1,6 @@
 """Every query that SQL can state, against DuckDB on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -12,10 +13,20 @@ from tests.support import assert_same_rows, bag, run_sql, tuples
 STATED_IN_SQL = [name for name in all_queries() if equivalent_sql(name)]
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = all_queries()[name](spark, data_dir)
-    found, expected = result.toArrow(), run_sql(data_dir, name)
+@pytest.fixture(scope="module", params=STATED_IN_SQL)
+def runs(request, spark, shop_dir, awkward_dir, empty_dir):
+    """One query and its SQL, started on all datasets at once, since none fills the cores."""
+
+    def run(data_dir):
+        result = all_queries()[request.param](spark, data_dir)
+        return result, result.toArrow(), run_sql(data_dir, request.param)
+
+    with ThreadPoolExecutor() as pool:
+        yield {folder: pool.submit(run, folder) for folder in (shop_dir, awkward_dir, empty_dir)}
+
+
+def test_query_matches_its_sql(runs, data_dir):
+    result, found, expected = runs[data_dir].result()
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)

@@ -5,8 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.operators.grouping import distinct_spellings
 from orderlens.operators.joins import update_where
-from orderlens.plans import amounts, cleaning, customers, dashboard, history, quality, updates
+from orderlens.plans import (
+    amounts,
+    cities,
+    cleaning,
+    customers,
+    dashboard,
+    history,
+    quality,
+    updates,
+)
 from orderlens.queries import all_queries
 from orderlens.session import temporary_settings
 from orderlens.sources.datasets import read_table, read_tables
@@ -68,12 +78,17 @@ def test_row_by_row_steps_do_not_shuffle(spark, shop_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["distinct_products", "status_distribution", "zip_agreement", "propose_city_rules"]
+    "build",
+    [
+        pytest.param(lambda staged, *_: distinct_spellings(staged, ["city"]), id="spellings"),
+        cities.cities_after_cleaning,
+        cities.unknown_cities,
+        cities.zip_agreement,
+    ],
 )
-def test_texts_are_counted_before_they_are_sorted_or_matched(spark, shop_dir, name):
-    plan = executed_plan(all_queries()[name](spark, shop_dir))
-    steps = re.split(r"Exchange", plan)
-    scanning = [step.split("FileScan")[0] for step in steps if "_orders.parquet" in step]
+def test_texts_are_counted_before_they_are_sorted_or_matched(awkward_inputs, build):
+    steps = executed_plan(build(*awkward_inputs)).split("Exchange")
+    scanning = [step.split("FileScan")[0] for step in steps if "raw_orders.parquet" in step]
     assert scanning
     assert not [step for step in scanning if "Sort" in step or "lambdafunction" in step]
 
