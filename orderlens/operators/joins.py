@@ -1,6 +1,6 @@
 """Lookups, updates and membership tests that never multiply the rows they are applied to."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 # The 8-byte key hashes of up to this many rows may be broadcast.
 BROADCAST_HASHES = 5_000_000
 
+# The largest keys, if they have this many rows, are each spread over this many salts.
+HOT_KEYS = 100
+HOT_KEY_ROWS = 10_000
+SALTS = 1_024
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -28,6 +33,28 @@ def join_lookup(
     )
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like :func:`join_lookup`, for whole table rows and a lookup that is about as long.
+
+    Spark splits a partition only from five times the usual size on, and such a join is slow long
+    before. So the keys are counted first, and the rows of the hot ones are spread over salts, for
+    each of which the lookup row is repeated. A task that runs again gives a row the same salt.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") >= HOT_KEY_ROWS)
+    hot = [key.hash for key in counts.orderBy(F.desc("count")).take(HOT_KEYS)]
+    if not hot:
+        return join_lookup(rows, lookup, keys, how)
+
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), SALTS)
+    salted = rows.withColumn("_salt", F.when(key_hash.isin(hot), salt).otherwise(0))
+    last_salt = F.when(key_hash.isin(hot), SALTS - 1).otherwise(0).cast("bigint")
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return join_lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def update_where(
     rows: DataFrame, values: Mapping[str, Column], condition: Column | None = None
 ) -> DataFrame:
@@ -50,6 +77,7 @@ def update_from(
     keys: Mapping[str, Column],
     flag: str,
     where: Column | None = None,
+    join: Callable[..., DataFrame] = join_salted,
 ) -> DataFrame:
     """Overwrite columns of ``target`` from the ``source`` row with the same key.
 
@@ -57,15 +85,16 @@ def update_from(
     each key column, the expression that computes it from a target row. A null in the source
     overwrites, and a null key matches nothing. The new column ``flag`` tells which rows had a
     match. With ``where``, the other target rows are left alone and bypass the join's shuffle.
+    For a short ``source``, pass :func:`join_lookup` as ``join`` to skip counting the keys.
     """
     if where is not None:
         exempt = target.where(~where.eqNullSafe(True)).withColumn(flag, F.lit(False))
-        return update_from(target.where(where), source, keys, flag).unionByName(exempt)
+        return update_from(target.where(where), source, keys, flag, join=join).unionByName(exempt)
 
     columns = [name for name in source.columns if name not in keys]
     changes = source.select(*keys, F.struct(*columns).alias("_new"))
     new = F.col("_new")
-    joined = join_lookup(target.withColumns(dict(keys)), changes, list(keys))
+    joined = join(target.withColumns(dict(keys)), changes, list(keys))
     updated = update_where(joined, {name: new[name] for name in columns}, new.isNotNull())
     return updated.select(*target.columns, new.isNotNull().alias(flag))
 

@@ -13,7 +13,7 @@ from orderlens.functions.keys import (
 from orderlens.functions.labels import ORDER_STATUSES, PAYMENT_METHODS, is_one_of
 from orderlens.functions.measures import row_count, total
 from orderlens.functions.text import filled, fold, names_where
-from orderlens.operators.joins import is_small, join_lookup, mark_present, sharing_key_hash
+from orderlens.operators.joins import is_small, join_salted, mark_present, sharing_key_hash
 from orderlens.plans.cities import with_known_city
 from orderlens.plans.cleaning import PARSERS, clean_columns, is_unreadable
 from orderlens.schemas import DATE_COLUMNS, DETAIL_COLUMNS, KEY_COLUMNS, ORDER_COLUMNS
@@ -74,7 +74,7 @@ def key_conflicts(staged: DataFrame) -> DataFrame:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
     return (
-        join_lookup(keyed.select(*MATCH_KEY, *DETAIL_COLUMNS), repeated, MATCH_KEY, "inner")
+        join_salted(keyed.select(*MATCH_KEY, *DETAIL_COLUMNS), repeated, MATCH_KEY, "inner")
         .distinct()
         .groupBy(*repeated.columns)
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import utc_stamp
 from orderlens.functions.keys import MATCH_KEY, match_key
 from orderlens.functions.text import filled, fold
-from orderlens.operators.joins import update_from, update_where
+from orderlens.operators.joins import join_lookup, update_from, update_where
 from orderlens.operators.numbering import Numbered
 from orderlens.operators.ranking import best_per_key
 from orderlens.plans.cities import listed_zips
@@ -42,7 +42,8 @@ def with_backfilled(orders: DataFrame, staged: DataFrame, column: str = "order_d
 
 def with_mapped_zips(orders: DataFrame, city_zips: DataFrame) -> DataFrame:
     """Overwrite the zip code of every row whose city is listed, flagged in ``mapped``."""
-    return update_from(orders, listed_zips(city_zips), {"city_key": fold("city")}, "mapped")
+    keys = {"city_key": fold("city")}
+    return update_from(orders, listed_zips(city_zips), keys, "mapped", join=join_lookup)
 
 
 def without_prices(orders: DataFrame, since: datetime | None = None) -> DataFrame:

@@ -60,6 +60,11 @@ def shuffles(rows):
     return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
 
 
+def largest_share(rows):
+    """The largest part of any shuffle that goes to a single one of its eight partitions."""
+    return max(max(partitions) / sum(partitions) for partitions in shuffles(rows))
+
+
 def test_cleaning_shuffles_the_orders_once(spark, shop_dir):
     plan = executed_plan(all_queries()["clean_orders_with_audit"](spark, shop_dir))
     keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
@@ -115,9 +120,23 @@ def test_reports_read_only_their_columns_and_push_filters_down(spark, shop_dir):
     ],
 )
 def test_a_hot_key_is_reduced_before_it_is_shuffled(skewed, build):
-    sizes = shuffles(build(*skewed))
-    assert sizes
-    assert all(max(partitions) < 0.3 * sum(partitions) for partitions in sizes)
+    assert largest_share(build(*skewed)) < 0.3
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        pytest.param(lambda staged, rows: updates.with_staged_values(rows, staged), id="update"),
+        pytest.param(lambda staged, _: quality.key_conflicts(staged), id="conflicts"),
+    ],
+)
+def test_salting_evens_out_a_join_and_keeps_its_result(spark, skewed, monkeypatch, build):
+    unsalted = build(*skewed)
+    monkeypatch.setattr("orderlens.operators.joins.HOT_KEY_ROWS", 5)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted = build(*skewed)
+        assert largest_share(salted) < 0.2 < largest_share(unsalted)
+    assert_same_rows(salted, unsalted)
 
 
 def test_a_hot_id_costs_the_slices_one_row_per_cell_however_many_rows_it_has(skewed):
