@@ -12,8 +12,7 @@ from orderlens.jobs.refresh import refresh_from_exports
 from orderlens.plans.spellings import typo_rules
 from orderlens.queries import all_queries
 from orderlens.session import build_session
-from orderlens.sources.datasets import read_tables
-from orderlens.sources.lookups import city_zip_lookup
+from orderlens.sources.lookups import city_zip_lookup, read_lookups
 from orderlens.sources.warehouse import Warehouse
 from orderlens.streaming.imports import start_import
 from orderlens.streaming.monitors import LiveLoadQuality, LiveUnknownCities
@@ -27,7 +26,7 @@ _SHARED_OPTIONS = {
     "--exports": {"required": True, "help": "folder of CSV exports"},
     "--load-id": {"required": True, "help": "name of the delivery; each is loaded only once"},
     "--lookups": {
-        "help": "folder with city_rules.parquet and city_zip_mapping.parquet; "
+        "help": "folder with city_rules and city_zip_mapping, each as .csv or .parquet; "
         "by default 33 European cities and rules derived from their names"
     },
 }
@@ -182,8 +181,8 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
-def _lookups(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+def _lookups(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
     if options.lookups:
-        return read_tables(spark, options.lookups, "city_rules", "city_zip_mapping")
+        return read_lookups(spark, options.lookups)
     city_zips = city_zip_lookup(spark)
-    return [typo_rules(city_zips), city_zips]
+    return typo_rules(city_zips), city_zips

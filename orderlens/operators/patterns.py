@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from orderlens.functions.text import character_grams, in_range
+from orderlens.functions.text import character_grams, filled, in_range
 from orderlens.operators.joins import join_lookup
 from orderlens.operators.ranking import best_per_key
 
@@ -70,7 +70,7 @@ def _prepare(rules: DataFrame) -> DataFrame:
     literals = F.transform(
         F.split(pattern, "%"), lambda piece: F.struct(F.length(piece), piece.alias("text"))
     )
-    return rules.select(
+    return rules.where(filled("pattern", "range_from")).select(
         F.struct(*rules.columns).alias("rule"),
         F.lower("range_from").alias("_start"),
         F.lower("range_to").alias("_end"),

@@ -58,6 +58,10 @@ STAGING_WITH_FILE = layout(file_name=StringType(), **ORDER_TEXTS, loaded_at=Time
 PRODUCTION = layout(id=LongType(), **ORDER_VALUES, created_at=TimestampNTZType())
 BAD_LINES = layout(file_name=StringType(), bad_line=StringType())
 CITY_ZIPS = layout(city=StringType(), zip_code=StringType())
+CITY_RULES = layout(
+    rule_id=LongType(),
+    **dict.fromkeys(("batch", "range_from", "range_to", "pattern", "city"), StringType()),
+)
 
 
 def require_schema(rows: DataFrame, declared: StructType, table: str) -> None:

@@ -5,6 +5,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from orderlens.schemas import CITY_RULES, CITY_ZIPS, require_schema
+from orderlens.sources.datasets import read_table
+from orderlens.sources.folders import Folder
 
 # One central postal code for each of 33 European cities: a starting list for a shop without one.
 EUROPEAN_CITY_ZIPS = {
@@ -50,3 +55,21 @@ def city_zip_lookup(
     """A ``city``, ``zip_code`` table from a dictionary. Codes are text, so zeros survive."""
     entries = F.from_json(F.lit(json.dumps(dict(codes))), "map<string,string>")
     return spark.range(0, 1, numPartitions=1).select(F.explode(entries).alias("city", "zip_code"))
+
+
+def read_lookups(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """A folder's ``city_rules`` and ``city_zip_mapping``, each a CSV with a header or Parquet.
+
+    A rule whose ``range_from`` is left empty has no lower end.
+    """
+    rules = _read_list(spark, folder, "city_rules", CITY_RULES).fillna("", "range_from")
+    return rules, _read_list(spark, folder, "city_zip_mapping", CITY_ZIPS)
+
+
+def _read_list(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    if f"{name}.csv" in Folder(spark, folder).names(name):
+        reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", escape='"')
+        return reader.csv(f"{folder}/{name}.csv", schema)
+    rows = read_table(spark, folder, name)
+    require_schema(rows, schema, name)
+    return rows

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Times
 
 from orderlens import schemas
 from orderlens.sources.exports import BYTE_ORDER_MARK, HEADER
-from tests.support import CITY_RULES, arrow_table
+from tests.support import arrow_table
 
 TEXT, TIME = StringType(), TimestampNTZType()
 WIDE_TYPES = {
@@ -131,7 +131,7 @@ def write_dataset(folder: Path, size: int) -> str:
         "raw_orders": (staged + staged[:5], schemas.STAGING),
         "published_orders": (published, schemas.PRODUCTION),
         "orders_backup": (backup, WIDE_PRODUCTION),
-        "city_rules": (RULES[:size], CITY_RULES),
+        "city_rules": (RULES[:size], schemas.CITY_RULES),
         "city_zip_mapping": (ZIPS[:size], schemas.CITY_ZIPS),
         "city_reviews": (reviews, CITY_REVIEWS),
     }

@@ -9,20 +9,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from orderlens.queries import equivalent_sql
-from orderlens.schemas import ORDER_COLUMNS, PRODUCTION, STAGING, layout
+from orderlens.schemas import CITY_RULES, ORDER_COLUMNS, PRODUCTION, STAGING
 from orderlens.sources.exports import HEADER
 from orderlens.sources.folders import Folder
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 4, day, 6) for day in (1, 2, 3))
 
-CITY_RULES = layout(
-    rule_id=LongType(),
-    **dict.fromkeys(("batch", "range_from", "range_to", "pattern", "city"), StringType()),
-)
-
 
 class Stop(Exception):
     """Stands for a job being killed."""

@@ -3,10 +3,11 @@
 import pytest
 
 from orderlens.plans.cities import with_clean_city, with_listed_zip
+from orderlens.plans.cleaning import clean_values
 from orderlens.plans.spellings import proposed_rules, typo_rules
 from orderlens.queries import cities
 from orderlens.sources.datasets import read_table
-from orderlens.sources.lookups import EUROPEAN_CITY_ZIPS, city_zip_lookup
+from orderlens.sources.lookups import EUROPEAN_CITY_ZIPS, city_zip_lookup, read_lookups
 from tests import brute_force
 from tests.support import assert_same_rows, run_sql, staged_table, tuples
 
@@ -86,6 +87,14 @@ def test_derived_rules_repair_typos_and_spare_other_towns(spark):
     )
 
 
+def test_hand_kept_lists_are_read_from_csv(spark, tmp_path):
+    rules = "rule_id,batch,range_from,range_to,pattern,city\n1,all,,,%roem%,Rome\n2,all,a,,,Oslo"
+    (tmp_path / "city_rules.csv").write_text(rules)
+    (tmp_path / "city_zip_mapping.csv").write_text("city,zip_code\nRome,00100")
+    cleaned = clean_values(staged_table(spark, {"city": "Roem"}), *read_lookups(spark, tmp_path))
+    assert tuples(cleaned, "city", "zip_code") == [("Rome", "00100")]
+
+
 def test_no_rule_is_proposed_for_a_repaired_or_ambiguous_spelling(spark, lookups):
     city_zips = city_zip_lookup(spark, {"Paris": "1", "Bern": "2", "Born": "3"})
     texts = ["aPris", "Prais", "PRAIS", "Brn", "Krakow"]
