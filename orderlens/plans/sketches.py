@@ -6,7 +6,7 @@ So sketches are merged in two stages, by lane and then by group, to keep the las
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import filled, fold
@@ -29,8 +29,8 @@ _OVERCOUNT = 3.5
 def column_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The estimated number of distinct values of each text column."""
     return (
-        rows.groupBy(_lane())
-        .agg(*[_distinct_sketch(name).alias(name) for name in columns])
+        _by_lane(rows.select(*[_hashed(name).alias(name) for name in columns]))
+        .agg(*map(_distinct_sketch, columns))
         .agg(*[_distinct_estimate(name).alias(name) for name in columns])
         .unpivot([], list(columns), "column_name", "approx_distinct")
     )
@@ -38,11 +38,11 @@ def column_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def monthly_id_sketches(orders: DataFrame) -> DataFrame:
     """Per month, a sketch of the order ids and one of the customer ids, a few kilobytes each."""
-    ids = {"order_ids": "order_id", "customer_ids": "customer_id"}
+    ids = {"order_ids": _hashed("order_id"), "customer_ids": _hashed("customer_id")}
+    hashed = orders.where(filled("order_date")).withColumns(ids).select(order_month(), *ids)
     return (
-        orders.where(filled("order_date"))
-        .groupBy(order_month(), _lane())
-        .agg(*[_distinct_sketch(column).alias(name) for name, column in ids.items()])
+        _by_lane(hashed, "order_month")
+        .agg(*map(_distinct_sketch, ids))
         .groupBy("order_month")
         .agg(*[F.hll_union_agg(name).alias(name) for name in ids])
     )
@@ -82,11 +82,10 @@ def price_quantiles(orders: DataFrame, percents: Sequence[int] = (1, 25, 50, 75,
     ]
     price = (F.col("cents").cast("decimal(12,0)") / 100).cast(PRICE)
     categorised = orders.withColumn("product_category", fold("product_category"))
+    prices = melt(categorised, PRICE_COLUMNS, keep=["product_category"]).where(filled("value"))
     return (
-        melt(categorised, PRICE_COLUMNS, keep=["product_category"])
-        .where(filled("value"))
-        .groupBy(*group, _lane())
-        .agg(F.kll_sketch_agg_bigint(cents, QUANTILE_SIZE).alias("sketch"))
+        _by_lane(prices.withColumn("value", cents), *group)
+        .agg(F.kll_sketch_agg_bigint("value", QUANTILE_SIZE).alias("sketch"))
         .groupBy(*group)
         .agg(F.kll_merge_agg_bigint("sketch", QUANTILE_SIZE).alias("sketch"))
         .select("*", F.inline(F.array(*quantiles)))
@@ -107,13 +106,12 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     """
     reported = int(2 / share)
     tracked = int(_OVERCOUNT * reported)
-    summarise = F.call_function("approx_top_k_accumulate", fold("value"), F.lit(tracked))
+    summarise = F.call_function("approx_top_k_accumulate", F.col("value"), F.lit(tracked))
     merge = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
+    values = melt(rows, columns).where(filled("value")).withColumn("value", fold("value"))
     return (
-        melt(rows, columns)
-        .where(filled("value"))
-        .groupBy("column_name", _lane())
+        _by_lane(values, "column_name")
         .agg(summarise.alias("sketch"), F.count("*").alias("filled"))
         .groupBy("column_name")
         .agg(merge.alias("sketch"), F.sum("filled").alias("filled"))
@@ -123,14 +121,19 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     )
 
 
-def _lane() -> Column:
-    return F.pmod(F.spark_partition_id(), MERGE_LANES).alias("lane")
+def _by_lane(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group for the first stage. ``rows`` holds finished inputs: a sketch would interpret them."""
+    lane = F.pmod(F.spark_partition_id(), MERGE_LANES)
+    return rows.withColumn("lane", lane).groupBy(*keys, "lane")
+
+
+def _hashed(column: str) -> Column:
+    """A distinct sketch is fed hashes because it would skip empty text, which is a value here."""
+    return F.when(F.isnotnull(column), F.xxhash64(fold(column)))
 
 
 def _distinct_sketch(column: str) -> Column:
-    """The sketch is fed hashes because it would skip empty text, which is a value here."""
-    hashed = F.when(F.isnotnull(column), F.xxhash64(fold(column)))
-    return F.hll_sketch_agg(hashed, DISTINCT_PRECISION)
+    return F.hll_sketch_agg(column, DISTINCT_PRECISION).alias(column)
 
 
 def _distinct_estimate(sketches: str) -> Column:
