@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.joins import join_lookup
 from orderlens.sources.scratch import stash
 
-# A graph contracted to this many links takes one task about a second and under 100 MB.
+# One task finishes a graph of this many links sooner than another step could be scheduled.
 REMAINDER_LINKS = 200_000
 
 

@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.text import ColumnOrName
+
 # The 8-byte key hashes of up to this many rows may be broadcast.
 BROADCAST_HASHES = 5_000_000
 
@@ -104,14 +106,18 @@ def is_small(rows: DataFrame) -> bool:
     return rows.count() <= BROADCAST_HASHES
 
 
-def sharing_key_hash(rows: DataFrame, other: DataFrame, key: Column, broadcast: bool) -> DataFrame:
-    """The rows whose ``key`` occurs in ``other``, and the rare ones whose hash merely collides.
+def split_by_key_hash(
+    rows: DataFrame, other: DataFrame, key: ColumnOrName, broadcast: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may occur in ``other``, and those whose key surely does not.
 
-    With ``broadcast``, for which ``other`` must pass :func:`is_small`, ``rows`` is not shuffled.
+    Hashes are compared, so the first part may hold a rare stranger. With ``broadcast``, for which
+    ``other`` must pass :func:`is_small`, ``rows`` is not shuffled.
     """
     hashes = other.select(F.xxhash64(key).alias("_wanted"))
     hashes = F.broadcast(hashes) if broadcast else hashes
-    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    matches = F.xxhash64(key) == F.col("_wanted")
+    return rows.join(hashes, matches, "left_semi"), rows.join(hashes, matches, "left_anti")
 
 
 def mark_present(rows: DataFrame, other: DataFrame, flags: Mapping[str, str]) -> DataFrame:

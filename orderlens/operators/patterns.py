@@ -6,10 +6,11 @@ to end, where ``%`` stands for any run of characters and nothing else is special
 ``rule_id`` wins; a rule without one comes last.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -24,19 +25,26 @@ _ANCHOR_LENGTH = 3
 
 
 def with_winning_rule(
-    rows: DataFrame, text: str, rules: DataFrame, inline_rules: int = INLINE_RULES
+    rows: DataFrame,
+    text: str,
+    rules: DataFrame,
+    inline_rules: int = INLINE_RULES,
+    usual: str | None = None,
 ) -> DataFrame:
     """Add a struct ``rule``: the whole rule that wins for the column ``text``, or null.
 
     A hand-kept list is small enough to become one expression, so the rows are not shuffled and
     may be a stream. A longer list is matched to the distinct texts and joined back.
+
+    ``usual`` names a column of the rules that holds what most texts are, such as the correct
+    spellings. Their winners are worked out beforehand and looked up, which only saves time.
     """
     prepared = _prepare(rules)
     precedence = F.asc_nulls_last("rule.rule_id")
     listed = (
         prepared.orderBy(precedence)
         .limit(inline_rules + 1)
-        .select("_start", "_end", "_like", F.to_json("rule").alias("json"))
+        .select("_start", "_end", "_like", "rule", F.to_json("rule").alias("json"))
         .collect()
     )
     if len(listed) > inline_rules:
@@ -45,7 +53,10 @@ def with_winning_rule(
 
     as_json = f"[{','.join(rule.json for rule in listed)}]"
     payloads = F.from_json(F.lit(as_json), ArrayType(rules.schema))
-    return rows.withColumn("rule", F.get(payloads, _winning_place(text, listed)))
+    place = _winning_place(text, listed)
+    if usual_texts := {rule.rule[usual].lower() for rule in listed if usual and rule.rule[usual]}:
+        place = _looked_up_first(rows.sparkSession, place, text, usual_texts)
+    return rows.withColumn("rule", F.get(payloads, place))
 
 
 def matching_rules(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
@@ -97,6 +108,13 @@ def _winning_place(text: str, rules: Sequence[Row]) -> Column:
     return F.expr(f"transform(array(`{text}`), value -> least({', '.join(cases)}, NULL))[0]")
 
 
+def _looked_up_first(spark: SparkSession, place: Column, text: str, texts: set[str]) -> Column:
+    values = ", ".join(f"({_literal(value)})" for value in sorted(texts))
+    places = dict(spark.sql(f"VALUES {values}").toDF(text).select(text, place).collect())
+    known = F.from_json(F.lit(json.dumps(places)), "map<string,int>")
+    return F.coalesce(F.try_element_at(known, text), place)
+
+
 def _literal(value: str) -> str:
     """A SQL string constant that no quote, backslash or ``${...}`` in the value can break."""
     if value.replace("%", "").isalnum():

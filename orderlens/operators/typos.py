@@ -5,7 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.components import REMAINDER_LINKS, connected_components
+from orderlens.operators.components import connected_components
 from orderlens.operators.joins import join_lookup
 
 # Texts from this length on, that of a SHA-256 digest in hex, are shuffled as their digest.
@@ -17,8 +17,8 @@ def with_nearest(rows: DataFrame, text: str, targets: DataFrame, max_distance: i
 
     ``rows`` has one row per text and ``targets`` has one column. Ties go to the smallest target.
 
-    Each target is cut into ``max_distance + 1`` pieces. That many edits less one must leave a
-    piece intact and close to its place, so a join on pieces finds every candidate (Li, Deng, Wang
+    Each target is cut into ``max_distance + 1`` pieces. The edits are too few to spoil them all,
+    so one stays intact near its place and a join on pieces finds every candidate (Li, Deng, Wang
     and Feng, "Pass-Join", 2011). A text has the same few keys however long it is.
     """
     pieces = max_distance + 1
@@ -63,9 +63,7 @@ def _probes(max_distance: int) -> Column:
     return F.from_json(F.lit(json.dumps(ways)), "array<struct<_growth:int,_number:int,_shift:int>>")
 
 
-def with_typo_cluster(
-    rows: DataFrame, text: str, remainder_links: int = REMAINDER_LINKS
-) -> DataFrame:
+def with_typo_cluster(rows: DataFrame, text: str) -> DataFrame:
     """Add ``cluster``, equal for texts that a chain of single typos connects.
 
     ``rows`` has one row per non-null text. A typo inserts, deletes or replaces a character or
@@ -89,7 +87,7 @@ def with_typo_cluster(
     links = keyed.select("a", F.min("a").over(same_key).alias("b"))
     return (
         rows.withColumn("node", _handle(value))
-        .join(connected_components(links, remainder_links), "node", "left")
+        .join(connected_components(links), "node", "left")
         .select(*rows.columns, F.coalesce("component", "node").alias("cluster"))
     )
 

@@ -17,7 +17,7 @@ from orderlens.operators.patterns import matching_rules, with_winning_rule
 def with_clean_city(orders: DataFrame, city_rules: DataFrame) -> DataFrame:
     """Replace ``city`` by that of the first rule that applies, or else just trim it."""
     spelled = orders.withColumn("_spelling", normalise("city"))
-    matched = with_winning_rule(spelled, "_spelling", city_rules)
+    matched = with_winning_rule(spelled, "_spelling", city_rules, usual="city")
     city = F.coalesce("rule.city", blank_to_null("city"))
     return matched.withColumn("city", city).select(*orders.columns)
 

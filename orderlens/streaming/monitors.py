@@ -59,8 +59,9 @@ class LiveUnknownCities:
     def __init__(self, warehouse: Warehouse, city_rules: DataFrame, city_zips: DataFrame):
         self.city_rules = city_rules
         self.city_zips = city_zips
-        path = warehouse.path("live.unknown_cities")
-        self.table = UpsertTable(warehouse.spark, path, _UNKNOWN_CITIES, merge_unknown_cities)
+        self.table = UpsertTable(
+            warehouse, "live.unknown_cities", _UNKNOWN_CITIES, "city", merge_unknown_cities
+        )
 
     def start(self, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of staged rows."""

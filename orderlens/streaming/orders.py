@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, TimestampNTZType
 
+from orderlens.functions.keys import order_identity
 from orderlens.plans.cleaning import clean_values, latest_versions
 from orderlens.schemas import ORDER_COLUMNS, ORDER_VALUES, layout
 from orderlens.sources.warehouse import Warehouse
@@ -26,8 +27,8 @@ class LiveOrders:
     def __init__(self, warehouse: Warehouse, city_rules: DataFrame, city_zips: DataFrame):
         self.city_rules = city_rules
         self.city_zips = city_zips
-        path = warehouse.path("live.clean_orders")
-        self.table = UpsertTable(warehouse.spark, path, _SCHEMA, _newest)
+        key = order_identity(_TEXTS)
+        self.table = UpsertTable(warehouse, "live.clean_orders", _SCHEMA, key, _newest)
 
     def start(self, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of staged rows."""

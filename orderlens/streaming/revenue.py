@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType, LongType
 
 from orderlens.functions.keys import order_identity
 from orderlens.functions.measures import money_total
-from orderlens.operators.joins import is_small, sharing_key_hash
+from orderlens.operators.joins import is_small, split_by_key_hash
 from orderlens.plans.cleaning import clean_columns, latest_versions
 from orderlens.plans.sales import order_month
 from orderlens.schemas import REVENUE, STAGING, layout
@@ -27,9 +27,10 @@ class LiveRevenue:
     """
 
     def __init__(self, warehouse: Warehouse):
-        spark, path = warehouse.spark, warehouse.path
-        self.table = UpsertTable(spark, path("live.monthly_revenue"), _SCHEMA, _add_up)
-        self.versions = UpsertTable(spark, path("live.counted_orders"), STAGING, latest_versions)
+        self.table = UpsertTable(warehouse, "live.monthly_revenue", _SCHEMA, "order_month", _add_up)
+        self.versions = UpsertTable(
+            warehouse, "live.counted_orders", STAGING, order_identity(), latest_versions
+        )
 
     def start(self, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of staged rows."""
@@ -44,7 +45,7 @@ class LiveRevenue:
         arrivals = pin(latest_versions(batch))
         # An order that a hash collision draws in does no harm: it is taken out and put back.
         seen = self.versions.unmerged()
-        earlier = sharing_key_hash(seen, arrivals, order_identity(), broadcast=is_small(arrivals))
+        earlier, _ = split_by_key_hash(seen, arrivals, order_identity(), is_small(arrivals))
         # The figures go first: they must be worked out from the versions before this batch.
         self.table.upsert(_corrections(earlier, arrivals), batch_id)
         self.versions.upsert(arrivals, batch_id)

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderlens.functions.text import ColumnOrName
+from orderlens.operators.joins import is_small, split_by_key_hash
 from orderlens.sources.tables import StoredTable
+from orderlens.sources.warehouse import Warehouse
 
 
 def start_stream(
@@ -37,49 +40,59 @@ class UpsertTable(StoredTable):
     """A keyed table that takes each micro-batch without being rewritten.
 
     A batch is stored as it comes, and reading applies ``merge``, which reduces any set of rows to
-    one per key and gives the same result however often it is applied along the way. After
+    one per ``key`` and gives the same result however often it is applied along the way. After
     ``compact_after`` batches the merged rows are stored as a snapshot that supersedes them.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
+        warehouse: Warehouse,
+        name: str,
         schema: StructType,
+        key: ColumnOrName,
         merge: Callable[[DataFrame], DataFrame],
         compact_after: int = 50,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(warehouse.spark, warehouse.path(name), schema)
+        self.key = key
         self.merge = merge
         self.compact_after = compact_after
 
-    def has(self, batch_id: int) -> bool:
-        """Whether this batch is in the table. Batches come in ascending order."""
-        return any(part >= self._part(batch_id) for part in self._live_parts())
-
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in a batch with one row per key, unless the table has it already."""
-        if self.has(batch_id):
+        """Take in a batch with one row per key, unless the table has it or a later one."""
+        snapshot, batches = self._live_parts()
+        part = self._part(batch_id)
+        if any(stored >= part for stored in snapshot + batches):
             return
-        if len(self._live_parts()) < self.compact_after:
-            self._publish(self._part(batch_id), rows)
+        if len(batches) < self.compact_after:
+            self._publish(part, rows)
         else:
-            everything = self.unmerged().unionByName(rows.select(*self.schema.names))
-            self._publish(f"{self._part(batch_id)}-snapshot", self.merge(everything))
+            changes = self._scan(batches).unionByName(rows.select(*self.schema.names))
+            self._publish(f"{part}-snapshot", self._merged(snapshot, changes))
 
     def read(self) -> DataFrame:
         """The table's current rows, one per key."""
-        parts = self._live_parts()
-        return self.merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+        snapshot, batches = self._live_parts()
+        return self._merged(snapshot, self._scan(batches)) if batches else self._scan(snapshot)
 
     def unmerged(self) -> DataFrame:
         """The stored rows, several per key, for a caller that picks some keys before merging."""
-        return self._scan(self._live_parts())
-
-    def _live_parts(self) -> list[str]:
+        snapshot, batches = self._live_parts()
+        return self._scan(snapshot + batches)
+
+    def _merged(self, snapshot: list[str], changes: DataFrame) -> DataFrame:
+        """While the changes are few, the snapshot's other rows pass by without a shuffle."""
+        settled = self._scan(snapshot)
+        if not snapshot or not is_small(changes):
+            return self.merge(settled.union(changes))
+        touched, untouched = split_by_key_hash(settled, changes, self.key, broadcast=True)
+        return untouched.unionByName(self.merge(touched.union(changes)))
+
+    def _live_parts(self) -> tuple[list[str], list[str]]:
+        """The latest snapshot, if there is one, and the batches after it."""
         parts = self.folder.names("batch-")
-        snapshot = max((part for part in parts if part.endswith("-snapshot")), default="")
-        return [part for part in parts if part >= snapshot]
+        snapshot = [part for part in parts if part.endswith("-snapshot")][-1:]
+        return snapshot, [part for part in parts if part > max(snapshot, default="")]
 
     @staticmethod
     def _part(batch_id: int) -> str:

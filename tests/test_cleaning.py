@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from orderlens.operators.patterns import INLINE_RULES
 from orderlens.plans.cleaning import clean_orders
 from orderlens.plans.legacy import clean_orders_as_written
-from tests.support import MONDAY, TUESDAY, assert_same_rows, staged_table, tuples
+from tests.support import MONDAY, TUESDAY, assert_same_rows, rule_table, staged_table, tuples
 
 # Column: the staged text, its corrected value and its legacy value.
 DIRTY_ORDER = {
@@ -101,3 +102,11 @@ def test_repeating_and_reordering_rows_changes_nothing(awkward_inputs, clean):
     staged, *lookups = awkward_inputs
     shuffled = staged.union(staged).repartition(5).sortWithinPartitions(F.rand(1))
     assert_same_rows(clean(shuffled, *lookups), clean(staged, *lookups))
+
+
+@pytest.mark.parametrize("clean", [clean_orders, clean_orders_as_written])
+def test_a_rule_list_too_long_to_inline_cleans_alike(spark, awkward_inputs, clean):
+    staged, rules, city_zips = awkward_inputs
+    idle = rule_table(spark, *[(f"%idle {n}%", "Idle", "a", "b") for n in range(INLINE_RULES)])
+    padded = rules.union(idle.withColumn("rule_id", F.col("rule_id") + 100))
+    assert_same_rows(clean(staged, padded, city_zips), clean(staged, rules, city_zips))

@@ -114,8 +114,9 @@ def test_the_first_applying_rule_wins(spark, inline_rules):
     texts = random_texts(6, alphabet, 400, 6)
     drawn = random_texts(7, alphabet + "%%%%B", 150, 5)
     patterns = [pattern for pattern in drawn if pattern.strip("%") or len(pattern) < 2]
+    patterns.sort(key=len, reverse=True)
     ranges = [("", None), ("A", "b"), ("b", "🌿"), ("_", "é")]
-    rules = [(p, "city", *draw.choice(ranges)) for p in sorted(patterns, key=len, reverse=True)]
+    rules = [(pattern, draw.choice(texts), *draw.choice(ranges)) for pattern in patterns]
     applying = {
         text: [
             rule_id
@@ -126,9 +127,9 @@ def test_the_first_applying_rule_wins(spark, inline_rules):
     }
 
     rows, table = text_table(spark, [*texts, None]), rule_table(spark, *rules)
-    winners = with_winning_rule(rows, "text", table, inline_rules).select("text", "rule.rule_id")
+    winners = with_winning_rule(rows, "text", table, inline_rules, usual="city")
     expected = [(text, min(ids, default=None)) for text, ids in applying.items()]
-    assert_same_rows(winners, [*expected, (None, None)])
+    assert_same_rows(winners.select("text", "rule.rule_id"), [*expected, (None, None)])
     assert_same_rows(
         matching_rules(rows, "text", table).select("text", "rule.rule_id"),
         [(text, n) for text, ids in applying.items() for n in ids],

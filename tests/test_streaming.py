@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from orderlens.sources.datasets import read_table
+from orderlens.sources.datasets import read_table, table_path
 from orderlens.sources.tables import StoredTable
 from orderlens.streaming.imports import start_import
 from orderlens.streaming.monitors import LiveLoadQuality, LiveUnknownCities
@@ -109,17 +109,33 @@ def test_a_crashed_import_resumes_and_takes_up_old_files(warehouse, tmp_path, mo
     assert_same_rows(warehouse.bad_lines.read(), [("a.csv", "cut a"), ("b.csv", "cut b")])
 
 
-def test_compaction_keeps_the_rows_and_still_recognises_replays(spark, warehouse):
-    batch = frame(spark, "key string, n long", [("a", 1)])
+@pytest.mark.parametrize("broadcast_keys", [0, 10], ids=["shuffled", "broadcast"])
+def test_compaction_keeps_the_rows_and_still_recognises_replays(
+    spark, warehouse, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr("orderlens.operators.joins.BROADCAST_HASHES", broadcast_keys)
+    batch = frame(spark, "key string, n long", [("a", 1), (None, 1)])
 
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    table = UpsertTable(spark, warehouse.path("demo.sums"), batch.schema, add_up, compact_after=2)
-    for batch_id in (0, 1, 1, 2, 2, 0, 3):
+    table = UpsertTable(warehouse, "demo.sums", batch.schema, "key", add_up, compact_after=2)
+    for batch_id in (0, 1, 1, 2, 2, 0):
         table.upsert(batch, batch_id)
-    assert tuples(table.read()) == [("a", 4)]
-    assert_same_rows(table.unmerged(), [("a", 3), ("a", 1)])
+    assert_same_rows(table.read(), [("a", 3), (None, 3)])
+    table.upsert(batch.where("key IS NULL"), 3)
+    assert_same_rows(table.read(), [("a", 3), (None, 4)])
+    assert_same_rows(table.unmerged(), [("a", 3), (None, 3), (None, 1)])
+
+
+@pytest.mark.parametrize("name", ["stream_clean_upsert", "stream_unknown_cities"])
+def test_compacting_along_the_way_does_not_change_the_result(
+    spark, warehouse, awkward_dir, awkward_inputs, name
+):
+    live = FOLLOWERS[name](warehouse, *awkward_inputs[1:])
+    live.table.compact_after = 1
+    live.start(replay_staging(spark, table_path(awkward_dir, "raw_orders"), 5)).awaitTermination()
+    assert_same_rows(live.read(), run_sql(awkward_dir, name))
 
 
 @pytest.mark.parametrize("files", [1, 8])
