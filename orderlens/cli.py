@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.errors import DataQualityError, OrderlensError
 from orderlens.jobs import ingest, maintenance, publish, reporting
 from orderlens.jobs.refresh import refresh_from_exports
+from orderlens.plans.cleaning import strict_cleaners
 from orderlens.plans.spellings import typo_rules
 from orderlens.queries import all_queries
 from orderlens.session import build_session
@@ -126,11 +127,14 @@ def _publish(options: Namespace) -> None:
     warehouse = _warehouse(options)
     inputs = (warehouse, warehouse.staging.read(), *_lookups(warehouse.spark, options))
     if options.merge:
+        warehouse.production.create()
         publish.merge_orders(*inputs)
     elif options.as_written:
         publish.publish_orders_as_written(*inputs)
+    elif options.strict:
+        publish.publish_orders(*inputs, cleaners=strict_cleaners())
     else:
-        publish.publish_orders(*inputs, strict=options.strict)
+        publish.publish_orders(*inputs)
     if options.register:
         warehouse.register_production(options.register)
 

@@ -22,12 +22,12 @@ def publish_orders(
     city_rules: DataFrame,
     city_zips: DataFrame,
     *,
-    strict: bool = False,
+    cleaners: cleaning.Cleaners = cleaning.CLEANERS,
     created_at: datetime | None = None,
 ) -> DataFrame:
     """Replace the production table with the cleaned staging table; return it as stored."""
     require_schema(staged, STAGING, "staging")
-    cleaned = cleaning.clean_orders(staged, city_rules, city_zips, strict=strict)
+    cleaned = cleaning.clean_orders(staged, city_rules, city_zips, cleaners=cleaners)
     rows, count = cleaning.as_production_rows(cleaned, created_at)
     return _replace_production(warehouse, rows, count)
 

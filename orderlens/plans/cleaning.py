@@ -4,7 +4,7 @@ Duplicates are removed once, keeping whole rows, and every column is then cleane
 pass. The table is shuffled a single time and no clean row mixes values of two staged rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,9 @@ from orderlens.schemas import (
     PRODUCT_COLUMNS,
 )
 
+# For each column, the function that turns its name into the expression for its clean value.
+Cleaners = Mapping[str, Callable[[str], Column]]
+
 # The columns that change type, and so can be unreadable.
 PARSERS = {
     **dict.fromkeys(DATE_COLUMNS, parse_date),
@@ -49,16 +52,17 @@ def clean_orders(
     city_zips: DataFrame,
     *,
     extra_keys: Sequence[str] = (),
-    strict: bool = False,
+    cleaners: Cleaners = CLEANERS,
 ) -> DataFrame:
     """One clean row per order, with the audit columns ``loaded_at`` and ``data_quality_flags``.
 
-    An unreadable value becomes null and keeps its row; with ``strict`` it fails the job instead.
-    For exports with one row per line item, name the item's column in ``extra_keys``.
+    An unreadable value becomes null and keeps its row. Pass other ``cleaners`` to change how
+    columns are read, such as :func:`strict_cleaners` or a date parser with more formats. For
+    exports with one row per line item, name the item's column in ``extra_keys``.
     """
     items = {f"_{name}": normalise(name) for name in extra_keys}
     winners = latest_versions(staged.withColumns(items), within=list(items)).drop(*items)
-    cleaned = clean_values(winners, city_rules, city_zips, strict=strict)
+    cleaned = clean_values(winners, city_rules, city_zips, cleaners)
     return cleaned.withColumn("data_quality_flags", missing_key_flag())
 
 
@@ -79,16 +83,28 @@ def latest_versions(
 
 
 def clean_values(
-    staged: DataFrame, city_rules: DataFrame, city_zips: DataFrame, *, strict: bool = False
+    staged: DataFrame, city_rules: DataFrame, city_zips: DataFrame, cleaners: Cleaners = CLEANERS
 ) -> DataFrame:
     """Clean the 15 order columns of every row. The zip code follows from the clean city."""
-    cleaned = clean_columns(staged, list(CLEANERS), strict=strict)
+    cleaned = clean_columns(staged, list(cleaners), cleaners)
     return with_listed_zip(with_clean_city(cleaned, city_rules), city_zips)
 
 
-def clean_columns(staged: DataFrame, columns: Sequence[str], *, strict: bool = False) -> DataFrame:
+def clean_columns(
+    staged: DataFrame, columns: Sequence[str], cleaners: Cleaners = CLEANERS
+) -> DataFrame:
     """Replace the named columns by their clean values."""
-    return staged.withColumns({name: _cleaned(name, strict) for name in columns})
+    return staged.withColumns({name: cleaners[name](name) for name in columns})
+
+
+def strict_cleaners() -> Cleaners:
+    """The usual cleaners, except that an unreadable date, quantity or price fails the job."""
+
+    def parse_or_fail(column: str) -> Column:
+        failure = F.raise_error(F.concat(F.lit(f"unreadable {column}: "), F.col(column)))
+        return F.coalesce(PARSERS[column](column), F.when(~is_missing(column), failure))
+
+    return CLEANERS | dict.fromkeys(PARSERS, parse_or_fail)
 
 
 def beside_raw(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -128,11 +144,3 @@ def as_production_rows(
     """Give clean rows the production layout: a gapless ``id``, ``created_at``, no audit columns."""
     rows, count = number_rows(cleaned.select(*ORDER_COLUMNS), "id", start=first_id)
     return Numbered(rows.withColumn("created_at", utc_stamp(created_at)), count)
-
-
-def _cleaned(column: str, strict: bool) -> Column:
-    value = CLEANERS[column](column)
-    if not strict or column not in PARSERS:
-        return value
-    failure = F.raise_error(F.concat(F.lit(f"unreadable {column}: "), F.col(column)))
-    return F.coalesce(value, F.when(~is_missing(column), failure))

@@ -66,7 +66,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current version of a table that :meth:`save` wrote."""
-        return self.snapshots(name, StructType()).read()
+        return self.spark.read.parquet(self.snapshots(name, StructType()).location())
 
     def register_production(self, name: str = "production.clean_orders") -> None:
         """Point a catalog view at the current production version, for SQL and dashboard tools.

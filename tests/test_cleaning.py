@@ -2,13 +2,15 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from orderlens.functions.dates import parse_date
 from orderlens.operators.patterns import INLINE_RULES
-from orderlens.plans.cleaning import clean_orders
+from orderlens.plans.cleaning import CLEANERS, clean_orders, strict_cleaners
 from orderlens.plans.legacy import clean_orders_as_written
 from tests.support import MONDAY, TUESDAY, assert_same_rows, rule_table, staged_table, tuples
 
@@ -91,10 +93,18 @@ def test_only_the_legacy_rules_lose_cities_that_no_batch_covers(spark, lookups):
 
 
 def test_strict_cleaning_fails_on_unreadable_but_not_on_missing_values(spark, lookups):
+    clean_strictly = partial(clean_orders, cleaners=strict_cleaners())
     missing = staged_table(spark, {"quantity": " ", "unit_price": "-5"})
-    assert len(clean_orders(missing, *lookups, strict=True).collect()) == 1
+    assert len(clean_strictly(missing, *lookups).collect()) == 1
     with pytest.raises(SparkRuntimeException, match="unreadable unit_price: free"):
-        clean_orders(staged_table(spark, {"unit_price": "free"}), *lookups, strict=True).collect()
+        clean_strictly(staged_table(spark, {"unit_price": "free"}), *lookups).collect()
+
+
+def test_a_column_can_be_given_a_cleaner_of_its_own(spark, lookups):
+    cleaners = CLEANERS | {"order_date": partial(parse_date, extra_formats=["d.M.yyyy"])}
+    staged = staged_table(spark, {"order_date": "25.3.2024", "ship_date": "26.3.2024"})
+    cleaned = clean_orders(staged, *lookups, cleaners=cleaners)
+    assert tuples(cleaned, "order_date", "ship_date") == [(date(2024, 3, 25), None)]
 
 
 @pytest.mark.parametrize("clean", [clean_orders, clean_orders_as_written])

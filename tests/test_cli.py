@@ -28,6 +28,7 @@ def test_step_by_step_from_a_delivery_to_the_dashboard(warehouse, exports):
     assert run("publish") == 1
     assert run("import", *exports, "--load-id", "march") == 0
     assert run("stage", "--load-id", "march") == 0
+    assert run("publish", "--merge") == 0
     assert run("publish", "--strict") == 0
     assert tuples(warehouse.production.read(), "city", "zip_code") == [("Berlin", "10115")]
     assert run("validate") == 0
