@@ -94,9 +94,12 @@ def require_unique_ids(orders: DataFrame) -> int:
 
 
 def _replace_production(warehouse: Warehouse, rows: DataFrame, expected_rows: int) -> DataFrame:
+    """Create namespace and table if absent, and publish once the stored row count is right."""
+
     def confirm(stored: DataFrame) -> None:
         count, dated = stored.agg(F.count("*"), F.count("order_date")).first()
         reconcile("production rows", count, expected_rows)
         log.info("publishing %d orders, %d without an order date", count, count - dated)
 
+    warehouse.production.create()
     return warehouse.production.replace(rows, confirm)
