@@ -3,25 +3,36 @@
 They go to the shared folder that the session names in ``spark.checkpoint.dir``.
 """
 
-import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.errors import OrderlensError
+from orderlens.session import temporary_settings
+from orderlens.sources.folders import Folder
+
+Store = Callable[[DataFrame], DataFrame]
+
+# Once a step is stored, nothing will read its shuffle files again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder.
+
+    Only a local session may do without. It gets a temporary folder that goes when Python exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise OrderlensError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="orderlens-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder is not None:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise OrderlensError("set spark.checkpoint.dir to a folder that all executors share")
+    return _local_folder().name
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -29,18 +40,44 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, by writing them as Parquet and reading them back.
+
+    That cuts their lineage and fixes their values. Later steps read only the columns they need,
+    and the planner learns the true size.
+    """
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "stash"))
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and fix their values, partitions and order from here on."""
-    shared_folder(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as Parquet and read them back.
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Lend a function like :func:`stash` whose tables are removed when the block ends.
 
-    Dearer than :func:`pin`, but later steps read only the columns they need and the planner
-    learns the true size, where a checkpoint carries on its estimate from step to step.
+    A job of many steps then needs the disk of its largest step, not of all. Whatever leaves the
+    block must be stashed first.
     """
-    path = scratch_path(rows.sparkSession, "stash")
-    rows.write.parquet(path)
+    with Folder(spark, shared_folder(spark)).private_child() as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with temporary_settings(spark, _RELEASE_SHUFFLES):
+                return _write_and_read(rows, folder.child(uuid4().hex).path)
+
+        yield store
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="orderlens-", ignore_cleanup_errors=True)
