@@ -1,77 +1,55 @@
 """Connected components by repeated contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis"
-(2020). Each step merges every node with a pseudo-randomly preferred neighbour, which removes a
-fixed share of the nodes whatever the graph's shape. Even a chain of n nodes takes only about
-log n steps, and each step is smaller than the one before.
+The method is the local contraction of Łącki, Mirrokni and Włodarczyk, "Connected components at
+scale via local contractions" (2018). Each step gives every node to the node with the lowest
+pseudo-random draw within two links of it. A star or a clique collapses in one step, even a chain
+of n nodes takes only about log n, and each step is smaller than the one before.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import join_lookup
-from orderlens.sources.scratch import stash
+from orderlens.sources.scratch import Store, stash, workspace
 
-# One task finishes a graph of this many links sooner than another step could be scheduled.
-REMAINDER_LINKS = 200_000
 
-
-def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label the ends of undirected links, given as non-null columns ``a`` and ``b``.
 
     Returns ``node`` and ``component``, which is one of the component's nodes. Nodes that are
-    linked only to themselves are left out. Contraction goes on until at most ``remainder_links``
-    links are counted; further steps would cost more to schedule than finishing these in a task.
+    linked only to themselves are left out.
     """
-    return _label(links, remainder_links, step=0)
+    with workspace(links.sparkSession) as store:
+        return stash(_label(store(_simplified(links)), store, step=0))
 
 
-def _label(links: DataFrame, remainder_links: int, step: int) -> DataFrame:
-    links = stash(
-        links.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    if links.count() <= remainder_links:
-        return stash(_label_remainder(links))
-
-    leaders = stash(_choose_leaders(links, step))
+def _label(links: DataFrame, store: Store, step: int) -> DataFrame:
+    leaders = store(_choose_leaders(links, step))
     for end in ("a", "b"):
         relabelled = join_lookup(links, leaders.toDF(end, "leader"), [end], "inner")
         links = relabelled.drop(end).withColumnRenamed("leader", end)
-    merged = _label(links, remainder_links, step + 1).toDF("leader", "component")
+    links = store(_simplified(links))
+    if links.isEmpty():
+        return leaders.toDF("node", "component")
+    merged = _label(links, store, step + 1).toDF("leader", "component")
     labelled = join_lookup(leaders, merged, ["leader"])
-    return stash(labelled.select("node", F.coalesce("component", "leader").alias("component")))
+    return labelled.select("node", F.coalesce("component", "leader").alias("component"))
 
 
-def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the lowest hash in this step."""
+def _simplified(links: DataFrame) -> DataFrame:
+    return (
+        links.where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+
 
-    def candidate(name: str) -> Column:
+def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
+    def ticket(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), name).alias("draw"), F.col(name).alias("id"))
 
     neighbours = links.toDF("node", "neighbour").union(links.select("b", "a"))
-    lowest = F.min(F.least(candidate("node"), candidate("neighbour")))
-    return neighbours.groupBy("node").agg(lowest["id"].alias("leader"))
-
-
-def _label_remainder(links: DataFrame) -> DataFrame:
-    # Nested so that it travels by value and executors need not have this package installed.
-    def union_find(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        batch = None
-        for batch in batches:
-            for a, b in zip(*batch.to_pydict().values()):
-                parent[root(a)] = root(b)
-        if batch is not None:
-            labels = {"a": list(parent), "b": [root(node) for node in parent]}
-            yield batch.from_pydict(labels, batch.schema)
-
-    return links.coalesce(1).mapInArrow(union_find, links.schema).toDF("node", "component")
+    lowest = F.min(F.least(ticket("node"), ticket("neighbour")))
+    one_link_away = neighbours.groupBy("node").agg(lowest).toDF("neighbour", "ticket")
+    two_links_away = join_lookup(neighbours, one_link_away, ["neighbour"], "inner")
+    return two_links_away.groupBy("node").agg(F.min("ticket")["id"].alias("leader"))

@@ -94,14 +94,13 @@ def test_quantiles_are_the_values_at_their_places(spark, block_width):
     )
 
 
-@pytest.mark.parametrize("remainder_links", [0, 150, 10_000])
-def test_components_of_a_chain_a_hub_and_scattered_links(spark, remainder_links):
+def test_components_of_a_chain_a_hub_and_scattered_links(spark):
     draw = random.Random(4)
     links = [(n, n + 1) for n in range(120)]
     links += [(1000, n) for n in range(1001, 1200)] * 2
     links += [tuple(draw.sample(range(2000, 2200), 2)) for _ in range(90)]
     table = frame(spark, "a long, b long", [*links, (5000, 5000)])
-    labelled = tuples(connected_components(table, remainder_links))
+    labelled = tuples(connected_components(table))
     nodes = {node for link in links for node in link}
     assert len(labelled) == len(nodes)
     assert brute_force.groups(labelled) == brute_force.components(nodes, links)
