@@ -90,11 +90,11 @@ def places_in(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """An unsigned 64-bit hash of each non-empty word, taken eight bytes at a time."""
+    """An unsigned 64-bit hash of each word, taken eight bytes at a time."""
     data, bounds = utf8_bytes(words)
     padded = np.append(data, np.zeros(8, np.uint8))
-    eight_from = np.ndarray(len(data), "<u8", padded, strides=1)
-    chunk_counts = (np.diff(bounds) + 7) >> 3
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+    chunk_counts = np.maximum(np.diff(bounds) + 7, 8) >> 3
     word, chunk = expand(chunk_counts)
     starts = bounds[word] + 8 * chunk
     bytes_left = (bounds[word + 1] - starts).astype(np.uint64)
