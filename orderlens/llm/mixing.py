@@ -5,7 +5,7 @@ Each source then gets its share of a token budget, and spends it on its document
 blocks, going through all of them before it repeats any. Tokens are whitespace-separated words.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from math import fsum, log
 from typing import NamedTuple
 
@@ -74,11 +74,11 @@ def schedule(docs: DataFrame, target: Target = Target(), seed: int = 0) -> DataF
         return stash(_draw(units, _with_budgets(sources, target), seed))
 
 
-def mix(docs: DataFrame, target: Target = Target(), seed: int = 0) -> DataFrame:
-    """The documents as :func:`schedule` draws them, with its last five columns."""
-    draws = schedule(docs, target, seed)
-    drawn = join_documents(boxed(docs, "source"), draws)
-    return unboxed(drawn, "n_tokens", "epoch", "position", "weight", "exponent")
+def mix(
+    docs: DataFrame, target: Target = Target(), seed: int = 0, details: Sequence[str] = ()
+) -> DataFrame:
+    """The documents as often as :func:`schedule` draws them, with its columns in ``details``."""
+    return unboxed(join_documents(boxed(docs, "source"), schedule(docs, target, seed)), *details)
 
 
 def _power_sum(sources_by_size: Mapping[int, int], exponent: float) -> float:

@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontamination, languages, mixing, neighbours
+from orderlens.llm import (
+    decontamination,
+    kneser_ney,
+    languages,
+    lines,
+    mixing,
+    near_duplicates,
+    neighbours,
+    quality,
+    sharding,
+    toxicity,
+)
 from orderlens.sources.datasets import read_table, read_tables
 from orderlens.sources.scratch import stash
 
@@ -13,6 +24,13 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled good, and whether it passes."""
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    model = kneser_ney.train(quality.trusted_documents(docs, labels))
+    return quality.classify(docs, model).drop("fingerprint")
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings, by cosine, for those whose id is divisible by 50."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -20,6 +38,12 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.search(index, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that resemble an earlier one, and where those stood."""
+    cleaned = lines.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.withColumn("n_removed", F.size("removed"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from the documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -27,9 +51,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out(), "lang_pred", "score")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from the labels that are not held out."""
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out())))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(), "score", predicted, "n_clauses")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a mixture as large as the corpus, in which small sources weigh more."""
-    return mixing.mix(read_table(spark, data_dir, "documents"))
+    details = ("n_tokens", "epoch", "position", "weight", "exponent")
+    return mixing.mix(read_table(spark, data_dir, "documents"), details=details)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +78,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size("matches") > 0).alias("contaminated"),
         F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked by 85% of their three-word shingles."""
+    likeness = near_duplicates.Likeness(shingle_words=3, threshold=0.85)
+    groups = near_duplicates.find_groups(read_table(spark, data_dir, "documents"), likeness)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return groups.select("doc_id", "n_shingles", "component_id", kept)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in one of 24 shards of nearly equal bytes, equal texts together."""
+    placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), shards=24)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
