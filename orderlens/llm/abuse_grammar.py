@@ -36,15 +36,16 @@ _INTENT_REACH = _NEGATION_REACH = 3
 
 def abuse_table() -> Table:
     """The five transducers composed into one. A line break returns it to its start."""
-    cascade = (INSULTS, THREATS, NEGATION, REPORTED_SPEECH, TARGETS)
-    return tabulate(reduce(compose, cascade), ALPHABET)
+    return tabulate(reduce(compose, CASCADE), ALPHABET)
 
 
-def _insults(in_phrase: bool, read: str) -> tuple[bool, str, float]:
-    """A slur is an insult, and a stronger one in "are such an idiot" or "stupid idiot"."""
+def _insults(after: str, read: str) -> tuple[str, str, float]:
+    """A slur is an insult, and a stronger one in "you are such an idiot" or "stupid idiot"."""
     if read == "slur":
-        return True, "insult", _IN_PHRASE if in_phrase else 1.0
-    return read in ("copula", "target_is") or (in_phrase and read == "filler"), read, 1.0
+        return "phrase", "insult", _IN_PHRASE if after == "phrase" else 1.0
+    if read == "target_is" or (after, read) in (("person", "copula"), ("phrase", "filler")):
+        return "phrase", read, 1.0
+    return "person" if read == "target" else "other", read, 1.0
 
 
 def _threats(reach: int, read: str) -> tuple[int, str, float]:
@@ -89,8 +90,10 @@ def _targets(seen: tuple[bool, str], read: str) -> tuple[tuple[bool, str], str,
     return (targeted or read in ("target", "target_is"), worst), read, 1.0
 
 
-INSULTS = Transducer(False, _insults)
-THREATS = Transducer(1, _threats)
-NEGATION = Transducer(0, _negation)
-REPORTED_SPEECH = Transducer("own", _reported_speech)
-TARGETS = Transducer((False, ""), _targets)
+CASCADE = (
+    Transducer("other", _insults),
+    Transducer(1, _threats),
+    Transducer(0, _negation),
+    Transducer("own", _reported_speech),
+    Transducer((False, ""), _targets),
+)

@@ -111,7 +111,7 @@ def _learn_slurs(examples: DataFrame, max_slurs: int, store: Store) -> dict[str,
     """Find the words and stems that are far more frequent in toxic text.
 
     There a word counts once for each pair of neighbours, or every word of a much-copied toxic
-    document would look like a slur. A stem is then judged again on just the words that it adds.
+    document would look like a slur. A stem is judged again on any words that only it covers.
     """
     layout = "word string, context bigint, source bigint, clean bigint"
     spread = F.min("source").alias("first"), F.max("source").alias("last")
@@ -144,8 +144,8 @@ def _learn_slurs(examples: DataFrame, max_slurs: int, store: Store) -> dict[str,
     covered = forms.join(F.broadcast(candidates.select("form")), "form")
     closest = covered.groupBy("word", "toxic", "clean").agg(F.max_by("form", "precedence"))
     judged = closest.toDF("word", "toxic", "clean", "form").groupBy("form").agg(*sums)
-    strengths = judged.where(lift >= _LEAST_LIFT).select("form", lift / (lift + _LEAST_LIFT))
-    return dict(strengths.collect())
+    lifts = dict(candidates.select("form", lift).collect() + judged.select("form", lift).collect())
+    return {form: x / (x + _LEAST_LIFT) for form, x in sorted(lifts.items()) if x >= _LEAST_LIFT}
 
 
 def _tokens(texts: pa.Array) -> Words:
