@@ -1,8 +1,5 @@
 """One Spark session for all tests, and the datasets they share."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from orderlens.session import build_session
@@ -10,7 +7,7 @@ from orderlens.sources.datasets import read_tables
 from orderlens.sources.lookups import city_zip_lookup
 from orderlens.sources.warehouse import Warehouse
 from tests.awkward_data import write_dataset
-from tests.support import rule_table
+from tests.support import dataset, rule_table
 
 
 @pytest.fixture(scope="session")
@@ -37,13 +34,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def shop_dir():
     """A shop's tables with some 15,000 staged rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop_dir():
     """Ten times as many rows, for the models' held-out accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")

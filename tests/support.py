@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -7,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +25,13 @@ class Stop(Exception):
     """Stands for a job being killed."""
 
 
+def dataset(name: str) -> str:
+    """The folder of one of the given datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def arrow_table(rows, schema: StructType) -> pa.Table:
     """Rows are tuples, or dictionaries in which missing columns are null."""
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
@@ -102,6 +111,21 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Lend a list that afterwards holds the plan of every query that ran in the block."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = history.executionsList(max(history.executionsCount() - 100, 0), 100)
+        return [listed.apply(place) for place in range(listed.size())]
+
+    last, plans = max((run.executionId() for run in executions()), default=-1), []
+    yield plans
+    plans += [run.physicalPlanDescription() for run in executions() if run.executionId() > last]
+
+
 @contextmanager
 def stopping_before(monkeypatch, part: str):
     """Kill the job just as it is about to publish a folder with ``part`` in its path."""
