@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.components import connected_components
-from orderlens.operators.joins import join_lookup
 
 # Texts from this length on, that of a SHA-256 digest in hex, are shuffled as their digest.
 _LONG_TEXT = 64
@@ -71,55 +70,50 @@ def with_typo_cluster(rows: DataFrame, text: str) -> DataFrame:
     the smallest connects them without listing pairs. They differ in one character at most, so
     the alphabet bounds the window over a key.
     """
-    value = F.col(text)
-    texts = rows.select(text)
-    is_long = F.length(value) >= _LONG_TEXT
-    candidates = texts.where(~is_long).union(_sharing_a_half(texts.where(is_long), text))
-    keyed = (
-        candidates.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("a", _handle(value))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(value))))
-        .select("a", "place", F.posexplode(_typo_keys(value, F.col("place"))).alias("edit", "key"))
-        .where(F.col("key").isNotNull())
-        .withColumns({"swap": F.col("edit") == 0, "key": _handle(F.col("key"))})
-    )
-    same_key = Window.partitionBy(F.xxhash64("key", "place"), "key", "place", "swap")
-    links = keyed.select("a", F.min("a").over(same_key).alias("b"))
+    texts = rows.select(_handle(F.col(text)).alias("a"), F.col(text).alias("text"))
+    keyed = _typo_keys(texts.repartition(rows.sparkSession.sparkContext.defaultParallelism, "a"))
+    links = keyed.select("a", F.min("a").over(Window.partitionBy("head", "tail")).alias("b"))
     return (
-        rows.withColumn("node", _handle(value))
+        rows.withColumn("node", _handle(F.col(text)))
         .join(connected_components(links), "node", "left")
         .select(*rows.columns, F.coalesce("component", "node").alias("cluster"))
     )
 
 
-def _typo_keys(text: Column, place: Column) -> Column:
-    """What the text has in common with those that differ from it by a typo after ``place``.
-
-    First the text with the next two characters in order, which a swap leaves equal. Then the
-    text without the next character and the text itself: these meet for a replacement and for an
-    insertion.
-    """
-    before = F.left(text, place)
-    first, second = F.substring(text, place + 1, 1), F.substring(text, place + 2, 1)
-    after = F.substr(text, place + 3)
-    in_order = F.concat(before, F.least(first, second), F.greatest(first, second), after)
-    shortened = F.concat(before, second, after)
-    return F.array(F.when(second != "", in_order), F.when(first != "", shortened), text)
-
+def _typo_keys(texts: DataFrame) -> DataFrame:
+    """What each text has in common with those that differ from it by a typo at some place.
 
-def _sharing_a_half(texts: DataFrame, text: str) -> DataFrame:
-    """Drop the long texts that provably have no partner, before keying them in quadratic time.
+    A key is a hash of the ``head`` before the typo and one of the ``tail`` after it. Leaving out
+    no character or one makes the keys of insertions and replacements meet. For a swap, two are
+    left out and noted in the head without their order.
 
-    One typo leaves either the first or the last half of the shorter text intact. The shortest
-    long texts always stay, because their partner may be a short one.
+    Both hashes are an exclusive or of one term per character, so a running aggregate gives them
+    for all places in time linear in the text's length.
     """
-    value, size = F.col(text), F.col("size")
-    half = F.floor((size - 1) / 2)
-    halves = F.array(F.xxhash64(size, F.left(value, half)), F.xxhash64(-size, F.right(value, half)))
-    keyed = texts.withColumn("size", F.explode(F.array(F.length(value) - 1, F.length(value))))
-    keyed = keyed.withColumn("half", F.explode(halves))
-    counted = join_lookup(keyed, keyed.groupBy("half").count(), ["half"], "inner")
-    return counted.where((F.col("count") > 1) | (size < _LONG_TEXT)).select(text).distinct()
+    characters = F.array_append(F.array_remove(F.split("text", ""), ""), F.lit(""))
+    placed = texts.select("a", F.length("text").alias("length"), characters.alias("characters"))
+    placed = placed.select("a", "length", F.posexplode_outer("characters").alias("place", "letter"))
+    letter = F.col("letter")
+    from_start = F.xxhash64("place", letter)
+    from_end = F.xxhash64(F.col("length") - F.col("place"), letter)
+
+    whole = Window.partitionBy("a")
+    in_order = whole.orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    later = F.bit_xor(from_end).over(whole).bitwiseXOR(F.bit_xor(from_end).over(so_far))
+    hashed = placed.withColumns(
+        {
+            "head": F.bit_xor(from_start).over(so_far).bitwiseXOR(from_start),
+            "tail": later.bitwiseXOR(from_end),
+        }
+    )
+    following = F.lead(letter).over(in_order)
+    swapped = F.xxhash64("head", F.least(letter, following), F.greatest(letter, following))
+    keys = [
+        F.struct(head.alias("head"), F.lead("tail", left_out).over(in_order).alias("tail"))
+        for left_out, head in enumerate([F.col("head"), F.col("head"), swapped])
+    ]
+    return hashed.select("a", F.array(*keys).alias("keys")).select("a", F.inline("keys")).dropna()
 
 
 def _handle(text: Column) -> Column:
