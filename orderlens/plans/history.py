@@ -2,15 +2,18 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_start, parse_date
+from orderlens.functions.keys import lacks_key
 from orderlens.functions.labels import clean_order_status
 from orderlens.functions.measures import total
+from orderlens.functions.numbers import parse_money
 from orderlens.functions.text import filled, normalise
 from orderlens.operators.quantiles import cumulative_histogram, quantile_columns
 from orderlens.operators.ranking import best_per_key
+from orderlens.plans.cleaning import latest_versions
 from orderlens.schemas import KEY_COLUMNS
 
 
@@ -42,29 +45,50 @@ def status_history(staged: DataFrame) -> DataFrame:
 
 
 def arrival_lags(staged: DataFrame, late_after_days: int = 14) -> DataFrame:
-    """Per order month, how many days orders took to first reach staging with a readable date.
+    """Per order month, how many days after their date its orders stopped moving the figures.
 
-    This tells how long a month's figures keep moving after the month has ended.
+    An order settles with the last load that changed its month or its total, and counts in the
+    month that it has then. Two kinds of orders have no meaningful lag and are counted apart: those
+    dated after that load, as by a wrong year, and those dated before staging's first load, which
+    are corrections of orders that arrived long ago. Orders without both ids, a load time or a
+    readable final date are left out.
     """
-    dated = staged.select(
+    loads = staged.where(filled("loaded_at") & ~lacks_key())
+    versions = latest_versions(loads, within=["loaded_at"]).select(
         *[normalise(name).alias(name) for name in KEY_COLUMNS],
         parse_date("order_date").alias("order_date"),
+        parse_money("total_price").alias("total_price"),
         "loaded_at",
-    ).where(filled(*KEY_COLUMNS))
-    earliest_readable = [F.isnull("order_date"), "loaded_at", "order_date"]
-    lags = best_per_key(dated, KEY_COLUMNS, earliest_readable).select(
-        month_start("order_date").alias("order_month"),
-        F.datediff(F.col("loaded_at").cast("date"), "order_date").alias("days"),
     )
-    late = F.when(F.col("days") > late_after_days, F.col("value_rows"))
+    figure = F.struct(month_start("order_date"), "total_price")
+    timeline = Window.partitionBy(*KEY_COLUMNS).orderBy("loaded_at")
+    settled = (
+        versions.withColumn("changed", ~figure.eqNullSafe(F.lag(figure).over(timeline)))
+        .where("changed")
+        .withColumn("next_change", F.lead("loaded_at").over(timeline))
+        .where(F.isnull("next_change") & filled("order_date"))
+    )
+    staging_began = staged.agg(F.min("loaded_at").cast("date")).scalar()
+    lag, days = F.datediff(F.col("loaded_at").cast("date"), "order_date"), F.col("days")
+    kind = F.when(lag < 0, "future").when(F.col("order_date") < staging_began, "earlier")
+    lags = settled.select(
+        month_start("order_date").alias("order_month"), kind.alias("kind"), lag.alias("days")
+    )
+
+    def orders_that(condition: Column) -> Column:
+        return total(F.when(condition, F.col("value_rows")))
+
     quantiles = {"median_days": Fraction(1, 2), "p99_days": Fraction(99, 100)}
     return (
-        cumulative_histogram(lags, ["order_month"], "days")
+        cumulative_histogram(lags, ["order_month", "kind"], "days")
+        .withColumn("days", F.when(F.isnull("kind"), days))
         .groupBy("order_month")
         .agg(
-            F.sum("value_rows").alias("orders"),
-            total(late).alias("late_orders"),
+            orders_that(filled("days")).alias("orders"),
+            orders_that(days > late_after_days).alias("late_orders"),
             *quantile_columns("days", quantiles),
             F.max("days").alias("max_days"),
+            orders_that(F.col("kind") == "future").alias("dated_after_load"),
+            orders_that(F.col("kind") == "earlier").alias("dated_before_staging"),
         )
     )

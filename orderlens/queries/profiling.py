@@ -81,5 +81,5 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long the orders of each month took to reach staging, and how many came late."""
+    """How long the orders of each month went on arriving or changing, and how many did so late."""
     return history.arrival_lags(read_table(spark, data_dir, "raw_orders"))
