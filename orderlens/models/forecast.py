@@ -1,16 +1,18 @@
 """Forecasting monthly revenue per category as level times growth times season.
 
 One category's months are too noisy to show a season, so growth and season are fitted once, to the
-shop's last few dozen monthly totals. The season is read from the number of rows, which a single
+shop's totals of all training months. The season is read from the number of rows, which a single
 mispriced order cannot distort. Each category then gets its own level from its last year.
+
+Months weigh by how far they can be trusted. One that is empty, thin or far off the pattern, such as
+a lost export or a stand-in date, says little about the months to come.
 """
 
-from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_from_number, month_number
@@ -19,10 +21,12 @@ from orderlens.functions.text import filled, fold
 from orderlens.sources.scratch import pin
 
 YEAR = 12
-HISTORY_MONTHS = 4 * YEAR
 
 # Shrinks the seasonal effects a little, since each rests on only a few observations.
 SEASON_PENALTY = 0.1
+# A month's weight halves at this age, and at this distance from the fit in natural logarithms.
+HALF_WEIGHT_AGE = 3 * YEAR
+HALF_WEIGHT_MISS = 0.3
 
 
 class Forecast(NamedTuple):
@@ -49,10 +53,16 @@ def forecast_revenue(orders: DataFrame, start: date, months: int = 6) -> Forecas
         .agg(revenue(), row_count())
     )
     past = monthly.where(month < first)
-    shares = _shares_of_last_year(_unbroken_history(past, first), first, months)
+    # The calendar bounds these totals.
+    history = past.groupBy(month - first).agg(F.sum("row_count"), F.sum(amount)).collect()
+    trust, shares = _outlook(np.array(sorted(history), float).reshape(-1, 3), months)
+    trusted = amount.cast("double") * F.get(F.lit(trust), (month - first + YEAR).cast("int"))
     forecasts = (
         past.groupBy("product_category")
-        .agg(total(F.when(month >= first - YEAR, amount)).cast("double").alias("year_revenue"))
+        .agg(
+            total(F.when(month >= first - YEAR, amount)).cast("double").alias("year_revenue"),
+            total(trusted).alias("level"),
+        )
         .select("*", F.posexplode(F.lit(shares)).alias("step", "share"))
         .withColumn("month", F.col("step") + first)
     )
@@ -60,7 +70,7 @@ def forecast_revenue(orders: DataFrame, start: date, months: int = 6) -> Forecas
         forecasts.unionByName(monthly.where(month >= first), allowMissingColumns=True)
         .groupBy("product_category", month_from_number(month).alias("order_month"))
         .agg(
-            F.sum(F.col("year_revenue") * F.col("share")).alias("forecast_revenue"),
+            F.sum(F.col("level") * F.col("share")).alias("forecast_revenue"),
             money_total(amount).alias("actual_revenue"),
             (F.sum("year_revenue") / YEAR).alias("baseline_revenue"),
         )
@@ -69,38 +79,41 @@ def forecast_revenue(orders: DataFrame, start: date, months: int = 6) -> Forecas
     return Forecast(rows.drop("baseline_revenue"), _errors(rows))
 
 
-def _unbroken_history(past: DataFrame, first: int) -> list[Row]:
-    """The latest run of consecutive months, which leaves out stand-in dates far in the past."""
-    totals = (
-        past.where(F.col("month") >= first - HISTORY_MONTHS)
-        .groupBy("month")
-        .agg(F.sum("row_count").alias("rows"), F.sum("revenue").cast("double").alias("revenue"))
-    )
-    history = sorted(totals.collect())
-    gaps = [i for i in range(1, len(history)) if history[i].month - history[i - 1].month > 1]
-    return history[max(gaps, default=0) :]
-
-
-def _shares_of_last_year(history: Sequence[Row], first: int, months: int) -> list[float]:
-    """Each forecast month's revenue as a share of the revenue of the year before ``first``."""
-    opened = history[0].month if history else first - YEAR
-    last_year = _shape(history, np.arange(max(first - YEAR, opened), first))
-    return (_shape(history, np.arange(first, first + months)) / last_year.sum()).tolist()
-
-
-def _shape(history: Sequence[Row], months: np.ndarray) -> np.ndarray:
-    """The relative size of the given months. Flat unless the history exceeds a year."""
-    earning = [row for row in history if row.revenue > 0]
-    if len(earning) <= YEAR:
-        return np.ones(len(months))
-    seen, rows, amounts = (np.array(column) for column in zip(*earning))
-    age = seen - seen[-1]
-
-    design = np.column_stack([np.ones(len(seen)), age, np.eye(YEAR)[seen % YEAR]])
-    penalty = np.diag([0, 0, *[SEASON_PENALTY] * YEAR])
-    season = np.linalg.solve(design.T @ design + penalty, design.T @ np.log(rows))[2:]
-    growth = np.polyfit(age, np.log(amounts) - season[seen % YEAR], 1)[0]
-    return np.exp(growth * (months - seen[-1]) + season[months % YEAR])
+def _outlook(history: np.ndarray, months: int) -> tuple[list[float], list[float]]:
+    """The trust in each of the last 12 months, and each coming month over their sum so weighted.
+
+    ``history`` has the month, counted from the first to forecast, its rows and its revenue.
+    """
+    seen, rows, amounts = history[:, 0].astype(int), history[:, 1], history[:, 2]
+    typical_rows = np.median(rows[-YEAR:]) if len(rows) else 1
+    trust = np.minimum(1, 2 * rows / typical_rows) ** 2
+    weights = trust * 0.5 ** (-seen / HALF_WEIGHT_AGE)
+    earning, span = amounts > 0, np.arange(-YEAR, months)
+
+    shape = np.ones(len(span))
+    if np.sum(weights[earning] > 0.1) > YEAR:
+        design = np.column_stack([np.ones(len(seen)), seen, np.eye(YEAR)[seen % YEAR]])
+        fitted, agreement = _fit(design, np.log(rows), weights, [0, 0, *[SEASON_PENALTY] * YEAR])
+        season, trust, weights = fitted[2:], trust * agreement, weights * agreement
+        adjusted = np.log(amounts[earning]) - season[seen[earning] % YEAR]
+        (_, growth), _ = _fit(design[earning, :2], adjusted, weights[earning], [0, 0])
+        shape = np.exp(growth * span + season[span % YEAR])
+
+    last_year = np.zeros(YEAR)
+    last_year[seen[seen >= -YEAR]] = trust[seen >= -YEAR]
+    return last_year.tolist(), (shape[YEAR:] / (last_year @ shape[:YEAR] or 1)).tolist()
+
+
+def _fit(
+    design: np.ndarray, values: np.ndarray, weights: np.ndarray, penalties: list[float]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Reweighted ridge regression: the coefficients, and from 0 to 1 how well each value agrees."""
+    agreement = np.ones(len(values))
+    for _ in range(20):
+        weighted = design.T * weights * agreement
+        coefficients = np.linalg.solve(weighted @ design + np.diag(penalties), weighted @ values)
+        agreement = 1 / (1 + ((values - design @ coefficients) / HALF_WEIGHT_MISS) ** 2)
+    return coefficients, agreement
 
 
 def _errors(rows: DataFrame) -> DataFrame:

@@ -116,15 +116,31 @@ def test_the_forecast_beats_last_years_mean_without_seeing_the_future(spark, lar
     assert_same_rows(unaware.drop("actual_revenue"), rows.drop("actual_revenue"))
 
 
-def test_the_forecast_follows_growth_and_season_past_a_stand_in_date(spark):
+@pytest.mark.parametrize("lost", ["2023-05-01", "2023-02-01", "2022-09-01", "2022-06-01"])
+@pytest.mark.parametrize("days_left", [0, 3])
+def test_a_month_that_lost_its_rows_does_not_spoil_the_forecast(
+    spark, large_shop_dir, lost, days_left
+):
+    orders = read_table(spark, large_shop_dir, "published_orders")
+    gone = (F.trunc("order_date", "month") == lost) & (F.day("order_date") > days_left)
+    error, baseline = forecast_revenue(orders.where(~gone), JULY).errors.first()
+    assert error <= 0.8 * baseline
+
+
+@pytest.mark.parametrize(
+    ("stand_in_day", "stand_in_rows"), [(date(2020, 7, 1), 1), (date(1900, 1, 1), 40)]
+)
+def test_the_forecast_follows_growth_and_season_past_a_stand_in_date(
+    spark, stand_in_day, stand_in_rows
+):
     def month_of_orders(number):
         day = date(2021 + number // 12, number % 12 + 1, 9)
         row = {"order_date": day, "total_price": Decimal(f"{100 * 1.02**number:.2f}")}
         return [row] * (4 if day.month == 11 else 2)
 
     history = [row for number in range(36) for row in month_of_orders(number)]
-    stand_in = {"order_date": date(2020, 7, 1), "total_price": Decimal(1)}
-    rows, _ = forecast_revenue(production_table(spark, stand_in, *history), JULY)
+    stand_ins = [{"order_date": stand_in_day, "total_price": Decimal(1)}] * stand_in_rows
+    rows, _ = forecast_revenue(production_table(spark, *stand_ins, *history), JULY)
     forecasts, actuals = zip(*tuples(rows, "forecast_revenue", "actual_revenue"))
     assert forecasts == pytest.approx([float(actual) for actual in actuals], rel=0.05)
 
