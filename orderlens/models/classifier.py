@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 # Tokens are hashed to this many features, so a model's size does not grow with its examples.
 FEATURES = 1 << 13
 SMOOTHING = 0.05
+# A model holds one weight per feature and label. With this many labels that makes 64 MB.
+MOST_LABELS = 1_000
 
 
 def train_classifier(examples: DataFrame) -> PipelineModel | None:
-    """Fit to rows of ``tokens``, a non-null ``label`` and a ``weight``. None if there are none."""
-    indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc")
-    classes = indexer.fit(examples)
-    if not classes.labels:
+    """Fit to rows of ``tokens``, a non-null ``label`` and a ``weight``. None if there are none.
+
+    Where labels are free text, the model learns the ``MOST_LABELS`` with the greatest weight.
+    """
+    weights = examples.groupBy("label").agg(F.sum("weight").alias("weight"))
+    labels = [row.label for row in weights.orderBy(F.desc("weight"), "label").take(MOST_LABELS)]
+    if not labels:
         return None
+    classes = StringIndexerModel.from_labels(sorted(labels), "label", "class", handleInvalid="skip")
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
     bayes = NaiveBayes(labelCol="class", weightCol="weight", smoothing=SMOOTHING)
     fitted = bayes.fit(hasher.transform(classes.transform(examples)))
