@@ -12,7 +12,7 @@ from orderlens.operators.typos import with_nearest, with_typo_cluster
 from orderlens.plans.cities import known_cities, spelling_counts, unknown_cities
 from orderlens.sources.scratch import pin
 
-# A misspelling shorter than this turns up inside unrelated names, so it must match a whole value.
+# A misspelling shorter than this turns up inside unrelated names, so it must be the first word.
 DISTINCTIVE_LENGTH = 6
 
 
@@ -44,6 +44,10 @@ def typo_rules(city_zips: DataFrame) -> DataFrame:
     Each city gets a rule for its name and for every way of swapping two neighbouring letters or
     dropping one. Names come before misspellings and longer texts before shorter ones. A
     misspelling that could come from two cities gets no rule.
+
+    A short misspelling may be followed by a separator and anything else, as in ``Prais, FR``. Its
+    range says so, since spaces, digits and punctuation sort before the letter a. A name without
+    its last letter must stand alone, or Port Talbot would become Porto.
     """
     name, place = F.trim("city_key"), F.col("place")
     before, after = F.left(name, place - 1), F.substr(name, place + 2)
@@ -65,17 +69,19 @@ def typo_rules(city_zips: DataFrame) -> DataFrame:
         .where(filled("city"))
     )
     is_typo = F.isnull("named")
+    is_short = F.length(text) < DISTINCTIVE_LENGTH
+    first_word = is_short & is_typo & ~normalise("city").startswith(text)
     pattern = (
-        F.when(F.length(text) >= DISTINCTIVE_LENGTH, F.concat(F.lit("%"), text, F.lit("%")))
-        .when(~is_typo, F.concat(text, F.lit("%")))
+        F.when(~is_short, F.concat(F.lit("%"), text, F.lit("%")))
+        .when(~is_typo | first_word, F.concat(text, F.lit("%")))
         .otherwise(text)
     )
     numbered = number_rows(forms, "rule_id", order_by=[is_typo, -F.length(text), text]).rows
     return numbered.select(
         "rule_id",
         F.when(is_typo, "typos").otherwise("names").alias("batch"),
-        F.lit("").alias("range_from"),
-        F.lit(None).cast("string").alias("range_to"),
+        F.when(first_word, text).otherwise("").alias("range_from"),
+        F.when(first_word, F.concat(text, F.lit("a"))).alias("range_to"),
         pattern.alias("pattern"),
         "city",
     )
@@ -87,7 +93,7 @@ def proposed_rules(staged: DataFrame, city_rules: DataFrame, city_zips: DataFram
     matches = matching_rules(pin(missed), "spelling", typo_rules(city_zips))
     return (
         best_per_key(matches, ["spelling"], ["rule.rule_id"])
-        .groupBy("rule.pattern", "rule.city")
+        .groupBy("rule.pattern", "rule.range_from", "rule.range_to", "rule.city")
         .agg(
             F.count("*").alias("spellings"),
             F.sum("row_count").alias("row_count"),

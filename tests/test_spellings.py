@@ -39,12 +39,12 @@ def test_clusters_equal_those_from_comparing_all_pairs(spark, data_dir):
 
 def test_proposed_rules_equal_trying_every_derived_rule(spark, data_dir):
     derived = typo_rules(read_table(spark, data_dir, "city_zip_mapping")).orderBy("rule_id")
-    rules = tuples(derived, "pattern", "city")
+    rules = tuples(derived, "pattern", "range_from", "range_to", "city")
     unknown = run_sql(data_dir, "stream_unknown_cities")
     repaired = {rule: {} for rule in rules}
     for spelling, rows in tuples(unknown, "city", "row_count"):
         fitting = (rule for rule in rules if rule[0].strip("%") in spelling)
-        applying = [r for r in fitting if brute_force.rule_applies(spelling, r[0], "", None)]
+        applying = [r for r in fitting if brute_force.rule_applies(spelling, *r[:3])]
         if applying:
             repaired[applying[0]][spelling] = rows
     expected = [
@@ -76,7 +76,16 @@ def test_derived_rules_repair_typos_and_spare_other_towns(spark):
         "Mnchester": "Manchester",
         "oLndon": "London",
         "West London": "London",
+        "aPris (FR)": "Paris",
+        "Prais, FR": "Paris",
+        "Olso-": "Oslo",
+        "iMlan (IT)": "Milan",
+        "Roem.": "Rome",
+        "Porot (PT)": "Porto",
+        "eLeds, UK": "Leeds",
+        "yLon (FR)": "Lyon",
     }
+    expected |= {town: town for town in ("Olsova", "Port Talbot", "Roermond")}
     expected |= {town: town for town in ("Bonn", "Istanbul", "Krakow", "Ravenna", "Toulon")}
     city_zips = city_zip_lookup(spark)
     staged = staged_table(spark, *[{"order_id": text, "city": text} for text in expected])
@@ -100,4 +109,4 @@ def test_no_rule_is_proposed_for_a_repaired_or_ambiguous_spelling(spark, lookups
     texts = ["aPris", "Prais", "PRAIS", "Brn", "Krakow"]
     staged = staged_table(spark, *[{"city": text} for text in texts])
     proposed = proposed_rules(staged, lookups[0], city_zips)
-    assert tuples(proposed) == [("prais", "Paris", 1, 2, "prais")]
+    assert tuples(proposed) == [("prais%", "prais", "praisa", "Paris", 1, 2, "prais")]
