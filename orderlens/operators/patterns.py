@@ -65,12 +65,15 @@ def matching_rules(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
     A text can only match a pattern if it contains the pattern's anchor, a short piece of its
     longest literal. Joining on that finds every match without pairing all texts with all rules.
     """
-    grams = [character_grams(text, size) for size in range(1, _ANCHOR_LENGTH + 1)]
-    anchors = F.array_distinct(F.concat(F.array(F.lit("")), *grams))
+    prepared = _prepare(rules)
+    # Short anchors are hot keys, so texts offer them only if some rule has nothing longer.
+    sizes = {size for (size,) in prepared.select(F.length("_anchor")).distinct().collect()}
+    grams = [character_grams(text, size) if size else F.lit([""]) for size in sorted(sizes or [0])]
+    anchors = F.array_distinct(F.concat(*grams))
     applies = in_range(F.col(text), F.col("_start"), F.col("_end")) & F.like(text, "_like")
     return (
         rows.withColumn("_anchor", F.explode(anchors))
-        .join(_prepare(rules), "_anchor")
+        .join(prepared, "_anchor")
         .where(applies)
         .select(*rows.columns, "rule")
     )
