@@ -1,6 +1,8 @@
 """Getting exports into staging without losing a line or loading one twice."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +13,6 @@ from orderlens.functions.dates import utc_stamp
 from orderlens.plans.quality import with_failing_columns
 from orderlens.schemas import LANDING, ORDER_COLUMNS, STAGING, require_schema
 from orderlens.sources import exports
-from orderlens.sources.scratch import pin
 from orderlens.sources.tables import AppendTable
 from orderlens.sources.warehouse import Warehouse
 
@@ -38,22 +39,37 @@ def import_lines(
 ) -> None:
     """Append the good lines to ``target`` once good, bad and skipped lines add up to all lines.
 
-    The quarantine is written first, so a load that is in ``target`` is complete.
+    Each line is judged and written once. The quarantine is published first, so a load that is in
+    ``target`` is complete.
     """
     if target.has(load_id):
         log.info("load %s is imported already", load_id)
         return
-    read, skipped = lines.agg(F.count("*"), F.count_if(exports.is_skipped())).first()
-    if delivered_lines is not None:
-        reconcile("lines delivered", read, delivered_lines)
-    bad = quarantine.append(load_id, exports.bad_lines(lines))
-
-    def lines_add_up(good: DataFrame) -> None:
-        counts = {"good": good.count(), "bad": bad.count(), "skipped": skipped}
-        reconcile("good, bad and skipped lines", sum(counts.values()), read)
-        log.info("load %s: %s", load_id, counts)
-
-    target.append(load_id, exports.good_rows(lines), lines_add_up)
+    with target.draft(exports.classify_lines(lines), split_by="verdict") as draft:
+        verdicts = target.spark.read.schema("verdict string").parquet(draft.path)
+        counts = dict(verdicts.groupBy("verdict").count().collect())
+        expected = lines.count() if delivered_lines is None else delivered_lines
+        reconcile("lines delivered", sum(counts.values()), expected)
+        bad = target.read_folder(draft.child("verdict=bad"))
+        quarantine.append(load_id, exports.bad_lines(bad))
+        target.append(load_id, draft.child("verdict=good"))
+    log.info("load %s: %s", load_id, counts)
+
+
+def stage_exports(warehouse: Warehouse, folder: str, load_id: str) -> DataFrame:
+    """Land a delivery of exports and stage it in one run; return staging as stored.
+
+    The landing table is the job's own. It is dropped once the counts agree, so the delivery is
+    stored only once, and is left for inspection if they do not.
+    """
+    staging = warehouse.staging
+    if staging.has(load_id):
+        log.info("load %s is staged already", load_id)
+        return staging.read()
+    lines = exports.read_lines(warehouse.spark, folder)
+    with _own_landing(staging) as landing:
+        import_lines(lines, landing, warehouse.bad_lines, load_id)
+        return _append_counted(staging, landing.read(), load_id, loaded_at=None)
 
 
 def load_staging(
@@ -73,19 +89,8 @@ def load_staging(
 
     landed = landed.select(*ORDER_COLUMNS)
     require_schema(landed, LANDING, "landing")
-    with staging.folder.child("_landing").private_child(keep_on_error=True) as copy:
-        landed.write.parquet(copy.path)
-        rows = warehouse.spark.read.schema(LANDING).parquet(copy.path)
-        before, arriving = staging.read().count(), rows.count()
-        staging.append(
-            load_id,
-            rows.withColumn("loaded_at", utc_stamp(loaded_at)),
-            lambda stored: reconcile("rows of the load", stored.count(), arriving),
-        )
-        staged = staging.read()
-        reconcile("staged rows", staged.count(), before + arriving)
-    log.info("load %s added %d rows to the %d in staging", load_id, arriving, before)
-    return staged
+    with _own_landing(staging) as landing:
+        return _append_counted(staging, landing.append(load_id, landed), load_id, loaded_at)
 
 
 def quarantine_bad_values(
@@ -98,16 +103,39 @@ def quarantine_bad_values(
     value fails the job before any table is written.
     """
     require_schema(staged, STAGING, "staging")
-    judged = pin(with_failing_columns(staged))
-    fails = F.col("failing_columns") != ""
-    if strict and (count := judged.where(fails).count()):
-        raise DataQualityError(f"{count} staged rows have an unreadable date, quantity or price")
+    accepted = warehouse.snapshots("staging.accepted_orders", STAGING)
+    failing = F.col("failing_columns")
+    judged = with_failing_columns(staged).replace("", "none", "failing_columns")
+
+    def rows_add_up(stored: DataFrame) -> None:
+        reconcile("accepted and rejected rows", stored.count() + rejected.count(), staged.count())
+
+    with accepted.draft(judged, split_by="failing_columns") as draft:
+        failed = warehouse.spark.read.schema(judged.schema).parquet(draft.path)
+        failed = failed.where(failing != "none")
+        if strict and (count := failed.count()):
+            raise DataQualityError(f"{count} staged rows have an unreadable date or number")
+        rejected = warehouse.save("quarantine.unreadable_orders", failed)
+        accepted.replace(draft.child("failing_columns=none"), rows_add_up)
+    return rejected
 
-    rejected = warehouse.save("quarantine.unreadable_orders", judged.where(fails))
 
-    def rows_add_up(accepted: DataFrame) -> None:
-        reconcile("accepted and rejected rows", accepted.count() + rejected.count(), staged.count())
+@contextmanager
+def _own_landing(staging: AppendTable) -> Iterator[AppendTable]:
+    with staging.folder.child("_landing").private_child(keep_on_error=True) as folder:
+        yield AppendTable(staging.spark, folder.path, LANDING)
 
-    readable = judged.where(~fails).drop("failing_columns")
-    warehouse.save("staging.accepted_orders", readable, rows_add_up)
-    return rejected
+
+def _append_counted(
+    staging: AppendTable, rows: DataFrame, load_id: str, loaded_at: datetime | None
+) -> DataFrame:
+    before, arriving = staging.read().count(), rows.count()
+    staging.append(
+        load_id,
+        rows.withColumn("loaded_at", utc_stamp(loaded_at)),
+        lambda stored: reconcile("rows of the load", stored.count(), arriving),
+    )
+    staged = staging.read()
+    reconcile("staged rows", staged.count(), before + arriving)
+    log.info("load %s added %d rows to the %d in staging", load_id, arriving, before)
+    return staged

@@ -1,6 +1,7 @@
 """Repairs and migrations of the production table.
 
-Each publishes a new version and only if no row was lost or multiplied on the way.
+Each writes the table once, as a new version. That is published only if no row was lost or
+multiplied on the way, and no other job has changed the table since it was read.
 """
 
 import logging
@@ -20,7 +21,6 @@ from orderlens.schemas import (
     PRODUCTION,
     require_schema,
 )
-from orderlens.sources.scratch import pin
 from orderlens.sources.tables import Check
 from orderlens.sources.warehouse import Warehouse
 
@@ -31,27 +31,26 @@ def refresh_columns(
     warehouse: Warehouse, staged: DataFrame, columns: Sequence[str] = PRODUCT_COLUMNS
 ) -> DataFrame:
     """Overwrite ``columns`` from staging. Returns the new rows, with ``was_matched``."""
-    orders = _production(warehouse)
-    updated = pin(updates.with_staged_values(orders, staged, columns))
-    warehouse.production.replace(updated, _as_many_as(orders))
-    return updated
+    version, orders = _production(warehouse)
+    rows = updates.with_staged_values(orders, staged, columns)
+    return warehouse.production.replace_flagged(rows, "was_matched", _as_many_as(orders), version)
 
 
 def backfill_order_dates(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Fill missing order dates from staging. Returns the new rows, with ``backfilled``."""
-    orders = _production(warehouse)
-    updated = pin(updates.with_backfilled(orders, staged, "order_date"))
+    version, orders = _production(warehouse)
+    updated = updates.with_backfilled(orders, staged, "order_date")
     counts = F.count("*"), F.count_if(F.isnull("order_date"))
 
     def only_nulls_were_filled(stored: DataFrame) -> None:
         rows_before, nulls_before = orders.agg(*counts).first()
-        rows_after, nulls_after = stored.agg(*counts).first()
+        rows_after, nulls_after, filled = stored.agg(*counts, F.count_if("backfilled")).first()
         reconcile("production rows", rows_after, rows_before)
-        reconcile("filled dates", nulls_before - nulls_after, updated.where("backfilled").count())
+        reconcile("filled dates", nulls_before - nulls_after, filled)
         log.info("orders without a date: %d before, %d after", nulls_before, nulls_after)
 
-    warehouse.production.replace(updated, only_nulls_were_filled)
-    return updated
+    production = warehouse.production
+    return production.replace_flagged(updated, "backfilled", only_nulls_were_filled, version)
 
 
 def fill_zip_codes(warehouse: Warehouse, city_zips: DataFrame) -> DataFrame:
@@ -60,26 +59,30 @@ def fill_zip_codes(warehouse: Warehouse, city_zips: DataFrame) -> DataFrame:
     The list that was applied is kept in ``lookup.city_zips``, and the cities for which it gives
     several codes in ``reports.zip_conflicts``.
     """
-    orders = _production(warehouse)
+    version, orders = _production(warehouse)
     lookup = warehouse.snapshots("lookup.city_zips", CITY_ZIPS).replace(city_zips)
     if conflicts := warehouse.save("reports.zip_conflicts", cities.zip_conflicts(lookup)).count():
         log.warning("%d cities are listed with several zip codes; the smallest is used", conflicts)
     updated = updates.with_mapped_zips(orders, lookup)
-    warehouse.production.replace(updated, _as_many_as(orders))
-    return updated
+    return warehouse.production.replace_flagged(updated, "mapped", _as_many_as(orders), version)
 
 
 def reset_prices(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
     """Null both prices in the rows created from ``since`` on, or in all; return the table."""
-    orders = _production(warehouse)
-    return warehouse.production.replace(updates.without_prices(orders, since), _as_many_as(orders))
+    version, orders = _production(warehouse)
+    reset = updates.without_prices(orders, since)
+    return warehouse.production.replace(reset, _as_many_as(orders), version)
 
 
 def back_up_production(warehouse: Warehouse, name: str) -> DataFrame:
-    """Copy the production table's schema and rows to ``backup.NAME``, which must not exist."""
-    orders = warehouse.production.read()
+    """Copy the production table's schema and rows to ``backup.NAME``, which must not exist.
+
+    The backup bears the number of the version that it holds.
+    """
+    version = warehouse.production.version()
+    orders = warehouse.production.read(version)
     backup = warehouse.snapshots(f"backup.{name}", orders.schema)
-    return backup.write_once(orders, _as_many_as(orders))
+    return backup.write_once(orders, _as_many_as(orders), version)
 
 
 def narrow_column_types(warehouse: Warehouse, backup_name: str) -> DataFrame:
@@ -88,9 +91,15 @@ def narrow_column_types(warehouse: Warehouse, backup_name: str) -> DataFrame:
     The table is backed up first, and the conversion is rehearsed on that copy. Rows with a price
     too large go whole to ``quarantine.oversized_prices``. The rehearsal's result replaces the
     table only if it accounts for every row and every date and price. Returns the new table.
-    A backup is never overwritten, so a second attempt needs a new ``backup_name``.
+
+    A backup is never overwritten. A stopped job goes on from the one it made, if that still holds
+    the current version.
     """
-    backup = back_up_production(warehouse, backup_name)
+    version, earlier = warehouse.production.version(), f"backup.{backup_name}"
+    if warehouse.snapshots(earlier, PRODUCTION).has(version):
+        backup = warehouse.read(earlier)
+    else:
+        backup = back_up_production(warehouse, backup_name)
     fits = updates.fits_production()
     rejected = warehouse.save("quarantine.oversized_prices", backup.where(~fits))
     filled = [F.count(name) for name in (*DATE_COLUMNS, *PRICE_COLUMNS)]
@@ -100,13 +109,14 @@ def narrow_column_types(warehouse: Warehouse, backup_name: str) -> DataFrame:
         reconcile("converted and rejected rows", converted + rejected.count(), backup.count())
         reconcile("dates and prices", values, list(backup.where(fits).agg(*filled).first()))
 
-    return warehouse.production.replace(updates.narrowed(backup), nothing_is_lost)
+    return warehouse.production.replace(updates.narrowed(backup), nothing_is_lost, version)
 
 
-def _production(warehouse: Warehouse) -> DataFrame:
-    orders = warehouse.production.read()
+def _production(warehouse: Warehouse) -> tuple[int, DataFrame]:
+    version = warehouse.production.version()
+    orders = warehouse.production.read(version)
     require_schema(orders, PRODUCTION, "production")
-    return orders
+    return version, orders
 
 
 def _as_many_as(orders: DataFrame) -> Check:

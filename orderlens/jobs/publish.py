@@ -10,7 +10,7 @@ from orderlens.errors import DataQualityError, reconcile
 from orderlens.functions.keys import lacks_key
 from orderlens.plans import cleaning, legacy, quality, updates
 from orderlens.schemas import PRODUCTION, STAGING, require_schema
-from orderlens.sources.scratch import pin
+from orderlens.sources.scratch import workspace
 from orderlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,21 +61,25 @@ def merge_orders(
     ``quarantine.keyless_orders``. Returns the merged rows with their ``published_id`` from before
     and a ``merge_action`` of ``kept``, ``updated`` or ``inserted``.
     """
-    published = warehouse.production.read()
+    version = warehouse.production.version()
+    published = warehouse.production.read(version)
     require_schema(staged, STAGING, "staging")
     require_schema(published, PRODUCTION, "production")
-    cleaned = pin(cleaning.clean_orders(staged, city_rules, city_zips))
-    warehouse.save("quarantine.keyless_orders", cleaned.where(lacks_key()))
-
-    before, last_id = published.agg(F.count("*"), F.max("id")).first()
-    inserted, added = updates.new_orders(published, cleaned, (last_id or 0) + 1, created_at)
-    updated = updates.with_clean_values(published, cleaned)
-    merged = pin(updated).unionByName(inserted, allowMissingColumns=True)
-    warehouse.production.replace(
-        merged, lambda stored: reconcile("merged rows", require_unique_ids(stored), before + added)
-    )
+
+    def ids_are_unique(stored: DataFrame) -> None:
+        reconcile("merged rows", require_unique_ids(stored), before + added)
+
+    with workspace(warehouse.spark) as store:
+        cleaned = store(cleaning.clean_orders(staged, city_rules, city_zips))
+        warehouse.save("quarantine.keyless_orders", cleaned.where(lacks_key()))
+        keys = store(updates.key_counts(published))
+        before, last_id = keys.agg(F.sum("count"), F.max("last_id")).fillna(0).first()
+        inserted, added = updates.new_orders(keys, cleaned, last_id + 1, created_at)
+        rows = updates.with_clean_values(published, keys, cleaned).unionByName(inserted)
+        merged = warehouse.production.replace_flagged(rows, "merge_action", ids_are_unique, version)
     log.info("merged into %d published rows and inserted %d", before, added)
-    return merged
+    published_id = F.when(F.col("merge_action") != "inserted", F.col("id")).alias("published_id")
+    return merged.select(*PRODUCTION.names, published_id, "merge_action")
 
 
 def validate_production(orders: DataFrame, city_zips: DataFrame) -> DataFrame:

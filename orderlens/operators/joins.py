@@ -35,18 +35,29 @@ def join_lookup(
     )
 
 
+def hot_key_hashes(counts: DataFrame, key_hash: ColumnOrName) -> list[int]:
+    """The hashes of the keys that need salting, from a table with each key's ``count`` of rows."""
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count")).select(key_hash)
+    return [value for (value,) in hot.take(HOT_KEYS)]
+
+
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """Like :func:`join_lookup`, for whole table rows and a lookup that is about as long.
 
     Spark splits a partition only from five times the usual size on, and such a join is slow long
-    before. So the keys are counted first, and the rows of the hot ones are spread over salts, for
-    each of which the lookup row is repeated. A task that runs again gives a row the same salt.
+    before. So the keys are counted first, unless the caller knows the ``hot`` ones, and the rows
+    of those are spread over salts, for each of which the lookup row is repeated. A task that runs
+    again gives a row the same salt.
     """
     key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") >= HOT_KEY_ROWS)
-    hot = [key.hash for key in counts.orderBy(F.desc("count")).take(HOT_KEYS)]
+    if hot is None:
+        hot = hot_key_hashes(rows.groupBy(key_hash.alias("hash")).count(), "hash")
     if not hot:
         return join_lookup(rows, lookup, keys, how)
 
@@ -106,18 +117,13 @@ def is_small(rows: DataFrame) -> bool:
     return rows.count() <= BROADCAST_HASHES
 
 
-def split_by_key_hash(
-    rows: DataFrame, other: DataFrame, key: ColumnOrName, broadcast: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` may occur in ``other``, and those whose key surely does not.
+def sharing_key_hash(rows: DataFrame, other: DataFrame, key: ColumnOrName) -> DataFrame:
+    """The rows whose ``key`` may occur in ``other``, which must pass :func:`is_small`.
 
-    Hashes are compared, so the first part may hold a rare stranger. With ``broadcast``, for which
-    ``other`` must pass :func:`is_small`, ``rows`` is not shuffled.
+    Hashes are broadcast and compared, so ``rows`` is not shuffled and a rare stranger may stay.
     """
-    hashes = other.select(F.xxhash64(key).alias("_wanted"))
-    hashes = F.broadcast(hashes) if broadcast else hashes
-    matches = F.xxhash64(key) == F.col("_wanted")
-    return rows.join(hashes, matches, "left_semi"), rows.join(hashes, matches, "left_anti")
+    hashes = F.broadcast(other.select(F.xxhash64(key).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
 def mark_present(rows: DataFrame, other: DataFrame, flags: Mapping[str, str]) -> DataFrame:

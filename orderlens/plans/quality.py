@@ -13,7 +13,7 @@ from orderlens.functions.keys import (
 from orderlens.functions.labels import ORDER_STATUSES, PAYMENT_METHODS, is_one_of
 from orderlens.functions.measures import row_count, total
 from orderlens.functions.text import filled, fold, names_where
-from orderlens.operators.joins import is_small, join_salted, mark_present, split_by_key_hash
+from orderlens.operators.joins import is_small, join_salted, mark_present, sharing_key_hash
 from orderlens.plans.cities import with_known_city
 from orderlens.plans.cleaning import PARSERS, clean_columns, is_unreadable
 from orderlens.schemas import DATE_COLUMNS, DETAIL_COLUMNS, KEY_COLUMNS, ORDER_COLUMNS
@@ -91,7 +91,7 @@ def landing_verdicts(landing: DataFrame, staged: DataFrame) -> DataFrame:
     A delivery is usually tiny beside staging. Then only the staged rows of its orders are shuffled.
     """
     if is_small(landing):
-        staged, _ = split_by_key_hash(staged, landing, order_identity(), broadcast=True)
+        staged = sharing_key_hash(staged, landing, order_identity())
     compared = (
         F.struct(*ORDER_COLUMNS).alias("texts"),
         F.when(~lacks_key(), F.array(*match_key().values())).alias("key"),

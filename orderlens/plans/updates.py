@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,13 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import utc_stamp
 from orderlens.functions.keys import MATCH_KEY, match_key
 from orderlens.functions.text import filled, fold
-from orderlens.operators.joins import join_lookup, update_from, update_where
+from orderlens.operators.joins import (
+    hot_key_hashes,
+    join_lookup,
+    join_salted,
+    update_from,
+    update_where,
+)
 from orderlens.operators.numbering import Numbered
 from orderlens.operators.ranking import best_per_key
 from orderlens.plans.cities import listed_zips
@@ -52,25 +59,30 @@ def without_prices(orders: DataFrame, since: datetime | None = None) -> DataFram
     return update_where(orders, dict.fromkeys(PRICE_COLUMNS, F.lit(None)), faulty)
 
 
-def with_clean_values(orders: DataFrame, cleaned: DataFrame) -> DataFrame:
+def key_counts(orders: DataFrame) -> DataFrame:
+    """What a merge must know of the table beforehand: per key, its ``count`` and ``last_id``."""
+    keys = orders.withColumns(match_key()).groupBy(*MATCH_KEY)
+    return keys.agg(F.count("*").alias("count"), F.max("id").alias("last_id"))
+
+
+def with_clean_values(orders: DataFrame, keys: DataFrame, cleaned: DataFrame) -> DataFrame:
     """The first half of a merge: give each row the details of the clean row with its key.
 
-    Ids, keys and creation times stay. ``merge_action`` is ``updated`` or ``kept``.
+    ``keys`` are the :func:`key_counts` of ``orders``. Ids, keys and creation times stay.
+    ``merge_action`` is ``updated`` or ``kept``.
     """
     details = _keyed(cleaned).select(*MATCH_KEY, *DETAIL_COLUMNS)
-    return update_from(orders, details, match_key(), "matched").select(
-        *orders.columns,
-        F.col("id").alias("published_id"),
-        F.when(F.col("matched"), "updated").otherwise("kept").alias("merge_action"),
+    join = partial(join_salted, hot=hot_key_hashes(keys, F.xxhash64(*MATCH_KEY)))
+    return update_from(orders, details, match_key(), "matched", join=join).select(
+        *orders.columns, F.when(F.col("matched"), "updated").otherwise("kept").alias("merge_action")
     )
 
 
 def new_orders(
-    orders: DataFrame, cleaned: DataFrame, first_id: int, created_at: datetime | None = None
+    keys: DataFrame, cleaned: DataFrame, first_id: int, created_at: datetime | None = None
 ) -> Numbered:
     """The second half of a merge: the keyed clean rows that the table lacks, with new ids."""
-    published_keys = _keyed(orders).select(*MATCH_KEY).distinct()
-    unmatched = _keyed(cleaned).join(published_keys, list(MATCH_KEY), "left_anti")
+    unmatched = _keyed(cleaned).join(keys, list(MATCH_KEY), "left_anti")
     rows, count = as_production_rows(unmatched, created_at, first_id)
     return Numbered(rows.withColumn("merge_action", F.lit("inserted")), count)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.schemas import LANDING, ORDER_COLUMNS
-from orderlens.sources.folders import file_stream
+from orderlens.sources.folders import Folder, file_stream
 
 HEADER = ",".join(ORDER_COLUMNS)
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -16,6 +16,9 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(ORDER_COLUMNS) - 1}}}\z"
 _PART_OF_EXPORT = r"/export=([^/]*)\.parts/[^/]*\z"
+_MANIFEST = "_names"
+_GUARD = "\N{WORD JOINER}"
+_NEEDS_GUARD = rf"\A[{BYTE_ORDER_MARK}{_GUARD}]"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,30 +27,33 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     An export is a file, or a folder ``export=NAME.parts`` of files if it comes in pieces. Names
     that begin with a dot or an underscore are passed over, so a sender can upload under one.
     """
-    return _name_lines(spark.read.text(str(folder), recursiveFileLookup=True))
+    return _name_lines(spark.read.text(str(folder), recursiveFileLookup=True), folder)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like :func:`read_lines`, as a stream that takes up each file once when it appears."""
-    return _name_lines(file_stream(spark, files_per_batch).text(str(folder)))
+    return _name_lines(file_stream(spark, files_per_batch).text(str(folder)), folder)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Restore an archive of ``file_name``, ``line_no`` and ``line_text`` as files in a new folder.
 
-    Each export becomes one file, except that Spark cuts one too large for a task into pieces.
+    Each export becomes one file, except that Spark cuts one too large for a task into pieces. Not
+    every name fits a file system, so exports are named by digest and a manifest has the real names.
     """
-    export = F.concat(F.url_encode("file_name"), F.lit(".parts"))
-    line = F.col("line_text")
-    # Reading takes one byte order mark off a file, so a first line that is data needs a spare one.
-    would_lose_mark = (F.col("line_no") == 1) & line.startswith(BYTE_ORDER_MARK) & ~is_skipped()
-    text = F.when(would_lose_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    export, line = F.sha2("file_name", 256).alias("export"), F.col("line_text")
+    names = lines.select(export, "file_name").distinct()
+    names.write.json(f"{folder}/{_MANIFEST}")
+    # Reading takes a byte order mark off the start of a file, and any line may come to start a
+    # piece. So every line that has a mark gets a guard in front, which reading removes.
+    guarded = F.when(line.rlike(_NEEDS_GUARD), F.concat(F.lit(_GUARD), line)).otherwise(line)
     (
-        lines.select(export.alias("export"), "line_no", text.alias("line_text"))
+        lines.select(F.concat(export, F.lit(".parts")).alias("export"), "line_no", guarded)
         .hint("rebalance", "export")
         .sortWithinPartitions("export", "line_no")
         .drop("line_no")
         .write.partitionBy("export")
+        .mode("append")
         .text(str(folder))
     )
 
@@ -57,25 +63,25 @@ def is_skipped() -> Column:
     return F.col("line_text").isin("", HEADER, BYTE_ORDER_MARK + HEADER)
 
 
-def good_rows(lines: DataFrame) -> DataFrame:
-    """The well-formed records, with ``line_text`` replaced by the 15 text columns.
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Give each line a ``verdict``: ``good``, ``bad`` or ``skipped``, and split the good ones.
 
-    Quoting is undone and an empty field is null. Spaces, case and leading zeros survive.
+    ``line_text`` is replaced by the 15 text columns. Quoting is undone and an empty field is null.
+    Spaces, case and leading zeros survive. So that one write can store all lines, a bad one gets
+    the same columns, the first two holding its file and its text; :func:`bad_lines` names them.
     """
-    line, fields, empty = F.col("line_text"), F.col("_fields"), F.lit("")
-    declared = {name: F.nullif(fields[place], empty) for place, name in enumerate(LANDING.names)}
-    return (
-        lines.where(~is_skipped() & line.rlike(_RECORD))
-        .withColumn("_fields", _split(line))
-        .withColumns(declared)
-        .drop("line_text", "_fields")
-    )
+    line, verdict, fields = F.col("line_text"), F.col("verdict"), F.col("_fields")
+    judged = F.when(is_skipped(), "skipped").when(line.rlike(_RECORD), "good").otherwise("bad")
+    split = F.when(verdict == "good", _split(line)).otherwise(F.array("file_name", line))
+    empty = F.when(verdict == "good", "")
+    declared = {name: F.nullif(F.get(fields, n), empty) for n, name in enumerate(LANDING.names)}
+    classified = lines.withColumn("verdict", judged).withColumn("_fields", split)
+    return classified.withColumns(declared).drop("line_text", "_fields")
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither skipped nor well formed, whole, in ``bad_line``."""
-    malformed = ~is_skipped() & ~F.col("line_text").rlike(_RECORD)
-    return lines.where(malformed).withColumnRenamed("line_text", "bad_line")
+def bad_lines(bad: DataFrame) -> DataFrame:
+    """``file_name`` and the whole ``bad_line``, from rows that :func:`classify_lines` found bad."""
+    return bad.select(*ORDER_COLUMNS[:2]).toDF("file_name", "bad_line")
 
 
 def _split(record: Column) -> Column:
@@ -88,13 +94,24 @@ def _split(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
-def _name_lines(text: DataFrame) -> DataFrame:
-    uri = F.col("_metadata.file_path")
-    own_name = _unescape(F.substring_index(uri, "/", -1))
-    # The name of an export in pieces is escaped for the URI, for the partition and by write_lines.
-    folder_name = F.url_decode(_unescape(_unescape(F.regexp_extract(uri, _PART_OF_EXPORT, 1))))
-    name = F.when(uri.rlike(_PART_OF_EXPORT), folder_name).otherwise(own_name)
-    return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
+def _name_lines(text: DataFrame, folder: str) -> DataFrame:
+    uri, line = F.col("_metadata.file_path"), F.col("line_text")
+    last_step = F.when(uri.rlike(_PART_OF_EXPORT), F.regexp_extract(uri, _PART_OF_EXPORT, 1))
+    name = _unescape(F.coalesce(last_step, F.substring_index(uri, "/", -1)))
+    lines = text.select(name.alias("file_name"), F.col("value").alias("line_text"))
+    manifest = Folder(text.sparkSession, folder).child(_MANIFEST)
+    if not manifest.exists():
+        return lines
+
+    reader = text.sparkSession.read.schema("export string, file_name string")
+    names = reader.json(f"{manifest.path}/part-*")
+    is_guarded = F.col("file_name").isNotNull() & line.startswith(_GUARD)
+    return (
+        lines.withColumnRenamed("file_name", "export")
+        .join(names, "export", "left")
+        .withColumn("line_text", F.when(is_guarded, F.substr(line, F.lit(2))).otherwise(line))
+        .select(F.coalesce("file_name", "export").alias("file_name"), "line_text")
+    )
 
 
 def _unescape(path: Column) -> Column:

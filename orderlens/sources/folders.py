@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -45,10 +45,25 @@ class Folder:
 
     def names(self, prefix: str) -> list[str]:
         """The sorted names of the entries that begin with ``prefix``."""
-        entries = self._system.listStatus(self._location) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # Joined in the JVM, so that a long listing crosses to Python in one call.
+        jvm, entries = self.spark._jvm, self._system.listStatus(self._location)
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def write_note(self, name: str, text: str) -> None:
+        """Put a small, new text file in the folder."""
+        with closing(self._system.create(self.child(name)._location, False)) as stream:
+            stream.write(text.encode())
+
+    def read_note(self, name: str) -> str:
+        """The text of a small file in the folder."""
+        with closing(self._system.open(self.child(name)._location)) as stream:
+            return stream.readAllBytes().decode()
+
     def rename_to(self, target: Folder) -> bool:
         """Rename in one step. Returns False, changing nothing, if the name is taken."""
         if target.exists() or not self._system.rename(self._location, target._location):

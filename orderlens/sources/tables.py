@@ -6,7 +6,8 @@ removed, so a reader keeps its version however often the table is rewritten mean
 system must rename folders atomically, as Spark's streaming checkpoints also assume.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,25 +34,55 @@ class StoredTable:
         """Create the table, empty, and its namespace, unless they exist."""
         self.folder.create()
 
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
-        if parts:
-            paths = [f"{self.folder.path}/{part}" for part in parts]
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        if not self.folder.exists():
-            raise TableError(f"there is no table at {self.folder.path}")
+    @contextmanager
+    def draft(
+        self, rows: DataFrame, split_by: str | None = None, rows_per_file: int | None = None
+    ) -> Iterator[Folder]:
+        """Write the declared columns of ``rows`` to a hidden folder that lasts for the block.
+
+        With ``split_by``, the rows go to a subfolder for each value of that further column. The
+        draft, or one subfolder, can then be published in place of rows, without a second write.
+        """
+        declared = [f"`{name}`" for name in self.schema.names]
+        split = [split_by] if split_by else []
+        require_schema(rows.selectExpr(*declared), self.schema, self.folder.path)
+        with self.folder.child("_drafts").private_child() as draft:
+            writer = rows.selectExpr(*declared, *split).write
+            if rows_per_file:
+                writer = writer.option("maxRecordsPerFile", rows_per_file)
+            writer.parquet(draft.path, partitionBy=split)
+            if split_by and not draft.names(f"{split_by}="):
+                self._scan([]).write.parquet(draft.path, mode="append")
+            yield draft
+
+    def read_folder(self, folder: Folder) -> DataFrame:
+        """The declared columns of all files in and below a folder, which need not exist."""
+        return self._scan([folder.path] if folder.exists() else [])
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if paths:
+            return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
         no_rows = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
         return no_rows.select("row.*")
 
-    def _publish(self, part: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
-        rows = rows.selectExpr(*[f"`{name}`" for name in self.schema.names])
-        require_schema(rows, self.schema, self.folder.path)
-        with self.folder.child("_drafts").private_child() as draft:
-            rows.write.parquet(draft.path)
-            if check is not None:
-                check(self.spark.read.schema(self.schema).parquet(draft.path))
-            if not draft.rename_to(self.folder.child(part)):
-                raise TableError(f"another writer published {self.folder.path}/{part} first")
-        return self._scan([part])
+    def _require_table(self) -> None:
+        if not self.folder.exists():
+            raise TableError(f"there is no table at {self.folder.path}")
+
+    def _publish(
+        self, part: str, rows: DataFrame | Folder, check: Check | None = None
+    ) -> DataFrame:
+        if isinstance(rows, DataFrame):
+            with self.draft(rows) as draft:
+                return self._publish(part, draft, check)
+        if not rows.exists():
+            self._scan([]).write.parquet(rows.path)
+        if check is not None:
+            check(self._scan([rows.path]))
+        published = self.folder.child(part)
+        if not rows.rename_to(published):
+            raise TableError(f"another writer published {published.path} first")
+        return self._scan([published.path])
 
 
 class SnapshotTable(StoredTable):
@@ -72,31 +103,62 @@ class SnapshotTable(StoredTable):
         """The published version numbers, oldest first."""
         return [int(name.removeprefix("version-")) for name in self.folder.names("version-")]
 
-    def location(self) -> str:
-        """The Parquet folder of the current version, for tools that read files."""
-        if versions := self.versions():
-            return f"{self.folder.path}/{self._part(versions[-1])}"
+    def version(self) -> int:
+        """The number of the current version, which is 0 until the first replacement."""
+        return max(self.versions(), default=0)
+
+    def has(self, version: int) -> bool:
+        """Whether this version has been published."""
+        return self.folder.child(self._part(version)).exists()
+
+    def location(self, version: int | None = None) -> str:
+        """The Parquet folder of the current version or another, for tools that read files."""
+        version = self.version() if version is None else version
+        if version or self.has(version):
+            return f"{self.folder.path}/{self._part(version)}"
         if self.initial is None:
             raise TableError(f"nothing has been published at {self.folder.path}")
         return self.initial
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, with the schema they were stored with, or an earlier version."""
-        if version is not None:
-            return self._scan([self._part(version)])
-        if self.initial is None and not self.versions():
+        """The rows of the current version or another, with the schema they were stored with."""
+        version = self.version() if version is None else version
+        if not (version or self.initial or self.has(version)):
+            self._require_table()
             return self._scan([])
-        return self.spark.read.parquet(self.location())
-
-    def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
-        """Publish the declared columns of ``rows`` as the next version; return them as stored."""
-        return self._publish(self._part(max(self.versions(), default=0) + 1), rows, check)
-
-    def write_once(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
-        """Publish the first version, refusing if the table has one. Meant for backups."""
+        replaced = self.initial is None or version > 0
+        return self.spark.read.parquet(self.location(version), recursiveFileLookup=replaced)
+
+    def replace(
+        self, rows: DataFrame | Folder, check: Check | None = None, based_on: int | None = None
+    ) -> DataFrame:
+        """Publish the declared columns of ``rows`` as the next version; return them as stored.
+
+        Rows made from an earlier state of the table must name that version in ``based_on``. They
+        are refused if it has been replaced meanwhile, as they would undo that change.
+        """
+        version = self.version() if based_on is None else based_on
+        if self.has(version + 1):
+            raise TableError(f"another writer replaced version {version} of {self.folder.path}")
+        return self._publish(self._part(version + 1), rows, check)
+
+    def replace_flagged(self, rows: DataFrame, flag: str, check: Check, based_on: int) -> DataFrame:
+        """Like :meth:`replace`, but ``check`` and the result also get the column ``flag``.
+
+        The flag, which has few values, is no column of the files. It names their subfolders.
+        """
+        reader = self.spark.read.schema(StructType([*self.schema, rows.schema[flag]]))
+        with self.draft(rows, split_by=flag) as draft:
+            self.replace(draft, lambda _: check(reader.parquet(draft.path)), based_on)
+        return reader.parquet(self.location(based_on + 1))
+
+    def write_once(
+        self, rows: DataFrame, check: Check | None = None, version: int = 1
+    ) -> DataFrame:
+        """Publish the only version, refusing if the table has one. Meant for backups."""
         if self.initial is not None or self.versions():
             raise TableError(f"{self.folder.path} exists already and is not overwritten")
-        return self._publish(self._part(1), rows, check)
+        return self._publish(self._part(version), rows, check)
 
     @staticmethod
     def _part(version: int) -> str:
@@ -110,7 +172,9 @@ class AppendTable(StoredTable):
         """Whether this load is in the table."""
         return self.folder.child(self._part(load_id)).exists()
 
-    def append(self, load_id: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
+    def append(
+        self, load_id: str, rows: DataFrame | Folder, check: Check | None = None
+    ) -> DataFrame:
         """Add the declared columns of ``rows``, unless the load is in; return it as stored."""
         if self.has(load_id):
             return self.read(load_id)
@@ -118,7 +182,12 @@ class AppendTable(StoredTable):
 
     def read(self, load_id: str | None = None) -> DataFrame:
         """The rows of all loads published so far, or of one."""
-        return self._scan(self.folder.names("load-") if load_id is None else [self._part(load_id)])
+        self._require_table()
+        if load_id is None:
+            return self._scan([self.folder.path])
+        if not self.has(load_id):
+            raise TableError(f"there is no load {load_id} in {self.folder.path}")
+        return self._scan([f"{self.folder.path}/{self._part(load_id)}"])
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of past and future loads, as a stream."""

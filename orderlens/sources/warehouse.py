@@ -66,7 +66,8 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current version of a table that :meth:`save` wrote."""
-        return self.spark.read.parquet(self.snapshots(name, StructType()).location())
+        location = self.snapshots(name, StructType()).location()
+        return self.spark.read.parquet(location, recursiveFileLookup=True)
 
     def register_production(self, name: str = "production.clean_orders") -> None:
         """Point a catalog view at the current production version, for SQL and dashboard tools.
@@ -77,4 +78,5 @@ class Warehouse:
         namespace = name.rpartition(".")[0]
         location = self.production.location().replace("`", "``")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
+        query = f"SELECT {', '.join(schemas.PRODUCTION.names)} FROM parquet.`{location}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

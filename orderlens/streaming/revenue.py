@@ -3,68 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import DateType, LongType, StructType
 
+from orderlens.functions.dates import month_start, parse_date
 from orderlens.functions.keys import order_identity
 from orderlens.functions.measures import money_total
-from orderlens.operators.joins import is_small, split_by_key_hash
-from orderlens.plans.cleaning import clean_columns, latest_versions
-from orderlens.plans.sales import order_month
-from orderlens.schemas import REVENUE, STAGING, layout
-from orderlens.sources.scratch import pin
+from orderlens.functions.numbers import parse_money
+from orderlens.plans.cleaning import latest_versions
+from orderlens.schemas import PRICE, REVENUE, STAGING, layout
 from orderlens.sources.warehouse import Warehouse
 from orderlens.streaming.sinks import UpsertTable, start_stream
 
-_SCHEMA = layout(order_month=DateType(), row_count=LongType(), revenue=REVENUE)
+_FIGURES = layout(order_month=DateType(), row_count=LongType(), revenue=REVENUE)
+_WINNERS = StructType([*STAGING, *layout(order_month=DateType(), amount=PRICE)])
 
 
 class LiveRevenue:
     """``live.monthly_revenue``: rows and revenue per month, counting each order's newest version.
 
-    ``live.counted_orders`` remembers the versions seen. For the orders in a batch, what counted
-    before is taken out of its month and what counts now is put in. Other orders are not parsed or
-    added up again.
+    ``live.counted_orders`` has that version of every order, with its month and amount. Whatever a
+    batch replaces there is taken out of the figures, and whatever it writes is put in. Other
+    orders are not read, and each batch makes one version of the figures.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = UpsertTable(warehouse, "live.monthly_revenue", _SCHEMA, "order_month", _add_up)
-        self.versions = UpsertTable(
-            warehouse, "live.counted_orders", STAGING, order_identity(), latest_versions
+        self.table = warehouse.snapshots("live.monthly_revenue", _FIGURES)
+        self.winners = UpsertTable(
+            warehouse, "live.counted_orders", _WINNERS, order_identity(), latest_versions
         )
 
     def start(self, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of staged rows."""
-        self.versions.create()
         return start_stream(staged, self.table, self._book, interval)
 
     def read(self) -> DataFrame:
         """The months that have orders at present."""
-        return self.table.read().where(F.col("row_count") > 0)
+        return self.table.read()
 
     def _book(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = pin(latest_versions(batch))
-        # An order that a hash collision draws in does no harm: it is taken out and put back.
-        seen = self.versions.unmerged()
-        earlier, _ = split_by_key_hash(seen, arrivals, order_identity(), is_small(arrivals))
-        # The figures go first: they must be worked out from the versions before this batch.
-        self.table.upsert(_corrections(earlier, arrivals), batch_id)
-        self.versions.upsert(arrivals, batch_id)
-
-
-def _corrections(earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Per month, the winners among all versions minus the winners among the earlier ones."""
-    sign = F.col("sign")
-    contests = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
-        arrivals.withColumn("sign", F.lit(1))
-    )
-    winners = latest_versions(contests, within=["sign"])
-    entries = clean_columns(winners, ["order_date", "total_price"]).select(
-        order_month(), sign.alias("row_count"), (sign * F.col("total_price")).alias("revenue")
-    )
-    return _add_up(entries)
-
-
-def _add_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("order_month").agg(
-        F.sum("row_count").alias("row_count"), money_total("revenue").alias("revenue")
-    )
+        if self.table.has(batch_id + 1):
+            return
+        month, amount = month_start(parse_date("order_date")), parse_money("total_price")
+        self.winners.upsert(batch.withColumns({"order_month": month, "amount": amount}), batch_id)
+        entries = self.table.read(batch_id)
+        for sign, rows in zip((-1, 1), self.winners.changes(batch_id)):
+            entries = entries.union(rows.select("order_month", F.lit(sign), sign * F.col("amount")))
+        figures = entries.groupBy("order_month").agg(
+            F.sum("row_count").alias("row_count"), money_total("revenue").alias("revenue")
+        )
+        self.table.replace(figures.where(F.col("row_count") > 0), based_on=batch_id)

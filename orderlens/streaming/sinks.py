@@ -1,16 +1,21 @@
 """Writing micro-batches exactly once."""
 
-from collections.abc import Callable
+import json
+from bisect import bisect
+from collections.abc import Callable, Collection
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderlens.functions.text import ColumnOrName
-from orderlens.operators.joins import is_small, split_by_key_hash
 from orderlens.sources.tables import StoredTable
 from orderlens.sources.warehouse import Warehouse
 
+_FILES = "_files.json"
+
 
 def start_stream(
     rows: DataFrame,
@@ -37,11 +42,11 @@ def start_stream(
 
 
 class UpsertTable(StoredTable):
-    """A keyed table that takes each micro-batch without being rewritten.
+    """A table with one row per ``key``, of which a micro-batch rewrites only the files it touches.
 
-    A batch is stored as it comes, and reading applies ``merge``, which reduces any set of rows to
-    one per ``key`` and gives the same result however often it is applied along the way. After
-    ``compact_after`` batches the merged rows are stored as a snapshot that supersedes them.
+    Rows are stored in key order, so orders of about the same age share a file. Each batch's folder
+    holds the files that it wrote, and a note of all files that are current after it, with their
+    first and last key. ``merge`` reduces any set of rows to one per key.
     """
 
     def __init__(
@@ -51,48 +56,71 @@ class UpsertTable(StoredTable):
         schema: StructType,
         key: ColumnOrName,
         merge: Callable[[DataFrame], DataFrame],
-        compact_after: int = 50,
+        rows_per_file: int = 500_000,
     ):
-        super().__init__(warehouse.spark, warehouse.path(name), schema)
-        self.key = key
+        stored = StructType([*schema]).add("sort_key", "string")
+        super().__init__(warehouse.spark, warehouse.path(name), stored)
+        # The start of the key gives the order, and the hash stands for the rest of a long one.
+        self.sort_key = F.concat(F.left(F.concat_ws(" ", key), F.lit(32)), F.hex(F.xxhash64(key)))
         self.merge = merge
-        self.compact_after = compact_after
+        self.rows_per_file = rows_per_file
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in a batch with one row per key, unless the table has it or a later one."""
-        snapshot, batches = self._live_parts()
-        part = self._part(batch_id)
-        if any(stored >= part for stored in snapshot + batches):
+        """Merge in a batch, unless the table has it. Batches are numbered from 0 without gaps."""
+        if self.folder.child(self._part(batch_id)).exists():
             return
-        if len(batches) < self.compact_after:
-            self._publish(part, rows)
-        else:
-            changes = self._scan(batches).unionByName(rows.select(*self.schema.names))
-            self._publish(f"{part}-snapshot", self._merged(snapshot, changes))
+        files = self._files(batch_id - 1)
+        with self.draft(rows.withColumn("sort_key", self.sort_key)) as arrived:
+            arrivals = self.read_folder(arrived)
+            touched = self._holding(arrivals, files) | self._crumbs(files)
+            merged = self.merge(self._rows_of(touched).union(arrivals.drop("sort_key")))
+            ordered = merged.withColumn("sort_key", self.sort_key).orderBy("sort_key")
+            with self.draft(ordered, rows_per_file=self.rows_per_file) as draft:
+                written = self.read_folder(draft).groupBy("_metadata.file_name")
+                ranges = written.agg(F.min("sort_key"), F.max("sort_key"), F.count("*")).collect()
+                files = {name: span for name, span in files.items() if name not in touched}
+                files |= {f"{self._part(batch_id)}/{name}": span for name, *span in ranges}
+                draft.write_note(_FILES, json.dumps(files))
+                self._publish(self._part(batch_id), draft)
 
     def read(self) -> DataFrame:
-        """The table's current rows, one per key."""
-        snapshot, batches = self._live_parts()
-        return self._merged(snapshot, self._scan(batches)) if batches else self._scan(snapshot)
-
-    def unmerged(self) -> DataFrame:
-        """The stored rows, several per key, for a caller that picks some keys before merging."""
-        snapshot, batches = self._live_parts()
-        return self._scan(snapshot + batches)
-
-    def _merged(self, snapshot: list[str], changes: DataFrame) -> DataFrame:
-        """While the changes are few, the snapshot's other rows pass by without a shuffle."""
-        settled = self._scan(snapshot)
-        if not snapshot or not is_small(changes):
-            return self.merge(settled.union(changes))
-        touched, untouched = split_by_key_hash(settled, changes, self.key, broadcast=True)
-        return untouched.unionByName(self.merge(touched.union(changes)))
-
-    def _live_parts(self) -> tuple[list[str], list[str]]:
-        """The latest snapshot, if there is one, and the batches after it."""
-        parts = self.folder.names("batch-")
-        snapshot = [part for part in parts if part.endswith("-snapshot")][-1:]
-        return snapshot, [part for part in parts if part > max(snapshot, default="")]
+        """The table's current rows, straight from its files."""
+        self._require_table()
+        batches = [int(name.removeprefix("batch-")) for name in self.folder.names("batch-")]
+        return self._rows_of(self._files(max(batches, default=-1)))
+
+    def changes(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that a batch replaced, and of those that it wrote instead."""
+        before, after = self._files(batch_id - 1).keys(), self._files(batch_id).keys()
+        return self._rows_of(before - after), self._rows_of(after - before)
+
+    def _holding(self, arrivals: DataFrame, files: dict[str, list]) -> set[str]:
+        """The files that have a key of ``arrivals``, by their range and then that one column."""
+        least, greatest = arrivals.agg(F.min("sort_key"), F.max("sort_key")).first()
+        in_range = [
+            f"{self.folder.path}/{name}"
+            for name, (first, last, _) in files.items()
+            if least is not None and first <= greatest and least <= last
+        ]
+        if not in_range:
+            return set()
+        name = F.substring_index("_metadata.file_path", "/", -2).alias("name")
+        hits = self._scan(in_range).select("sort_key", name).join(arrivals, "sort_key", "left_semi")
+        return {hit.name for hit in hits.select("name").distinct().collect()}
+
+    def _crumbs(self, files: dict[str, list]) -> set[str]:
+        """The smallest files, up to half a file's rows in all, so that they do not pile up."""
+        by_size = sorted((rows, name) for name, (_, _, rows) in files.items())
+        fitting = bisect(list(accumulate(rows for rows, _ in by_size)), self.rows_per_file // 2)
+        return {name for _, name in by_size[:fitting]}
+
+    def _files(self, batch_id: int) -> dict[str, list]:
+        if batch_id < 0:
+            return {}
+        return json.loads(self.folder.child(self._part(batch_id)).read_note(_FILES))
+
+    def _rows_of(self, files: Collection[str]) -> DataFrame:
+        return self._scan([f"{self.folder.path}/{name}" for name in files]).drop("sort_key")
 
     @staticmethod
     def _part(batch_id: int) -> str:

@@ -4,12 +4,26 @@ import csv
 import gzip
 import io
 import random
+import shutil
 
+import pytest
+
+from orderlens.queries import jobs, live
 from orderlens.schemas import ORDER_COLUMNS
+from orderlens.session import temporary_settings
 from orderlens.sources import exports
 from tests.support import assert_same_rows, frame, tuples
 
 RECORD = ",".join("abcdefghijklmno")
+ARCHIVE = "file_name string, line_no long, line_text string"
+
+
+def good_rows(lines):
+    return exports.classify_lines(lines).where("verdict = 'good'").drop("verdict")
+
+
+def bad_lines(lines):
+    return exports.bad_lines(exports.classify_lines(lines).where("verdict = 'bad'"))
 
 
 def test_any_values_survive_a_round_trip_through_a_csv_writer(spark, tmp_path):
@@ -27,8 +41,8 @@ def test_any_values_survive_a_round_trip_through_a_csv_writer(spark, tmp_path):
 
     lines = exports.read_lines(spark, tmp_path)
     expected = [tuple(value or None for value in row) for row in rows]
-    assert_same_rows(exports.good_rows(lines).drop("file_name"), expected * 2)
-    assert exports.bad_lines(lines).isEmpty()
+    assert_same_rows(good_rows(lines).drop("file_name"), expected * 2)
+    assert bad_lines(lines).isEmpty()
 
 
 def test_a_malformed_line_is_set_aside_whole_and_spares_its_neighbours(spark, tmp_path):
@@ -47,8 +61,8 @@ def test_a_malformed_line_is_set_aside_whole_and_spares_its_neighbours(spark, tm
     (tmp_path / "orders.csv").write_text("\n".join(content), encoding="utf-8")
 
     lines = exports.read_lines(spark, tmp_path)
-    assert tuples(exports.bad_lines(lines)) == [("orders.csv", line) for line in malformed]
-    assert tuples(exports.good_rows(lines)) == [("orders.csv", *"abcdefghijklmno")] * len(malformed)
+    assert tuples(bad_lines(lines)) == [("orders.csv", line) for line in malformed]
+    assert tuples(good_rows(lines)) == [("orders.csv", *"abcdefghijklmno")] * len(malformed)
 
 
 def test_files_keep_their_names_whether_nested_or_compressed(spark, tmp_path):
@@ -62,16 +76,44 @@ def test_files_keep_their_names_whether_nested_or_compressed(spark, tmp_path):
 def test_an_archive_is_restored_as_one_ordered_file_per_export(spark, tmp_path):
     names = ["orders.csv", "", "_März/1%+.csv"]
     rows = [(name, number, f" line {number} ") for number in (3, 1, 2) for name in names]
-    archive = frame(spark, "file_name string, line_no long, line_text string", rows)
+    archive = frame(spark, ARCHIVE, rows)
     exports.write_lines(archive, tmp_path / "out")
 
-    files = list((tmp_path / "out").glob("*/part-*"))
+    files = list((tmp_path / "out").glob("export=*/part-*"))
     assert [path.read_text() for path in files] == [" line 1 \n line 2 \n line 3 \n"] * 3
     assert_same_rows(exports.read_lines(spark, tmp_path / "out"), archive.drop("line_no"))
 
 
 def test_a_restored_first_line_that_is_no_header_keeps_its_byte_order_mark(spark, tmp_path):
     line = exports.BYTE_ORDER_MARK + exports.HEADER.replace(",", ";")
-    archive = frame(spark, "file_name string, line_no long, line_text string", [("a.csv", 1, line)])
+    archive = frame(spark, ARCHIVE, [("a.csv", 1, line)])
     exports.write_lines(archive, tmp_path / "out")
     assert tuples(exports.read_lines(spark, tmp_path / "out")) == [("a.csv", line)]
+
+
+def test_an_export_cut_into_pieces_gets_every_line_back_exactly(spark, tmp_path):
+    marks = [exports.BYTE_ORDER_MARK, exports.BYTE_ORDER_MARK * 2, "\N{WORD JOINER}"]
+    rows = [("a.csv", number, f"{marks[number % 3]}line {number}") for number in range(1, 3001)]
+    archive = frame(spark, ARCHIVE, rows).repartition(8)
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        exports.write_lines(archive, tmp_path / "out")
+    assert len(list((tmp_path / "out").glob("export=*/part-*"))) > 3
+    assert_same_rows(exports.read_lines(spark, tmp_path / "out"), archive.drop("line_no"))
+
+
+@pytest.fixture
+def long_names(spark, awkward_dir, tmp_path):
+    """Three names too long to escape for a folder, and a dataset with one record under each."""
+    names = ["выгрузка_заказов_за_февраль_2025.csv", "é" * 123 + ".csv", "%" * 3000]
+    lines = frame(spark, ARCHIVE, [(name, 1, f"{n}{RECORD}") for n, name in enumerate(names)])
+    lines.write.parquet(str(tmp_path / "export_lines.parquet"))
+    for lookup in ("city_rules", "city_zip_mapping"):
+        shutil.copy(f"{awkward_dir}/{lookup}.parquet", tmp_path)
+    return names, str(tmp_path)
+
+
+def test_every_import_takes_names_of_any_length(spark, long_names):
+    names, folder = long_names
+    assert jobs.import_order_files(spark, folder).count() == 3
+    assert tuples(jobs.files_to_dashboard(spark, folder).where("panel = 'kpi'"), "orders") == [(3,)]
+    assert_same_rows(live.stream_import_files(spark, folder).select("file_name"), [*zip(names)])

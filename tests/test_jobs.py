@@ -13,6 +13,7 @@ from orderlens.plans import dashboard
 from orderlens.plans.cleaning import as_production_rows
 from orderlens.schemas import PRODUCT_COLUMNS, PRODUCTION
 from orderlens.sources.datasets import read_table, table_path
+from orderlens.sources.tables import SnapshotTable
 from orderlens.sources.warehouse import Warehouse
 from tests.support import (
     MONDAY,
@@ -150,6 +151,29 @@ def test_a_repair_stores_its_result_and_touches_nothing_else(
     assert_same_rows(shop.production.read(), repaired)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        publish.merge_orders,
+        lambda shop, staged, *_: maintenance.refresh_columns(shop, staged),
+        lambda shop, staged, *_: maintenance.backfill_order_dates(shop, staged),
+        lambda shop, *inputs: maintenance.fill_zip_codes(shop, inputs[2]),
+    ],
+    ids=["merge", "products", "dates", "zips"],
+)
+def test_a_job_does_not_undo_a_reset_made_since_it_read(shop, awkward_inputs, monkeypatch, job):
+    write = SnapshotTable.replace_flagged
+
+    def reset_and_write(*arguments):
+        maintenance.reset_prices(shop)
+        return write(*arguments)
+
+    monkeypatch.setattr(SnapshotTable, "replace_flagged", reset_and_write)
+    with pytest.raises(TableError, match="another writer"):
+        job(shop, *awkward_inputs)
+    assert set(tuples(shop.production.read(), "total_price")) == {(None,)}
+
+
 def test_filling_zip_codes_keeps_the_list_and_reports_its_conflicts(spark, shop, awkward_dir):
     city_zips = read_table(spark, awkward_dir, "city_zip_mapping")
     maintenance.fill_zip_codes(shop, city_zips)
@@ -169,15 +193,17 @@ def test_narrowing_backs_up_first_and_survives_a_stop(spark, tmp_path, awkward_d
     with stopping_before(monkeypatch, "clean_orders"), pytest.raises(Stop):
         maintenance.narrow_column_types(warehouse, "first")
     assert_same_rows(warehouse.production.read(), wide)
+    backup_files = warehouse.read("backup.first").inputFiles()
+
+    maintenance.narrow_column_types(warehouse, "first")
     with pytest.raises(TableError, match="exists already"):
         maintenance.narrow_column_types(warehouse, "first")
-
-    maintenance.narrow_column_types(warehouse, "second")
+    assert warehouse.read("backup.first").inputFiles() == backup_files
     narrow, rejected = warehouse.production.read(), warehouse.read("quarantine.oversized_prices")
     assert narrow.schema == PRODUCTION
     assert not rejected.isEmpty()
     assert_same_rows(rejected, wide.join(narrow, "id", "left_anti"))
-    assert_same_rows(warehouse.read("backup.second"), wide)
+    assert_same_rows(warehouse.read("backup.first"), wide)
 
 
 def test_incomplete_figures_do_not_replace_the_dashboard(spark, warehouse, monkeypatch):

@@ -2,6 +2,8 @@
 
 import os
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,6 +23,7 @@ from tests.support import (
     WEDNESDAY,
     Stop,
     assert_same_rows,
+    executed_plan,
     frame,
     run_sql,
     staged_table,
@@ -69,13 +72,8 @@ def test_loads_in_reverse_order_and_a_crash_do_not_change_the_result(
     assert_same_rows(result, run_sql(awkward_dir, name))
 
 
-@pytest.mark.parametrize("broadcast_orders", [0, 10], ids=["shuffled", "broadcast"])
-def test_a_correction_leaves_its_month_and_a_stale_version_is_ignored(
-    spark, warehouse, monkeypatch, broadcast_orders
-):
-    monkeypatch.setattr("orderlens.operators.joins.BROADCAST_HASHES", broadcast_orders)
+def test_a_correction_leaves_its_month_and_a_stale_version_is_ignored(spark, warehouse):
     revenue = LiveRevenue(warehouse)
-    revenue.table.compact_after = revenue.versions.compact_after = 1
     arrivals = [
         (MONDAY, "1/15/2024", "10", (date(2024, 1, 1), 1, 10)),
         (WEDNESDAY, "2/15/2024", "12", (date(2024, 2, 1), 1, 12)),
@@ -109,32 +107,51 @@ def test_a_crashed_import_resumes_and_takes_up_old_files(warehouse, tmp_path, mo
     assert_same_rows(warehouse.bad_lines.read(), [("a.csv", "cut a"), ("b.csv", "cut b")])
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 10], ids=["shuffled", "broadcast"])
-def test_compaction_keeps_the_rows_and_still_recognises_replays(
-    spark, warehouse, monkeypatch, broadcast_keys
-):
-    monkeypatch.setattr("orderlens.operators.joins.BROADCAST_HASHES", broadcast_keys)
-    batch = frame(spark, "key string, n long", [("a", 1), (None, 1)])
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    table = UpsertTable(warehouse, "demo.sums", batch.schema, "key", add_up, compact_after=2)
+def test_an_upsert_recognises_replays_and_takes_empty_batches(spark, warehouse):
+    batch = frame(spark, "key string, n long", [("a", 1), (None, 1)])
+    table = UpsertTable(warehouse, "demo.sums", batch.schema, "key", add_up, rows_per_file=1)
     for batch_id in (0, 1, 1, 2, 2, 0):
         table.upsert(batch, batch_id)
     assert_same_rows(table.read(), [("a", 3), (None, 3)])
-    table.upsert(batch.where("key IS NULL"), 3)
+    table.upsert(batch.limit(0), 3)
+    table.upsert(batch.where("key IS NULL"), 4)
     assert_same_rows(table.read(), [("a", 3), (None, 4)])
-    assert_same_rows(table.unmerged(), [("a", 3), (None, 3), (None, 1)])
+    assert "Exchange" not in executed_plan(table.read())
+
 
+def test_a_small_batch_neither_reads_nor_rewrites_the_other_files(spark, warehouse):
+    def load(name, numbers, **values):
+        orders = [{"order_id": f"ORD-{number:03d}", **values} for number in numbers]
+        warehouse.staging.append(name, staged_table(spark, *orders))
+        revenue.start(warehouse.staging.read_stream()).awaitTermination()
 
-@pytest.mark.parametrize("name", ["stream_clean_upsert", "stream_unknown_cities"])
-def test_compacting_along_the_way_does_not_change_the_result(
+    revenue = LiveRevenue(warehouse)
+    revenue.winners.rows_per_file = 20
+    load("history", range(200), total_price="1")
+    names = revenue.winners.read().select(F.input_file_name().alias("file"), "order_id")
+    others = names.groupBy("file").agg(F.max("order_id").alias("last")).where("last < 'ORD-150'")
+    # Ruined on purpose: the next batch would fail if it opened one of these files.
+    for row in others.collect():
+        Path(urlparse(row.file).path).write_text("not Parquet")
+
+    load("correction", [150], total_price="11", loaded_at=TUESDAY)
+    assert tuples(revenue.read()) == [(None, 200, 210)]
+    assert [rows.count() for rows in revenue.winners.changes(1)] == [20, 20]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_clean_upsert", "stream_monthly_revenue", "stream_unknown_cities"]
+)
+def test_many_small_files_do_not_change_the_result(
     spark, warehouse, awkward_dir, awkward_inputs, name
 ):
     live = FOLLOWERS[name](warehouse, *awkward_inputs[1:])
-    live.table.compact_after = 1
-    live.start(replay_staging(spark, table_path(awkward_dir, "raw_orders"), 5)).awaitTermination()
+    getattr(live, "winners", live.table).rows_per_file = 25
+    live.start(replay_staging(spark, table_path(awkward_dir, "raw_orders"), 4)).awaitTermination()
     assert_same_rows(live.read(), run_sql(awkward_dir, name))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql.types import LongType
 
 from orderlens.errors import OrderlensError, ReconciliationError, SchemaError, TableError, reconcile
 from orderlens.schemas import STAGING, layout, require_schema
-from orderlens.sources.scratch import scratch_path, shared_folder
+from orderlens.sources.folders import Folder
+from orderlens.sources.scratch import scratch_path, shared_folder, stash, workspace
 from orderlens.sources.warehouse import Warehouse
 from tests.support import Stop, production_table, staged_table, stopping_before
 
@@ -100,9 +101,16 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 def test_a_local_session_without_the_setting_gets_a_folder_of_its_own(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    chosen = []
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
-    )
-    assert [shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen
-    assert chosen[0].startswith(str(tmp_path))
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    first, second = (shared_folder(SimpleNamespace(sparkContext=context, conf={})) for _ in "12")
+    assert first == second
+    assert first.startswith(str(tmp_path))
+
+
+def test_a_workspace_leaves_only_what_was_stashed(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.names("")
+    with workspace(spark) as store:
+        result = stash(store(spark.range(5)).where("id > 1"))
+    assert result.count() == 3
+    assert len(shared.names("")) == len(before) + 1
