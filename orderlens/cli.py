@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,7 +52,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[[Namespace], None], *shared: str) -> ArgumentParser:
-        added = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+        name = run.__name__[1:].replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for option in shared:
             added.add_argument(option, **_SHARED_OPTIONS[option])
@@ -61,7 +63,8 @@ def _parser() -> ArgumentParser:
     watch = command(_watch, "--exports", "--warehouse", "--lookups")
     watch.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
     command(_import, "--exports", "--warehouse", "--load-id")
-    command(_stage, "--warehouse", "--load-id")
+    staging = command(_stage, "--warehouse", "--load-id")
+    staging.add_argument("--exports", help="land this folder first, and drop the landed copy after")
 
     publishing = command(_publish, "--warehouse", "--lookups")
     publishing.add_argument("--register", metavar="VIEW", help="point this catalog view at it")
@@ -73,6 +76,12 @@ def _parser() -> ArgumentParser:
     command(_validate, "--warehouse", "--lookups")
     command(_dashboard, "--warehouse", "--lookups")
     command(_backup, "--warehouse").add_argument("name", help="a name that no backup has yet")
+    repair = command(_repair, "--warehouse", "--lookups")
+    repair.add_argument("what", choices=["products", "order-dates", "zip-codes"])
+    reset = command(_reset_prices, "--warehouse").add_mutually_exclusive_group(required=True)
+    reset.add_argument("--since", type=datetime.fromisoformat, help="UTC time of the faulty run")
+    reset.add_argument("--all", action="store_true", help="reset the prices of every row")
+    command(_narrow, "--warehouse").add_argument("backup", help="a name for the backup made first")
     command(_list)
 
     query = command(_query)
@@ -117,9 +126,12 @@ def _import(options: Namespace) -> None:
 
 
 def _stage(options: Namespace) -> None:
-    """Append a landed delivery to staging."""
+    """Append a delivery to staging, from its exports or from the landing table."""
     warehouse = _warehouse(options)
-    ingest.load_staging(warehouse, warehouse.landing.read(options.load_id), options.load_id)
+    if options.exports:
+        ingest.stage_exports(warehouse, options.exports, options.load_id)
+    else:
+        ingest.load_staging(warehouse, warehouse.landing.read(options.load_id), options.load_id)
 
 
 def _publish(options: Namespace) -> None:
@@ -166,6 +178,27 @@ def _backup(options: Namespace) -> None:
     maintenance.back_up_production(_warehouse(options), options.name)
 
 
+def _repair(options: Namespace) -> None:
+    """Refresh products or fill missing order dates from staging, or set zip codes by city."""
+    warehouse = _warehouse(options)
+    if options.what == "products":
+        maintenance.refresh_columns(warehouse, warehouse.staging.read())
+    elif options.what == "order-dates":
+        maintenance.backfill_order_dates(warehouse, warehouse.staging.read())
+    else:
+        maintenance.fill_zip_codes(warehouse, _lookups(warehouse.spark, options)[1])
+
+
+def _reset_prices(options: Namespace) -> None:
+    """Null both prices in the production rows that a faulty run wrote."""
+    maintenance.reset_prices(_warehouse(options), options.since)
+
+
+def _narrow(options: Namespace) -> None:
+    """Back up a production table in the old, wide layout and convert it."""
+    maintenance.narrow_column_types(_warehouse(options), options.backup)
+
+
 def _list(_options: Namespace) -> None:
     """List the named queries."""
     for name, query in all_queries().items():

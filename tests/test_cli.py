@@ -1,11 +1,25 @@
 """The command line, on a made-up delivery."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
 from orderlens.cli import main
 from orderlens.queries import all_queries
+from orderlens.schemas import PRODUCTION
+from orderlens.sources.datasets import read_table
 from orderlens.streaming.revenue import LiveRevenue
-from tests.support import assert_same_rows, run_sql, tuples, write_export
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    production_table,
+    run_sql,
+    staged_table,
+    stopping_before,
+    tuples,
+    write_export,
+)
 
 ORDER = {
     "order_id": "ORD-1",
@@ -53,3 +67,42 @@ def test_a_named_query_is_listed_and_written_whole(spark, shop_dir, tmp_path, ca
     assert main(["query", "monthly_revenue", "--data", shop_dir, "--output", output]) == 0
     expected = run_sql(shop_dir, "monthly_revenue")
     assert_same_rows(spark.read.parquet(output), expected)
+
+
+def test_staging_straight_from_exports_keeps_no_landed_copy(warehouse, exports):
+    for _ in range(2):
+        assert main(["stage", *exports, "--load-id", "march", "--warehouse", warehouse.root]) == 0
+    assert warehouse.staging.read().count() == 2
+    assert not warehouse.landing.folder.exists()
+    assert warehouse.staging.folder.child("_landing").names("") == []
+
+
+@pytest.mark.parametrize(
+    ("command", "column", "repaired"),
+    [
+        (["repair", "products"], "product_name", "Kettle"),
+        (["repair", "order-dates"], "order_date", date(2024, 3, 5)),
+        (["repair", "zip-codes"], "zip_code", "10115"),
+        (["reset-prices", "--since", "2024-04-01"], "total_price", None),
+        (["reset-prices", "--since", "2024-04-02"], "total_price", 5),
+        (["reset-prices", "--all"], "total_price", None),
+    ],
+)
+def test_a_repair_changes_the_stored_table(spark, warehouse, command, column, repaired):
+    warehouse.staging.append("march", staged_table(spark, ORDER | {"product_name": " Kettle "}))
+    published = production_table(spark, {"city": "Berlin", "total_price": Decimal(5)})
+    warehouse.production.replace(published)
+    assert main([*command, "--warehouse", warehouse.root]) == 0
+    warehouse.register_production("shop.repaired")
+    for stored in (warehouse.production.read(), spark.table("shop.repaired")):
+        assert stored.columns == published.columns
+        assert tuples(stored, column) == [(repaired,)]
+
+
+def test_a_stopped_narrowing_resumes_from_its_backup(spark, warehouse, awkward_dir, monkeypatch):
+    warehouse.save("production.clean_orders", read_table(spark, awkward_dir, "orders_backup"))
+    command = ["narrow", "wide", "--warehouse", warehouse.root]
+    with stopping_before(monkeypatch, "clean_orders"), pytest.raises(Stop):
+        main(command)
+    assert main(command) == 0
+    assert warehouse.production.read().schema == PRODUCTION
