@@ -22,10 +22,18 @@ def sum_by_text(rows: DataFrame, column: str, *sums: Column) -> DataFrame:
 
 
 def aggregate_by_text(rows: DataFrame, column: str, *measures: Column) -> DataFrame:
-    """Like :func:`sum_by_text` for measures that do not add up, such as distinct counts."""
-    figures = rows.groupBy(fold(column).alias("_group")).agg(*measures)
-    spellings = distinct_spellings(rows, [column])
-    return spellings.join(figures, fold(column).eqNullSafe(F.col("_group"))).drop("_group")
+    """Like :func:`sum_by_text` for measures that do not add up, such as distinct counts.
+
+    One scan serves both purposes: each row enters the aggregation once with its values and once
+    with only its spelling, and the latter collapse before the shuffle.
+    """
+    spells = F.col("_spells")
+    parts = {name: F.when(spells == (name == column), F.col(name)) for name in rows.columns}
+    grouped = rows.withColumn("_group", fold(column))
+    doubled = grouped.withColumn("_spells", F.explode(F.lit([False, True])))
+    partial = doubled.withColumns(parts).groupBy("_group", "_spells", column).agg(*measures)
+    figures = [F.max(F.when(~spells, F.col(name))).alias(name) for name in partial.columns[3:]]
+    return partial.groupBy("_group").agg(F.min(column).alias(column), *figures).drop("_group")
 
 
 def distinct_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import ColumnOrName
-from orderlens.sources.scratch import pin
+from orderlens.sources.scratch import stash
 
 # monotonically_increasing_id keeps the place in the partition in this many low bits.
 _PLACE_BITS = 33
@@ -28,17 +28,17 @@ def number_rows(
     """Put a column ``name`` in front that counts up from ``start`` without gaps.
 
     A row's number is its place in its partition plus the sizes of the partitions before. The
-    rows are pinned first, so a task that is run again cannot number them differently. Only one
+    rows are stored first, so a task that is run again cannot number them differently. Only one
     count per partition leaves the executors. With ``order_by``, which should be unique, the
     numbers follow that order at the price of a sort; without it there is no shuffle.
     """
     ordered = rows.orderBy(*order_by) if order_by else rows
-    pinned = pin(ordered.withColumn("_slot", F.monotonically_increasing_id()))
+    stored = stash(ordered.withColumn("_slot", F.monotonically_increasing_id()))
     partition = F.shiftright("_slot", _PLACE_BITS).cast("int")
     place = F.col("_slot").bitwiseAND((1 << _PLACE_BITS) - 1)
 
-    counted = dict(pinned.groupBy(partition).count().collect())
+    counted = dict(stored.groupBy(partition).count().collect())
     sizes = [counted.get(index, 0) for index in range(max(counted, default=0) + 1)]
     starts = F.from_json(F.lit(json.dumps([*accumulate(sizes, initial=start)])), "array<bigint>")
-    numbered = pinned.select((starts[partition] + place).alias(name), "*").drop("_slot")
+    numbered = stored.select((starts[partition] + place).alias(name), "*").drop("_slot")
     return Numbered(numbered, sum(sizes))

@@ -36,15 +36,16 @@ def aggregate_slices(
     )
     # A null mask marks figures that are still to be rolled up.
     own_sets = F.when(F.col("_cells") > 1, every_set).otherwise(F.array(F.lit(None)))
-    counts = (
+    figures = (
         _spread(sightings, dimensions, own_sets)
         .drop("_cells")
         .distinct()
         .groupBy(*slice_key)
         .agg(*[F.count_if(F.col("_column") == n).alias(name) for n, name in enumerate(counted)])
     )
-    sums = rows.groupBy(*dimensions).agg(*[F.sum(name).alias(name) for name in summed])
-    figures = sums.unionByName(counts, allowMissingColumns=True)
+    if summed:
+        sums = rows.groupBy(*dimensions).agg(*[F.sum(name).alias(name) for name in summed])
+        figures = sums.unionByName(figures, allowMissingColumns=True)
     return (
         _spread(figures, dimensions, F.when(mask.isNull(), every_set).otherwise(F.array(mask)))
         .groupBy(*slice_key)

@@ -22,6 +22,7 @@ from orderlens.operators.grouping import fill_gaps
 from orderlens.operators.joins import join_lookup
 from orderlens.plans.sales import order_month
 from orderlens.schemas import KEY_COLUMNS, REVENUE
+from orderlens.sources.scratch import stash
 
 
 def customer_totals(orders: DataFrame) -> DataFrame:
@@ -134,7 +135,8 @@ def linked_customers(staged: DataFrame) -> DataFrame:
     ids as linking all pairs would.
     """
     ids = staged.select(*[normalise(name).alias(name) for name in KEY_COLUMNS])
-    pairs = ids.where(filled(*KEY_COLUMNS)).distinct()
+    ids = stash(ids.where(filled("customer_id")).distinct())
+    pairs = ids.where(filled("order_id"))
     shared_orders = (
         pairs.groupBy(F.xxhash64("order_id"), "order_id")
         .agg(F.min("customer_id").alias("smallest"), F.count("*").alias("customers"))
@@ -147,7 +149,7 @@ def linked_customers(staged: DataFrame) -> DataFrame:
         F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")
     )
     linked = join_lookup(members, groups, ["component"], "inner")
-    customers = ids.select("customer_id").where(filled("customer_id")).distinct()
+    customers = ids.select("customer_id").distinct()
     return customers.join(linked, "customer_id", "left").select(
         "customer_id",
         F.coalesce("group_id", "customer_id").alias("group_id"),

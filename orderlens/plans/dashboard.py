@@ -1,7 +1,5 @@
 """The figures behind the sales dashboard."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +17,14 @@ TEXT_PANELS = {
 }
 PANELS = {"month": "order_month", **TEXT_PANELS}
 DIMENSIONS = tuple(PANELS.values())
+_COUNTED = ("orders", "customers")
 
 
 def sales_slices(orders: DataFrame) -> DataFrame:
     """Revenue, orders and customers for every combination of the dashboard's four filters."""
-    return _measures(orders, range(2 ** len(DIMENSIONS)))
+    masks = range(2 ** len(DIMENSIONS))
+    slices = aggregate_slices(_facts(orders), DIMENSIONS, masks, ["revenue"], _COUNTED)
+    return slices.withColumn("revenue", F.col("revenue").cast(REVENUE))
 
 
 def dashboard_figures(orders: DataFrame) -> DataFrame:
@@ -33,18 +34,19 @@ def dashboard_figures(orders: DataFrame) -> DataFrame:
     panel = F.coalesce(*[F.when(F.col("rolled_up") == mask, name) for name, mask in masks.items()])
     month = F.substring_index(F.col("order_month").cast("string"), "-", 2)
     folded = F.coalesce(month, *TEXT_PANELS.values(), F.when(panel == "kpi", "all"))
-    figures = _measures(orders, list(masks.values())).select(
-        panel.alias("panel"), folded.alias("folded"), "revenue", "orders", "customers"
-    )
-    spellings = (
-        orders.select(*[F.col(column).alias(name) for name, column in TEXT_PANELS.items()])
-        .unpivot([], list(TEXT_PANELS), "panel", "spelling")
-        .distinct()
+    counts = aggregate_slices(_facts(orders), DIMENSIONS, list(masks.values()), [], _COUNTED)
+    counts = counts.select(panel.alias("panel"), folded.alias("folded"), *_COUNTED)
+    labels = {"kpi": F.lit("all"), "month": month, **TEXT_PANELS}
+    by_panel = F.map_from_arrays(F.lit(list(labels)), F.array(*labels.values()))
+    sums = (
+        orders.groupBy(order_month(), *TEXT_PANELS.values())
+        .agg(F.sum("total_price").alias("revenue"))
+        .select(F.explode(by_panel).alias("panel", "spelling"), "revenue")
         .withColumn("folded", fold("spelling"))
     )
     cards_even_if_empty = orders.sparkSession.sql("SELECT 'kpi' AS panel, 'all' AS folded")
     return (
-        figures.unionByName(spellings, allowMissingColumns=True)
+        counts.unionByName(sums, allowMissingColumns=True)
         .unionByName(cards_even_if_empty, allowMissingColumns=True)
         .groupBy("panel", "folded")
         .agg(
@@ -57,13 +59,11 @@ def dashboard_figures(orders: DataFrame) -> DataFrame:
     )
 
 
-def _measures(orders: DataFrame, masks: Sequence[int]) -> DataFrame:
-    facts = orders.select(
+def _facts(orders: DataFrame) -> DataFrame:
+    return orders.select(
         order_month(),
         *[fold(column).alias(column) for column in TEXT_PANELS.values()],
         F.col("total_price").alias("revenue"),
         fold("order_id").alias("orders"),
         fold("customer_id").alias("customers"),
     )
-    slices = aggregate_slices(facts, DIMENSIONS, masks, ["revenue"], ["orders", "customers"])
-    return slices.withColumn("revenue", F.col("revenue").cast(REVENUE))

@@ -86,6 +86,7 @@ def _with_city_as_written(orders: DataFrame, city_rules: DataFrame) -> DataFrame
     """Each batch ends in a catch-all without a city, which tells covered from lost spellings."""
     catch_alls = city_rules.select("range_from", "range_to", F.lit("%").alias("pattern")).distinct()
     rules = city_rules.unionByName(catch_alls, allowMissingColumns=True)
-    matched = with_winning_rule(orders.withColumn("_spelling", fold("city")), "_spelling", rules)
+    spelled = orders.withColumn("_spelling", fold("city"))
+    matched = with_winning_rule(spelled, "_spelling", rules, usual="city")
     city = F.when(F.col("rule").isNotNull(), F.coalesce("rule.city", "city"))
     return matched.withColumn("city", city).select(*orders.columns)

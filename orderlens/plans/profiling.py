@@ -25,7 +25,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def text_profile(rows: DataFrame, columns: Sequence[str], width: int = TEXT_WIDTH) -> DataFrame:
     """Per text column: its place, nulls, blanks, padding, distinct values and over-long values."""
-    value, trimmed, count = F.col("value"), F.trim("value"), F.col("row_count")
+    value, trimmed = F.col("value"), F.trim("value")
     flaws = {
         "null_rows": value.isNull(),
         "blank_rows": trimmed == "",
@@ -33,13 +33,14 @@ def text_profile(rows: DataFrame, columns: Sequence[str], width: int = TEXT_WIDT
         "over_width_rows": F.length(value) > width,
     }
     per_value = (
-        cell_counts(rows, columns)
-        .groupBy("column_name", fold(value).alias("folded"))
+        rows.select(F.posexplode(F.array(*columns)).alias("place", "value"))
+        .groupBy("place", fold(value).alias("folded"))
         .agg(
-            F.sum(count).alias("total_rows"),
+            F.count("*").alias("total_rows"),
             F.max(F.length(value)).alias("max_length"),
-            *[F.sum(F.when(flaw, count)).alias(name) for name, flaw in flaws.items()],
+            *[F.count_if(flaw).alias(name) for name, flaw in flaws.items()],
         )
+        .withColumn("column_name", F.lit(list(columns))[F.col("place")])
     )
     place = F.array_position(F.lit(rows.columns), F.col("column_name"))
     return (

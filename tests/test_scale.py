@@ -21,7 +21,7 @@ from orderlens.queries import all_queries
 from orderlens.session import temporary_settings
 from orderlens.sources.datasets import read_table, read_tables
 from orderlens.sources.scratch import pin
-from tests.support import assert_same_rows, executed_plan, run_sql
+from tests.support import assert_same_rows, executed_plan, recorded_plans, run_sql
 
 # A cluster in miniature: nothing fits a broadcast, and a few kilobytes make a large partition.
 MINIATURE = {
@@ -98,6 +98,53 @@ def test_texts_are_counted_before_they_are_sorted_or_matched(awkward_inputs, bui
     assert not [step for step in scanning if "Sort" in step or "lambdafunction" in step]
 
 
+@pytest.mark.parametrize(
+    "name", ["status_distribution", "payment_method_analysis", "discount_code_usage"]
+)
+def test_a_report_by_label_scans_once(spark, shop_dir, name):
+    assert executed_plan(all_queries()[name](spark, shop_dir)).count("FileScan") == 1
+
+
+def test_the_dashboard_scans_once_for_ids_and_once_for_sums_and_spellings(spark, shop_dir):
+    orders = read_table(spark, shop_dir, "published_orders")
+    assert executed_plan(dashboard.dashboard_figures(orders)).count("FileScan") == 2
+
+
+def test_the_profile_shuffles_cells_once(spark, shop_dir):
+    assert len(shuffles(all_queries()["profile_staging"](spark, shop_dir))) == 2
+
+
+@pytest.mark.parametrize(
+    ("name", "marker", "passes"),
+    [
+        ("merge_clean_orders", "published_orders.parquet", 2),
+        ("link_customer_ids", "raw_orders.parquet", 1),
+        ("publish_clean_orders", "raw_orders.parquet", 1),
+        ("import_order_files", "Scan text", 1),
+    ],
+)
+def test_a_job_passes_over_its_input_no_more_than_it_must(spark, awkward_dir, name, marker, passes):
+    with recorded_plans(spark) as plans:
+        all_queries()[name](spark, awkward_dir).collect()
+    assert len([plan for plan in plans if marker in plan]) == passes
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("update_products_from_staging", "published_orders"),
+        ("backfill_order_dates", "published_orders"),
+        ("quarantine_bad_values", "raw_orders"),
+    ],
+)
+def test_a_job_with_a_flag_per_row_writes_its_table_once(spark, awkward_dir, name, table):
+    with recorded_plans(spark) as plans:
+        all_queries()[name](spark, awkward_dir).collect()
+    writes = [plan for plan in plans if "WriteFiles" in plan and f"{table}.parquet" in plan]
+    assert len(writes) == 1
+    assert not [plan for plan in plans if "ExistingRDD" in plan]
+
+
 def test_a_delivery_too_large_to_broadcast_gets_the_same_verdicts(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr("orderlens.operators.joins.BROADCAST_HASHES", 0)
     verdicts = all_queries()["classify_landing_rows"](spark, awkward_dir)
