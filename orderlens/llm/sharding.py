@@ -86,7 +86,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def partition_graph(
     nodes: DataFrame, links: DataFrame, shards: int, slack: float = 0.02, max_steps: int = 12
 ) -> DataFrame:
-    """A ``shard`` for every distinct ``node`` with a ``size``, cutting few of the links ``a``, ``b``.
+    """A ``shard`` for each ``node`` with a ``size``, cutting few of the links ``a``, ``b``.
 
     No move takes a shard further than ``slack`` from the mean size. Where enough nodes are
     without links, the shards end as even as the sizes of single nodes allow.
@@ -142,7 +142,7 @@ def _propagate(
         moves = placed.sparkSession.createDataFrame(
             np.array([row[:-1] for row in granted], np.int32), request
         )
-        moved = wishes.join(F.broadcast(moves.withColumn("moved", F.col("target"))), request, "left")
+        moved = wishes.join(F.broadcast(moves.withColumn("moved", moves.target)), request, "left")
         placed = moved.select("node", "size", "degree", F.coalesce("moved", "shard").alias("shard"))
     return placed
 
@@ -150,10 +150,12 @@ def _propagate(
 def _wishes(placed: DataFrame, edges: DataFrame, step: int) -> DataFrame:
     """Each node with the ``target`` shard where it would have more neighbours, if there is one.
 
-    A node goes only where a neighbour outranks it, by degree and then by a fresh draw. Otherwise
-    two neighbours would swap places for ever. ``level`` grows with the gain.
+    A node goes only where a neighbour outranks it, or two neighbours would swap places for ever.
+    Rank is a fresh draw. In every other step degree comes first, which gathers a star around its
+    hub at once. ``level`` grows with the gain.
     """
-    rank = (F.col("degree") + F.xxhash64(F.lit(step), "node") / 2.0**64).alias("rank")
+    draw = F.xxhash64(F.lit(step), "node") / 2.0**64
+    rank = (draw if step % 2 else draw + F.col("degree")).alias("rank")
     neighbours = placed.select(F.col("node").alias("to"), F.col("shard").alias("there"), rank)
     votes = (
         join_lookup(edges, neighbours, ["to"], "inner")
