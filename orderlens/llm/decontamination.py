@@ -1,4 +1,4 @@
-"""Find benchmark text in a training corpus with suffix arrays, and remove the documents that hold it.
+"""Find benchmark text in a corpus with suffix arrays, and remove the documents that hold it.
 
 Every task cuts its documents into shards and sorts the suffixes of each shard's words. Every suffix
 of every benchmark item is then looked up in every shard by binary search. Words are compared as
@@ -183,7 +183,7 @@ def _longest_matches(items: _Items, tokens: np.ndarray, order: np.ndarray) -> li
 
 
 def _window_ranges(items: _Items, tokens: np.ndarray, order: np.ndarray) -> list[np.ndarray]:
-    """For all item suffixes at once, the range of the suffix array that begins with their window."""
+    """For all item suffixes at once, the range of sorted suffixes that begin with their window."""
 
     def first_at_least(wanted: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int):
         while len(unsure := np.flatnonzero(low < high)):

@@ -27,7 +27,7 @@ def identified(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count narrow, stored rows, and have them broadcast if they are few; else they are shuffled."""
+    """Count narrow, stored rows, and have them broadcast if they are few enough."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
@@ -39,7 +39,7 @@ def join_documents(rows: DataFrame, decisions: DataFrame, how: str = "inner") ->
 
 
 def boxed(docs: DataFrame, *columns: str | Column) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and the whole ``document`` as a struct, whose names cannot clash."""
+    """``doc_id``, ``fingerprint`` and the whole ``document`` as a struct, where no name clashes."""
     return docs.select("doc_id", fingerprint(*columns), F.struct("*").alias("document"))
 
 

@@ -1,5 +1,7 @@
 """Each corpus operator as a function of ``(spark, data_dir)``, over the whole of its table."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,3 +95,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), shards=24)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def equivalent_sql(name: str) -> str:
+    """A DuckDB statement that gives the result of the query of this name by brute force."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

@@ -210,7 +210,7 @@ def _match_clauses(grammar: Table, lexicon: Mapping[str, tuple], texts: pa.Array
     read = line_bounds[lines][line] + place
 
     written, weights = grammar.run(symbols[read])
-    ends, abusive = np.flatnonzero(among(written, CLAUSE_ENDS)), np.flatnonzero(among(written, ABUSE))
+    ends, abusive = (np.flatnonzero(among(written, names)) for names in (CLAUSE_ENDS, ABUSE))
     clause_end = ends[np.searchsorted(ends, abusive)]
     weight = strengths[read[abusive]] * weights[abusive] * weights[clause_end]
     text_of = np.searchsorted(words.bounds, read, "right") - 1

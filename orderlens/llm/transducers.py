@@ -11,7 +11,7 @@ import numpy as np
 
 
 class Transducer(NamedTuple):
-    """A start state, and the arc for a state and a symbol: next state, symbol written and weight."""
+    """A start state, and for a state and symbol read the next state, symbol written and weight."""
 
     start: Hashable
     arc: Callable[[Hashable, str], tuple[Hashable, str, float]]
@@ -33,7 +33,7 @@ class Table(NamedTuple):
 
 
 def compose(first: Transducer, second: Transducer) -> Transducer:
-    """The transducer that feeds ``second`` what ``first`` writes. Its states are pairs of theirs."""
+    """The transducer that feeds ``second`` what ``first`` writes; its states are pairs."""
 
     def arc(state: tuple, read: str) -> tuple[tuple, str, float]:
         left, between, weight = first.arc(state[0], read)

@@ -41,7 +41,7 @@ def path_of(url: str) -> Column:
 
 
 def tokens_of(url: str) -> Column:
-    """The sorted, distinct runs of up to 32 letters in host, path and query, as in ``host:bets``."""
+    """The distinct runs of up to 32 letters in host, path and query, as in ``host:bets``."""
 
     def tagged(tag: str, group: int) -> Column:
         runs = F.regexp_extract_all(F.lower(_part(url, group)), F.lit(r"\p{L}{1,32}"), 0)
@@ -87,8 +87,9 @@ def mine_rules(
         miner = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(blocked, 1)))
         itemsets = miner.fit(store(transactions.agg(proposed.alias("items")))).freqItemsets
 
-        short = itemsets.where(F.size("items") <= max_length)
-        filed = short.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
+        filed = itemsets.where(F.size("items") <= max_length).select(
+            F.sort_array("items").alias("tokens"), F.explode("items").alias("token")
+        )
         rarest = F.min(F.struct("urls", "token"))["token"].alias("key")
         candidates = store(filed.join(frequent, "token").groupBy("tokens").agg(rarest))
         measured = _matches(baskets, candidates).groupBy("tokens", "key").agg(*sums)
@@ -105,15 +106,19 @@ def judge(pages: DataFrame, listed: Sequence[SiteRule], mined: DataFrame) -> Dat
     null or has no ``://`` has an empty host and path, and is allowed.
     """
     basket = tokens_of("url").alias("basket")
-    parsed = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"), basket)
+    parts = host_of("url").alias("host"), path_of("url").alias("path")
+    parsed = pages.select("page_id", *parts, basket).withColumn("listed", _longest_listed(listed))
     surest = F.max(F.struct("confidence", "support", -F.size("tokens"), "tokens")).alias("mined")
     matched = _matches(pages.select(basket).distinct(), mined).groupBy("basket").agg(surest)
-    by_method = F.when(F.col("mined").isNull(), "allow").otherwise("block")
-    return (
-        join_lookup(parsed.withColumn("listed", _longest_listed(listed)), matched, ["basket"])
-        .withColumn("verdict", F.coalesce("listed.verdict", by_method))
-        .select("page_id", "host", "path", "listed.rule", "verdict", "mined.tokens", "mined.confidence")
-        .withColumnRenamed("tokens", "mined_tokens")
+    by_mined_rules = F.when(F.col("mined").isNull(), "allow").otherwise("block")
+    return join_lookup(parsed, matched, ["basket"]).select(
+        "page_id",
+        "host",
+        "path",
+        "listed.rule",
+        F.coalesce("listed.verdict", by_mined_rules).alias("verdict"),
+        F.col("mined.tokens").alias("mined_tokens"),
+        "mined.confidence",
     )
 
 

@@ -63,7 +63,8 @@ def _shapes(words: pa.Array) -> np.ndarray:
     first, last = kinds[firsts], kinds[lasts]
     kinds[firsts] = kinds[lasts] = 0
     length = sum(np.diff(bounds) > limit for limit in _LENGTH_LIMITS)
-    return np.ravel_multi_index((first, np.maximum.reduceat(kinds, firsts), last, length), _SHAPE_AXES)
+    inner = np.maximum.reduceat(kinds, firsts)
+    return np.ravel_multi_index((first, inner, last, length), _SHAPE_AXES)
 
 
 def _repeats(words: Words) -> np.ndarray:
