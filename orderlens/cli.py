@@ -12,6 +12,7 @@ from orderlens.jobs import ingest, maintenance, publish, reporting
 from orderlens.jobs.refresh import refresh_from_exports
 from orderlens.plans.cleaning import strict_cleaners
 from orderlens.plans.spellings import typo_rules
+from orderlens.plans.updates import REPAIRS
 from orderlens.queries import all_queries
 from orderlens.session import build_session
 from orderlens.sources.lookups import city_zip_lookup, read_lookups
@@ -77,7 +78,8 @@ def _parser() -> ArgumentParser:
     command(_dashboard, "--warehouse", "--lookups")
     command(_backup, "--warehouse").add_argument("name", help="a name that no backup has yet")
     repair = command(_repair, "--warehouse", "--lookups")
-    repair.add_argument("what", choices=["products", "order-dates", "zip-codes"])
+    repair.add_argument("repairs", nargs="+", choices=REPAIRS)
+    repair.add_argument("--since", type=datetime.fromisoformat, help="spare older rows' prices")
     reset = command(_reset_prices, "--warehouse").add_mutually_exclusive_group(required=True)
     reset.add_argument("--since", type=datetime.fromisoformat, help="UTC time of the faulty run")
     reset.add_argument("--all", action="store_true", help="reset the prices of every row")
@@ -131,7 +133,7 @@ def _stage(options: Namespace) -> None:
     if options.exports:
         ingest.stage_exports(warehouse, options.exports, options.load_id)
     else:
-        ingest.load_staging(warehouse, warehouse.landing.read(options.load_id), options.load_id)
+        ingest.stage_delivery(warehouse, options.load_id)
 
 
 def _publish(options: Namespace) -> None:
@@ -179,14 +181,10 @@ def _backup(options: Namespace) -> None:
 
 
 def _repair(options: Namespace) -> None:
-    """Refresh products or fill missing order dates from staging, or set zip codes by city."""
+    """Back up the production table, then repair it from staging and the list of zip codes."""
     warehouse = _warehouse(options)
-    if options.what == "products":
-        maintenance.refresh_columns(warehouse, warehouse.staging.read())
-    elif options.what == "order-dates":
-        maintenance.backfill_order_dates(warehouse, warehouse.staging.read())
-    else:
-        maintenance.fill_zip_codes(warehouse, _lookups(warehouse.spark, options)[1])
+    staged, (_, city_zips) = warehouse.staging.read(), _lookups(warehouse.spark, options)
+    maintenance.repair_production(warehouse, staged, city_zips, options.repairs, options.since)
 
 
 def _reset_prices(options: Namespace) -> None:

@@ -59,7 +59,7 @@ def import_lines(
 def stage_exports(warehouse: Warehouse, folder: str, load_id: str) -> DataFrame:
     """Land a delivery of exports and stage it in one run; return staging as stored.
 
-    The landing table is the job's own. It is dropped once the counts agree, so the delivery is
+    The landing table is the job's own. It is deleted once the counts agree, so the delivery is
     stored only once, and is left for inspection if they do not.
     """
     staging = warehouse.staging
@@ -72,6 +72,22 @@ def stage_exports(warehouse: Warehouse, folder: str, load_id: str) -> DataFrame:
         return _append_counted(staging, landing.read(), load_id, loaded_at=None)
 
 
+def stage_delivery(
+    warehouse: Warehouse, load_id: str, loaded_at: datetime | None = None
+) -> DataFrame:
+    """Move a delivery from the landing table to staging; return staging as stored.
+
+    It is dropped from the landing table only once staging has all its rows. A stopped job can be
+    run again, and does not append twice.
+    """
+    staging = warehouse.staging
+    staging.create()
+    if not staging.has(load_id):
+        _append_counted(staging, warehouse.landing.read(load_id), load_id, loaded_at)
+    warehouse.landing.drop(load_id)
+    return staging.read()
+
+
 def load_staging(
     warehouse: Warehouse, landed: DataFrame, load_id: str, loaded_at: datetime | None = None
 ) -> DataFrame:

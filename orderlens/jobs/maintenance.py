@@ -5,7 +5,7 @@ multiplied on the way, and no other job has changed the table since it was read.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -95,23 +95,66 @@ def narrow_column_types(warehouse: Warehouse, backup_name: str) -> DataFrame:
     A backup is never overwritten. A stopped job goes on from the one it made, if that still holds
     the current version.
     """
-    version, earlier = warehouse.production.version(), f"backup.{backup_name}"
-    if warehouse.snapshots(earlier, PRODUCTION).has(version):
-        backup = warehouse.read(earlier)
-    else:
-        backup = back_up_production(warehouse, backup_name)
-    fits = updates.fits_production()
-    rejected = warehouse.save("quarantine.oversized_prices", backup.where(~fits))
+    version = warehouse.production.version()
+    backup = _backup_of(warehouse, version, backup_name)
+    fits, rejected = updates.fits_production(), _set_oversized_aside(warehouse, backup)
     filled = [F.count(name) for name in (*DATE_COLUMNS, *PRICE_COLUMNS)]
 
     def nothing_is_lost(rehearsed: DataFrame) -> None:
         converted, *values = rehearsed.agg(F.count("*"), *filled).first()
-        reconcile("converted and rejected rows", converted + rejected.count(), backup.count())
+        reconcile("converted and rejected rows", converted + rejected, backup.count())
         reconcile("dates and prices", values, list(backup.where(fits).agg(*filled).first()))
 
     return warehouse.production.replace(updates.narrowed(backup), nothing_is_lost, version)
 
 
+def repair_production(
+    warehouse: Warehouse,
+    staged: DataFrame,
+    city_zips: DataFrame,
+    repairs: Collection[str] = updates.REPAIRS,
+    since: datetime | None = None,
+) -> DataFrame:
+    """Back up the production table and apply ``repairs`` to it, all in one new version.
+
+    The backup is ``backup.before_repair_N``, after the version it holds, and a stopped run takes
+    it up again. A table in the old, wide layout is narrowed on the way. The null dates and prices
+    before and after are logged. Returns the new rows, with their ``changed_columns``.
+    """
+    if unknown := set(repairs) - set(updates.REPAIRS):
+        raise ValueError(f"no such repair: {', '.join(sorted(unknown))}")
+    production = warehouse.production
+    version, rejected = production.version(), 0
+    orders = backup = _backup_of(warehouse, version, f"before_repair_{version}")
+    if backup.schema.simpleString() != PRODUCTION.simpleString():
+        orders, rejected = updates.narrowed(backup), _set_oversized_aside(warehouse, backup)
+    watched = ("order_date", *PRICE_COLUMNS)
+    counts = [F.count("*"), *[F.count_if(F.isnull(name)) for name in watched]]
+
+    def no_row_is_lost(stored: DataFrame) -> None:
+        (rows_before, *before), (rows, *after) = (t.agg(*counts).first() for t in (backup, stored))
+        reconcile("repaired and rejected rows", rows + rejected, rows_before)
+        for figures in zip(watched, before, after):
+            log.info("rows without %s: %d before, %d after", *figures)
+
+    flag = "changed_columns"
+    # An empty text cannot name a folder.
+    rows = updates.repaired(orders, staged, city_zips, repairs, since).replace("", "none", flag)
+    return production.replace_flagged(rows, flag, no_row_is_lost, version).replace("none", "", flag)
+
+
+def _backup_of(warehouse: Warehouse, version: int, name: str) -> DataFrame:
+    """The backup of this version, made now unless a stopped job has made it already."""
+    if warehouse.snapshots(f"backup.{name}", PRODUCTION).has(version):
+        return warehouse.read(f"backup.{name}")
+    return back_up_production(warehouse, name)
+
+
+def _set_oversized_aside(warehouse: Warehouse, wide: DataFrame) -> int:
+    oversized = wide.where(~updates.fits_production())
+    return warehouse.save("quarantine.oversized_prices", oversized).count()
+
+
 def _production(warehouse: Warehouse) -> tuple[int, DataFrame]:
     version = warehouse.production.version()
     orders = warehouse.production.read(version)

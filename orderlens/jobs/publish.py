@@ -47,6 +47,18 @@ def publish_orders_as_written(
     return _replace_production(warehouse, rows, cleaning.key_pairs(staged).count())
 
 
+def publish_order_lines(
+    warehouse: Warehouse, staged: DataFrame, city_rules: DataFrame, city_zips: DataFrame
+) -> DataFrame:
+    """Replace ``production.clean_order_lines``, which keeps every product of an order."""
+    require_schema(staged, STAGING, "staging")
+    return warehouse.save(
+        "production.clean_order_lines",
+        cleaning.clean_lines(staged, city_rules, city_zips),
+        lambda stored: reconcile("order lines", stored.count(), cleaning.line_count(staged)),
+    )
+
+
 def merge_orders(
     warehouse: Warehouse,
     staged: DataFrame,

@@ -1,4 +1,4 @@
-"""The whole way from export files to dashboard figures, in one restartable run."""
+"""The whole way from new orders to dashboard figures, in one restartable run."""
 
 from datetime import datetime, timezone
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.errors import reconcile
 from orderlens.functions.keys import order_identity
-from orderlens.jobs.publish import publish_orders
+from orderlens.jobs.ingest import stage_delivery
+from orderlens.jobs.publish import merge_orders, publish_orders
 from orderlens.jobs.reporting import refresh_dashboard
+from orderlens.plans.dashboard import dashboard_figures, with_previous_revenue
 from orderlens.sources.warehouse import Warehouse
 from orderlens.streaming.imports import start_import
 
@@ -35,3 +37,22 @@ def refresh_from_exports(
     staged_orders = staged.select(order_identity()).distinct()
     reconcile("published orders", orders.count(), staged_orders.count())
     return refresh_dashboard(warehouse, orders)
+
+
+def apply_delivery(
+    warehouse: Warehouse,
+    load_id: str,
+    city_rules: DataFrame,
+    city_zips: DataFrame,
+    loaded_at: datetime | None = None,
+) -> DataFrame:
+    """Stage a landed delivery, merge staging into production and refresh the dashboard.
+
+    Returns the dashboard's figures with the ``previous_revenue`` of each label. The figures from
+    before are stored under the delivery's name first, so a restarted run compares with the same.
+    """
+    warehouse.production.create()
+    before = dashboard_figures(warehouse.production.read())
+    before = warehouse.loads("dashboard.before_delivery", before.schema).append(load_id, before)
+    merge_orders(warehouse, stage_delivery(warehouse, load_id, loaded_at), city_rules, city_zips)
+    return with_previous_revenue(refresh_dashboard(warehouse, warehouse.production.read()), before)

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import parse_date, utc_stamp
-from orderlens.functions.keys import MATCH_KEY, missing_key_flag, order_identity
+from orderlens.functions.keys import MATCH_KEY, match_key, missing_key_flag, order_identity
 from orderlens.functions.labels import clean_discount_code, clean_order_status, clean_payment_method
 from orderlens.functions.numbers import parse_money, parse_quantity
-from orderlens.functions.text import blank_to_null, is_missing, normalise
+from orderlens.functions.text import blank_to_null, filled, is_missing, normalise
+from orderlens.operators.joins import join_salted
 from orderlens.operators.numbering import Numbered, number_rows
 from orderlens.operators.ranking import best_per_key
 from orderlens.plans.cities import with_clean_city, with_listed_zip
@@ -66,6 +67,21 @@ def clean_orders(
     return cleaned.withColumn("data_quality_flags", missing_key_flag())
 
 
+def clean_lines(staged: DataFrame, city_rules: DataFrame, city_zips: DataFrame) -> DataFrame:
+    """One clean row per product of each order, with its ``loaded_at``.
+
+    Only an order that names several products is divided by product, null being one of them. In any
+    other, a row without a product is just one more version of the only line.
+    """
+    product = normalise("product_id")
+    keyed = staged.withColumns(match_key())
+    products = keyed.groupBy(*MATCH_KEY).agg(F.count_distinct(product).alias("_products"))
+    marked = join_salted(keyed, products.where(F.col("_products") > 1), MATCH_KEY)
+    lines = marked.select(*staged.columns, F.when(filled("_products"), product).alias("_line"))
+    winners = latest_versions(lines, within=["_line"]).drop("_line")
+    return clean_values(winners, city_rules, city_zips)
+
+
 def latest_versions(
     staged: DataFrame, texts: Sequence[str] = ORDER_COLUMNS, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -133,6 +149,14 @@ def key_pairs(staged: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
+def line_count(staged: DataFrame) -> int:
+    """How many rows :func:`clean_lines` must give, counted without choosing any."""
+    product = normalise("product_id")
+    named, unnamed = F.count_distinct(product), F.max(product.isNull().cast("int"))
+    lines = F.when(named > 1, named + unnamed).otherwise(1).alias("lines")
+    return staged.groupBy(order_identity()).agg(lines).agg(F.sum("lines")).first()[0] or 0
+
+
 def numbered_key_pairs(staged: DataFrame) -> DataFrame:
     """The key pairs with a gapless ``id`` in key order, the same in every run."""
     return number_rows(key_pairs(staged), "id", order_by=MATCH_KEY).rows.drop(*MATCH_KEY)

@@ -59,6 +59,13 @@ def dashboard_figures(orders: DataFrame) -> DataFrame:
     )
 
 
+def with_previous_revenue(figures: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add the revenue that the same label had in ``earlier`` figures, or null for a new label."""
+    key = F.struct("panel", fold("label").alias("label")).alias("_key")
+    previous = earlier.select(key, F.col("revenue").alias("previous_revenue"))
+    return figures.select("*", key).join(previous, "_key", "left").drop("_key")
+
+
 def _facts(orders: DataFrame) -> DataFrame:
     return orders.select(
         order_month(),

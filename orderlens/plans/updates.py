@@ -1,6 +1,6 @@
 """Changes to the production table, each as the whole table in its new state."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import utc_stamp
 from orderlens.functions.keys import MATCH_KEY, match_key
-from orderlens.functions.text import filled, fold
+from orderlens.functions.text import filled, fold, names_where
 from orderlens.operators.joins import (
     hot_key_hashes,
     join_lookup,
@@ -29,6 +29,8 @@ from orderlens.schemas import (
     PRODUCTION,
 )
 
+REPAIRS = ("order-dates", "products", "prices", "zip-codes")
+
 
 def with_staged_values(
     orders: DataFrame, staged: DataFrame, columns: Sequence[str] = PRODUCT_COLUMNS
@@ -59,6 +61,36 @@ def without_prices(orders: DataFrame, since: datetime | None = None) -> DataFram
     return update_where(orders, dict.fromkeys(PRICE_COLUMNS, F.lit(None)), faulty)
 
 
+def repaired(
+    orders: DataFrame,
+    staged: DataFrame,
+    city_zips: DataFrame,
+    repairs: Collection[str] = REPAIRS,
+    since: datetime | None = None,
+) -> DataFrame:
+    """The rows after the named ``repairs``, with the names of their ``changed_columns``.
+
+    Products and prices come from the same staged row. Prices are renewed only in the rows created
+    from ``since`` on, or in all, and are null if nothing is staged for such a row.
+    """
+    supplied, before = [*PRODUCT_COLUMNS, *PRICE_COLUMNS], F.col("before")
+    repairable = ["order_date", *supplied, "zip_code"]
+    rows = orders.withColumn("before", F.struct(*repairable))
+    if "products" in repairs or "prices" in repairs:
+        rows = with_staged_values(without_prices(rows), staged, supplied)
+        faulty = F.lit(True) if since is None else F.col("created_at") >= utc_stamp(since)
+        spared = ~(faulty & ("prices" in repairs)).eqNullSafe(True)
+        rows = update_where(rows, {name: before[name] for name in PRICE_COLUMNS}, spared)
+    if "products" not in repairs:
+        rows = update_where(rows, {name: before[name] for name in PRODUCT_COLUMNS})
+    if "order-dates" in repairs:
+        rows = with_backfilled(rows, staged)
+    if "zip-codes" in repairs:
+        rows = with_mapped_zips(rows, city_zips)
+    changed = names_where({name: ~before[name].eqNullSafe(F.col(name)) for name in repairable})
+    return rows.select(*orders.columns, changed.alias("changed_columns"))
+
+
 def key_counts(orders: DataFrame) -> DataFrame:
     """What a merge must know of the table beforehand: per key, its ``count`` and ``last_id``."""
     keys = orders.withColumns(match_key()).groupBy(*MATCH_KEY)

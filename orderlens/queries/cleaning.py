@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import cities, cleaning, legacy
+from orderlens.plans import cities, city_names, cleaning, legacy
 from orderlens.schemas import DATE_COLUMNS, KEY_COLUMNS, PRICE_COLUMNS, PRODUCT_COLUMNS
 from orderlens.sources.datasets import read_table, read_tables
 
@@ -68,6 +68,12 @@ def clean_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.with_clean_city(cleaning.beside_raw(staged, ["city"]), rules)
 
 
+def standardize_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities without punctuation, country codes and single typos, by the list of cities alone."""
+    staged, city_zips = read_tables(spark, data_dir, "raw_orders", "city_zip_mapping")
+    return city_names.with_standard_city(cleaning.beside_raw(staged, ["city"]), city_zips)
+
+
 def clean_orders_with_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean orders before publishing, still with their load time and quality flag."""
     inputs = read_tables(spark, data_dir, "raw_orders", "city_rules", "city_zip_mapping")

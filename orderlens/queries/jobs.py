@@ -4,8 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.jobs import ingest, maintenance, publish, reporting
-from orderlens.jobs.refresh import refresh_from_exports
+from orderlens.jobs import ingest, maintenance, publish, refresh, reporting
 from orderlens.plans.profiling import row_counts
 from orderlens.schemas import PRODUCT_COLUMNS
 from orderlens.sources.datasets import read_table, read_tables, restore_exports, table_path
@@ -45,6 +44,23 @@ def publish_clean_orders_as_written(spark: SparkSession, data_dir: str) -> DataF
     return publish.publish_orders_as_written(Warehouse.scratch(spark), *inputs)
 
 
+def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish staging at line-item grain: one clean row for each product of an order."""
+    inputs = read_tables(spark, data_dir, *_CLEANING_INPUTS)
+    return publish.publish_order_lines(Warehouse.scratch(spark), *inputs)
+
+
+def apply_delivery(
+    spark: SparkSession, data_dir: str, loaded_at: datetime | None = datetime(2025, 2, 1, 6)
+) -> DataFrame:
+    """Stage the landed delivery and merge it in: the dashboard, beside its revenue before."""
+    warehouse = _holding(spark, data_dir, "published_orders")
+    history, *lookups = read_tables(spark, data_dir, *_CLEANING_INPUTS)
+    warehouse.staging.append("history", history)
+    warehouse.landing.append("delivery", read_table(spark, data_dir, "landing_orders"))
+    return refresh.apply_delivery(warehouse, "delivery", *lookups, loaded_at)
+
+
 def merge_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert staging into the production table: its rows afterwards, and what befell each."""
     inputs = read_tables(spark, data_dir, *_CLEANING_INPUTS)
@@ -79,6 +95,15 @@ def reset_prices(
     return maintenance.reset_prices(_holding(spark, data_dir, "published_orders"), since)
 
 
+def repair_published_orders(
+    spark: SparkSession, data_dir: str, since: datetime | None = datetime(2023, 12, 1)
+) -> DataFrame:
+    """Repair dates, products, recent prices and zip codes at once: the table, and what changed."""
+    warehouse = _holding(spark, data_dir, "published_orders")
+    inputs = read_tables(spark, data_dir, "raw_orders", "city_zip_mapping")
+    return maintenance.repair_production(warehouse, *inputs, since=since)
+
+
 def narrow_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up a table in the old, wide layout and convert it: the converted table."""
     warehouse = _holding(spark, data_dir, "orders_backup")
@@ -107,7 +132,7 @@ def files_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import, stage, clean and publish the CSV exports in one run: the dashboard's figures."""
     lines, *lookups = read_tables(spark, data_dir, "export_lines", "city_rules", "city_zip_mapping")
     exports_dir, warehouse_dir = restore_exports(lines), Warehouse.scratch(spark).root
-    return refresh_from_exports(spark, exports_dir, warehouse_dir, *lookups)
+    return refresh.refresh_from_exports(spark, exports_dir, warehouse_dir, *lookups)
 
 
 def _holding(spark: SparkSession, data_dir: str, table: str) -> Warehouse:

@@ -169,7 +169,7 @@ class AppendTable(StoredTable):
     """A table that grows by named loads. A load goes in whole or not at all, and only once."""
 
     def has(self, load_id: str) -> bool:
-        """Whether this load is in the table."""
+        """Whether this load has been appended."""
         return self.folder.child(self._part(load_id)).exists()
 
     def append(
@@ -181,13 +181,24 @@ class AppendTable(StoredTable):
         return self._publish(self._part(load_id), rows, check)
 
     def read(self, load_id: str | None = None) -> DataFrame:
-        """The rows of all loads published so far, or of one."""
+        """The rows of all loads that are published and not dropped, or of one."""
         self._require_table()
+        dropped = set(self.folder.child("_dropped").names("load-"))
         if load_id is None:
-            return self._scan([self.folder.path])
-        if not self.has(load_id):
+            parts = set(self.folder.names("load-")) - dropped if dropped else [""]
+        elif self.has(load_id) and self._part(load_id) not in dropped:
+            parts = [self._part(load_id)]
+        else:
             raise TableError(f"there is no load {load_id} in {self.folder.path}")
-        return self._scan([f"{self.folder.path}/{self._part(load_id)}"])
+        return self._scan([f"{self.folder.path}/{part}" for part in parts])
+
+    def drop(self, load_id: str) -> None:
+        """Take a load out of what :meth:`read` gives. Its name stays taken.
+
+        The load is listed under ``_dropped``. Like those of a replaced version, its files stay for
+        current readers until the retention policy removes them.
+        """
+        self.folder.child("_dropped").child(self._part(load_id)).create()
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of past and future loads, as a stream."""

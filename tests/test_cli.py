@@ -41,7 +41,8 @@ def test_step_by_step_from_a_delivery_to_the_dashboard(warehouse, exports):
 
     assert run("publish") == 1
     assert run("import", *exports, "--load-id", "march") == 0
-    assert run("stage", "--load-id", "march") == 0
+    assert [run("stage", "--load-id", "march"), run("stage", "--load-id", "march")] == [0, 0]
+    assert (warehouse.landing.read().count(), warehouse.staging.read().count()) == (0, 2)
     assert run("publish", "--merge") == 0
     assert run("publish", "--strict") == 0
     assert tuples(warehouse.production.read(), "city", "zip_code") == [("Berlin", "10115")]
@@ -83,6 +84,8 @@ def test_staging_straight_from_exports_keeps_no_landed_copy(warehouse, exports):
         (["repair", "products"], "product_name", "Kettle"),
         (["repair", "order-dates"], "order_date", date(2024, 3, 5)),
         (["repair", "zip-codes"], "zip_code", "10115"),
+        (["repair", "prices"], "total_price", 12.5),
+        (["repair", "prices", "--since", "2024-04-02"], "total_price", 5),
         (["reset-prices", "--since", "2024-04-01"], "total_price", None),
         (["reset-prices", "--since", "2024-04-02"], "total_price", 5),
         (["reset-prices", "--all"], "total_price", None),
@@ -97,6 +100,7 @@ def test_a_repair_changes_the_stored_table(spark, warehouse, command, column, re
     for stored in (warehouse.production.read(), spark.table("shop.repaired")):
         assert stored.columns == published.columns
         assert tuples(stored, column) == [(repaired,)]
+        assert_same_rows(stored.drop(column), published.drop(column))
 
 
 def test_a_stopped_narrowing_resumes_from_its_backup(spark, warehouse, awkward_dir, monkeypatch):

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 
 from orderlens.errors import DataQualityError, ReconciliationError, SchemaError, TableError
 from orderlens.jobs import ingest, maintenance, publish, reporting
-from orderlens.jobs.refresh import refresh_from_exports
+from orderlens.jobs.refresh import apply_delivery, refresh_from_exports
 from orderlens.plans import dashboard
 from orderlens.plans.cleaning import as_production_rows
 from orderlens.schemas import PRODUCT_COLUMNS, PRODUCTION
@@ -206,6 +206,38 @@ def test_narrowing_backs_up_first_and_survives_a_stop(spark, tmp_path, awkward_d
     assert_same_rows(warehouse.read("backup.first"), wide)
 
 
+def test_a_stopped_repair_of_a_wide_table_resumes_and_a_second_changes_nothing(
+    spark, tmp_path, awkward_dir, awkward_inputs, monkeypatch
+):
+    warehouse = Warehouse(spark, tmp_path, table_path(awkward_dir, "orders_backup"))
+    wide, inputs = warehouse.production.read(), awkward_inputs[::2]
+    with stopping_before(monkeypatch, "clean_orders"), pytest.raises(Stop):
+        maintenance.repair_production(warehouse, *inputs)
+    assert_same_rows(warehouse.production.read(), wide)
+
+    repaired = maintenance.repair_production(warehouse, *inputs)
+    assert warehouse.production.read().schema == PRODUCTION
+    assert_same_rows(warehouse.read("backup.before_repair_0"), wide)
+    assert not repaired.where("changed_columns <> ''").isEmpty()
+    again = maintenance.repair_production(warehouse, *inputs)
+    assert set(tuples(again, "changed_columns")) == {("",)}
+
+
+def test_a_delivery_is_applied_once_wherever_the_run_stops(spark, warehouse, lookups, monkeypatch):
+    warehouse.production.replace(production_table(spark, {"total_price": Decimal(5)}))
+    delivered = [{"total_price": "7"}, {"order_id": "ORD-2", "total_price": "1"}, {"order_id": ""}]
+    warehouse.landing.append("april", staged_table(spark, *delivered))
+    for stage, landed in (("raw_orders", 3), ("clean_orders", 0), ("figures", 0)):
+        with stopping_before(monkeypatch, f"/{stage}/"), pytest.raises(Stop):
+            apply_delivery(warehouse, "april", *lookups)
+        assert warehouse.landing.read().count() == landed
+
+    cards = apply_delivery(warehouse, "april", *lookups).where("panel = 'kpi'")
+    assert tuples(cards, "revenue", "previous_revenue") == [(8, 5)]
+    assert warehouse.staging.read().count() == 3
+    assert warehouse.read("quarantine.keyless_orders").count() == 1
+
+
 def test_incomplete_figures_do_not_replace_the_dashboard(spark, warehouse, monkeypatch):
     orders = production_table(spark, {"total_price": Decimal(5)})
     earlier = reporting.refresh_dashboard(warehouse, orders)
