@@ -97,6 +97,19 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+QUERIES = (
+    document_quality,
+    nearest_neighbours,
+    deduplicated_lines,
+    document_languages,
+    document_toxicity,
+    source_mixture,
+    benchmark_contamination,
+    near_duplicate_groups,
+    balanced_shards,
+)
+
+
 def equivalent_sql(name: str) -> str:
     """A DuckDB statement that gives the result of the query of this name by brute force."""
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

@@ -36,16 +36,16 @@ def assign_shards(
 
     Also returns ``doc_id``, ``fingerprint``, ``text_crc32`` and ``size``, the text's UTF-8 bytes
     plus 8 for the id. Documents are linked if they agree in ``link_on`` and have no null there. A
-    group too large for one shard fills one and spreads over the others. A null text has size 8 and
-    a null checksum. Repeated rows each get a slot, and only among them does the result depend on
+    group too large for one shard fills one and spreads over the others. A null text has no bytes, and
+    checksum 0. Repeated rows each get a slot, and only among them does the result depend on
     how the input is partitioned.
     """
     group = F.when(~F.array_max(F.array(*map(F.isnull, link_on))), F.xxhash64(*link_on))
-    text = F.col("text").cast("string")
+    text = F.coalesce("text", F.lit(""))
     described = docs.select(
         "doc_id",
         fingerprint(*all_columns_as_text(docs)),
-        (F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 8).alias("size"),
+        (F.octet_length(text).cast("bigint") + 8).alias("size"),
         F.crc32(text).alias("text_crc32"),
         group.alias("group"),
         F.monotonically_increasing_id().alias("row"),

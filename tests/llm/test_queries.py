@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from orderlens.llm import near_duplicates, queries
+from orderlens.llm.__main__ import main
 from orderlens.sources.datasets import read_table, table_path
 from tests.support import assert_same_rows
 
@@ -53,6 +54,12 @@ def test_quality_verdicts_follow_the_labels(spark, large_shop_dir):
     assert share(judged.where("quality = 0"), "accepted") <= 0.05
 
 
+def test_the_command_line_writes_a_whole_result(spark, shop_dir, tmp_path):
+    main(["benchmark_contamination", "--data", shop_dir, "--output", str(tmp_path / "result")])
+    written = spark.read.parquet(str(tmp_path / "result")).select("doc_id")
+    assert_same_rows(written, read_table(spark, shop_dir, "documents").select("doc_id"))
+
+
 def test_task_code_runs_where_the_library_is_not_installed(tmp_path):
     task = cloudpickle.dumps(partial(near_duplicates._sketch, near_duplicates.Likeness()))
     script = "import pickle, sys, pyarrow; pickle.load(sys.stdin.buffer)(pyarrow.array(['a b']))"
