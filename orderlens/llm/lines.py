@@ -7,7 +7,7 @@ in few bits of a small bitmap of their words (Sandes, Teodoro and Melo, 2020). N
 match, and what passes them is verified on the words themselves.
 
 One earlier match condemns a line, so a crowd of similar lines is not expanded into all its pairs:
-equal sets are joined once, and a line is held against all its candidates only if the earliest fails.
+equal sets are joined once, and a line meets all its candidates only if the earliest ones fail.
 
 Everything is built-in expressions, and the join shuffles no text.
 """
@@ -51,7 +51,7 @@ def drop_repeated_lines(
     ratio, texts = Fraction(str(threshold)), identified(docs)
     with workspace(docs.sparkSession) as store:
         word_counts = store(_word_counts(_lines(texts), rarity_cells))
-        sketches = store(_sketches(_lines(texts), word_counts, ratio))
+        sketches = store(_sketches(_lines(texts), word_counts, rarity_cells, ratio))
         first = F.min(F.struct(*_PLACE)).alias("first")
         sets = store(sketches.groupBy(_SET).agg(first, F.count("*").alias("copies")))
         similar = _earlier_matches(texts, sketches, sets, ratio, store)
@@ -95,12 +95,13 @@ def _word_counts(lines: DataFrame, cells: int) -> DataFrame:
     return counts.agg(F.transform(in_order, lambda x: (x % 128).cast("tinyint")).alias("counts"))
 
 
-def _sketches(lines: DataFrame, word_counts: DataFrame, ratio: Fraction) -> DataFrame:
+def _sketches(lines: DataFrame, word_counts: DataFrame, cells: int, ratio: Fraction) -> DataFrame:
     """Each line as its place, its set and the ``prefix`` of its rarest words."""
-    counts, size, zero = F.col("counts"), F.size("ranks"), F.lit(0).cast("bigint")
+    size, zero = F.size("ranks"), F.lit(0).cast("bigint")
 
     def rank(word: Column) -> Column:
-        count = counts[F.pmod(word, F.size(counts)).cast("int")].cast("bigint")
+        # Named only here, the counts are read in place; a second use would copy them to every row.
+        count = F.col("counts")[F.pmod(word, cells).cast("int")].cast("bigint")
         # Numbers that cannot be null are sorted without boxing.
         return F.coalesce(F.shiftleft(count, 56).bitwiseOR(F.shiftrightunsigned(word, 8)), zero)
 
