@@ -5,16 +5,17 @@ half keys, and every pair of a left and a right half is the key of one table, so
 only 2 * m halves. Documents that share a key are candidates, and a candidate becomes a link only
 if the full sets of shingles confirm it.
 
-Only connectivity is wanted, so a bucket is not expanded into all its pairs. Equal sets are one
-node. Every bucket's members are first compared with its most typical one, which settles a crowd of
-near copies in linear work. Only members left outside that component are then held against the rest.
+Only connectivity is wanted, so candidates are never listed as pairs. Equal sets are one node. The
+buckets that have the same most typical node form its circle, which is dealt into blocks of bounded
+size; a task compares the sets of a block and reports at most one link for each. That settles small
+circles and joins up a crowd of near copies in linear work. Whoever is then still outside the main
+component of a large circle meets its other members too, block by block, so that no link is lost.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 from itertools import count, pairwise
-from math import comb
 from typing import NamedTuple
 
 import numpy as np
@@ -23,17 +24,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.arrays import bounds_of, expand, scramble, slices_by_weight, sorted_distinct
+from orderlens.llm.arrays import bounds_of, expand, opens_run, scramble, sorted_distinct
 from orderlens.llm.documents import boxed, broadcast_if_few, identified, join_documents, without
-from orderlens.llm.texts import BATCH_BYTES, NOT_WHITESPACE, hash_words, map_texts, split_words
+from orderlens.llm.texts import NOT_WHITESPACE, hash_words, map_texts, split_words
 from orderlens.operators.components import connected_components
 from orderlens.operators.joins import join_lookup
 from orderlens.operators.ranking import best_per_key
 from orderlens.sources.scratch import Store, stash, workspace
 
-# A digest holds the lowest bits of up to 64 minhashes, one bit of each per number.
-_DIGEST_PLANES = 4
-_SKETCH = "n_shingles bigint, content binary, halves array<bigint>, digest array<bigint>"
+# A block holds about this many nodes, or fewer if they would have more shingles between them.
+BLOCK_NODES, BLOCK_SHINGLES = 512, 1 << 19
+
+_SKETCH = "n_shingles bigint, content binary, halves array<bigint>"
+_SHINGLES_AT_ONCE = 4_096
 
 
 class Likeness(NamedTuple):
@@ -115,18 +118,25 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def _components(docs: DataFrame, nodes: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
-    members = store(_bucket_members(store(_shared_halves(nodes, likeness))))
-    to_pivots = store(members.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
-    involved = to_pivots.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = store(nodes.join(involved, "node").select("node", "doc_id", "fingerprint"))
+    bulk = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_NODES)).alias("bulk")
+    described = nodes.select("node", "doc_id", "fingerprint", bulk)
+    circles = _circles(store(_shared_halves(nodes, likeness)))
+    members = store(join_lookup(circles, described, ["node"], "inner"))
+    involved = members.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
+    wanted = store(described.join(involved, "node"))
     fetched = join_documents(identified(docs), broadcast_if_few(wanted))
     texts = store(fetched.select("node", "text").distinct())
 
-    links = store(_confirmed(to_pivots, texts, likeness))
+    sizes = store(members.groupBy("pivot").agg(_blocks_for(F.lit(True)).alias("blocks")))
+    members = join_lookup(members.select("pivot", "node", "bulk"), sizes, ["pivot"], "inner")
+    links = store(_confirmed(_meetings_within_blocks(members), texts, likeness))
     components = connected_components(links)
-    unsettled = store(_unsettled_members(members, components, nodes))
-    further = store(_confirmed(_pairs_across_components(unsettled, likeness), texts, likeness))
-    return components if further.isEmpty() else connected_components(links.union(further))
+    crowded = _with_component(members.where(F.col("blocks") > 1), components)
+    meetings = store(_meetings_of_outsiders(store(crowded)))
+    if meetings.isEmpty():
+        return components
+    further = _confirmed(meetings, texts, likeness)
+    return connected_components(further.union(components))
 
 
 def _shared_halves(nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -149,8 +159,8 @@ def _shared_halves(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _bucket_members(shared: DataFrame) -> DataFrame:
-    """For every key, each ``node`` that has it beside the most typical one, the ``pivot``."""
+def _circles(shared: DataFrame) -> DataFrame:
+    """Each ``node`` beside the most typical node, or ``pivot``, of every bucket that it is in."""
     entries = (
         shared.withColumn("left", F.explode("lefts"))
         .withColumn("right", F.explode("rights"))
@@ -158,61 +168,88 @@ def _bucket_members(shared: DataFrame) -> DataFrame:
     )
     pivots = entries.groupBy("key").agg(F.max_by("node", "typical").alias("pivot"))
     members = join_lookup(entries.drop("typical"), pivots, ["key"], "inner")
-    return members.where(F.col("node") != F.col("pivot"))
+    return members.where(F.col("node") != F.col("pivot")).select("pivot", "node").distinct()
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    labelled = join_lookup(rows, components, ["node"])
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
+def _blocks_for(chosen: Column) -> Column:
+    return F.ceil(F.sum(F.when(chosen, F.col("bulk")).otherwise(0)))
+
 
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("pivot", "node"), blocks)
 
-def _with_component(rows: DataFrame, components: DataFrame, of: str = "node") -> DataFrame:
-    labelled = join_lookup(rows, components.toDF(of, "component"), [of])
-    return labelled.withColumn("component", F.coalesce("component", of))
 
+def _meetings_within_blocks(members: DataFrame) -> DataFrame:
+    """One ``meeting`` per block, which the pivot attends too."""
+    dealt = members.withColumn("meeting", F.xxhash64("pivot", _block_among("blocks")))
+    return dealt.select("meeting", "node").union(dealt.select("meeting", "pivot").distinct())
+
+
+def _meetings_of_outsiders(members: DataFrame) -> DataFrame:
+    """A ``meeting`` of each block of those outside a circle's main component with every block."""
+    shares = members.groupBy("pivot", "component").count()
+    mains = shares.groupBy("pivot").agg(F.max(F.struct("count", "component")).alias("main"))
+    outside = F.col("component") != F.col("main.component")
+    marked = join_lookup(members, mains, ["pivot"], "inner")
+    layouts = marked.groupBy("pivot").agg(
+        _blocks_for(outside).alias("outer"), _blocks_for(~outside).alias("inner")
+    )
+    own = F.when(outside, _block_among("outer")).otherwise(F.col("outer") + _block_among("inner"))
+    partners = F.col("outer") + F.when(outside, F.col("inner")).otherwise(0)
+    meeting = F.xxhash64("pivot", F.least(own, "other"), F.greatest(own, "other"))
+    return (
+        join_lookup(marked, layouts.where(F.col("outer") > 0), ["pivot"], "inner")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select(meeting.alias("meeting"), "node")
+    )
 
-def _unsettled_members(members: DataFrame, components: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The members of the buckets in which some are ``outside`` the pivot's component."""
-    homes = _with_component(members, components, "pivot").withColumnRenamed("component", "home")
-    outside = (F.col("component") != F.col("home")).alias("outside")
-    labelled = _with_component(homes, components).select("key", "node", "component", outside)
-    buckets = labelled.groupBy("key").agg((F.bool_or("outside") & (F.count("*") > 1)).alias("open"))
-    unsettled = join_lookup(labelled, buckets.where("open").select("key"), ["key"], "inner")
-    return join_lookup(unsettled, nodes.select("node", "n_shingles", "digest"), ["node"], "inner")
 
+def _confirmed(meetings: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links ``a``, ``b`` that connect the nodes of each meeting just as all their links would."""
 
-def _pairs_across_components(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of an outsider and a bucket mate whose sizes and minhashes allow a link."""
-    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
-    planes = [F.col("a.digest")[n].bitwiseXOR(F.col("b.digest")[n]) for n in range(_DIGEST_PLANES)]
-    hopeful = [
-        F.col("a.key") == F.col("b.key"),
-        F.col("a.component") != F.col("b.component"),
-        ~F.col("b.outside") | (F.col("a.node") < F.col("b.node")),
-        likeness.reaches_threshold(F.least(*sizes), F.greatest(*sizes)),
-        F.bit_count(reduce(Column.bitwiseOR, planes)) <= _most_differences(likeness),
-    ]
-    pairs = members.where("outside").alias("a").join(members.alias("b"), hopeful)
-    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    def compare(meeting: pa.Table) -> pa.Table:
+        common = _intersection_sizes(_shingle_sets(meeting["text"].combine_chunks(), likeness))
+        either = common.diagonal() + common.diagonal()[:, None] - common
+        ends = np.array([*_spanning_links(likeness.reaches_threshold(common, either))], int)
+        a, b = meeting["node"].to_numpy()[ends.reshape(-1, 2).T]
+        return pa.table({"a": a, "b": b})
 
+    attended = join_lookup(meetings, texts, ["node"], "inner")
+    return attended.groupBy("meeting").applyInArrow(compare, "a bigint, b bigint")
 
-def _most_differences(likeness: Likeness) -> int:
-    """In how many minhashes linked digests differ at most, but for a hundredth of the miss rate."""
-    trials, agree = min(64, likeness.minhashes()), likeness.threshold
-    chances = [comb(trials, k) * (1 - agree) ** k * agree ** (trials - k) for k in range(trials + 1)]
-    return next(k for k in count() if sum(chances[k + 1 :]) <= likeness.miss_rate / 100)
 
+def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
+    """For any two sets how many elements they share, as a product of membership matrices."""
+    sizes, elements = [len(each) for each in sets], np.concatenate(sets)
+    order = np.argsort(elements, kind="stable")
+    opens = opens_run(elements[order])
+    shared = ~(opens & np.append(opens[1:], True))
+    rows, columns = expand(sizes)[0][order][shared], np.cumsum(opens[shared]) - 1
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    def linked(one: np.ndarray, other: np.ndarray) -> bool:
-        common = len(np.intersect1d(one, other, assume_unique=True))
-        return likeness.reaches_threshold(common, len(one) + len(other) - common)
+    common = np.zeros((len(sets), len(sets)))
+    firsts = np.flatnonzero(opens_run(columns // _SHINGLES_AT_ONCE))
+    for start, end in pairwise([*firsts, len(columns)]):
+        membership = np.zeros((len(sets), columns[end - 1] - columns[start] + 1), np.float32)
+        membership[rows[start:end], columns[start:end] - columns[start]] = 1
+        common += membership @ membership.T
+    np.fill_diagonal(common, sizes)
+    return common
 
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = sum(pc.binary_length(batch[f"text_{end}"]).to_numpy() for end in "ab")
-            for rows in slices_by_weight(sizes, BATCH_BYTES):
-                sets = [_shingle_sets(batch[f"text_{end}"][rows], likeness) for end in "ab"]
-                yield batch[rows].select(["a", "b"]).filter(list(map(linked, *sets)))
 
-    for end in "ab":
-        pairs = join_lookup(pairs, texts.toDF(end, f"text_{end}"), [end], "inner")
-    return pairs.mapInArrow(verify, "a bigint, b bigint")
+def _spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """A star over each component of the graph with this adjacency matrix."""
+    unreached = np.ones(len(linked), bool)
+    for root in np.flatnonzero(linked.sum(axis=1) > 1):
+        frontier = [root] if unreached[root] else []
+        while len(frontier):
+            unreached[frontier] = False
+            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unreached)
+            yield from ((root, member) for member in frontier)
 
 
 def _shingle_sets(texts: pa.Array, likeness: Likeness) -> list[np.ndarray]:
@@ -245,7 +282,5 @@ def _sketch(likeness: Likeness, texts: pa.Array) -> tuple:
     factors = scramble(np.arange(1, likeness.minhashes() + 1, dtype=np.uint64)) | 1
     minima = scramble(np.stack([per_text(np.minimum, shingles * odd) for odd in factors], axis=1))
     halves = minima.reshape(len(sets), -1, likeness.half_key_hashes).sum(axis=2)
-    bits = minima[:, None, :64] >> np.arange(_DIGEST_PLANES, dtype=np.uint64)[:, None] & 1
-    digests = np.sum(bits << np.arange(bits.shape[2], dtype=np.uint64), axis=2)
     sums = np.stack([per_text(np.add, shingles), per_text(np.add, scramble(shingles))], axis=1)
-    return sizes, [*map(bytes, sums)], [*halves.view(np.int64)], [*digests.view(np.int64)]
+    return sizes, [*map(bytes, sums)], [*halves.view(np.int64)]
