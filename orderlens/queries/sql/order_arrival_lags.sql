@@ -17,10 +17,9 @@ changes AS (
         OR p.amount IS DISTINCT FROM lag(p.amount) OVER timeline
 ),
 settled AS (
-    SELECT order_month, day > loaded_at::DATE AS future,
-        day < (SELECT min(loaded_at)::DATE FROM raw_orders) AS earlier,
+    SELECT order_month, day > loaded_at::DATE AS future, day < began AS earlier,
         CASE WHEN NOT future AND NOT earlier THEN loaded_at::DATE - day END AS days
-    FROM changes
+    FROM changes, (SELECT min(loaded_at)::DATE AS began FROM raw_orders)
     QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY o, c)
 )
 SELECT order_month, count(days) AS orders, count(*) FILTER (days > 14) AS late_orders,
