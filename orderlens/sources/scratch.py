@@ -4,7 +4,7 @@ They go to the shared folder that the session names in ``spark.checkpoint.dir``.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
@@ -17,9 +17,6 @@ from orderlens.sources.folders import Folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Once a step is stored, nothing will read its shuffle files again.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder.
@@ -57,6 +54,12 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block of queries that each run once, free their shuffle files as soon as they end."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return temporary_settings(spark, {setting: "true"})
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """Lend a function like :func:`stash` whose tables are removed when the block ends.
@@ -67,7 +70,7 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     with Folder(spark, shared_folder(spark)).private_child() as folder:
 
         def store(rows: DataFrame) -> DataFrame:
-            with temporary_settings(spark, _RELEASE_SHUFFLES):
+            with releasing_shuffles(spark):
                 return _write_and_read(rows, folder.child(uuid4().hex).path)
 
         yield store
