@@ -16,10 +16,12 @@ However frequent an n-gram is, it gives that join one row per block.
 
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial, reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ BLOCK_TOKENS = 6_000_000
 
 _DOCUMENT = "doc_id bigint, fingerprint bigint, lang string, n_words bigint"
 _CODEC = "zstd"
+_BATCHES_PER_BUNDLE = 100
 
 
 class Grams(NamedTuple):
@@ -85,7 +88,7 @@ def train(trusted: DataFrame, order: int = 3, vocabulary_size: int = 1_024) -> M
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``fingerprint``, ``lang``, ``n_words``, ``perplexity``.
+    """Each row's ``doc_id``, ``fingerprint``, ``lang``, ``n_words`` and ``perplexity``.
 
     The perplexity is taken over all words and the end of the text. It is null for a text without
     words, null included.
@@ -104,7 +107,8 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
         block = F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + F.col("number")
         batches = store(packed.select(block.alias("block"), "documents", "tokens"))
         asked = batches.groupBy("block").applyInArrow(ask, "block bigint, gram bigint")
-        answers = store(asked.join(weights, "gram").select("block", "gram", "weight"))
+        bundle = "block bigint, grams array<bigint>, weights array<float>"
+        answers = store(asked.join(weights, "gram").mapInArrow(_bundle_by_block, bundle))
         blocks = batches.groupBy("block").cogroup(answers.groupBy("block"))
         return stash(blocks.applyInArrow(score, f"{_DOCUMENT}, perplexity double"))
 
@@ -207,10 +211,19 @@ def _distinct_grams(grams: Grams, block: pa.Table) -> pa.Table:
     return pa.table({"block": pa.repeat(block["block"][0], len(distinct)), "gram": distinct})
 
 
+def _bundle_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answers as arrays, in which they take half the space on their way back."""
+    for some in iter(lambda: list(islice(batches, _BATCHES_PER_BUNDLE)), []):
+        grouped = pa.Table.from_batches(some).group_by("block", use_threads=False)
+        bundles = grouped.aggregate([("gram", "list"), ("weight", "list")])
+        yield from bundles.rename_columns(["block", "grams", "weights"]).to_batches()
+
+
 def _score_block(grams: Grams, block: pa.Table, answers: pa.Table) -> pa.Table:
-    by_gram = np.argsort(answers["gram"].to_numpy())
-    known = np.append(answers["gram"].to_numpy()[by_gram], np.iinfo(np.int64).max)
-    weights = np.append(answers["weight"].to_numpy()[by_gram], 0.0)
+    known, weights = (pc.list_flatten(answers[name]).to_numpy() for name in ("grams", "weights"))
+    by_gram = np.argsort(known, kind="stable")
+    known = np.append(known[by_gram], np.iinfo(np.int64).max)
+    weights = np.append(weights[by_gram].astype(float), 0.0)
 
     def weigh(some: np.ndarray) -> np.ndarray:
         places = np.searchsorted(known, some)

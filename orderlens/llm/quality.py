@@ -46,7 +46,7 @@ def classify(docs: DataFrame, model: Model, band: Band = Band()) -> DataFrame:
     )
     shares = {"low": Fraction(str(band.low_quantile)), "high": Fraction(str(band.high_quantile))}
     bounds = (
-        cumulative_histogram(scored, ["language"], "step")
+        cumulative_histogram(scored, ["language"], "step", block_width=_STEPS // 10)
         .groupBy("language")
         .agg(*quantile_columns("step", shares))
         .select(
