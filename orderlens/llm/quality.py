@@ -19,11 +19,12 @@ _STEPS = 1_000
 class Band(NamedTuple):
     """The perplexities that pass: two quantiles of a language's documents, each with some leeway.
 
-    Noise lies above the band, and text that is too predictable to be prose below it. The leeway
-    lets a clean corpus pass whole. With a leeway of 1, a fixed share of each language passes.
+    Noise lies above the band. Raise ``low_quantile`` to reject very predictable text as well, such
+    as short pages that are mostly boilerplate. The leeway lets a clean corpus pass whole; with a
+    leeway of 1, a fixed share of each language passes.
     """
 
-    low_quantile: float = 0.2
+    low_quantile: float = 0.0
     high_quantile: float = 0.6
     leeway: float = 5.0
 
