@@ -19,7 +19,6 @@ from orderlens.llm.arrays import bounds_of, expand
 from orderlens.llm.documents import identified
 from orderlens.llm.gru import PADDING, Weights, fit, initial_weights, label_probabilities
 from orderlens.llm.texts import map_texts, places_in, utf8_bytes
-from orderlens.operators.ranking import top_per_key
 
 UNDETERMINED = "und"
 
@@ -41,26 +40,19 @@ class LanguageModel(NamedTuple):
 def train(
     docs: DataFrame,
     sample_per_language: int = 1_000,
-    sample_size: int = 20_000,
+    max_languages: int = 50,
     units: int = 8,
     steps: int = 400,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, passing over rows without a language or a letter.
 
-    The sample has at most ``sample_per_language`` documents of a language and ``sample_size`` in
-    all, chosen by hash, and 1,000 characters from anywhere in each. Languages weigh alike however
-    frequent they are. Eight ``units`` per direction separate a handful of languages; raise them
-    and ``steps`` for more.
+    The ``max_languages`` most frequent languages are learned, and weigh alike. The sample has about
+    ``sample_per_language`` documents of each, chosen by hash, and 1,000 characters from anywhere
+    in each document. Eight ``units`` per direction separate a handful of languages; raise them and
+    ``steps`` for more.
     """
-    draw = F.xxhash64(F.lit(seed), "fingerprint")
-    spare = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0))
-    excerpt = F.substring("text", F.pmod(draw, spare + 1).cast("int") + 1, _EXCERPT_CHARACTERS)
-    usable = identified(docs, "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    chosen = top_per_key(usable, ["lang"], [draw], sample_per_language)
-    excerpts = chosen.select("place", "lang", excerpt.alias("text"))
-    sample = excerpts.orderBy("place", "lang").limit(sample_size).toArrow().sort_by("lang")
-
+    sample = _sample(identified(docs, "lang"), sample_per_language, max_languages, seed)
     languages = sample["lang"].unique()
     random = np.random.default_rng(seed)
     weights = initial_weights(units, len(languages), random)
@@ -81,6 +73,20 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_texts(identified(docs).drop("fingerprint"), partial(_judge, model), columns)
 
 
+def _sample(docs: DataFrame, per_language: int, max_languages: int, seed: int) -> pa.Table:
+    """Excerpts sorted by ``lang``. Rows are chosen where they lie; only excerpts are shuffled."""
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
+    size_of = F.create_map(*[F.lit(part) for entry in sizes for part in entry])
+    draw = F.xxhash64(F.lit(seed), "fingerprint")
+    ticket = F.pmod(draw, F.try_element_at(size_of.cast("map<string, bigint>"), "lang"))
+    start = F.pmod(F.hash(draw), F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1)
+    excerpt = F.substring("text", start + 1, _EXCERPT_CHARACTERS).alias("text")
+    chosen = usable.where(ticket < per_language).select(ticket.alias("ticket"), "lang", excerpt)
+    bounded = chosen.distinct().orderBy(*chosen.columns).limit(per_language * len(sizes))
+    return bounded.toArrow().sort_by("lang")
+
+
 def _lessons(
     texts: pa.Array, labels: np.ndarray, steps: int, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
