@@ -84,7 +84,7 @@ def find_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
         order = [F.asc_nulls_last("doc_id"), "fingerprint"]
         distinct = best_per_key(sketches.where(F.col("n_shingles") > 0), ["content"], order)
         nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
-        labelled = _with_component(nodes, _components(docs, nodes, likeness, store))
+        labelled = _label_nodes(docs, nodes, likeness, store)
 
         first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "fingerprint"))
         firsts = labelled.groupBy("component").agg(first.alias("first"))
@@ -117,26 +117,26 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return unique.union(chosen.select("document.*"))
 
 
-def _components(docs: DataFrame, nodes: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
+def _label_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
+    """The nodes, each with a ``component`` that is equal for those that links connect."""
     bulk = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_NODES)).alias("bulk")
-    described = nodes.select("node", "doc_id", "fingerprint", bulk)
     circles = _circles(store(_shared_halves(nodes, likeness)))
-    members = store(join_lookup(circles, described, ["node"], "inner"))
+    members = store(join_lookup(circles, nodes.select("node", bulk), ["node"], "inner"))
     involved = members.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
-    wanted = store(described.join(involved, "node"))
+    wanted = store(nodes.select("node", "doc_id", "fingerprint").join(involved, "node"))
     fetched = join_documents(identified(docs), broadcast_if_few(wanted))
     texts = store(fetched.select("node", "text").distinct())
 
-    sizes = store(members.groupBy("pivot").agg(_blocks_for(F.lit(True)).alias("blocks")))
-    members = join_lookup(members.select("pivot", "node", "bulk"), sizes, ["pivot"], "inner")
-    links = store(_confirmed(_meetings_within_blocks(members), texts, likeness))
-    components = connected_components(links)
-    crowded = _with_component(members.where(F.col("blocks") > 1), components)
-    meetings = store(_meetings_of_outsiders(store(crowded)))
-    if meetings.isEmpty():
-        return components
-    further = _confirmed(meetings, texts, likeness)
-    return connected_components(further.union(components))
+    sizes = members.groupBy("pivot").agg(_blocks_for(F.lit(True)).alias("blocks"))
+    crowds = store(sizes.where(F.col("blocks") > 1))
+    members = join_lookup(members, crowds, ["pivot"]).fillna({"blocks": 1})
+    components = connected_components(_confirmed(_meetings_within_blocks(members), texts, likeness))
+    labelled = _with_component(nodes, components, of="node")
+    if crowds.isEmpty():
+        return labelled
+    crowded = store(_with_component(members.where(F.col("blocks") > 1), components, of="node"))
+    mergers = connected_components(_confirmed(_meetings_of_outsiders(crowded), texts, likeness))
+    return _with_component(labelled, mergers, of="component")
 
 
 def _shared_halves(nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -171,9 +171,9 @@ def _circles(shared: DataFrame) -> DataFrame:
     return members.where(F.col("node") != F.col("pivot")).select("pivot", "node").distinct()
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = join_lookup(rows, components, ["node"])
-    return labelled.withColumn("component", F.coalesce("component", "node"))
+def _with_component(rows: DataFrame, components: DataFrame, of: str) -> DataFrame:
+    labelled = join_lookup(rows, components.toDF(of, "found"), [of])
+    return labelled.withColumn("component", F.coalesce("found", of)).drop("found")
 
 
 def _blocks_for(chosen: Column) -> Column:
@@ -187,7 +187,8 @@ def _block_among(blocks: str) -> Column:
 def _meetings_within_blocks(members: DataFrame) -> DataFrame:
     """One ``meeting`` per block, which the pivot attends too."""
     dealt = members.withColumn("meeting", F.xxhash64("pivot", _block_among("blocks")))
-    return dealt.select("meeting", "node").union(dealt.select("meeting", "pivot").distinct())
+    seats = dealt.select("meeting", "node").union(dealt.select("meeting", "pivot").distinct())
+    return seats.withColumn("component", F.col("node"))
 
 
 def _meetings_of_outsiders(members: DataFrame) -> DataFrame:
@@ -205,18 +206,18 @@ def _meetings_of_outsiders(members: DataFrame) -> DataFrame:
     return (
         join_lookup(marked, layouts.where(F.col("outer") > 0), ["pivot"], "inner")
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(meeting.alias("meeting"), "node")
+        .select(meeting.alias("meeting"), "node", "component")
     )
 
 
 def _confirmed(meetings: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links ``a``, ``b`` that connect the nodes of each meeting just as all their links would."""
+    """Links ``a``, ``b`` that connect the components at each meeting as all its links would."""
 
     def compare(meeting: pa.Table) -> pa.Table:
         common = _intersection_sizes(_shingle_sets(meeting["text"].combine_chunks(), likeness))
         either = common.diagonal() + common.diagonal()[:, None] - common
         ends = np.array([*_spanning_links(likeness.reaches_threshold(common, either))], int)
-        a, b = meeting["node"].to_numpy()[ends.reshape(-1, 2).T]
+        a, b = meeting["component"].to_numpy()[ends.reshape(-1, 2).T]
         return pa.table({"a": a, "b": b})
 
     attended = join_lookup(meetings, texts, ["node"], "inner")

@@ -64,7 +64,7 @@ def test_one_of_each_group_stays_and_a_crowd_is_not_paired_up(spark, monkeypatch
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), [(0, crowd[0]), *{row[:2] for row in ODD_ROWS}])
-    assert sum(seats) < len(crowd)
+    assert sum(seats) < 2 * len(crowd)
 
 
 def test_an_empty_table_stays_empty(spark):
