@@ -29,7 +29,7 @@ from orderlens.llm.arrays import bounds_of, sorted_distinct
 from orderlens.llm.documents import identified
 from orderlens.llm.texts import bounded_batches
 from orderlens.llm.word_tokens import END, FIRST_WORD, frequent_words, tokenize
-from orderlens.sources.scratch import stash, workspace
+from orderlens.sources.scratch import releasing_shuffles, stash, workspace
 
 # A task sorts the n-grams of this many tokens at once, at 8 bytes each.
 BLOCK_TOKENS = 6_000_000
@@ -71,12 +71,12 @@ def train(trusted: DataFrame, order: int = 3, vocabulary_size: int = 1_024) -> M
     Words outside the vocabulary are counted by their shape. A larger vocabulary knows more of the
     language, and shuffles more, as fewer n-grams repeat. Without any text the model is uniform.
     """
-    texts = identified(trusted).select("text")
-    grams = Grams(frequent_words(texts, vocabulary_size), order)
-    if order < 2 or grams.base() > 2**16 or grams.base() ** order >= 2**63:
-        raise ValueError("order must be at least 2, a token fit 16 bits and an n-gram 63")
+    spark, texts = trusted.sparkSession, identified(trusted).select("text")
+    with releasing_shuffles(spark), workspace(spark) as store:
+        grams = Grams(frequent_words(texts, vocabulary_size), order)
+        if order < 2 or grams.base() > 2**16 or grams.base() ** order >= 2**63:
+            raise ValueError("order must be at least 2, a token fit 16 bits and an n-gram 63")
 
-    with workspace(trusted.sparkSession) as store:
         partial_counts = texts.mapInArrow(partial(_count, grams), "gram bigint, count bigint")
         counts = {order: store(partial_counts.groupBy("gram").agg(F.sum("count").alias("count")))}
         for n in range(order, 1, -1):
