@@ -8,29 +8,38 @@ match, and what passes them is verified on the words themselves.
 
 One earlier match condemns a line, so a crowd of similar lines is not expanded into all its pairs:
 equal sets are joined once, and a line meets all its candidates only if the earliest ones fail.
-
-Everything is built-in expressions, and the join shuffles no text.
 """
 
+from collections.abc import Callable, Iterator, Mapping
 from fractions import Fraction
+from functools import partial
+from itertools import islice
+from math import log2
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.documents import broadcast_if_few, identified, join_documents
+from orderlens.llm.line_sets import HASH_BITS, SEPARATORS, count_words, sketch_lines
 from orderlens.operators.joins import join_lookup
 from orderlens.sources.scratch import Store, stash, workspace
 
-# A set of words is known by a 64-bit digest, its size and the two halves of its bitmap.
+# The entries of a word that occurs more often are never brought together in one task.
+HOT_WORD_COUNT = 1 << 22
+
 _SET = ["digest", "size", "low_bits", "high_bits"]
+_ENTRY = ["word", "at", *_SET]
 _PLACE = ["doc_id", "fingerprint", "line_no"]
+_BATCHES_PER_SCREEN = 50
 # The lines that share a word are dealt into this many hands, each led by its earliest line, so that
 # one odd line at the head of a crowd does not fail them all.
 _HANDS = 4
 
 
 def drop_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, rarity_cells: int = 1 << 20
+    docs: DataFrame, threshold: float = 0.8, rarity_cells: int = 1 << 21
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the remaining ``text``, ``n_lines`` and ``removed``.
 
@@ -44,154 +53,135 @@ def drop_repeated_lines(
     the same id and text are one document; texts that only share an id are ordered by hash.
 
     Word counts are kept in ``rarity_cells`` bytes, by hash. More cells make the join cheaper and
-    never change its result.
+    never change which lines go.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    ratio, texts = Fraction(str(threshold)), identified(docs)
+    ratio, texts = Fraction(threshold).limit_denominator(10_000), identified(docs)
     with workspace(docs.sparkSession) as store:
-        word_counts = store(_word_counts(_lines(texts), rarity_cells))
-        sketches = store(_sketches(_lines(texts), word_counts, rarity_cells, ratio))
+        sketches = store(sketch_lines(texts, count_words(texts, rarity_cells), ratio))
         first = F.min(F.struct(*_PLACE)).alias("first")
-        sets = store(sketches.groupBy(_SET).agg(first, F.count("*").alias("copies")))
-        similar = _earlier_matches(texts, sketches, sets, ratio, store)
-
-        contested = sets.join(similar, "first", "left").where("copies > 1 OR match IS NOT NULL")
-        is_copy = F.struct(*_PLACE) > F.col("first")
-        condemned = (
-            join_lookup(sketches, contested, _SET, "inner")
-            .withColumn("match", F.when(is_copy, F.col("first")).otherwise(F.col("match")))
-            .dropna(subset="match")
-        )
+        grouped = sketches.groupBy(*_SET, "prefix")
+        sets = store(grouped.agg(first, F.count("*").alias("copies")))
+        similar = _earlier_matches(texts, _suspects(sets, ratio, store), ratio, store)
+
+        copied = sets.where(F.col("copies") > 1).select(*_SET, "first")
+        copies = join_lookup(sketches, copied, _SET, "inner").select(F.struct(*_PLACE), "first")
+        condemned = copies.union(similar).toDF("line", "match").where("line > match")
         reason = F.struct(
-            "line_no",
+            "line.line_no",
             F.col("match.doc_id").alias("match_doc_id"),
             F.col("match.line_no").alias("match_line_no"),
         )
         reasons = F.sort_array(F.collect_set(reason)).alias("removed")
-        removals = stash(condemned.groupBy("doc_id", "fingerprint").agg(reasons))
+        removals = stash(condemned.groupBy("line.doc_id", "line.fingerprint").agg(reasons))
     return _without_removed(join_documents(texts, removals, "left"))
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """Each ``line`` that has a word, with its place."""
-    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = texts.select("doc_id", "fingerprint", numbered)
-    return lines.where(F.ltrim("line", F.lit(" \t\r")) != "")
-
-
-def _words(line: str) -> Column:
-    """A line's words, among which runs of separators leave empty strings."""
-    spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.split(spaced, " ")
-
-
-def _word_counts(lines: DataFrame, cells: int) -> DataFrame:
-    """One row, with an array of how often the words of each cell occur, on a logarithmic scale."""
-    words = lines.select(F.explode(_words("line")).alias("word"))
-    occurrences = words.select(F.pmod(F.xxhash64("word"), cells).alias("cell"))
-    counts = occurrences.union(lines.sparkSession.range(cells)).groupBy("cell").count()
-    in_order = F.sort_array(F.collect_list(F.col("cell") * 128 + F.floor(2 * F.log2("count"))))
-    return counts.agg(F.transform(in_order, lambda x: (x % 128).cast("tinyint")).alias("counts"))
-
-
-def _sketches(lines: DataFrame, word_counts: DataFrame, cells: int, ratio: Fraction) -> DataFrame:
-    """Each line as its place, its set and the ``prefix`` of its rarest words."""
-    size, zero = F.size("ranks"), F.lit(0).cast("bigint")
-
-    def rank(word: Column) -> Column:
-        # Named only here, the counts are read in place; a second use would copy them to every row.
-        count = F.col("counts")[F.pmod(word, cells).cast("int")].cast("bigint")
-        # Numbers that cannot be null are sorted without boxing.
-        return F.coalesce(F.shiftleft(count, 56).bitwiseOR(F.shiftrightunsigned(word, 8)), zero)
-
-    def flipped(by: str) -> Column:
-        return F.expr(f"aggregate(ranks, 0L, (bits, x) -> bits ^ shiftleft({by}, int(x & 63L)))")
-
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    ranks = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), rank))
-    spare = F.expr(f"size(ranks) * {ratio.denominator - ratio.numerator}L div {ratio.denominator}")
-    return (
-        lines.withColumn("counts", word_counts.scalar())
-        .select(*_PLACE, ranks.alias("ranks"))
-        .select(
-            *_PLACE,
-            F.xxhash64("ranks").alias("digest"),
-            size.cast("bigint").alias("size"),
-            flipped(by="shiftright(x, 6) & 1L").alias("high_bits"),
-            flipped(by="1L").alias("both_halves"),
-            F.slice("ranks", 1, spare.cast("int") + 1).alias("prefix"),
-        )
-        .withColumn("low_bits", F.col("both_halves").bitwiseXOR(F.col("high_bits")))
-        .drop("both_halves")
-    )
-
-
-def _may_match(ratio: Fraction) -> Column:
-    """The filters, for the entries ``a`` and ``b`` of the first word that two sets share."""
-    a, b = ({name: F.col(f"{side}.{name}") for name in (*_SET, "word", "at")} for side in "ab")
+def _may_match(a: Mapping, b: Mapping, ratio: Fraction, bits_apart: Callable):
+    """The filters, on columns or arrays, for the entries of the first word that two sets share."""
     part, whole = ratio.numerator, ratio.denominator
     both = a["size"] + b["size"]
-    low, high = (F.bit_count(a[half].bitwiseXOR(b[half])) for half in ("low_bits", "high_bits"))
-    words_left = F.least(a["size"] - a["at"], b["size"] - b["at"])
-    return (
-        (a["word"] == b["word"])
-        & (F.least(a["size"], b["size"]) * whole >= F.greatest(a["size"], b["size"]) * part)
-        & (words_left * (whole + part) >= both * part)
-        & ((low + high).cast("bigint") * (whole + part) <= both * (whole - part))
-        & (a["digest"] != b["digest"])
+    differing = sum(bits_apart(a[half], b[half]) for half in ("low_bits", "high_bits"))
+    passes = (a["word"] == b["word"]) & (a["digest"] != b["digest"])
+    for one, other in ((a, b), (b, a)):
+        long_enough = one["size"] * whole >= other["size"] * part
+        enough_left = (one["size"] - one["at"]) * (whole + part) >= both * part
+        passes = passes & long_enough & enough_left
+    return passes & (differing * (whole + part) <= both * (whole - part))
+
+
+def _suspects(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
+    """The entries, one per set and word of its prefix, that may have a partner. Few do."""
+    entries = sets.select(*_SET, F.posexplode("prefix").alias("at", "rank"))
+    is_hot = F.shiftright("rank", HASH_BITS) > 2 * log2(HOT_WORD_COUNT)
+    entries = entries.withColumn("word", F.hash("rank"))
+    screened = (
+        entries.where(~is_hot)
+        .select(_ENTRY)
+        .repartition("word")
+        .sortWithinPartitions(F.shiftleft(F.col("word").cast("bigint"), 32) + F.col("size"))
+        .mapInArrow(partial(_screen, ratio), entries.select(_ENTRY).schema)
     )
+    passed = store(screened.union(entries.where(is_hot).select(_ENTRY)))
+    return store(passed.join(sets.select(*_SET, "first"), _SET))
+
+
+def _screen(ratio: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of entries sorted by word and size, keep those for which a neighbour passes the filters.
+
+    Each looks outwards until it finds one or the length filter rules out the rest. A word that may
+    continue in another chunk keeps all its entries.
+    """
+
+    def bits_apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((one ^ other).view(np.uint64)).astype(np.int64)
+
+    while some := list(islice(batches, _BATCHES_PER_SCREEN)):
+        chunk = pa.concat_batches(some)
+        columns = {name: chunk[name].to_numpy() for name in _ENTRY}
+        word, size = columns["word"], columns["size"]
+        kept = (word == word[0]) | (word == word[-1])
+        for direction in (1, -1):
+            looking = others = np.flatnonzero(~kept)
+            while len(looking):
+                others = others + direction
+                short, long = (size[looking], size[others])[::direction]
+                near = short * ratio.denominator >= long * ratio.numerator
+                near &= word[looking] == word[others]
+                looking, others = looking[near], others[near]
+                a, b = ({k: v[rows] for k, v in columns.items()} for rows in (looking, others))
+                kept[looking] = found = _may_match(a, b, ratio, bits_apart)
+                looking, others = looking[~found], others[~found]
+        yield chunk.filter(kept)
 
 
 def _earlier_matches(
-    texts: DataFrame, sketches: DataFrame, sets: DataFrame, ratio: Fraction, store: Store
+    texts: DataFrame, suspects: DataFrame, ratio: Fraction, store: Store
 ) -> DataFrame:
     """The ``first`` place of each set that has a similar one before it, with such a ``match``."""
-    entries = (
-        sketches.select(*_SET, "prefix")
-        .distinct()
-        .select(*_SET, F.posexplode("prefix").alias("at", "word"))
-        .withColumn("word", F.hash("word"))
-    )
-    # A semi join stops at the first partner, and nearly all entries have none.
-    partnered = store(entries.alias("a").join(entries.alias("b"), _may_match(ratio), "left_semi"))
-    suspects = store(partnered.join(sets.drop("copies"), _SET))
     wording = store(_lines_at(texts, store(suspects.select("first.*").distinct())))
+    a, b = ({name: F.col(f"{side}.{name}") for name in _ENTRY} for side in "ab")
+    filters = _may_match(a, b, ratio, lambda one, other: F.bit_count(one.bitwiseXOR(other)))
 
     def verified(later: DataFrame, earlier: DataFrame, *conditions: Column) -> DataFrame:
-        hopeful = [_may_match(ratio), F.col("b.first") < F.col("a.first"), *conditions]
+        hopeful = [filters, F.col("b.first") < F.col("a.first"), *conditions]
         joined = later.alias("a").join(earlier.alias("b"), hopeful)
         pairs = joined.select("a.first", F.col("b.first").alias("match")).distinct()
         matches = _similar(pairs, wording, ratio).groupBy("first")
         return store(matches.agg(F.min("match").alias("match")))
 
     dealt = suspects.withColumn("hand", F.pmod(F.xxhash64("word", "digest"), _HANDS))
-    earliest = F.min(F.struct("first", "word", "at", *_SET)).alias("entry")
+    earliest = F.min(F.struct("first", *_ENTRY)).alias("entry")
     leaders = dealt.groupBy("word", "hand").agg(earliest).select("hand", "entry.*")
     quick = verified(dealt, leaders, F.col("a.hand") == F.col("b.hand"))
     return quick.union(verified(suspects.join(quick, "first", "left_anti"), suspects))
 
 
 def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    wanted = broadcast_if_few(places)
-    lines = _lines(join_documents(texts, wanted, "left_semi"))
-    place = F.struct(*_PLACE).alias("place")
+    wanted, place = broadcast_if_few(places), F.struct(*_PLACE).alias("place")
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = join_documents(texts, wanted, "left_semi").select("doc_id", "fingerprint", numbered)
     return lines.select(place, "line").join(wanted.select(place), "place", "left_semi").distinct()
 
 
 def _similar(pairs: DataFrame, wording: DataFrame, ratio: Fraction) -> DataFrame:
-    for end in ("first", "match"):
+    ends = ("first", "match")
+    for end in ends:
         pairs = join_lookup(pairs, wording.toDF(end, f"{end}_line"), [end], "inner")
-    one, other = (F.array_remove(_words(f"{end}_line"), "") for end in ("first", "match"))
+    one, other = (F.array_remove(F.split(f"{end}_line", f"[{SEPARATORS}]"), "") for end in ends)
     common = F.size(F.array_intersect(one, other)).cast("bigint")
     either = F.size(F.array_union(one, other)).cast("bigint")
     return pairs.where(common * ratio.denominator >= either * ratio.numerator)
 
 
 def _without_removed(docs: DataFrame) -> DataFrame:
-    removed = F.coalesce("removed", F.array()).alias("removed")
-    split = docs.select("doc_id", F.split("text", "\n").alias("lines"), removed)
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed.line_no")
-    text = F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n")
-    n_lines = F.coalesce(F.array_size("lines"), F.lit(0))
-    return split.select("doc_id", text.alias("text"), n_lines.alias("n_lines"), "removed")
+    lines = F.col("lines")
+    staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed.line_no")
+    rebuilt = F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
+    return docs.withColumn("lines", F.split("text", "\n")).select(
+        "doc_id",
+        F.coalesce(rebuilt, "text").alias("text"),
+        F.coalesce(F.array_size(lines), F.lit(0)).alias("n_lines"),
+        F.coalesce("removed", F.array()).alias("removed"),
+    )

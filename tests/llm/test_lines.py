@@ -7,10 +7,9 @@ from fractions import Fraction
 import pytest
 
 from orderlens.llm import lines
-from orderlens.llm.documents import identified
 from orderlens.llm.lines import drop_repeated_lines
 from tests.llm.corpora import ODD_ROWS, altered, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, executed_plan, recorded_plans
+from tests.support import assert_same_rows
 
 
 def word_set(line):
@@ -21,9 +20,16 @@ def similar(one, other, threshold):
     return bool(one) and len(one & other) >= Fraction(str(threshold)) * len(one | other)
 
 
-@pytest.mark.parametrize(("threshold", "cells", "broadcast"), [(0.8, 4096, 10**6), (0.5, 3, 0)])
-def test_just_the_lines_with_an_earlier_match_go(spark, monkeypatch, threshold, cells, broadcast):
+@pytest.mark.parametrize(
+    ("threshold", "cells", "broadcast", "hot"),
+    [(0.8, 10_000, 10**6, 10**6), (0.5, 3, 10**6, 10**6), (0.7, 4096, 0, 30)],
+    ids=["usual", "words hardly ordered", "hot words and no broadcast"],
+)
+def test_exactly_the_lines_with_an_earlier_match_go(
+    spark, monkeypatch, threshold, cells, broadcast, hot
+):
     monkeypatch.setattr("orderlens.llm.documents.BROADCAST_ROWS", broadcast)
+    monkeypatch.setattr(lines, "HOT_WORD_COUNT", hot)
     draw = random.Random(1)
     pool = [prose(n, draw.randrange(1, 12), vocabulary=14) for n in range(250)]
     pool += [altered(prose(n % 6, 60 * (n % 6 + 1)), n, n % 45) for n in range(150)]
@@ -62,14 +68,5 @@ def test_a_crowd_is_not_paired_up_and_odd_rows_stay_as_they_are(spark, monkeypat
     assert sum(pairs) < 10 * len(crowd)
 
 
-def test_the_word_counts_are_not_copied_to_every_line(spark):
-    some = lines._lines(identified(documents(spark, ["a b"])))
-    plan = executed_plan(lines._sketches(some, lines._word_counts(some, 16), 16, Fraction(1, 2)))
-    assert "lambdafunction" in plan
-    assert not re.search(r"subquery#\d+, \[id=#\d+\] AS counts", plan)
-
-
-def test_an_empty_table_stays_empty_and_no_step_runs_python(spark):
-    with recorded_plans(spark) as plans:
-        assert drop_repeated_lines(documents(spark, []), rarity_cells=16).isEmpty()
-    assert not [plan for plan in plans if re.search("EvalPython|InPandas|InArrow", plan)]
+def test_an_empty_table_stays_empty(spark):
+    assert drop_repeated_lines(documents(spark, []), rarity_cells=16).isEmpty()
