@@ -26,9 +26,13 @@ def identified(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), fingerprint(*columns), *texts)
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count narrow, stored rows, and have them broadcast if they are few enough."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def broadcast_if_few(rows: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Count narrow, stored rows, and have them broadcast if they are few enough.
+
+    A row that holds a list counts as ``weight`` rows.
+    """
+    count = rows.count() if weight is None else rows.agg(F.sum(weight)).first()[0] or 0
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
 def join_documents(rows: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from orderlens.llm.arrays import bounds_of, expand, opens_run, scramble, sorted_distinct
+from orderlens.llm.arrays import expand, opens_run, pack, scramble, sorted_distinct
 from orderlens.llm.texts import bounded_batches, byte_set, hash_words, split_words
 
 SEPARATORS = " \t\r"
@@ -21,7 +21,7 @@ _PAGE_CELLS = 4_096
 _PAGES = "page bigint, counts array<bigint>"
 _SKETCH = (
     "doc_id bigint, fingerprint bigint, line_no int, digest bigint, size bigint, "
-    "low_bits bigint, high_bits bigint, prefix array<bigint>"
+    "low_bits bigint, high_bits bigint, prefix binary"
 )
 
 
@@ -76,7 +76,6 @@ def _sketch(
         low_bits, high_bits = (np.bitwise_xor.reduceat(x << bit, starts) for x in (1 - high, high))
         lengths = sizes * (ratio.denominator - ratio.numerator) // ratio.denominator + 1
         owner, place = expand(lengths)
-        prefixes = ranks[starts[owner] + place].view(np.int64)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(doc),
@@ -86,7 +85,7 @@ def _sketch(
                 "size": sizes,
                 "low_bits": low_bits.view(np.int64),
                 "high_bits": high_bits.view(np.int64),
-                "prefix": pa.ListArray.from_arrays(bounds_of(lengths), prefixes),
+                "prefix": pack(ranks[starts[owner] + place], lengths),
             }
         )
 

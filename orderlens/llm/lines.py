@@ -10,29 +10,18 @@ One earlier match condemns a line, so a crowd of similar lines is not expanded i
 equal sets are joined once, and a line meets all its candidates only if the earliest ones fail.
 """
 
-from collections.abc import Callable, Iterator, Mapping
 from fractions import Fraction
-from functools import partial
-from itertools import islice
-from math import log2
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.documents import broadcast_if_few, identified, join_documents
-from orderlens.llm.line_sets import HASH_BITS, SEPARATORS, count_words, sketch_lines
+from orderlens.llm.line_filters import ENTRY, SET, hopeful_entries, may_match
+from orderlens.llm.line_sets import SEPARATORS, count_words, sketch_lines
 from orderlens.operators.joins import join_lookup
 from orderlens.sources.scratch import Store, stash, workspace
 
-# The entries of a word that occurs more often are never brought together in one task.
-HOT_WORD_COUNT = 1 << 22
-
-_SET = ["digest", "size", "low_bits", "high_bits"]
-_ENTRY = ["word", "at", *_SET]
 _PLACE = ["doc_id", "fingerprint", "line_no"]
-_BATCHES_PER_SCREEN = 50
 # The lines that share a word are dealt into this many hands, each led by its earliest line, so that
 # one odd line at the head of a crowd does not fail them all.
 _HANDS = 4
@@ -61,12 +50,15 @@ def drop_repeated_lines(
     with workspace(docs.sparkSession) as store:
         sketches = store(sketch_lines(texts, count_words(texts, rarity_cells), ratio))
         first = F.min(F.struct(*_PLACE)).alias("first")
-        grouped = sketches.groupBy(*_SET, "prefix")
-        sets = store(grouped.agg(first, F.count("*").alias("copies")))
-        similar = _earlier_matches(texts, _suspects(sets, ratio, store), ratio, store)
-
-        copied = sets.where(F.col("copies") > 1).select(*_SET, "first")
-        copies = join_lookup(sketches, copied, _SET, "inner").select(F.struct(*_PLACE), "first")
+        sets = sketches.groupBy(SET).agg(first, F.count("*").alias("copies"))
+        hopeful = store(hopeful_entries(sketches, ratio))
+        marks = store(hopeful.select(*SET, F.lit(True).alias("hopeful")).distinct())
+        sets = store(sets.join(marks, SET, "left").where("hopeful OR copies > 1"))
+        suspects = store(hopeful.join(sets.where("hopeful").select(*SET, "first"), SET))
+        similar = _earlier_matches(texts, suspects, ratio, store)
+
+        copied = broadcast_if_few(sets.where(F.col("copies") > 1).select(*SET, "first"))
+        copies = join_lookup(sketches, copied, SET, "inner").select(F.struct(*_PLACE), "first")
         condemned = copies.union(similar).toDF("line", "match").where("line > match")
         reason = F.struct(
             "line.line_no",
@@ -75,74 +67,17 @@ def drop_repeated_lines(
         )
         reasons = F.sort_array(F.collect_set(reason)).alias("removed")
         removals = stash(condemned.groupBy("line.doc_id", "line.fingerprint").agg(reasons))
+    removals = broadcast_if_few(removals, weight=F.size("removed"))
     return _without_removed(join_documents(texts, removals, "left"))
 
 
-def _may_match(a: Mapping, b: Mapping, ratio: Fraction, bits_apart: Callable):
-    """The filters, on columns or arrays, for the entries of the first word that two sets share."""
-    part, whole = ratio.numerator, ratio.denominator
-    both = a["size"] + b["size"]
-    differing = sum(bits_apart(a[half], b[half]) for half in ("low_bits", "high_bits"))
-    passes = (a["word"] == b["word"]) & (a["digest"] != b["digest"])
-    for one, other in ((a, b), (b, a)):
-        long_enough = one["size"] * whole >= other["size"] * part
-        enough_left = (one["size"] - one["at"]) * (whole + part) >= both * part
-        passes = passes & long_enough & enough_left
-    return passes & (differing * (whole + part) <= both * (whole - part))
-
-
-def _suspects(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
-    """The entries, one per set and word of its prefix, that may have a partner. Few do."""
-    entries = sets.select(*_SET, F.posexplode("prefix").alias("at", "rank"))
-    is_hot = F.shiftright("rank", HASH_BITS) > 2 * log2(HOT_WORD_COUNT)
-    entries = entries.withColumn("word", F.hash("rank"))
-    screened = (
-        entries.where(~is_hot)
-        .select(_ENTRY)
-        .repartition("word")
-        .sortWithinPartitions(F.shiftleft(F.col("word").cast("bigint"), 32) + F.col("size"))
-        .mapInArrow(partial(_screen, ratio), entries.select(_ENTRY).schema)
-    )
-    passed = store(screened.union(entries.where(is_hot).select(_ENTRY)))
-    return store(passed.join(sets.select(*_SET, "first"), _SET))
-
-
-def _screen(ratio: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of entries sorted by word and size, keep those for which a neighbour passes the filters.
-
-    Each looks outwards until it finds one or the length filter rules out the rest. A word that may
-    continue in another chunk keeps all its entries.
-    """
-
-    def bits_apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return np.bitwise_count((one ^ other).view(np.uint64)).astype(np.int64)
-
-    while some := list(islice(batches, _BATCHES_PER_SCREEN)):
-        chunk = pa.concat_batches(some)
-        columns = {name: chunk[name].to_numpy() for name in _ENTRY}
-        word, size = columns["word"], columns["size"]
-        kept = (word == word[0]) | (word == word[-1])
-        for direction in (1, -1):
-            looking = others = np.flatnonzero(~kept)
-            while len(looking):
-                others = others + direction
-                short, long = (size[looking], size[others])[::direction]
-                near = short * ratio.denominator >= long * ratio.numerator
-                near &= word[looking] == word[others]
-                looking, others = looking[near], others[near]
-                a, b = ({k: v[rows] for k, v in columns.items()} for rows in (looking, others))
-                kept[looking] = found = _may_match(a, b, ratio, bits_apart)
-                looking, others = looking[~found], others[~found]
-        yield chunk.filter(kept)
-
-
 def _earlier_matches(
     texts: DataFrame, suspects: DataFrame, ratio: Fraction, store: Store
 ) -> DataFrame:
     """The ``first`` place of each set that has a similar one before it, with such a ``match``."""
     wording = store(_lines_at(texts, store(suspects.select("first.*").distinct())))
-    a, b = ({name: F.col(f"{side}.{name}") for name in _ENTRY} for side in "ab")
-    filters = _may_match(a, b, ratio, lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+    a, b = ({name: F.col(f"{side}.{name}") for name in ENTRY} for side in "ab")
+    filters = may_match(a, b, ratio, lambda one, other: F.bit_count(one.bitwiseXOR(other)))
 
     def verified(later: DataFrame, earlier: DataFrame, *conditions: Column) -> DataFrame:
         hopeful = [filters, F.col("b.first") < F.col("a.first"), *conditions]
@@ -152,7 +87,7 @@ def _earlier_matches(
         return store(matches.agg(F.min("match").alias("match")))
 
     dealt = suspects.withColumn("hand", F.pmod(F.xxhash64("word", "digest"), _HANDS))
-    earliest = F.min(F.struct("first", *_ENTRY)).alias("entry")
+    earliest = F.min(F.struct("first", *ENTRY)).alias("entry")
     leaders = dealt.groupBy("word", "hand").agg(earliest).select("hand", "entry.*")
     quick = verified(dealt, leaders, F.col("a.hand") == F.col("b.hand"))
     return quick.union(verified(suspects.join(quick, "first", "left_anti"), suspects))
