@@ -4,7 +4,6 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -37,22 +36,6 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(weights)]))
 
 
-def pack(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Runs of these lengths as one binary value each, which Spark moves far faster than a list."""
-    offsets = bounds_of(lengths) * values.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
-    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
-
-
-def unpack(runs: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The values and lengths from which :func:`pack` made these runs."""
-    runs = runs.cast(pa.large_binary())
-    _, offsets, data = runs.buffers()
-    bounds = np.frombuffer(offsets, np.int64, runs.offset + len(runs) + 1)[runs.offset :]
-    values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
-    return values, np.diff(bounds) // values.itemsize
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one mix of unsigned 64-bit integers."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

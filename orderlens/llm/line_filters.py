@@ -1,133 +1,43 @@
 """The filters of the line join, and a first pass that finds the few entries worth joining.
 
 An entry is a set of words beside one ``word`` of its prefix, which stands ``at`` some place in it.
-Entries far outnumber lines, so they cross the network packed into bundles, one per bucket of words.
 """
 
-from collections.abc import Callable, Iterator, Mapping
 from fractions import Fraction
-from functools import partial
-from itertools import islice
-from math import log2
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.arrays import expand, opens_run, pack, scramble, unpack
-from orderlens.llm.line_sets import HASH_BITS
-
-# The entries of a word that occurs more often are never brought together in one task.
-HOT_WORD_COUNT = 1 << 22
-# There are enough buckets to give each about this many entries.
-BUCKET_ENTRIES = 1 << 17
-
 SET = ["digest", "size", "low_bits", "high_bits"]
 ENTRY = ["word", "at", *SET]
 
-_PACKED = np.dtype([*zip(ENTRY, ["<i4", "<i4", "<i8", "<i4", "<i8", "<i8"])])
-_BATCHES_PER_BUNDLE = 4
 
+def may_match(ratio: Fraction) -> Column:
+    """The filters, for the entries ``a`` and ``b`` of the first word that two sets share.
 
-def may_match(a: Mapping, b: Mapping, ratio: Fraction, bits_apart: Callable):
-    """The filters, on columns or arrays, for the entries of the first word that two sets share."""
+    The bitmap filter comes first, since it rules out the most.
+    """
+    a, b = ({name: F.col(f"{side}.{name}") for name in ENTRY} for side in "ab")
     part, whole = ratio.numerator, ratio.denominator
     both = a["size"] + b["size"]
-    differing = sum(bits_apart(a[half], b[half]) for half in ("low_bits", "high_bits"))
-    passes = (a["word"] == b["word"]) & (a["digest"] != b["digest"])
-    for one, other in ((a, b), (b, a)):
-        long_enough = one["size"] * whole >= other["size"] * part
-        enough_left = (one["size"] - one["at"]) * (whole + part) >= both * part
-        passes = passes & long_enough & enough_left
-    return passes & (differing * (whole + part) <= both * (whole - part))
-
-
-def hopeful_entries(sketches: DataFrame, ratio: Fraction) -> DataFrame:
-    """The distinct entries that pass the filters with some other one, and all those of hot words."""
-    entries = sketches.agg(F.sum(F.col("size") * float(1 - ratio) + 1)).first()[0] or 0
-    tasks = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * tasks, int(entries / BUCKET_ENTRIES))
-    bundle = partial(_bundle, buckets, 2 * log2(HOT_WORD_COUNT))
-
-    def screen(bundles: pa.Table) -> pa.Table:
-        found = _distinct(unpack(bundles["entries"].combine_chunks(), _PACKED)[0])
-        is_hot = bundles["bucket"][0].as_py() < 0
-        return pa.table(_columns(found if is_hot else _with_partner(found, ratio)))
-
+    low, high = (F.bit_count(a[half].bitwiseXOR(b[half])) for half in ("low_bits", "high_bits"))
+    words_left = F.least(a["size"] - a["at"], b["size"] - b["at"])
     return (
-        sketches.select(*SET, "prefix")
-        .mapInArrow(bundle, "bucket bigint, entries binary")
-        .groupBy("bucket")
-        .applyInArrow(screen, ", ".join(f"{name} bigint" for name in ENTRY))
-        .distinct()
+        (a["word"] == b["word"])
+        & ((low + high).cast("bigint") * (whole + part) <= both * (whole - part))
+        & (F.least(a["size"], b["size"]) * whole >= F.greatest(a["size"], b["size"]) * part)
+        & (words_left * (whole + part) >= both * part)
+        & (a["digest"] != b["digest"])
     )
 
 
-def _bundle(
-    buckets: int, hot_level: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Deal entries to the bucket of their word. Those of hot words go to any negative bucket."""
-    while some := list(islice(batches, _BATCHES_PER_BUNDLE)):
-        sets = pa.concat_batches(some).sort_by("digest")
-        sets = sets.filter(np.any([opens_run(sets[name].to_numpy()) for name in SET], axis=0))
-        ranks, lengths = unpack(sets["prefix"], np.uint64)
-        entries = np.empty(len(ranks), _PACKED)
-        entries["word"], entries["at"] = ranks.astype(np.int32), expand(lengths)[1]
-        for name in SET:
-            entries[name] = np.repeat(sets[name].to_numpy(), lengths)
-
-        bucket = (scramble(ranks) % buckets).view(np.int64)
-        hot = np.flatnonzero(ranks >> HASH_BITS > hot_level)
-        bucket[hot] = ~(scramble(hot.view(np.uint64) + ranks.sum()) % buckets).view(np.int64)
-        order = np.argsort(bucket)
-        starts = np.flatnonzero(opens_run(bucket[order]))
-        packed = pack(entries.take(order), np.diff(starts, append=len(order)))
-        yield pa.record_batch({"bucket": bucket[order[starts]], "entries": packed})
-
-
-def _columns(entries: np.ndarray) -> dict[str, np.ndarray]:
-    return {name: entries[name].astype(np.int64) for name in ENTRY}
-
-
-def _distinct(entries: np.ndarray) -> np.ndarray:
-    entries = entries.take(np.argsort(entries["digest"] + entries["at"]))
-    return entries.compress(np.any([opens_run(entries[name]) for name in ENTRY], axis=0))
-
-
-def _bits_apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((one ^ other).view(np.uint64)).astype(np.int64)
-
-
-def _with_partner(entries: np.ndarray, ratio: Fraction) -> np.ndarray:
-    """The entries that pass the filters with some other one.
+def hopeful_entries(sketches: DataFrame, ratio: Fraction) -> DataFrame:
+    """The entries of distinct sets that pass the filters with some other one.
 
-    Sorted by word and size, each looks ahead until it finds a partner or the length filter rules
-    out the rest, so a crowd costs linear work. Only those whom such a stop left unseen look back.
+    A semi join stops at the first partner, so a crowd of similar lines costs linear work, and
+    Spark can split the partition of a hot word.
     """
-    part, whole = ratio.numerator, ratio.denominator
-    keys = entries["word"].astype(np.int64) << 32 | entries["size"]
-    order = np.argsort(keys)
-    keys, entries = keys[order], entries.take(order)
-    size, low, high = (entries[name].astype(np.int64) for name in SET[1:])
-    longest = np.minimum(size * whole // part, (1 << 32) - 1)
-    last = np.searchsorted(keys, keys - size + longest, side="right") - 1
-    most_apart = (size + longest) * (whole - part) // (whole + part)
-    kept = np.zeros(len(entries), bool)
-
-    def look(looking: np.ndarray, ends: np.ndarray, step: int) -> None:
-        others = looking
-        while len(going_on := np.flatnonzero(others != ends[looking])):
-            looking, others = looking[going_on], others[going_on] + step
-            apart = sum(_bits_apart(half[looking], half[others]) for half in (low, high))
-            if len(close := np.flatnonzero(apart <= most_apart[looking])):
-                a, b = (_columns(entries.take(rows[close])) for rows in (looking, others))
-                found = close[may_match(a, b, ratio, _bits_apart)]
-                kept[looking[found]] = kept[others[found]] = True
-                others[found] = ends[looking[found]]
-
-    everyone = np.arange(len(entries))
-    look(everyone, last, 1)
-    first, kept_before = np.searchsorted(last, everyone), np.cumsum(kept) - kept
-    look(np.flatnonzero(~kept & (kept_before > kept_before[first])), first, -1)
-    return entries.compress(kept)
+    sets = sketches.select(*SET, "prefix").distinct()
+    entries = sets.select(*SET, F.posexplode("prefix").alias("at", "word"))
+    entries = entries.withColumn("word", F.hash("word"))
+    return entries.alias("a").join(entries.alias("b"), may_match(ratio), "left_semi")

@@ -1,102 +1,72 @@
 """The work that line removal does for every word: counting it, and ranking it within its line."""
 
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from orderlens.llm.arrays import expand, opens_run, pack, scramble, sorted_distinct
-from orderlens.llm.texts import bounded_batches, byte_set, hash_words, split_words
+PLACE = ["doc_id", "fingerprint", "line_no"]
 
-SEPARATORS = " \t\r"
 # A word's rank has twice the binary logarithm of its count above this many bits of its hash.
-HASH_BITS = 56
-
-_LETTERS = ~byte_set(f"{SEPARATORS}\n".encode())
-_PAGE_CELLS = 4_096
-_PAGES = "page bigint, counts array<bigint>"
-_SKETCH = (
-    "doc_id bigint, fingerprint bigint, line_no int, digest bigint, size bigint, "
-    "low_bits bigint, high_bits bigint, prefix binary"
-)
-
-
-def count_words(texts: DataFrame, cells: int) -> np.ndarray:
-    """How often words occur in all texts, as one byte on a logarithmic scale per cell of hashes."""
-    shape = -(-cells // _PAGE_CELLS), _PAGE_CELLS
-
-    def as_pages(counts: np.ndarray) -> pa.RecordBatch:
-        used = np.flatnonzero(counts.any(axis=1))
-        pages = pa.array(list(counts[used]), pa.list_(pa.int64()))
-        return pa.record_batch({"page": used, "counts": pages})
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape, np.int64)
-        for batch in bounded_batches(batches):
-            hashes = hash_words(split_words(batch["text"], _LETTERS).strings)
-            np.add.at(counts.ravel(), (hashes % cells).view(np.int64), 1)
-        yield as_pages(counts)
-
-    def added_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(shape, np.int64)
-        for batch in batches:
-            for page, more in zip(batch["page"].to_pylist(), batch["counts"]):
-                counts[page] += more.values.to_numpy()
-        return counts
-
-    by_page = texts.select("text").mapInArrow(count, _PAGES).repartition("page")
-    totals = by_page.mapInArrow(lambda batches: [as_pages(added_up(batches))], _PAGES).toArrow()
-    return (2 * np.log2(added_up(totals.to_batches()).ravel()[:cells] + 1)).astype(np.uint8)
-
-
-def sketch_lines(texts: DataFrame, word_counts: np.ndarray, ratio: Fraction) -> DataFrame:
+_HASH_BITS = 56
+
+
+def numbered_lines(texts: DataFrame) -> DataFrame:
+    """Each ``line`` that has a word, with its place."""
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = texts.select("doc_id", "fingerprint", numbered)
+    return lines.where(F.ltrim("line", F.lit(" \t\r")) != "")
+
+
+def words_of(line: str | Column) -> Column:
+    """What stands between a line's spaces, tabs and carriage returns."""
+    spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def count_words(texts: DataFrame, cells: int) -> DataFrame:
+    """One row, with how often words occur in all texts: a logarithmic byte per cell of hashes."""
+    words = F.explode(words_of(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word")
+    occurrences = texts.select(words).select(F.pmod(F.xxhash64("word"), cells).alias("cell"))
+    counts = occurrences.union(texts.sparkSession.range(cells)).groupBy("cell").count()
+    in_order = F.sort_array(F.collect_list(F.col("cell") * 128 + F.floor(2 * F.log2("count"))))
+    return counts.agg(F.transform(in_order, lambda x: (x % 128).cast("tinyint")).alias("counts"))
+
+
+def sketch_lines(
+    texts: DataFrame, word_counts: DataFrame, cells: int, ratio: Fraction
+) -> DataFrame:
     """Each line that has words, as its place, its set and the ``prefix`` of its rarest words.
 
     A set is given as a ``digest``, its ``size`` and a bitmap of 128 bits, of which each word flips
     one. The prefix is so long that a set with the similarity ``ratio`` must share a word of it.
     """
-    return texts.mapInArrow(partial(_sketch, word_counts, ratio), _SKETCH)
-
-
-def _sketch(
-    word_counts: np.ndarray, ratio: Fraction, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches):
-        lines = pc.split_pattern(batch["text"].fill_null(""), "\n")
-        line, ranks = _ranked_sets(lines.flatten(), word_counts)
-        starts = np.flatnonzero(opens_run(line))
-        sizes = np.diff(starts, append=len(line))
-        doc, line_no = (each[line[starts]] for each in expand(lines.value_lengths().to_numpy()))
-
-        bit, high = ranks & 63, ranks >> 6 & 1
-        low_bits, high_bits = (np.bitwise_xor.reduceat(x << bit, starts) for x in (1 - high, high))
-        lengths = sizes * (ratio.denominator - ratio.numerator) // ratio.denominator + 1
-        owner, place = expand(lengths)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(doc),
-                "fingerprint": batch["fingerprint"].take(doc),
-                "line_no": line_no.astype(np.int32),
-                "digest": np.add.reduceat(scramble(ranks), starts).view(np.int64),
-                "size": sizes,
-                "low_bits": low_bits.view(np.int64),
-                "high_bits": high_bits.view(np.int64),
-                "prefix": pack(ranks[starts[owner] + place], lengths),
-            }
-        )
 
-
-def _ranked_sets(lines: pa.Array, word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The line and the rank of each distinct word of each line, sorted by both."""
-    words = split_words(lines, _LETTERS)
-    hashes = hash_words(words.strings)
-    counts = word_counts[hashes % len(word_counts)].astype(np.uint64)
-    ranks = counts << HASH_BITS | hashes >> (64 - HASH_BITS)
-    ranks, numbers = np.unique(ranks, return_inverse=True)
-    line = np.repeat(np.arange(len(lines)), np.diff(words.bounds))
-    members = sorted_distinct(line << 32 | numbers)
-    return members >> 32, ranks[members & 0xFFFFFFFF]
+    def rank(word: Column) -> Column:
+        hashed = F.xxhash64(word)
+        # Named only here, the counts are read in place; a second use would copy them to every row.
+        count = F.col("counts")[F.pmod(hashed, cells)].cast("bigint")
+        tie_break = F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
+        # Numbers that cannot be null are sorted without boxing.
+        return F.coalesce(F.shiftleft(count, _HASH_BITS).bitwiseOR(tie_break), F.lit(0))
+
+    def flipped(by: str) -> Column:
+        return F.expr(f"aggregate(ranks, 0L, (bits, x) -> bits ^ shiftleft({by}, int(x & 63L)))")
+
+    ranks = F.array_distinct(F.sort_array(F.transform(words_of("line"), rank)))
+    spare = F.expr(f"size(ranks) * {ratio.denominator - ratio.numerator}L div {ratio.denominator}")
+    return (
+        numbered_lines(texts)
+        .withColumn("counts", word_counts.scalar())
+        .select(*PLACE, ranks.alias("ranks"))
+        .select(
+            *PLACE,
+            F.xxhash64("ranks").alias("digest"),
+            F.size("ranks").cast("bigint").alias("size"),
+            flipped(by="shiftright(x, 6) & 1L").alias("high_bits"),
+            flipped(by="1L").alias("both_halves"),
+            F.slice("ranks", 1, spare.cast("int") + 1).alias("prefix"),
+        )
+        .withColumn("low_bits", F.col("both_halves").bitwiseXOR(F.col("high_bits")))
+        .drop("both_halves")
+    )

@@ -8,6 +8,8 @@ match, and what passes them is verified on the words themselves.
 
 One earlier match condemns a line, so a crowd of similar lines is not expanded into all its pairs:
 equal sets are joined once, and a line meets all its candidates only if the earliest ones fail.
+
+Everything is built-in expressions, and only the lines that pass the filters are shuffled to verify.
 """
 
 from fractions import Fraction
@@ -17,18 +19,17 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.documents import broadcast_if_few, identified, join_documents
 from orderlens.llm.line_filters import ENTRY, SET, hopeful_entries, may_match
-from orderlens.llm.line_sets import SEPARATORS, count_words, sketch_lines
+from orderlens.llm.line_sets import PLACE, count_words, numbered_lines, sketch_lines, words_of
 from orderlens.operators.joins import join_lookup
 from orderlens.sources.scratch import Store, stash, workspace
 
-_PLACE = ["doc_id", "fingerprint", "line_no"]
 # The lines that share a word are dealt into this many hands, each led by its earliest line, so that
 # one odd line at the head of a crowd does not fail them all.
 _HANDS = 4
 
 
 def drop_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, rarity_cells: int = 1 << 21
+    docs: DataFrame, threshold: float = 0.8, rarity_cells: int = 1 << 20
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the remaining ``text``, ``n_lines`` and ``removed``.
 
@@ -48,8 +49,9 @@ def drop_repeated_lines(
         raise ValueError("threshold must be above 0 and at most 1")
     ratio, texts = Fraction(threshold).limit_denominator(10_000), identified(docs)
     with workspace(docs.sparkSession) as store:
-        sketches = store(sketch_lines(texts, count_words(texts, rarity_cells), ratio))
-        first = F.min(F.struct(*_PLACE)).alias("first")
+        word_counts = store(count_words(texts, rarity_cells))
+        sketches = store(sketch_lines(texts, word_counts, rarity_cells, ratio))
+        first = F.min(F.struct(*PLACE)).alias("first")
         sets = sketches.groupBy(SET).agg(first, F.count("*").alias("copies"))
         hopeful = store(hopeful_entries(sketches, ratio))
         marks = store(hopeful.select(*SET, F.lit(True).alias("hopeful")).distinct())
@@ -58,7 +60,7 @@ def drop_repeated_lines(
         similar = _earlier_matches(texts, suspects, ratio, store)
 
         copied = broadcast_if_few(sets.where(F.col("copies") > 1).select(*SET, "first"))
-        copies = join_lookup(sketches, copied, SET, "inner").select(F.struct(*_PLACE), "first")
+        copies = join_lookup(sketches, copied, SET, "inner").select(F.struct(*PLACE), "first")
         condemned = copies.union(similar).toDF("line", "match").where("line > match")
         reason = F.struct(
             "line.line_no",
@@ -76,11 +78,9 @@ def _earlier_matches(
 ) -> DataFrame:
     """The ``first`` place of each set that has a similar one before it, with such a ``match``."""
     wording = store(_lines_at(texts, store(suspects.select("first.*").distinct())))
-    a, b = ({name: F.col(f"{side}.{name}") for name in ENTRY} for side in "ab")
-    filters = may_match(a, b, ratio, lambda one, other: F.bit_count(one.bitwiseXOR(other)))
 
     def verified(later: DataFrame, earlier: DataFrame, *conditions: Column) -> DataFrame:
-        hopeful = [filters, F.col("b.first") < F.col("a.first"), *conditions]
+        hopeful = [may_match(ratio), F.col("b.first") < F.col("a.first"), *conditions]
         joined = later.alias("a").join(earlier.alias("b"), hopeful)
         pairs = joined.select("a.first", F.col("b.first").alias("match")).distinct()
         matches = _similar(pairs, wording, ratio).groupBy("first")
@@ -94,9 +94,8 @@ def _earlier_matches(
 
 
 def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    wanted, place = broadcast_if_few(places), F.struct(*_PLACE).alias("place")
-    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = join_documents(texts, wanted, "left_semi").select("doc_id", "fingerprint", numbered)
+    wanted, place = broadcast_if_few(places), F.struct(*PLACE).alias("place")
+    lines = numbered_lines(join_documents(texts, wanted, "left_semi"))
     return lines.select(place, "line").join(wanted.select(place), "place", "left_semi").distinct()
 
 
@@ -104,7 +103,7 @@ def _similar(pairs: DataFrame, wording: DataFrame, ratio: Fraction) -> DataFrame
     ends = ("first", "match")
     for end in ends:
         pairs = join_lookup(pairs, wording.toDF(end, f"{end}_line"), [end], "inner")
-    one, other = (F.array_remove(F.split(f"{end}_line", f"[{SEPARATORS}]"), "") for end in ends)
+    one, other = (words_of(f"{end}_line") for end in ends)
     common = F.size(F.array_intersect(one, other)).cast("bigint")
     either = F.size(F.array_union(one, other)).cast("bigint")
     return pairs.where(common * ratio.denominator >= either * ratio.numerator)

@@ -4,10 +4,9 @@ import random
 import re
 from fractions import Fraction
 
-import numpy as np
 import pytest
 
-from orderlens.llm import line_filters, lines
+from orderlens.llm import lines
 from orderlens.llm.lines import drop_repeated_lines
 from tests.llm.corpora import ODD_ROWS, altered, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -22,15 +21,14 @@ def similar(one, other, threshold):
 
 
 @pytest.mark.parametrize(
-    ("threshold", "cells", "broadcast", "hot"),
-    [(0.8, 10_000, 10**6, 10**6), (0.5, 3, 10**6, 10**6), (0.7, 4096, 0, 30)],
-    ids=["usual", "words hardly ordered", "hot words and no broadcast"],
+    ("threshold", "cells", "broadcast"),
+    [(0.8, 10_000, 10**6), (0.5, 3, 10**6), (0.7, 4096, 0)],
+    ids=["usual", "words hardly ordered", "no broadcast"],
 )
 def test_exactly_the_lines_with_an_earlier_match_go(
-    spark, monkeypatch, threshold, cells, broadcast, hot
+    spark, monkeypatch, threshold, cells, broadcast
 ):
     monkeypatch.setattr("orderlens.llm.documents.BROADCAST_ROWS", broadcast)
-    monkeypatch.setattr(line_filters, "HOT_WORD_COUNT", hot)
     draw = random.Random(1)
     pool = [prose(n, draw.randrange(1, 12), vocabulary=14) for n in range(250)]
     pool += [altered(prose(n % 6, 60 * (n % 6 + 1)), n, n % 45) for n in range(150)]
@@ -69,18 +67,5 @@ def test_a_crowd_is_not_paired_up_and_odd_rows_stay_as_they_are(spark, monkeypat
     assert sum(pairs) < 10 * len(crowd)
 
 
-@pytest.mark.parametrize("ratio", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
-def test_the_first_pass_keeps_exactly_the_entries_that_have_a_partner(ratio):
-    draw = np.random.default_rng(3)
-    entries = np.zeros(1_500, line_filters._PACKED)
-    entries["digest"] = np.arange(len(entries))
-    for name, low, high in [("word", -20, 20), ("at", 0, 4), ("size", 1, 40), ("low_bits", 0, 999)]:
-        entries[name] = draw.integers(low, high, len(entries))
-    a, b = line_filters._columns(entries[:, None]), line_filters._columns(entries)
-    partnered = line_filters.may_match(a, b, ratio, line_filters._bits_apart).any(axis=1)
-    kept = line_filters._with_partner(entries, ratio)
-    assert sorted(kept["digest"]) == list(np.flatnonzero(partnered))
-
-
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(documents(spark, []), rarity_cells=16).isEmpty()
