@@ -24,7 +24,8 @@ from orderlens.operators.joins import join_lookup
 from orderlens.sources.scratch import Store, stash, workspace
 
 # The lines that share a word are dealt into this many hands, each led by its earliest line, so that
-# one odd line at the head of a crowd does not fail them all.
+# one odd line at the head of a crowd does not fail them all. A line that fails its own leader tries
+# all leaders of a finer deal, since edits of one line may resemble it and not each other.
 _HANDS = 4
 
 
@@ -86,11 +87,17 @@ def _earlier_matches(
         matches = _similar(pairs, wording, ratio).groupBy("first")
         return store(matches.agg(F.min("match").alias("match")))
 
-    dealt = suspects.withColumn("hand", F.pmod(F.xxhash64("word", "digest"), _HANDS))
-    earliest = F.min(F.struct("first", *ENTRY)).alias("entry")
-    leaders = dealt.groupBy("word", "hand").agg(earliest).select("hand", "entry.*")
-    quick = verified(dealt, leaders, F.col("a.hand") == F.col("b.hand"))
-    return quick.union(verified(suspects.join(quick, "first", "left_anti"), suspects))
+    def dealt(hands: int) -> DataFrame:
+        return suspects.withColumn("hand", F.pmod(F.xxhash64("word", "digest"), hands))
+
+    def leaders(hands: int) -> DataFrame:
+        earliest = F.min(F.struct("first", *ENTRY)).alias("entry")
+        return dealt(hands).groupBy("word", "hand").agg(earliest).select("hand", "entry.*")
+
+    matched = verified(dealt(_HANDS), leaders(_HANDS), F.col("a.hand") == F.col("b.hand"))
+    for earlier in (leaders(_HANDS**2), suspects):
+        matched = matched.union(verified(suspects.join(matched, "first", "left_anti"), earlier))
+    return matched
 
 
 def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:

@@ -51,7 +51,18 @@ def test_exactly_the_lines_with_an_earlier_match_go(
             assert similar(word_set(text[line_no]), word_set(texts[match[0]][match[1]]), threshold)
 
 
-def test_a_crowd_is_not_paired_up_and_odd_rows_stay_as_they_are(spark, monkeypatch):
+def edits_of_a_short_line(count):
+    """A line, then edits that all resemble it, but each other only if the same word was changed."""
+    line = "a b c d e f g h i j"
+    return [line, *[line.replace("abcdefghij"[n % 10], f"x{n}") for n in range(count)]]
+
+
+@pytest.mark.parametrize(
+    "crowd",
+    [[altered(prose(9, 50), n, 1) for n in range(600)], edits_of_a_short_line(599)],
+    ids=["all alike", "only like the first"],
+)
+def test_a_crowd_is_not_paired_up_and_odd_rows_stay_as_they_are(spark, monkeypatch, crowd):
     verify, pairs = lines._similar, []
 
     def counting(candidates, *arguments):
@@ -59,7 +70,6 @@ def test_a_crowd_is_not_paired_up_and_odd_rows_stay_as_they_are(spark, monkeypat
         return verify(candidates, *arguments)
 
     monkeypatch.setattr(lines, "_similar", counting)
-    crowd = [altered(prose(9, 50), n, 1) for n in range(600)]
     docs = with_clashing_columns(documents(spark, crowd + ODD_ROWS))
     found = drop_repeated_lines(docs, rarity_cells=4096)
     expected = [(0, crowd[0]), *[(n, "") for n in range(1, 600)], *[row[:2] for row in ODD_ROWS]]
