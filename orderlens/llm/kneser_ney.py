@@ -1,20 +1,19 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) as a Spark table.
 
-An n-gram is stored as one number whose digits are its tokens, so its context is a quotient, its
-shorter form a remainder, and the empty n-gram 0. Since
+Every n-gram of the trusted texts is stored under a 64-bit hash of its tokens, with its ``count``
+and, as a context, the ``total`` count of what follows it and how much of that the discounts freed:
 
-    P(w | h) = own(h w) + backoff(h) * P(w | shorter h),
+    P(w | h) = (count(h w) - discount + freed(h) * P(w | shorter h)) / total(h).
 
-the logarithm of P(w | h) exceeds that of P(w | shorter h) by log backoff(h), which depends only on
-h, and by a term that depends only on h w and is 0 if that was never seen. The log-probability of a
-text is therefore a plain sum of one weight for each n-gram, of any order, that it contains.
+Below the empty context, the known tokens and a great many unseen words are all equally likely. A
+word never seen gets just one such share, so it is far less likely than any known word.
 
 Neither the counts nor the model are ever collected or broadcast. A block of documents asks once for
-each of its distinct n-grams, a shuffle join fetches their weights, and the block adds them up.
+each of its distinct n-grams, a shuffle join fetches their counts, and the block works out the rest.
 However frequent an n-gram is, it gives that join one row per block.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial, reduce
 from itertools import islice
 from typing import NamedTuple
@@ -22,93 +21,112 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.arrays import bounds_of, sorted_distinct
 from orderlens.llm.documents import identified
 from orderlens.llm.texts import bounded_batches
-from orderlens.llm.word_tokens import END, FIRST_WORD, frequent_words, tokenize
+from orderlens.llm.word_tokens import START, tokenize
 from orderlens.sources.scratch import releasing_shuffles, stash, workspace
 
-# A task sorts the n-grams of this many tokens at once, at 8 bytes each.
-BLOCK_TOKENS = 6_000_000
+# A task holds the counts of all n-grams of this many tokens at once, at 32 bytes an n-gram.
+BLOCK_TOKENS = 2_000_000
+# What the model leaves for words that it has not seen is divided as if there were this many.
+UNSEEN_WORDS = 2**24
 
-_DOCUMENT = "doc_id bigint, fingerprint bigint, lang string, n_words bigint"
+_DOCUMENT = "doc_id bigint, fingerprint bigint, lang string, digest bigint, n_words bigint"
+_FIGURES = ("count", "total", "freed")
 _CODEC = "zstd"
 _BATCHES_PER_BUNDLE = 100
 
+# The seed of Spark's xxhash64, and so the key of the empty n-gram, and the primes of that hash.
+_EMPTY = 42
+_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
 
-class Grams(NamedTuple):
-    """How a text becomes n-grams."""
 
-    vocabulary: list[str]
-    order: int
+class Smoothing(NamedTuple):
+    """The highest ``order``, the ``discounts`` of each order, and the number of known tokens."""
 
-    def base(self) -> int:
-        """One more than the highest token."""
-        return FIRST_WORD + len(self.vocabulary)
+    order: int
+    discounts: dict[int, list[float]]
+    known_tokens: int
 
-    def of_each_order(self, tokens: np.ndarray) -> Iterator[np.ndarray]:
-        """For each order from 1, the n-gram that ends at every token, as if a text came before."""
-        padded = np.concatenate([np.full(self.order - 1, END), tokens])
-        grams = np.zeros(len(tokens), np.int64)
-        for back in range(self.order):
-            grams = grams + padded[self.order - 1 - back :][: len(tokens)] * self.base() ** back
-            yield grams
+    def discount(self, order: int, counts: np.ndarray) -> np.ndarray:
+        """What is taken from each of these counts."""
+        return np.array([0, *self.discounts[order]])[np.minimum(counts, 3)]
 
 
 class Model(NamedTuple):
-    """The n-grams in use, and a stored table of each ``gram`` seen with its ``weight``."""
+    """The smoothing, and a stored table of each ``gram`` with ``count``, ``total`` and ``freed``.
 
-    grams: Grams
-    weights: DataFrame
+    The table also has the digest of every text that was learned, as a ``gram`` with count 1.
+    """
 
+    smoothing: Smoothing
+    counts: DataFrame
 
-def train(trusted: DataFrame, order: int = 3, vocabulary_size: int = 1_024) -> Model:
-    """Estimate the model from all n-grams of all ``trusted`` texts; null counts as empty.
 
-    Words outside the vocabulary are counted by their shape. A larger vocabulary knows more of the
-    language, and shuffles more, as fewer n-grams repeat. Without any text the model is uniform.
+def train(trusted: DataFrame, order: int = 3) -> Model:
+    """Estimate the model from all n-grams of all words of the ``trusted`` texts.
+
+    Copies of a text count once, and null counts as empty. Without any text the model is uniform.
     """
-    spark, texts = trusted.sparkSession, identified(trusted).select("text")
+    if order < 2:
+        raise ValueError("order must be at least 2")
+    spark, words = trusted.sparkSession, [f"word_{n}" for n in range(order)]
     with releasing_shuffles(spark), workspace(spark) as store:
-        grams = Grams(frequent_words(texts, vocabulary_size), order)
-        if order < 2 or grams.base() > 2**16 or grams.base() ** order >= 2**63:
-            raise ValueError("order must be at least 2, a token fit 16 bits and an n-gram 63")
-
-        partial_counts = texts.mapInArrow(partial(_count, grams), "gram bigint, count bigint")
-        counts = {order: store(partial_counts.groupBy("gram").agg(F.sum("count").alias("count")))}
-        for n in range(order, 1, -1):
+        texts = store(identified(trusted).select("text").fillna("").distinct())
+        layout = ", ".join(f"{name} bigint" for name in (*words, "count"))
+        partial_counts = texts.mapInArrow(partial(_count, words), layout)
+        counts = {order: store(partial_counts.groupBy(*words).agg(F.sum("count").alias("count")))}
+        for n in range(order - 1, 0, -1):
             # Below the highest order, an n-gram counts once for each token that it can follow.
-            counts[n - 1] = store(counts[n].groupBy(_shorter(grams, n).alias("gram")).count())
-        tagged = [table.withColumn("order", F.lit(n)) for n, table in counts.items()]
-        shares = store(_discounted(reduce(DataFrame.union, tagged), grams))
-        return Model(grams, stash(_weights(shares, grams)))
+            counts[n] = store(counts[n + 1].groupBy(*words[-n:]).count())
+        smoothing = _smoothing(counts)
+
+        def as_gram(rows: DataFrame, key: Column) -> DataFrame:
+            return rows.select(key, "count", F.lit(0), F.lit(0.0)).toDF("gram", *_FIGURES)
+
+        longest, *shorter = [as_gram(rows, _key(words[-n:])) for n, rows in counts.items()]
+        contexts = [_contexts(counts[n], words[-n:-1], smoothing.discounts[n]) for n in counts]
+        sums = [F.sum(name).alias(name) for name in _FIGURES]
+        both = reduce(DataFrame.union, shorter + contexts).groupBy("gram").agg(*sums)
+        learned = as_gram(texts.withColumn("count", F.lit(1)), _digest())
+        return Model(smoothing, stash(both.union(longest).union(learned)))
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint``, ``lang``, ``n_words`` and ``perplexity``.
+    """Each row's ``doc_id``, ``fingerprint``, ``lang``, ``digest``, ``n_words`` and ``perplexity``.
 
-    The perplexity is taken over all words and the end of the text. It is null for a text without
-    words, null included.
+    Equal texts have the same digest. The perplexity is taken over all words and the end of the
+    text. It is null for a text without words, null included. The model knows the texts that it
+    learned by heart, so each of these is scored without its own counts, as if it were new.
     """
-    grams, weights = model
+    smoothing, counts = model
 
     def ask(block: pa.Table) -> pa.Table:
-        return _distinct_grams(grams, block)
+        return _distinct_grams(smoothing.order, block)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(grams, block, answers)
+        return _score_block(smoothing, block, answers)
 
-    with workspace(docs.sparkSession) as store:
+    with releasing_shuffles(docs.sparkSession), workspace(docs.sparkSession) as store:
         layout = f"number int, documents array<struct<{_DOCUMENT}>>, tokens binary"
-        packed = identified(docs, "lang").mapInArrow(partial(_pack, grams), layout)
+        texts = identified(docs, "lang").withColumn("digest", _digest())
+        packed = texts.mapInArrow(partial(_pack, smoothing.order), layout)
         block = F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + F.col("number")
         batches = store(packed.select(block.alias("block"), "documents", "tokens"))
         asked = batches.groupBy("block").applyInArrow(ask, "block bigint, gram bigint")
-        bundle = "block bigint, grams array<bigint>, weights array<float>"
-        answers = store(asked.join(weights, "gram").mapInArrow(_bundle_by_block, bundle))
+        lists = [f"{name} array<{kind}>" for name, kind in counts.dtypes]
+        bundle = ", ".join(["block bigint", *lists])
+        answers = store(asked.join(counts, "gram").mapInArrow(_bundle_by_block, bundle))
         blocks = batches.groupBy("block").cogroup(answers.groupBy("block"))
         return stash(blocks.applyInArrow(score, f"{_DOCUMENT}, perplexity double"))
 
@@ -123,48 +141,53 @@ def discounts(grams_by_count: Mapping[int, int]) -> list[float]:
     return [0.5, 1.0, 1.5]
 
 
-def _shorter(grams: Grams, order: int) -> Column:
-    return F.col("gram") % grams.base() ** (order - 1)
+def _digest() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def _discounted(counts: DataFrame, grams: Grams) -> DataFrame:
-    """Each n-gram's ``own`` share of its context, and the ``backoff`` that the context has left."""
-    rare = counts.where(F.col("count") <= 4).groupBy("order", "count").agg(F.count("*")).collect()
-    by_order = [
-        discounts({count: number for order, count, number in rare if order == n})
-        for n in range(grams.order + 1)
-    ]
-    discount = F.lit(by_order)[F.col("order")][F.least("count", F.lit(3)).cast("int") - 1]
-    # A context has at most one row per token, so no window is longer than the vocabulary.
-    alike = Window.partitionBy("context")
-    total = F.sum("count").over(alike)
-    return counts.withColumn("context", F.expr(f"gram div {grams.base()}")).select(
-        "order",
-        "gram",
-        "context",
-        ((F.col("count") - discount) / total).alias("own"),
-        (F.sum(discount).over(alike) / total).alias("backoff"),
-    )
-
-
-def _weights(shares: DataFrame, grams: Grams) -> DataFrame:
-    inherited = F.col("backoff") * F.col("lower")
-    terms = [shares.groupBy("context").agg(F.log(F.max("backoff"))).toDF("gram", "term")]
-    level = shares.where(F.col("order") == 1).withColumn("lower", F.lit(1 / (grams.base() - END)))
-    for n in range(1, grams.order + 1):
-        terms.append(level.select("gram", F.log1p(F.col("own") / inherited)))
-        lower = level.select("gram", F.col("own") + inherited).toDF("shorter", "lower")
-        longer = shares.where(F.col("order") == n + 1)
-        level = longer.withColumn("shorter", _shorter(grams, n + 1)).join(lower, "shorter")
-    weight = F.sum("term").cast("float").alias("weight")
-    return reduce(DataFrame.union, terms).groupBy("gram").agg(weight)
-
-
-def _tokenized(grams: Grams, batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
+def _key(words: list[str]) -> Column:
+    return F.xxhash64(*words) if words else F.lit(_EMPTY).cast("bigint")
+
+
+def _keys(tokens: np.ndarray, order: int) -> list[np.ndarray]:
+    """For each order from 0, the :func:`_key` of the n-gram that ends at every token."""
+    p1, p2, p3, p4, p5 = map(np.uint64, _PRIMES)
+
+    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
+        return (values << bits) | (values >> (64 - bits))
+
+    mixed = rotated(tokens.view(np.uint64) * p2, 31) * p1
+    keys = [np.full(len(tokens), _EMPTY, np.uint64)]
+    for _ in range(order):
+        key = rotated((np.roll(keys[-1], 1) + p5 + 8) ^ mixed, 27) * p1 + p4
+        key = (key ^ (key >> 33)) * p2
+        key = (key ^ (key >> 29)) * p3
+        keys.append(key ^ (key >> 32))
+    return [key.view(np.int64) for key in keys]
+
+
+def _smoothing(counts: Mapping[int, DataFrame]) -> Smoothing:
+    classes = [rows.select(F.lit(n), F.least("count", F.lit(5))) for n, rows in counts.items()]
+    tagged = reduce(DataFrame.union, classes).toDF("order", "class")
+    sizes = tagged.groupBy("order", "class").count().collect()
+    by_order = {n: {count: size for order, count, size in sizes if order == n} for n in counts}
+    taken = {n: discounts(by_count) for n, by_count in by_order.items()}
+    return Smoothing(len(counts), taken, sum(by_order[1].values()))
+
+
+def _contexts(counts: DataFrame, context: list[str], taken: list[float]) -> DataFrame:
+    count = F.least("count", F.lit(3))
+    freed = sum(discount * F.count_if(count == k) for k, discount in enumerate(taken, 1))
+    sums = F.sum("count").alias("total"), freed.alias("freed")
+    contexts = counts.groupBy(_key(context).alias("gram")).agg(*sums)
+    return contexts.select("gram", F.lit(0).alias("count"), "total", "freed")
+
+
+def _tokenized(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """Blocks of batches, each batch as its other columns, its tokens and its numbers of words."""
     block, size = [], 0
     for batch in bounded_batches(batches):
-        tokens, n_words = tokenize(batch["text"], grams.vocabulary, grams.order - 1)
+        tokens, n_words = tokenize(batch["text"], order - 1)
         block.append((batch.drop_columns("text"), tokens, n_words))
         if (size := size + len(tokens)) >= BLOCK_TOKENS:
             yield block
@@ -173,14 +196,19 @@ def _tokenized(grams: Grams, batches: Iterable[pa.RecordBatch]) -> Iterator[list
         yield block
 
 
-def _count(grams: Grams, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _tokenized(grams, batches):
-        longest = [[*grams.of_each_order(tokens)][-1][tokens >= END] for _, tokens, _ in block]
-        yield pa.record_batch([*np.unique_counts(np.concatenate(longest))], ["gram", "count"])
+def _count(words: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    order = len(words)
+    for block in _tokenized(order, batches):
+        tokens = np.concatenate([tokens for _, tokens, _ in block])
+        ends = np.flatnonzero(tokens != START)
+        longest = _keys(tokens, order)[-1][ends]
+        _, firsts, counts = np.unique(longest, return_index=True, return_counts=True)
+        columns = [tokens[ends[firsts] - back] for back in reversed(range(order))]
+        yield pa.record_batch([*columns, counts], [*words, "count"])
 
 
-def _pack(grams: Grams, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, block in enumerate(_tokenized(grams, batches)):
+def _pack(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, block in enumerate(_tokenized(order, batches)):
         for others, tokens, n_words in block:
             documents = others.append_column("n_words", pa.array(n_words)).to_struct_array()
             yield pa.record_batch(
@@ -192,50 +220,96 @@ def _pack(grams: Grams, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
             )
 
 
-def _unpacked(grams: Grams, block: pa.Table) -> Iterator[tuple]:
-    """Each batch of a block as its documents, their tokens and the bounds of these."""
+def _unpacked(order: int, block: pa.Table) -> Iterator[tuple]:
+    """Each batch of a block as its documents and their tokens."""
     for documents, packed in zip(block["documents"], block["tokens"]):
         documents = pa.RecordBatch.from_struct_array(documents.values)
-        bounds = bounds_of(documents["n_words"].to_numpy() + grams.order)
-        tokens = pa.decompress(packed.as_buffer(), 2 * bounds[-1], _CODEC)
-        yield documents, np.frombuffer(tokens, np.uint16), bounds
+        bounds = bounds_of(documents["n_words"].to_numpy() + order)
+        tokens = pa.decompress(packed.as_buffer(), 8 * bounds[-1], _CODEC)
+        yield documents, np.frombuffer(tokens, np.int64)
 
 
-def _distinct_grams(grams: Grams, block: pa.Table) -> pa.Table:
+def _distinct_grams(order: int, block: pa.Table) -> pa.Table:
     found = [
         sorted_distinct(each)
-        for _, tokens, _ in _unpacked(grams, block)
-        for each in grams.of_each_order(tokens)
+        for documents, tokens in _unpacked(order, block)
+        for each in (documents["digest"].to_numpy(), *_keys(tokens, order))
     ]
-    distinct = sorted_distinct(np.concatenate([[0], *found]))
+    distinct = sorted_distinct(np.concatenate(found))
     return pa.table({"block": pa.repeat(block["block"][0], len(distinct)), "gram": distinct})
 
 
 def _bundle_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answers as arrays, in which they take half the space on their way back."""
+    """Answers as arrays, in which they take less space on their way back."""
+    names = ["gram", *_FIGURES]
     for some in iter(lambda: list(islice(batches, _BATCHES_PER_BUNDLE)), []):
         grouped = pa.Table.from_batches(some).group_by("block", use_threads=False)
-        bundles = grouped.aggregate([("gram", "list"), ("weight", "list")])
-        yield from bundles.rename_columns(["block", "grams", "weights"]).to_batches()
+        bundles = grouped.aggregate([(name, "list") for name in names])
+        yield from bundles.rename_columns(["block", *names]).to_batches()
 
 
-def _score_block(grams: Grams, block: pa.Table, answers: pa.Table) -> pa.Table:
-    known, weights = (pc.list_flatten(answers[name]).to_numpy() for name in ("grams", "weights"))
+def _score_block(smoothing: Smoothing, block: pa.Table, answers: pa.Table) -> pa.Table:
+    known, *figures = (pc.list_flatten(answers[name]).to_numpy() for name in ("gram", *_FIGURES))
     by_gram = np.argsort(known, kind="stable")
     known = np.append(known[by_gram], np.iinfo(np.int64).max)
-    weights = np.append(weights[by_gram].astype(float), 0.0)
+    figures = {name: np.append(values[by_gram], 0) for name, values in zip(_FIGURES, figures)}
 
-    def weigh(some: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(known, some)
-        return np.where(known[places] == some, weights[places], 0.0)
+    def look_up(grams: np.ndarray) -> dict[str, np.ndarray]:
+        distinct, inverse = np.unique(grams, return_inverse=True)
+        places = np.searchsorted(known, distinct)
+        places = np.where(known[places] == distinct, places, -1)
+        return {name: values[places][inverse] for name, values in figures.items()}
 
-    per_token = weigh(np.zeros(1, np.int64)) - np.log(grams.base() - END)
     scored = []
-    for documents, tokens, bounds in _unpacked(grams, block):
-        sums = np.append(0, np.cumsum(sum(map(weigh, grams.of_each_order(tokens)))))
-        # The n-grams that end at the last start mark are the contexts of the first word.
-        total = sums[bounds[1:]] - sums[bounds[:-1] + grams.order - 2]
+    for documents, tokens in _unpacked(smoothing.order, block):
         n_words = documents["n_words"].to_numpy()
-        perplexity = pa.array(np.exp(-per_token - total / (n_words + 1)), mask=n_words == 0)
+        text = np.repeat(np.arange(len(n_words)), n_words + 1)
+        learned = look_up(documents["digest"].to_numpy())["count"] > 0
+        probabilities = _probabilities(smoothing, look_up, tokens, text, learned[text])
+        total = np.bincount(text, np.log(probabilities))
+        perplexity = pa.array(np.exp(-total / (n_words + 1)), mask=n_words == 0)
         scored.append(documents.append_column("perplexity", perplexity))
     return pa.Table.from_batches(scored)
+
+
+def _probabilities(
+    smoothing: Smoothing,
+    look_up: Callable[[np.ndarray], dict[str, np.ndarray]],
+    tokens: np.ndarray,
+    text: np.ndarray,
+    learned: np.ndarray,
+) -> np.ndarray:
+    """The probability of each word and end mark, given its ``text`` and if that was ``learned``."""
+    ends, keys = np.flatnonzero(tokens != START), _keys(tokens, smoothing.order)
+    found = [look_up(each) for each in keys]
+    own_ends, own_text = ends[learned], text[learned]
+    counted = np.ones(len(own_ends))
+    probabilities, backoff = np.zeros(len(ends)), np.ones(len(ends))
+    for n in range(smoothing.order, 0, -1):
+        count = found[n]["count"][ends]
+        total, freed = (found[n - 1][name][ends - 1] for name in ("total", "freed"))
+
+        # Take out what a learned text added. Its number, added to a key, keeps it from the others.
+        gram, first = _groups(keys[n][own_ends] + own_text)
+        context, _ = _groups(keys[n - 1][own_ends - 1] + own_text)
+        left = count[learned] - np.bincount(gram, counted)[gram].astype(np.int64)
+        lost = smoothing.discount(n, count[learned]) - smoothing.discount(n, left)
+        count[learned] = left
+        total[learned] -= np.bincount(context, counted)[context].astype(np.int64)
+        freed[learned] -= np.bincount(context, first * lost)[context]
+        # An n-gram that only this text has is one token less for its shorter form to follow.
+        counted = first * (left == 0)
+
+        seen, total = total > 0, np.maximum(total, 1)
+        probabilities += backoff * (count - smoothing.discount(n, count)) / total
+        backoff *= np.where(seen, freed / total, 1)
+    return probabilities + backoff / (smoothing.known_tokens + UNSEEN_WORDS)
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each key's group of equal keys, and a 1 for one member of every group."""
+    distinct, groups = np.unique(keys, return_inverse=True)
+    members, chosen = np.zeros(len(distinct), np.int64), np.zeros(len(keys))
+    members[groups] = np.arange(len(keys))
+    chosen[members] = 1
+    return groups, chosen

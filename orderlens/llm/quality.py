@@ -14,6 +14,8 @@ from orderlens.sources.scratch import stash
 
 # Quantiles are read from a histogram with this many steps per factor of e.
 _STEPS = 1_000
+# A mean over few words is noisy, so a text of this many gets the upper leeway twice over.
+_FEW_WORDS = 9
 
 
 class Band(NamedTuple):
@@ -21,7 +23,8 @@ class Band(NamedTuple):
 
     Noise lies above the band. Raise ``low_quantile`` to reject very predictable text as well, such
     as short pages that are mostly boilerplate. The leeway lets a clean corpus pass whole; with a
-    leeway of 1, a fixed share of each language passes.
+    leeway of 1, a fixed share of each language passes. Short texts get more of it at the upper
+    end, since one rare word can decide their perplexity.
     """
 
     low_quantile: float = 0.0
@@ -57,8 +60,10 @@ def classify(docs: DataFrame, model: Model, band: Band = Band()) -> DataFrame:
         )
     )
     within = F.col("perplexity").between(F.col("lowest"), F.col("highest"))
-    bounded = join_lookup(scored, bounds, ["language"]).drop("language", "step")
-    return bounded.withColumn("accepted", within.eqNullSafe(True))
+    bounded = join_lookup(scored, bounds, ["language"]).drop("language", "step", "digest")
+    extra = F.pow(band.leeway, F.sqrt(_FEW_WORDS / F.greatest("n_words", F.lit(1))))
+    widened = bounded.withColumn("highest", F.col("highest") * extra)
+    return widened.withColumn("accepted", within.eqNullSafe(True))
 
 
 def drop_rejected(docs: DataFrame, model: Model, band: Band = Band()) -> DataFrame:

@@ -1,70 +1,28 @@
-"""The tokens that the language model sees: frequent words as themselves, the rest by their shape.
-
-Junk gives itself away by its function words, capitals, punctuation and repetition, not by which
-rare words it has. Shapes keep those signs, and spare good text on an unusual topic.
-"""
-
-from string import ascii_uppercase, digits, punctuation
+"""The tokens that the language model sees: every word, however rare, as its own 64-bit hash."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderlens.llm.documents import WORD_PATTERN
-from orderlens.llm.texts import NOT_WHITESPACE, Words, byte_set, places_in, split_words, utf8_bytes
+from orderlens.llm.texts import NOT_WHITESPACE, Words, hash_words, split_words
 
-# Bytes by kind, from ordinary to odd. Kind 0 is small letters and everything beyond ASCII.
-_KINDS = (ascii_uppercase, digits, ".?!", ",;:", punctuation + "".join(map(chr, range(32))))
-_KIND_OF = np.select([byte_set(kind.encode()) for kind in _KINDS], range(1, 6)).astype(np.uint8)
-# A shape is the kinds of a word's first, oddest inner and last byte, and its class of length.
-_LENGTH_LIMITS = (1, 3, 24)
-_SHAPE_AXES = (6, 6, 6, len(_LENGTH_LIMITS) + 1)
-_LONGEST_REPEAT = 6
-
-# Token numbers start at 1: the two marks, the repeats, the shapes and then the vocabulary.
+# The two marks and the repeats that follow them are small numbers, which no hash is likely to be.
 START, END = 1, 2
-_FIRST_SHAPE = END + _LONGEST_REPEAT + 1
-FIRST_WORD = _FIRST_SHAPE + int(np.prod(_SHAPE_AXES))
-
-
-def frequent_words(docs: DataFrame, size: int) -> list[str]:
-    """The ``size`` words of ordinary length that occur in most documents, and in at least two."""
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
-    counts = (
-        docs.select(F.explode(words).alias("word"))
-        .where(F.octet_length("word") <= _LENGTH_LIMITS[-1])
-        .groupBy("word")
-        .count()
-        .where(F.col("count") > 1)
-    )
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
+_LONGEST_REPEAT = 6
 
 
-def tokenize(texts: pa.Array, vocabulary: list[str], lead: int) -> tuple[np.ndarray, np.ndarray]:
+def tokenize(texts: pa.Array, lead: int) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts end to end, and how many words each text has.
 
     Every text gets ``lead`` start marks and one end mark. A word equal to the one before becomes
     a token that tells how often it has now been repeated.
     """
     words = split_words(texts, NOT_WHITESPACE)
-    known, repeats = places_in(words.strings, pa.array(vocabulary, pa.string())), _repeats(words)
-    tokens = np.where(known >= 0, FIRST_WORD + known, _FIRST_SHAPE + _shapes(words.strings))
-    tokens = np.where(repeats > 0, END + np.minimum(repeats, _LONGEST_REPEAT), tokens)
+    hashes, repeats = hash_words(words.strings).view(np.int64), _repeats(words)
+    tokens = np.where(repeats > 0, END + np.minimum(repeats, _LONGEST_REPEAT), hashes)
     places = np.stack([*[words.bounds[:-1]] * lead, words.bounds[1:]], axis=1).ravel()
     marks = np.tile([*[START] * lead, END], len(texts))
-    return np.insert(tokens, places, marks).astype(np.uint16), np.diff(words.bounds)
-
-
-def _shapes(words: pa.Array) -> np.ndarray:
-    data, bounds = utf8_bytes(words)
-    kinds, firsts, lasts = _KIND_OF.take(data), bounds[:-1], bounds[1:] - 1
-    first, last = kinds[firsts], kinds[lasts]
-    kinds[firsts] = kinds[lasts] = 0
-    length = sum(np.diff(bounds) > limit for limit in _LENGTH_LIMITS)
-    inner = np.maximum.reduceat(kinds, firsts)
-    return np.ravel_multi_index((first, inner, last, length), _SHAPE_AXES)
+    return np.insert(tokens, places, marks), np.diff(words.bounds)
 
 
 def _repeats(words: Words) -> np.ndarray:

@@ -3,12 +3,13 @@
 import random
 from collections import Counter, defaultdict
 from math import exp, log
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
 
 from orderlens.llm import kneser_ney, quality
-from orderlens.llm.word_tokens import END, FIRST_WORD, START, tokenize
+from orderlens.llm.word_tokens import END, START, tokenize
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 
@@ -24,27 +25,34 @@ def sentences(seed, count=12):
     return " ".join(f"The {noun()} {draw.choice(verbs)} a {noun()}." for _ in range(count))
 
 
+def gibberish(seed, letters=ascii_lowercase, count=60):
+    """Made-up words of random letters."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(letters, k=7)) for _ in range(count))
+
+
 class Textbook:
     """Interpolated modified Kneser-Ney, computed by its definition."""
 
-    def __init__(self, texts, grams):
-        self.grams = grams
+    def __init__(self, texts, highest):
+        self.order = highest
         counts = Counter(gram for text in texts for gram in self.longest(text))
         self.followers, self.discounts = defaultdict(dict), {}
-        for order in range(grams.order, 0, -1):
+        for order in range(highest, 0, -1):
             self.discounts[order] = [0, *kneser_ney.discounts(Counter(counts.values()))]
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
+        self.known = list(self.followers[()])
 
     def longest(self, text):
-        order = self.grams.order
-        tokens = tokenize(pa.array([text]), self.grams.vocabulary, order - 1)[0].tolist()
+        order = self.order
+        tokens = tokenize(pa.array([text]), order - 1)[0].tolist()
         return [tuple(tokens[n : n + order]) for n in range(len(tokens) - order + 1)]
 
     def probability(self, gram):
         if not gram:
-            return 1 / (self.grams.base() - END)
+            return 1 / (len(self.known) + kneser_ney.UNSEEN_WORDS)
         lower, followers = self.probability(gram[1:]), self.followers.get(gram[:-1])
         if not followers:
             return lower
@@ -62,7 +70,7 @@ TRUSTED = [sentences(seed) for seed in range(60)]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return kneser_ney.train(documents(spark, TRUSTED), vocabulary_size=60)
+    return kneser_ney.train(documents(spark, TRUSTED))
 
 
 def test_discounts_follow_the_counts_of_counts():
@@ -70,27 +78,51 @@ def test_discounts_follow_the_counts_of_counts():
     assert kneser_ney.discounts({1: 100, 3: 1}) == [0.5, 1.0, 1.5]
 
 
-def test_rare_words_keep_their_shape_and_repeats_are_counted():
-    tokens, n_words = tokenize(pa.array(["the cat dog Cat no no no", None, "no"]), ["the"], 1)
+def test_every_word_is_its_own_token_and_repeats_are_counted():
+    tokens, n_words = tokenize(pa.array(["the cat dog Cat no no no", None, "no"]), 1)
     start, the, cat, dog, capital, no, again, once_more, *rest = tokens.tolist()
-    assert (start, the, n_words.tolist()) == (START, FIRST_WORD, [7, 0, 1])
-    assert cat == dog == no and len({cat, capital, again, once_more}) == 4
+    assert (start, n_words.tolist()) == (START, [7, 0, 1])
+    assert len({START, END, the, cat, dog, capital, no, again, once_more}) == 9
     assert rest == [END, START, END, START, no, END]
 
 
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_perplexities_equal_the_textbook_model(spark, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "BLOCK_TOKENS", 1)
-    model = kneser_ney.train(documents(spark, TRUSTED).repartition(3), order, vocabulary_size=150)
-    textbook = Textbook(TRUSTED, model.grams)
+    model = kneser_ney.train(documents(spark, TRUSTED).repartition(3), order)
+    textbook = Textbook(TRUSTED, order)
     context = textbook.longest(TRUSTED[0])[3][:-1]
-    total = sum(textbook.probability((*context, token)) for token in range(END, model.grams.base()))
+    unseen = kneser_ney.UNSEEN_WORDS * textbook.probability((*context, "unseen"))
+    total = unseen + sum(textbook.probability((*context, token)) for token in textbook.known)
     assert total == pytest.approx(1)
 
-    texts = [TRUSTED[0], *map(sentences, range(100, 110)), "The", "$$$ a a a The ka"]
+    def held_out(text):
+        others = Textbook([each for each in TRUSTED if each != text], order)
+        others.discounts, others.known = textbook.discounts, textbook.known
+        return others.perplexity(text)
+
+    texts = [*TRUSTED[:5] * 2, *map(sentences, range(100, 110)), "The", "$$$ a a a The ka"]
     found = kneser_ney.perplexities(documents(spark, texts).repartition(2), model)
-    expected = dict(enumerate(map(textbook.perplexity, texts)))
-    assert dict(tuples(found, "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-5)
+    expected = dict(enumerate(map(held_out, texts)))
+    assert dict(tuples(found, "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-9)
+
+
+def test_even_the_rarest_trusted_words_are_told_from_unseen_ones(spark):
+    trusted = [gibberish(seed) for seed in range(1_200)]
+    words = trusted[-1].split()[1:]
+    texts = [" ".join(words), " ".join(reversed(words)), gibberish(5_000, count=len(words))]
+    model = kneser_ney.train(documents(spark, trusted))
+    found = kneser_ney.perplexities(documents(spark, texts), model).orderBy("doc_id")
+    in_order, backwards, unseen = (row.perplexity for row in found.collect())
+    assert 100 * in_order < 10 * backwards < unseen
+
+
+def test_gibberish_is_rejected(spark, model):
+    clean = [sentences(200 + n) for n in range(30)]
+    # Made up for the test: random letters, wrongly decoded text and spam.
+    junk = [gibberish(1), gibberish(2, "ÃÂ©¤¶¼"), "buy cheap pills online now " * 12]
+    kept = quality.drop_rejected(documents(spark, clean + junk), model)
+    assert_same_rows(kept.select("doc_id", "text"), list(enumerate(clean)))
 
 
 def test_junk_goes_and_each_language_is_judged_by_its_own_quantiles(spark, model):
