@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.arrays import bounds_of, sorted_distinct
 from orderlens.llm.documents import identified
 from orderlens.llm.texts import bounded_batches
-from orderlens.llm.word_tokens import START, tokenize
+from orderlens.llm.word_tokens import START, is_repeat, tokenize
 from orderlens.sources.scratch import releasing_shuffles, stash, workspace
 
 # A task holds the counts of all n-grams of this many tokens at once, at 32 bytes an n-gram.
@@ -103,11 +103,12 @@ def train(trusted: DataFrame, order: int = 3) -> Model:
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint``, ``lang``, ``digest``, ``n_words`` and ``perplexity``.
+    """Each row's ``doc_id``, ``fingerprint``, ``lang``, ``digest``, ``n_words`` and two measures.
 
-    Equal texts have the same digest. The perplexity is taken over all words and the end of the
+    Equal texts have the same digest. The ``perplexity`` is taken over all words and the end of the
     text. It is null for a text without words, null included. The model knows the texts that it
     learned by heart, so each of these is scored without its own counts, as if it were new.
+    ``repetition`` is the share of words that repeat the one before, or an n-gram of the same text.
     """
     smoothing, counts = model
 
@@ -128,7 +129,8 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
         bundle = ", ".join(["block bigint", *lists])
         answers = store(asked.join(counts, "gram").mapInArrow(_bundle_by_block, bundle))
         blocks = batches.groupBy("block").cogroup(answers.groupBy("block"))
-        return stash(blocks.applyInArrow(score, f"{_DOCUMENT}, perplexity double"))
+        measured = f"{_DOCUMENT}, perplexity double, repetition double"
+        return stash(blocks.applyInArrow(score, measured))
 
 
 def discounts(grams_by_count: Mapping[int, int]) -> list[float]:
@@ -265,22 +267,28 @@ def _score_block(smoothing: Smoothing, block: pa.Table, answers: pa.Table) -> pa
         n_words = documents["n_words"].to_numpy()
         text = np.repeat(np.arange(len(n_words)), n_words + 1)
         learned = look_up(documents["digest"].to_numpy())["count"] > 0
-        probabilities = _probabilities(smoothing, look_up, tokens, text, learned[text])
+        keys, ends = _keys(tokens, smoothing.order), np.flatnonzero(tokens != START)
+        probabilities = _probabilities(smoothing, look_up, keys, ends, text, learned[text])
         total = np.bincount(text, np.log(probabilities))
         perplexity = pa.array(np.exp(-total / (n_words + 1)), mask=n_words == 0)
-        scored.append(documents.append_column("perplexity", perplexity))
+        fresh = ~is_repeat(tokens[ends])
+        _, first = _groups(keys[-1][ends[fresh]] + text[fresh])
+        repeated = n_words + 1 - np.bincount(text[fresh], first)
+        repetition = pa.array(repeated / np.maximum(n_words, 1))
+        measured = documents.append_column("perplexity", perplexity)
+        scored.append(measured.append_column("repetition", repetition))
     return pa.Table.from_batches(scored)
 
 
 def _probabilities(
     smoothing: Smoothing,
     look_up: Callable[[np.ndarray], dict[str, np.ndarray]],
-    tokens: np.ndarray,
+    keys: list[np.ndarray],
+    ends: np.ndarray,
     text: np.ndarray,
     learned: np.ndarray,
 ) -> np.ndarray:
-    """The probability of each word and end mark, given its ``text`` and if that was ``learned``."""
-    ends, keys = np.flatnonzero(tokens != START), _keys(tokens, smoothing.order)
+    """The probability of each token at ``ends``, given its ``text`` and if that was learned."""
     found = [look_up(each) for each in keys]
     own_ends, own_text = ends[learned], text[learned]
     counted = np.ones(len(own_ends))

@@ -21,15 +21,19 @@ _FEW_WORDS = 9
 class Band(NamedTuple):
     """The perplexities that pass: two quantiles of a language's documents, each with some leeway.
 
-    Noise lies above the band. Raise ``low_quantile`` to reject very predictable text as well, such
-    as short pages that are mostly boilerplate. The leeway lets a clean corpus pass whole; with a
-    leeway of 1, a fixed share of each language passes. Short texts get more of it at the upper
-    end, since one rare word can decide their perplexity.
+    Noise lies above the band, and loops of familiar phrases below it. A near copy of a trusted
+    text is just as predictable as such a loop, so the lower bound holds only for texts with at
+    least this share of ``repetition``; 0 applies it to all. A repeat says nothing new, however
+    much it surprises the model, so the bound rises with their share, at most to the upper one.
+
+    The leeway lets a clean corpus pass whole; with a leeway of 1, the bounds are the quantiles.
+    Short texts get more of it at the upper end, since one rare word can decide their perplexity.
     """
 
-    low_quantile: float = 0.0
+    low_quantile: float = 0.25
     high_quantile: float = 0.6
     leeway: float = 5.0
+    repetition: float = 1 / 3
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -42,15 +46,16 @@ def classify(docs: DataFrame, model: Model, band: Band = Band()) -> DataFrame:
     """The rows of :func:`~orderlens.llm.kneser_ney.perplexities`, with the verdict ``accepted``.
 
     ``lowest`` and ``highest`` are the bounds that applied. They come from all documents with the
-    same ``lang``, null being a language of its own; repeated rows count each time. Equal
+    same ``lang``, null being a language of its own; copies of a text count once. Equal
     perplexities share their fate. A text without words, null included, is rejected.
     """
     scored = perplexities(docs, model).withColumns(
         {"language": F.struct("lang"), "step": F.floor(F.log("perplexity") * _STEPS)}
     )
     shares = {"low": Fraction(str(band.low_quantile)), "high": Fraction(str(band.high_quantile))}
+    texts = scored.select("language", "digest", "step").distinct()
     bounds = (
-        cumulative_histogram(scored, ["language"], "step", block_width=_STEPS // 10)
+        cumulative_histogram(texts, ["language"], "step", block_width=_STEPS // 10)
         .groupBy("language")
         .agg(*quantile_columns("step", shares))
         .select(
@@ -62,8 +67,11 @@ def classify(docs: DataFrame, model: Model, band: Band = Band()) -> DataFrame:
     within = F.col("perplexity").between(F.col("lowest"), F.col("highest"))
     bounded = join_lookup(scored, bounds, ["language"]).drop("language", "step", "digest")
     extra = F.pow(band.leeway, F.sqrt(_FEW_WORDS / F.greatest("n_words", F.lit(1))))
-    widened = bounded.withColumn("highest", F.col("highest") * extra)
-    return widened.withColumn("accepted", within.eqNullSafe(True))
+    highest = F.col("highest") * extra
+    raised = F.least(F.pow("lowest", 1 / (1 - F.col("repetition"))), highest)
+    lowest = F.when(F.col("repetition") >= band.repetition, raised).otherwise(0.0)
+    adjusted = bounded.withColumns({"lowest": lowest, "highest": highest})
+    return adjusted.drop("repetition").withColumn("accepted", within.eqNullSafe(True))
 
 
 def drop_rejected(docs: DataFrame, model: Model, band: Band = Band()) -> DataFrame:

@@ -25,6 +25,11 @@ def tokenize(texts: pa.Array, lead: int) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(tokens, places, marks), np.diff(words.bounds)
 
 
+def is_repeat(tokens: np.ndarray) -> np.ndarray:
+    """Which tokens stand for the word before them."""
+    return (tokens > END) & (tokens <= END + _LONGEST_REPEAT)
+
+
 def _repeats(words: Words) -> np.ndarray:
     same = np.zeros(len(words.strings) + 1, bool)
     same[1:-1] = pc.equal(words.strings[1:], words.strings[:-1]).to_numpy(zero_copy_only=False)

@@ -10,7 +10,7 @@ import pytest
 
 from orderlens.llm import kneser_ney, quality
 from orderlens.llm.word_tokens import END, START, tokenize
-from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, altered, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 
 
@@ -138,6 +138,40 @@ def test_junk_goes_and_each_language_is_judged_by_its_own_quantiles(spark, model
     assert_same_rows(kept.select("doc_id", "text", "lang"), clean + foreign)
 
 
+def test_the_lower_bound_rejects_a_loop_but_not_a_near_copy_of_trusted_text(spark):
+    # Made-up pages that share a footer, and junk that is nothing but that footer.
+    footer = "all rights are reserved by the owner "
+    clean = [f"{prose(seed, 200, vocabulary=500)} {footer}" for seed in range(60)]
+    model = kneser_ney.train(documents(spark, clean[:30]))
+    docs = documents(spark, [*clean, altered(clean[0], 1, 1), footer * 20])
+    for band, rejected in (quality.Band(), [(61,)]), (quality.Band(repetition=0), [(60,), (61,)]):
+        found = quality.classify(docs, model, band).where("NOT accepted")
+        assert_same_rows(found.select("doc_id"), rejected)
+        assert found.where("perplexity >= lowest").isEmpty()
+
+
+def test_a_loop_with_an_ordinary_perplexity_is_rejected(spark):
+    clean = [prose(seed, 200, vocabulary=500) for seed in range(60)]
+    model = kneser_ney.train(documents(spark, clean[:30]))
+    docs = documents(spark, [*clean, f"{prose(99, 10, vocabulary=500)} " * 20])
+    assert tuples(quality.classify(docs, model).where("NOT accepted"), "doc_id") == [(60,)]
+
+
+def test_a_text_that_holds_a_third_of_the_rows_moves_no_perplexity_and_no_bound(spark):
+    rows = [(n, prose(n, 200, vocabulary=500), "de" if n < 20 else "en") for n in range(99)]
+    rows.append((99, altered(rows[0][1], 1, 1), "de"))
+    copies = [(100 + n, *rows[-1][1:]) for n in range(50)]
+
+    def verdicts(rows):
+        docs = documents(spark, rows).repartition(3)
+        model = kneser_ney.train(docs.where("doc_id % 3 = 0"))
+        return tuples(quality.classify(docs, model).where("doc_id < 100"))
+
+    crowded = verdicts(rows + copies)
+    assert all(accepted for *_, accepted in crowded)
+    assert_same_rows(crowded, verdicts(rows))
+
+
 def test_without_leeway_a_fixed_share_passes(spark, model):
     docs = documents(spark, [sentences(300 + n) for n in range(20)])
     assert quality.classify(docs, model, quality.Band(0, 0.75, 1)).where("accepted").count() == 15
