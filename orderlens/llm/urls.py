@@ -1,9 +1,10 @@
 """Allow or block pages by their URL: first by a hand-written list, then by rules mined from labels.
 
 A mined rule is a combination of URL tokens that goes with being blocked. FP-growth proposes the
-combinations that are frequent among blocked URLs, and those with enough support and confidence over
-all labelled URLs are kept. Rules are matched through an inverted index, so a URL meets only the
-rules that are filed under one of its tokens. Everything runs in the JVM.
+combinations that are frequent among blocked URLs; those of long URLs are grown a token at a time.
+Those with enough support and confidence over all labelled URLs are kept. Rules are matched through
+an inverted index, so a URL meets only the rules that are filed under one of its tokens. Everything
+runs in the JVM.
 """
 
 from collections.abc import Sequence
@@ -66,8 +67,8 @@ def mine_rules(
     blocked ones. Its ``confidence`` is their share of the labelled URLs that have them all.
 
     Rows with a null are passed over and repeated rows count once. FP-growth lists every subset of a
-    frequent basket, so a URL proposes only its ``basket_tokens`` most telling tokens; support and
-    confidence are then counted on all tokens.
+    frequent basket, so the combinations of URLs with more than ``basket_tokens`` frequent tokens
+    are counted level by level instead. That choice affects only the work, never the rules.
     """
     distinct = labelled.select("url", "blocked").dropna().distinct()
     counts = F.count_if("blocked").alias("support"), F.count("*").alias("urls")
@@ -80,20 +81,33 @@ def mine_rules(
         entries = baskets.withColumn("token", F.explode("basket"))
         frequent = store(entries.groupBy("token").agg(*sums).where(F.col("support") >= needed))
 
-        telling = frequent.select("token", F.struct(-confidence, "token").alias("ranked"))
-        proposed = F.slice(F.sort_array(F.collect_list("ranked")), 1, basket_tokens)["token"]
-        uses = distinct.where("blocked").withColumn("token", F.explode(tokens_of("url")))
-        transactions = join_lookup(uses, telling, ["token"], "inner").groupBy("url")
-        miner = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(blocked, 1)))
-        itemsets = miner.fit(store(transactions.agg(proposed.alias("items")))).freqItemsets
+        def supported(itemsets: DataFrame) -> DataFrame:
+            filed = itemsets.select("tokens", F.explode("tokens").alias("token"))
+            rarest = F.min(F.struct("urls", "token"))["token"].alias("key")
+            keyed = store(join_lookup(filed, frequent, ["token"]).groupBy("tokens").agg(rarest))
+            measured = _matches(baskets, keyed).groupBy("tokens", "key").agg(*sums)
+            return measured.where(F.col("support") >= needed)
 
-        filed = itemsets.where(F.size("items") <= max_length).select(
-            F.sort_array("items").alias("tokens"), F.explode("items").alias("token")
-        )
-        rarest = F.min(F.struct("urls", "token"))["token"].alias("key")
-        candidates = store(filed.join(frequent, "token").groupBy("tokens").agg(rarest))
-        measured = _matches(baskets, candidates).groupBy("tokens", "key").agg(*sums)
-        rules = measured.where((F.col("support") >= needed) & (confidence >= min_confidence))
+        uses = distinct.where("blocked").withColumn("token", F.explode(tokens_of("url")))
+        by_url = join_lookup(uses, frequent.select("token"), ["token"], "inner").groupBy("url")
+        basket = F.sort_array(F.collect_list("token")).alias("basket")
+        transactions = store(by_url.agg(basket).drop("url"))
+        is_short = F.size("basket") <= basket_tokens
+        short, long = transactions.where(is_short), transactions.where(~is_short)
+
+        # A frequent combination is part of a long basket, or else frequent in the short ones alone.
+        share = min(1.0, (needed - 0.5) / max(short.count(), 1))
+        itemsets = FPGrowth(itemsCol="basket", minSupport=share).fit(short).freqItemsets
+        proposed = itemsets.select(F.sort_array("items").alias("tokens"))
+        found = supported(proposed.where(F.size("tokens") <= max_length))
+        if not long.isEmpty():
+            level = frequent.selectExpr("array(token) AS tokens", "token AS key", "support", "urls")
+            found = found.union(level)
+            for _ in range(1, max_length):
+                level = store(supported(_extended(long.distinct(), level)))
+                found = found.union(level)
+            found = found.distinct()
+        rules = found.where(confidence >= min_confidence)
         return stash(rules.select("tokens", "key", "support", confidence.alias("confidence")))
 
 
@@ -133,6 +147,13 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return probes.join(index, "key").where(F.size(F.array_except("tokens", "basket")) == 0)
 
 
+def _extended(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """The ``tokens`` of each itemset followed by each later token that shares a basket with it."""
+    beside = _matches(baskets, itemsets).select("tokens", F.explode("basket").alias("token"))
+    later = beside.where(F.col("token") > F.array_max("tokens"))
+    return later.select(F.array_append("tokens", F.col("token")).alias("tokens")).distinct()
+
+
 def _longest_listed(listed: Sequence[SiteRule]) -> Column:
     choices = [
         F.when(

@@ -49,6 +49,27 @@ def test_the_rules_are_all_combinations_with_enough_support_and_confidence(mined
     assert ("host:free", "path:pills") in [rule for rule, *_ in found]
 
 
+@pytest.mark.parametrize("short_urls", [0, 2])
+def test_tokens_that_tell_only_together_are_mined_from_long_urls(spark, short_urls):
+    filler = "/".join(letter * 2 for letter in "abcdefghijklmnopqrstuvwxyz")
+    paths = [""] * short_urls + [filler] * (4 - short_urls)
+    rows = [(f"https://free.example/pills/{path}/{n}", True) for n, path in enumerate(paths)]
+    for n in range(5):
+        rows += [(f"https://bets.example/{filler}/{n}", True), (f"https://casino.test/{n}", True)]
+        rows += [(f"https://free.example/{n}", False), (f"https://shop.example/pills/{n}", False)]
+    seen, blocked = Counter(), Counter()
+    for url, bad in rows:
+        subsets = [each for size in (1, 2, 3) for each in combinations(tokens(url), size)]
+        seen.update(subsets)
+        blocked.update(subsets * bad)
+    expected = [(r, n, n / seen[r]) for r, n in blocked.items() if n >= max(3, 0.9 * seen[r])]
+
+    rules = urls.mine_rules(frame(spark, LABELLED, rows))
+    assert_same_rows([(tuple(rule), *rest) for rule, *rest in tuples(rules.drop("key"))], expected)
+    page = frame(spark, PAGES, [(1, "https://free.example/pills")])
+    assert urls.judge(page, [], rules).first().verdict == "block"
+
+
 @pytest.mark.parametrize("broadcast", [0, 1_000])
 def test_the_index_finds_what_trying_every_rule_finds(spark, mined, monkeypatch, broadcast):
     monkeypatch.setattr(urls, "BROADCAST_RULES", broadcast)
