@@ -30,6 +30,24 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[opens_run(values)]
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signed 64-bit values in order, and where each stood. For hashes this beats ``np.argsort``.
+
+    The places ride in the low bits through a plain sort. A second sort, which is quick on what is
+    nearly in order, settles the few values that differ only in those bits.
+    """
+    low = (1 << len(hashes).bit_length()) - 1
+    places = hashes & ~low
+    places |= np.arange(len(hashes))
+    places.sort()
+    places &= low
+    hashes = hashes[places]
+    if (hashes[1:] >= hashes[:-1]).all():
+        return hashes, places
+    settled = np.argsort(hashes, kind="stable")
+    return hashes[settled], places[settled]
+
+
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into slices that exceed ``limit`` by less than their last element."""
     firsts = np.flatnonzero(opens_run(bounds_of(weights)[:-1] // limit))

@@ -8,47 +8,56 @@ and, as a context, the ``total`` count of what follows it and how much of that t
 Below the empty context, the known tokens and a great many unseen words are all equally likely. A
 word never seen gets just one such share, so it is far less likely than any known word.
 
-Neither the counts nor the model are ever collected or broadcast. A block of documents asks once for
-each of its distinct n-grams, a shuffle join fetches their counts, and the block works out the rest.
-However frequent an n-gram is, it gives that join one row per block.
+Neither the counts nor the model are ever collected or broadcast. They are divided by hash into
+shards, whose number grows with the trusted text. A block of documents asks each shard once for its
+distinct n-grams there, gets back their figures, and works out the rest. N-grams are shuffled in
+compressed parcels, and however frequent one is, its shard hears of it only once per block.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial, reduce
-from itertools import islice
+from itertools import groupby
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from orderlens.llm.arrays import bounds_of, sorted_distinct
+from orderlens.llm import parcels
+from orderlens.llm.arrays import bounds_of, opens_run, scramble, sort_hashes, sorted_distinct
 from orderlens.llm.documents import identified
 from orderlens.llm.texts import bounded_batches
 from orderlens.llm.word_tokens import START, is_repeat, tokenize
 from orderlens.sources.scratch import releasing_shuffles, stash, workspace
 
-# A task holds the counts of all n-grams of this many tokens at once, at 32 bytes an n-gram.
+# A task holds the counts of all n-grams of this many tokens at once, at 72 bytes a known one.
 BLOCK_TOKENS = 2_000_000
+# The model has a shard for every so many bytes of trusted text, and at least one for each core.
+SHARD_BYTES = 8 << 20
+# More text than this is scored in several turns, so that only one turn's questions lie on disk.
+# Each turn reads the whole model, so their number is bounded and they grow instead.
+TURN_BYTES = 48 << 20
+MOST_TURNS = 4
 # What the model leaves for words that it has not seen is divided as if there were this many.
 UNSEEN_WORDS = 2**24
 
 _DOCUMENT = "doc_id bigint, fingerprint bigint, lang string, digest bigint, n_words bigint"
-_FIGURES = ("count", "total", "freed")
 _CODEC = "zstd"
-_BATCHES_PER_BUNDLE = 100
 
-# The seed of Spark's xxhash64, and so the key of the empty n-gram, and the primes of that hash.
+# An entry is a key, its count, its total, and how many followers it has once, twice and more often.
+_ENTRY_WIDTH = 6
+_PARCEL = [("shard", pa.int32()), ("parcel", pa.list_(pa.binary()))]
+# Parcels of the kind "grams" hold tokens and counts, "sums" hold entries that are still to be added
+# up, and "model" finished ones. ``classes`` tells how many of those have each count up to 5.
+_COUNTED = pa.schema([*_PARCEL, ("kind", pa.string()), ("classes", pa.list_(pa.int64()))])
+_MESSAGE = pa.schema([*_PARCEL, ("block", pa.int64())])
+
+# The key of the empty n-gram, and the odd factor that sets a key apart from the token after it.
 _EMPTY = 42
-_PRIMES = (
-    0x9E3779B185EBCA87,
-    0xC2B2AE3D27D4EB4F,
-    0x165667B19E3779F9,
-    0x85EBCA77C2B2AE63,
-    0x27D4EB2F165667C5,
-)
+_FACTOR = 0x9E3779B185EBCA87
 
 
 class Smoothing(NamedTuple):
@@ -64,13 +73,14 @@ class Smoothing(NamedTuple):
 
 
 class Model(NamedTuple):
-    """The smoothing, and a stored table of each ``gram`` with ``count``, ``total`` and ``freed``.
+    """The smoothing, and a stored table with parcels of entries for each of the ``shards``.
 
-    The table also has the digest of every text that was learned, as a ``gram`` with count 1.
+    The digest of every text that was learned has an entry too, with count 1.
     """
 
     smoothing: Smoothing
     counts: DataFrame
+    shards: int
 
 
 def train(trusted: DataFrame, order: int = 3) -> Model:
@@ -80,26 +90,20 @@ def train(trusted: DataFrame, order: int = 3) -> Model:
     """
     if order < 2:
         raise ValueError("order must be at least 2")
-    spark, words = trusted.sparkSession, [f"word_{n}" for n in range(order)]
+    spark, layout = trusted.sparkSession, from_arrow_schema(_COUNTED)
+    texts = identified(trusted).select("text").fillna("")
+    shards = max(ceil(_text_bytes(texts) / SHARD_BYTES), spark.sparkContext.defaultParallelism)
+    distinct = texts.distinct().withColumn("digest", _digest())
+    pending = distinct.mapInArrow(partial(_count, order, shards), layout)
+    finished, levels = F.col("kind") == "model", {}
     with releasing_shuffles(spark), workspace(spark) as store:
-        texts = store(identified(trusted).select("text").fillna("").distinct())
-        layout = ", ".join(f"{name} bigint" for name in (*words, "count"))
-        partial_counts = texts.mapInArrow(partial(_count, words), layout)
-        counts = {order: store(partial_counts.groupBy(*words).agg(F.sum("count").alias("count")))}
-        for n in range(order - 1, 0, -1):
-            # Below the highest order, an n-gram counts once for each token that it can follow.
-            counts[n] = store(counts[n + 1].groupBy(*words[-n:]).count())
-        smoothing = _smoothing(counts)
-
-        def as_gram(rows: DataFrame, key: Column) -> DataFrame:
-            return rows.select(key, "count", F.lit(0), F.lit(0.0)).toDF("gram", *_FIGURES)
-
-        longest, *shorter = [as_gram(rows, _key(words[-n:])) for n, rows in counts.items()]
-        contexts = [_contexts(counts[n], words[-n:-1], smoothing.discounts[n]) for n in counts]
-        sums = [F.sum(name).alias(name) for name in _FIGURES]
-        both = reduce(DataFrame.union, shorter + contexts).groupBy("gram").agg(*sums)
-        learned = as_gram(texts.withColumn("count", F.lit(1)), _digest())
-        return Model(smoothing, stash(both.union(longest).union(learned)))
+        for n in range(order, 0, -1):
+            dealt = pending.repartitionById(shards, "shard")
+            merged = store(dealt.mapInArrow(partial(_merge, n, shards), layout))
+            levels[n], pending = merged.where(finished), merged.where(~finished)
+        # What is still pending is each shard's part of the sums of the empty context.
+        counts = reduce(DataFrame.union, levels.values(), pending).select("shard", "parcel")
+        return Model(_smoothing(levels), stash(counts), shards)
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
@@ -110,79 +114,120 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     learned by heart, so each of these is scored without its own counts, as if it were new.
     ``repetition`` is the share of words that repeat the one before, or an n-gram of the same text.
     """
-    smoothing, counts = model
+    texts = identified(docs, "lang").withColumn("digest", _digest())
+    turns = min(_text_bytes(texts) // TURN_BYTES + 1, MOST_TURNS)
+    turn = F.pmod("fingerprint", F.lit(turns))
+    return reduce(DataFrame.union, [_scored(texts.where(turn == n), model) for n in range(turns)])
+
+
+def discounts(grams_by_count: Mapping[int, int]) -> list[float]:
+    """What is taken from counts of 1, 2, and 3 or more; half of it where too few n-grams tell."""
+    n = [grams_by_count.get(count, 0) for count in range(5)]
+    if all(n[1:]):
+        estimates = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
+        if min(estimates) > 0:
+            return estimates
+    return [0.5, 1.0, 1.5]
+
+
+def _digest() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _scored(texts: DataFrame, model: Model) -> DataFrame:
+    smoothing, counts, shards = model
+    message = from_arrow_schema(_MESSAGE)
 
     def ask(block: pa.Table) -> pa.Table:
-        return _distinct_grams(smoothing.order, block)
+        grams = _distinct_grams(smoothing.order, block)
+        questions = parcels.by_shard(grams, [grams], shards)
+        return pa.Table.from_batches([_batch(_MESSAGE, questions, block=block["block"][0].as_py())])
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_block(smoothing, block, answers)
 
-    with releasing_shuffles(docs.sparkSession), workspace(docs.sparkSession) as store:
+    with releasing_shuffles(texts.sparkSession), workspace(texts.sparkSession) as store:
         layout = f"number int, documents array<struct<{_DOCUMENT}>>, tokens binary"
-        texts = identified(docs, "lang").withColumn("digest", _digest())
         packed = texts.mapInArrow(partial(_pack, smoothing.order), layout)
         block = F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + F.col("number")
         batches = store(packed.select(block.alias("block"), "documents", "tokens"))
-        asked = batches.groupBy("block").applyInArrow(ask, "block bigint, gram bigint")
-        lists = [f"{name} array<{kind}>" for name, kind in counts.dtypes]
-        bundle = ", ".join(["block bigint", *lists])
-        answers = store(asked.join(counts, "gram").mapInArrow(_bundle_by_block, bundle))
+        asked = batches.groupBy("block").applyInArrow(ask, message)
+        dealt = asked.unionByName(counts, allowMissingColumns=True).repartitionById(shards, "shard")
+        model_first = dealt.sortWithinPartitions(F.asc_nulls_first("block"))
+        answers = store(model_first.mapInArrow(_answer, message))
         blocks = batches.groupBy("block").cogroup(answers.groupBy("block"))
         measured = f"{_DOCUMENT}, perplexity double, repetition double"
         return stash(blocks.applyInArrow(score, measured))
 
 
-def discounts(grams_by_count: Mapping[int, int]) -> list[float]:
-    """What is taken from counts of 1, 2, and 3 or more; half of it where too few n-grams tell."""
-    n = [grams_by_count.get(count, 0) for count in range(5)]
-    if all(n[1:]):
-        estimates = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
-        if min(estimates) > 0:
-            return estimates
-    return [0.5, 1.0, 1.5]
-
-
-def _digest() -> Column:
-    return F.xxhash64(F.coalesce("text", F.lit("")))
+def _extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The keys of n-grams after one more token each."""
+    return scramble(keys.view(np.uint64) * _FACTOR + tokens.view(np.uint64)).view(np.int64)
 
 
-def _key(words: list[str]) -> Column:
-    return F.xxhash64(*words) if words else F.lit(_EMPTY).cast("bigint")
+def _key(words: parcels.Columns, size: int) -> np.ndarray:
+    """The keys of ``size`` n-grams, given as one column for each of their tokens."""
+    return reduce(_extended, words, np.full(size, _EMPTY, np.int64))
 
 
 def _keys(tokens: np.ndarray, order: int) -> list[np.ndarray]:
     """For each order from 0, the :func:`_key` of the n-gram that ends at every token."""
-    p1, p2, p3, p4, p5 = map(np.uint64, _PRIMES)
+    keys = [_key([], len(tokens))]
+    for _ in range(order):
+        keys.append(_extended(np.roll(keys[-1], 1), tokens))
+    return keys
 
-    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
-        return (values << bits) | (values >> (64 - bits))
 
-    mixed = rotated(tokens.view(np.uint64) * p2, 31) * p1
-    keys = [np.full(len(tokens), _EMPTY, np.uint64)]
-    for _ in range(order):
-        key = rotated((np.roll(keys[-1], 1) + p5 + 8) ^ mixed, 27) * p1 + p4
-        key = (key ^ (key >> 33)) * p2
-        key = (key ^ (key >> 29)) * p3
-        keys.append(key ^ (key >> 32))
-    return [key.view(np.int64) for key in keys]
-
-
-def _smoothing(counts: Mapping[int, DataFrame]) -> Smoothing:
-    classes = [rows.select(F.lit(n), F.least("count", F.lit(5))) for n, rows in counts.items()]
-    tagged = reduce(DataFrame.union, classes).toDF("order", "class")
-    sizes = tagged.groupBy("order", "class").count().collect()
-    by_order = {n: {count: size for order, count, size in sizes if order == n} for n in counts}
+def _smoothing(levels: Mapping[int, DataFrame]) -> Smoothing:
+    classes = [rows.select(F.lit(n), F.posexplode("classes")) for n, rows in levels.items()]
+    tagged = reduce(DataFrame.union, classes).toDF("order", "class", "grams")
+    sizes = tagged.groupBy("order", "class").sum("grams").collect()
+    by_order = {n: {count: size for order, count, size in sizes if order == n} for n in levels}
     taken = {n: discounts(by_count) for n, by_count in by_order.items()}
-    return Smoothing(len(counts), taken, sum(by_order[1].values()))
+    return Smoothing(len(levels), taken, sum(by_order[1].values()))
+
+
+def _batch(schema: pa.Schema, rows: Iterable[dict], **shared: object) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([row | shared for row in rows], schema)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch)))
 
 
-def _contexts(counts: DataFrame, context: list[str], taken: list[float]) -> DataFrame:
-    count = F.least("count", F.lit(3))
-    freed = sum(discount * F.count_if(count == k) for k, discount in enumerate(taken, 1))
-    sums = F.sum("count").alias("total"), freed.alias("freed")
-    contexts = counts.groupBy(_key(context).alias("gram")).agg(*sums)
-    return contexts.select("gram", F.lit(0).alias("count"), "total", "freed")
+def _summed(
+    keys: np.ndarray, figures: parcels.Columns, carried: parcels.Columns = ()
+) -> list[np.ndarray]:
+    """The distinct keys in order, what each has in the ``carried`` columns, and its sums."""
+    keys, by_key = sort_hashes(keys)
+    opens = opens_run(keys)
+    firsts, further = by_key[opens], np.flatnonzero(~opens)
+    groups, further = further - np.arange(1, len(further) + 1), by_key[further]
+    sums = [values[firsts].astype(np.int64, copy=False) for values in figures]
+    for summed, values in zip(sums, figures):
+        np.add.at(summed, groups, values[further].astype(np.int64, copy=False))
+    return [keys[opens], *(values[firsts] for values in carried), *sums]
+
+
+def _gram_parcels(words: parcels.Columns, shards: int) -> pa.RecordBatch:
+    """Count the n-grams that have these tokens, for the shards that they belong to."""
+    size = len(words[0])
+    keys, *columns = _summed(_key(words, size), [np.ones(size, bool)], words)
+    return _batch(_COUNTED, parcels.by_shard(keys, columns, shards), kind="grams")
+
+
+def _sum_parcels(keys: np.ndarray, figures: parcels.Columns, shards: int) -> pa.RecordBatch:
+    entries = _summed(keys, figures)
+    return _batch(_COUNTED, parcels.by_shard(entries[0], entries, shards), kind="sums")
+
+
+def _only_counted(counts: np.ndarray) -> list[np.ndarray]:
+    """The figures of entries that are no context."""
+    return [counts, *[np.zeros(len(counts), bool)] * (_ENTRY_WIDTH - 2)]
 
 
 def _tokenized(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -198,15 +243,33 @@ def _tokenized(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[list[t
         yield block
 
 
-def _count(words: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    order = len(words)
+def _count(order: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _tokenized(order, batches):
         tokens = np.concatenate([tokens for _, tokens, _ in block])
         ends = np.flatnonzero(tokens != START)
-        longest = _keys(tokens, order)[-1][ends]
-        _, firsts, counts = np.unique(longest, return_index=True, return_counts=True)
-        columns = [tokens[ends[firsts] - back] for back in reversed(range(order))]
-        yield pa.record_batch([*columns, counts], [*words, "count"])
+        yield _gram_parcels([tokens[ends - back] for back in reversed(range(order))], shards)
+        digests = np.concatenate([others["digest"].to_numpy() for others, _, _ in block])
+        yield _sum_parcels(digests, _only_counted(np.ones_like(digests)), shards)
+
+
+def _merge(order: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Finish a shard's entries of one order, and pass on what they add to the order below."""
+    received = {"grams": [], "sums": []}
+    for row in _rows(batches):
+        received[row["kind"]].append(row["parcel"])
+    *words, counts = parcels.concatenated(received.pop("grams"), order + 1)
+    keys, *words, counts = _summed(_key(words, len(counts)), [counts], words)
+    if order > 1:
+        # Below the highest order, an n-gram counts once for each token that it can follow.
+        yield _gram_parcels(words[1:], shards)
+    as_follower = [np.zeros(len(keys), bool), counts, counts == 1, counts == 2, counts > 2]
+    yield _sum_parcels(_key(words[:-1], len(keys)), as_follower, shards)
+
+    sums = parcels.concatenated(received.pop("sums"), _ENTRY_WIDTH)
+    keys, *figures = (np.append(own, sums.pop(0)) for own in (keys, *_only_counted(counts)))
+    entries = _summed(keys, figures)
+    finished = parcels.by_shard(entries[0], entries, shards)
+    yield _batch(_COUNTED, finished, kind="model", classes=np.bincount(np.minimum(counts, 5)))
 
 
 def _pack(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,42 +294,69 @@ def _unpacked(order: int, block: pa.Table) -> Iterator[tuple]:
         yield documents, np.frombuffer(tokens, np.int64)
 
 
-def _distinct_grams(order: int, block: pa.Table) -> pa.Table:
-    found = [
-        sorted_distinct(each)
-        for documents, tokens in _unpacked(order, block)
-        for each in (documents["digest"].to_numpy(), *_keys(tokens, order))
-    ]
-    distinct = sorted_distinct(np.concatenate(found))
-    return pa.table({"block": pa.repeat(block["block"][0], len(distinct)), "gram": distinct})
+def _distinct_grams(order: int, block: pa.Table) -> np.ndarray:
+    found = []
+    for documents, tokens in _unpacked(order, block):
+        empty, single, *longer = _keys(tokens, order)
+        found += [documents["digest"].to_numpy(), empty[:1], sorted_distinct(single), *longer]
+    return sorted_distinct(np.concatenate(found))
 
 
-def _bundle_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answers as arrays, in which they take less space on their way back."""
-    names = ["gram", *_FIGURES]
-    for some in iter(lambda: list(islice(batches, _BATCHES_PER_BUNDLE)), []):
-        grouped = pa.Table.from_batches(some).group_by("block", use_threads=False)
-        bundles = grouped.aggregate([(name, "list") for name in names])
-        yield from bundles.rename_columns(["block", *names]).to_batches()
+def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell each block which of its n-grams a shard has, and their figures.
 
+    The shard's own parcels have no block and come first. The questions then stream past.
+    """
+
+    def entries(stored: Iterable[dict]) -> list[np.ndarray]:
+        keys, *figures = parcels.concatenated((row["parcel"] for row in stored), _ENTRY_WIDTH)
+        return _summed(keys, figures)
+
+    known, *figures = entries([])
+    for block, rows in groupby(_rows(batches), lambda row: row["block"]):
+        if block is None:
+            known, *figures = entries(rows)
+            continue
+        for row in rows:
+            (asked,) = parcels.unpack(row["parcel"])
+            places = np.searchsorted(known, asked)
+            found = places < len(known)
+            found[found] = known[places[found]] == asked[found]
+            places = places[found]
+            parcel = parcels.pack([found, *(values[places] for values in figures)])
+            yield _batch(_MESSAGE, [row], parcel=parcel)
+
+
+def _answered(
+    smoothing: Smoothing, block: pa.Table, answers: pa.Table
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The block's known n-grams and their figures, with a last entry of zeros for all others."""
+    in_order = answers.sort_by("shard")["parcel"].to_pylist()
+    found, *figures = parcels.concatenated(in_order, _ENTRY_WIDTH)
+    known = _distinct_grams(smoothing.order, block)[found > 0]
+    return np.append(known, np.iinfo(np.int64).max), [np.append(values, 0) for values in figures]
 
-def _score_block(smoothing: Smoothing, block: pa.Table, answers: pa.Table) -> pa.Table:
-    known, *figures = (pc.list_flatten(answers[name]).to_numpy() for name in ("gram", *_FIGURES))
-    by_gram = np.argsort(known, kind="stable")
-    known = np.append(known[by_gram], np.iinfo(np.int64).max)
-    figures = {name: np.append(values[by_gram], 0) for name, values in zip(_FIGURES, figures)}
 
-    def look_up(grams: np.ndarray) -> dict[str, np.ndarray]:
-        distinct, inverse = np.unique(grams, return_inverse=True)
+def _score_block(smoothing: Smoothing, block: pa.Table, answers: pa.Table) -> pa.Table:
+    known, (counts, totals, *followers) = _answered(smoothing, block, answers)
+    freed = {
+        n - 1: sum(discount * times for discount, times in zip(taken, followers))
+        for n, taken in smoothing.discounts.items()
+    }
+
+    def look_up(order: int, grams: np.ndarray) -> dict[str, np.ndarray]:
+        distinct, inverse = _numbered(grams)
         places = np.searchsorted(known, distinct)
-        places = np.where(known[places] == distinct, places, -1)
-        return {name: values[places][inverse] for name, values in figures.items()}
+        places = np.where(known[places] == distinct, places, -1)[inverse]
+        if order not in freed:
+            return {"count": counts[places]}
+        return {"count": counts[places], "total": totals[places], "freed": freed[order][places]}
 
     scored = []
     for documents, tokens in _unpacked(smoothing.order, block):
         n_words = documents["n_words"].to_numpy()
         text = np.repeat(np.arange(len(n_words)), n_words + 1)
-        learned = look_up(documents["digest"].to_numpy())["count"] > 0
+        learned = look_up(smoothing.order, documents["digest"].to_numpy())["count"] > 0
         keys, ends = _keys(tokens, smoothing.order), np.flatnonzero(tokens != START)
         probabilities = _probabilities(smoothing, look_up, keys, ends, text, learned[text])
         total = np.bincount(text, np.log(probabilities))
@@ -282,14 +372,14 @@ def _score_block(smoothing: Smoothing, block: pa.Table, answers: pa.Table) -> pa
 
 def _probabilities(
     smoothing: Smoothing,
-    look_up: Callable[[np.ndarray], dict[str, np.ndarray]],
+    look_up: Callable[[int, np.ndarray], dict[str, np.ndarray]],
     keys: list[np.ndarray],
     ends: np.ndarray,
     text: np.ndarray,
     learned: np.ndarray,
 ) -> np.ndarray:
     """The probability of each token at ``ends``, given its ``text`` and if that was learned."""
-    found = [look_up(each) for each in keys]
+    found = [look_up(n, each) for n, each in enumerate(keys)]
     own_ends, own_text = ends[learned], text[learned]
     counted = np.ones(len(own_ends))
     probabilities, backoff = np.zeros(len(ends)), np.ones(len(ends))
@@ -314,9 +404,17 @@ def _probabilities(
     return probabilities + backoff / (smoothing.known_tokens + UNSEEN_WORDS)
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the place of each key among them."""
+    keys, by_key = sort_hashes(keys)
+    opens, places = opens_run(keys), np.empty(len(keys), np.int64)
+    places[by_key] = np.cumsum(opens) - 1
+    return keys[opens], places
+
+
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each key's group of equal keys, and a 1 for one member of every group."""
-    distinct, groups = np.unique(keys, return_inverse=True)
+    distinct, groups = _numbered(keys)
     members, chosen = np.zeros(len(distinct), np.int64), np.zeros(len(keys))
     members[groups] = np.arange(len(keys))
     chosen[members] = 1

@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 from math import exp, log
 from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderlens.llm import kneser_ney, quality
+from orderlens.llm import kneser_ney, parcels, quality
 from orderlens.llm.word_tokens import END, START, tokenize
 from tests.llm.corpora import ODD_ROWS, altered, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
@@ -107,6 +108,26 @@ def test_perplexities_equal_the_textbook_model(spark, monkeypatch, order):
     assert dict(tuples(found, "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-9)
 
 
+def test_the_model_is_stored_in_a_few_rows_per_shard(model):
+    assert model.counts.count() <= (model.smoothing.order + 1) * model.shards
+
+
+def test_more_shards_and_turns_change_no_perplexity(spark, model, monkeypatch):
+    docs = documents(spark, [*TRUSTED[:5] * 2, *map(sentences, range(100, 120)), "", None])
+    expected = kneser_ney.perplexities(docs, model)
+    monkeypatch.setattr(kneser_ney, "SHARD_BYTES", len("".join(TRUSTED)) // (model.shards + 3))
+    monkeypatch.setattr(kneser_ney, "TURN_BYTES", 1)
+    divided = kneser_ney.train(documents(spark, TRUSTED))
+    assert divided.shards > model.shards
+    assert_same_rows(kneser_ney.perplexities(docs, divided), expected)
+
+
+def test_parcels_keep_every_value():
+    columns = [[], [0], [-(2**63), 2**63 - 1], [5, -1, 5], [7, 300, 70_000], [2**40, 0, 9]]
+    packed = parcels.pack([np.array(values, np.int64) for values in columns])
+    assert [values.tolist() for values in parcels.unpack(packed)] == columns
+
+
 def test_even_the_rarest_trusted_words_are_told_from_unseen_ones(spark):
     trusted = [gibberish(seed) for seed in range(1_200)]
     words = trusted[-1].split()[1:]
