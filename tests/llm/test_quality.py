@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from orderlens.llm import kneser_ney, parcels, quality
+from orderlens.llm.arrays import sort_hashes
 from orderlens.llm.word_tokens import END, START, tokenize
 from tests.llm.corpora import ODD_ROWS, altered, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
@@ -204,3 +205,10 @@ def test_without_trusted_text_every_row_with_a_word_passes(spark):
     verdicts = quality.classify(docs, uniform).select("doc_id", "accepted")
     assert_same_rows(verdicts, [(row[0], bool((row[1] or "").split())) for row in ODD_ROWS])
     assert quality.drop_rejected(docs.limit(0), uniform).isEmpty()
+
+
+def test_hashes_that_differ_only_in_their_low_bits_are_sorted_too():
+    hashes = np.array([7, 2**63 - 1, 3, -(2**63), 7, -1, 0, 2**40 + 1, 2**40])
+    in_order, places = sort_hashes(hashes)
+    assert in_order.tolist() == sorted(hashes.tolist())
+    assert places.tolist() == np.argsort(hashes, kind="stable").tolist()
