@@ -50,7 +50,7 @@ class StoredTable:
             writer = rows.selectExpr(*declared, *split).write
             if rows_per_file:
                 writer = writer.option("maxRecordsPerFile", rows_per_file)
-            writer.parquet(draft.path, partitionBy=split)
+            writer.parquet(draft.path, partitionBy=split, compression="zstd")
             if split_by and not draft.names(f"{split_by}="):
                 self._scan([]).write.parquet(draft.path, mode="append")
             yield draft

@@ -2,7 +2,8 @@
 
 import json
 from bisect import bisect
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderlens.functions.text import ColumnOrName
+from orderlens.operators.repeats import repeat_filter, split_by_filter
 from orderlens.sources.tables import StoredTable
 from orderlens.sources.warehouse import Warehouse
 
@@ -44,9 +46,12 @@ def start_stream(
 class UpsertTable(StoredTable):
     """A table with one row per ``key``, of which a micro-batch rewrites only the files it touches.
 
-    Rows are stored in key order, so orders of about the same age share a file. Each batch's folder
+    Rows come in by key order, so orders of about the same age share a file. Each batch's folder
     holds the files that it wrote, and a note of all files that are current after it, with their
     first and last key. ``merge`` reduces any set of rows to one per key.
+
+    Only the keys that have several rows are merged. The other rows of a touched file are copied
+    without a shuffle.
     """
 
     def __init__(
@@ -72,16 +77,11 @@ class UpsertTable(StoredTable):
         files = self._files(batch_id - 1)
         with self.draft(rows.withColumn("sort_key", self.sort_key)) as arrived:
             arrivals = self.read_folder(arrived)
-            touched = self._holding(arrivals, files) | self._crumbs(files)
-            merged = self.merge(self._rows_of(touched).union(arrivals.drop("sort_key")))
-            ordered = merged.withColumn("sort_key", self.sort_key).orderBy("sort_key")
-            with self.draft(ordered, rows_per_file=self.rows_per_file) as draft:
-                written = self.read_folder(draft).groupBy("_metadata.file_name")
-                ranges = written.agg(F.min("sort_key"), F.max("sort_key"), F.count("*")).collect()
-                files = {name: span for name, span in files.items() if name not in touched}
-                files |= {f"{self._part(batch_id)}/{name}": span for name, *span in ranges}
-                draft.write_note(_FILES, json.dumps(files))
-                self._publish(self._part(batch_id), draft)
+            near = self._in_range(arrivals, files)
+            with self._repeats(arrivals.union(self._stored(near))) as repeats:
+                touched, rewritten = self._rewritten(arrivals, near, self._crumbs(files), repeats)
+                kept = {name: span for name, span in files.items() if name not in touched}
+                self._publish_beside(kept, rewritten, batch_id)
 
     def read(self) -> DataFrame:
         """The table's current rows, straight from its files."""
@@ -94,19 +94,51 @@ class UpsertTable(StoredTable):
         before, after = self._files(batch_id - 1).keys(), self._files(batch_id).keys()
         return self._rows_of(before - after), self._rows_of(after - before)
 
-    def _holding(self, arrivals: DataFrame, files: dict[str, list]) -> set[str]:
-        """The files that have a key of ``arrivals``, by their range and then that one column."""
+    def _in_range(self, arrivals: DataFrame, files: dict[str, list]) -> list[str]:
+        """The files whose range of keys overlaps that of ``arrivals``."""
         least, greatest = arrivals.agg(F.min("sort_key"), F.max("sort_key")).first()
-        in_range = [
-            f"{self.folder.path}/{name}"
+        return [
+            name
             for name, (first, last, _) in files.items()
             if least is not None and first <= greatest and least <= last
         ]
-        if not in_range:
-            return set()
-        name = F.substring_index("_metadata.file_path", "/", -2).alias("name")
-        hits = self._scan(in_range).select("sort_key", name).join(arrivals, "sort_key", "left_semi")
-        return {hit.name for hit in hits.select("name").distinct().collect()}
+
+    @contextmanager
+    def _repeats(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Lend a stored filter of the keys that several of these rows have."""
+        repeats = repeat_filter(rows, F.xxhash64("sort_key"))
+        table = StoredTable(self.spark, self.folder.path, repeats.schema)
+        with table.draft(repeats) as draft:
+            yield table.read_folder(draft)
+
+    def _rewritten(
+        self, arrivals: DataFrame, near: list[str], crumbs: set[str], repeats: DataFrame
+    ) -> tuple[set[str], DataFrame]:
+        """The files that a batch replaces, and the rows that it writes instead."""
+
+        def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+            return split_by_filter(rows, F.xxhash64("sort_key"), repeats)
+
+        touched = set(crumbs)
+        if near:
+            name = F.substring_index("_metadata.file_path", "/", -2).alias("name")
+            suspects, _ = split(self._stored(near).select("sort_key", name))
+            hits = suspects.join(split(arrivals)[0], "sort_key", "left_semi")
+            touched |= {hit.name for hit in hits.select("name").distinct().collect()}
+
+        rivals, _ = split(self._stored(touched).union(arrivals))
+        _, loose = split(self._stored(crumbs).union(arrivals))
+        _, copied = split(self._stored(touched - crumbs))
+        winners = self.merge(rivals.drop("sort_key")).withColumn("sort_key", self.sort_key)
+        return touched, loose.unionByName(winners).orderBy("sort_key").union(copied)
+
+    def _publish_beside(self, kept: dict[str, list], rows: DataFrame, batch_id: int) -> None:
+        with self.draft(rows, rows_per_file=self.rows_per_file) as draft:
+            written = self.read_folder(draft).groupBy("_metadata.file_name")
+            ranges = written.agg(F.min("sort_key"), F.max("sort_key"), F.count("*")).collect()
+            added = {f"{self._part(batch_id)}/{name}": span for name, *span in ranges}
+            draft.write_note(_FILES, json.dumps(kept | added))
+            self._publish(self._part(batch_id), draft)
 
     def _crumbs(self, files: dict[str, list]) -> set[str]:
         """The smallest files, up to half a file's rows in all, so that they do not pile up."""
@@ -119,8 +151,11 @@ class UpsertTable(StoredTable):
             return {}
         return json.loads(self.folder.child(self._part(batch_id)).read_note(_FILES))
 
+    def _stored(self, files: Collection[str]) -> DataFrame:
+        return self._scan([f"{self.folder.path}/{name}" for name in files])
+
     def _rows_of(self, files: Collection[str]) -> DataFrame:
-        return self._scan([f"{self.folder.path}/{name}" for name in files]).drop("sort_key")
+        return self._stored(files).drop("sort_key")
 
     @staticmethod
     def _part(batch_id: int) -> str:

@@ -164,3 +164,16 @@ def test_a_replay_comes_in_several_batches(spark, warehouse, awkward_dir, tmp_pa
     sizes = [progress.numInputRows for progress in stream.recentProgress]
     assert (len(sizes), sum(sizes)) == (4, staged.count())
     assert (path in stream.lastProgress.sources[0].description) == (files == 8)
+
+
+def test_an_upsert_merges_only_the_keys_that_have_several_rows(spark, warehouse):
+    def counting(rows):
+        merged.append(rows.count())
+        return add_up(rows)
+
+    merged, history = [], spark.range(200).selectExpr("string(id) AS key", "1L AS n")
+    table = UpsertTable(warehouse, "demo.sums", history.schema, "key", counting, rows_per_file=50)
+    table.upsert(history, 0)
+    table.upsert(history.where("int(key) % 20 = 0"), 1)
+    assert merged == [0, 20]
+    assert_same_rows(table.read(), [(str(n), 1 if n % 20 else 2) for n in range(200)])
