@@ -1,8 +1,8 @@
 """Sums and exact distinct counts for many grouping sets at once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,26 +20,35 @@ def aggregate_slices(
     The dimensions are meant to have few values, as a dashboard's filters do.
 
     ``cube`` with ``count_distinct`` would shuffle one copy of the rows per grouping set and
-    counted column. Here each id is shuffled with the distinct finest cells it occurs in, so the
-    volume is the same for 16 sets as for one and the hottest id has one row per cell at most. An
-    id with one cell adds up like a sum and is rolled up with its cell. Only the other ids are
-    spread over the grouping sets, and they are made distinct inside their partition.
+    counted column. Here each id is shuffled once, with the distinct finest cells it occurs in, so
+    the volume is the same for 16 sets as for one and the hottest id has every cell once at most.
+    An id with one cell adds up like a sum and is rolled up with its cell. Only the other ids are
+    spread over the grouping sets, one id and set at a time, so that no task holds what it spreads.
     """
     slice_key = ["rolled_up", *dimensions]
     every_set, mask = F.lit(list(masks)), F.col("rolled_up")
-    sightings = (
+    ids = (
         rows.select(*dimensions, F.posexplode(F.array(*counted)).alias("_column", "_id"))
         .where(F.isnotnull("_id"))
-        .distinct()
-        .withColumn("_hash", F.xxhash64("_column", "_id"))
-        .withColumn("_cells", F.count("*").over(Window.partitionBy("_hash")))
+        # The hash leads the sort, since ids tend to share their first bytes.
+        .groupBy(F.hash("_id"), "_column", "_id")
+        .agg(F.collect_set(F.struct(*dimensions)).alias("_cells"))
     )
+
+    def rolled_up(cell: Column) -> Column:
+        shown = _shown({name: cell[name] for name in dimensions})
+        return F.struct(*[shown[name].alias(name) for name in dimensions])
+
+    def is_first(cell: Column, place: Column) -> Column:
+        return ~cell.eqNullSafe(F.get("_cells", place - 1))
+
     # A null mask marks figures that are still to be rolled up.
-    own_sets = F.when(F.col("_cells") > 1, every_set).otherwise(F.array(F.lit(None)))
+    own_sets = F.when(F.size("_cells") > 1, every_set).otherwise(F.array(F.lit(None)))
+    coarser = F.sort_array(F.transform("_cells", rolled_up))
     figures = (
-        _spread(sightings, dimensions, own_sets)
-        .drop("_cells")
-        .distinct()
+        ids.withColumn("rolled_up", F.explode(own_sets))
+        .withColumn("_cells", F.when(mask.isNull(), F.col("_cells")).otherwise(coarser))
+        .select("rolled_up", "_column", F.inline(F.filter("_cells", is_first)))
         .groupBy(*slice_key)
         .agg(*[F.count_if(F.col("_column") == n).alias(name) for n, name in enumerate(counted)])
     )
@@ -62,10 +71,15 @@ def _bits(dimensions: Sequence[str]) -> dict[str, int]:
     return {name: 1 << place for place, name in enumerate(reversed(dimensions))}
 
 
+def _shown(values: Mapping[str, Column]) -> dict[str, Column]:
+    """The value of each dimension, or null where the mask in ``rolled_up`` rolls it up."""
+    return {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) != 0, None).otherwise(values[name])
+        for name, bit in _bits(list(values)).items()
+    }
+
+
 def _spread(cells: DataFrame, dimensions: Sequence[str], masks: Column) -> DataFrame:
     """One copy of each row per mask, with null in the dimensions that the mask rolls up."""
-    shown = {
-        name: F.when(F.col("rolled_up").bitwiseAND(bit) != 0, None).otherwise(F.col(name))
-        for name, bit in _bits(dimensions).items()
-    }
+    shown = _shown({name: F.col(name) for name in dimensions})
     return cells.withColumn("rolled_up", F.explode(masks)).withColumns(shown)

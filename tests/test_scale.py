@@ -212,3 +212,15 @@ def test_a_hot_key_is_split_where_its_rows_must_all_be_joined(spark, skewed, bui
         result = build(*skewed)
         assert "skew=true" in executed_plan(result)
         assert len(result.collect()) == expected
+
+
+def assert_ids_are_shuffled_once_and_not_held_per_set(report):
+    plan = executed_plan(report)
+    assert len(re.findall(r"Exchange hashpartitioning\(.*\b(?:_id|_hash)#", plan)) == 1
+    keys = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan)
+    assert [key for key in keys if "_id#" in key]
+    assert not [key for key in keys if "_id#" in key and "rolled_up#" in key]
+
+
+def test_the_slices_keep_no_table_of_ids_per_grouping_set(skewed):
+    assert_ids_are_shuffled_once_and_not_held_per_set(dashboard.sales_slices(skewed[1]))
