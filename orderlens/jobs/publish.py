@@ -86,8 +86,9 @@ def merge_orders(
         warehouse.save("quarantine.keyless_orders", cleaned.where(lacks_key()))
         keys = store(updates.key_counts(published))
         before, last_id = keys.agg(F.sum("count"), F.max("last_id")).fillna(0).first()
-        inserted, added = updates.new_orders(keys, cleaned, last_id + 1, created_at)
-        rows = updates.with_clean_values(published, keys, cleaned).unionByName(inserted)
+        shared = store(updates.shared_keys(keys, cleaned))
+        inserted, added = updates.new_orders(keys, cleaned, shared, last_id + 1, created_at)
+        rows = updates.with_clean_values(published, keys, cleaned, shared).unionByName(inserted)
         merged = warehouse.production.replace_flagged(rows, "merge_action", ids_are_unique, version)
     log.info("merged into %d published rows and inserted %d", before, added)
     published_id = F.when(F.col("merge_action") != "inserted", F.col("id")).alias("published_id")

@@ -19,6 +19,7 @@ from orderlens.operators.joins import (
 )
 from orderlens.operators.numbering import Numbered
 from orderlens.operators.ranking import best_per_key
+from orderlens.operators.repeats import repeat_filter, split_by_filter
 from orderlens.plans.cities import listed_zips
 from orderlens.plans.cleaning import as_production_rows, clean_columns
 from orderlens.schemas import (
@@ -97,24 +98,40 @@ def key_counts(orders: DataFrame) -> DataFrame:
     return keys.agg(F.count("*").alias("count"), F.max("id").alias("last_id"))
 
 
-def with_clean_values(orders: DataFrame, keys: DataFrame, cleaned: DataFrame) -> DataFrame:
+def shared_keys(keys: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """A filter of the keys on both sides of a merge, with which the other rows skip its joins."""
+    both = keys.select(*MATCH_KEY).union(_keyed(cleaned).select(*MATCH_KEY))
+    return repeat_filter(both, F.xxhash64(*MATCH_KEY))
+
+
+def with_clean_values(
+    orders: DataFrame, keys: DataFrame, cleaned: DataFrame, shared: DataFrame
+) -> DataFrame:
     """The first half of a merge: give each row the details of the clean row with its key.
 
-    ``keys`` are the :func:`key_counts` of ``orders``. Ids, keys and creation times stay.
-    ``merge_action`` is ``updated`` or ``kept``.
+    ``keys`` are the :func:`key_counts` of ``orders``, and ``shared`` the stored
+    :func:`shared_keys`. Ids, keys and creation times stay. ``merge_action`` is ``updated`` or
+    ``kept``.
     """
-    details = _keyed(cleaned).select(*MATCH_KEY, *DETAIL_COLUMNS)
+    candidates, kept = _split(orders, shared)
+    details = _keyed(_split(cleaned, shared)[0]).select(*MATCH_KEY, *DETAIL_COLUMNS)
     join = partial(join_salted, hot=hot_key_hashes(keys, F.xxhash64(*MATCH_KEY)))
-    return update_from(orders, details, match_key(), "matched", join=join).select(
+    joined = update_from(candidates, details, match_key(), "matched", join=join)
+    return joined.unionByName(kept.withColumn("matched", F.lit(False))).select(
         *orders.columns, F.when(F.col("matched"), "updated").otherwise("kept").alias("merge_action")
     )
 
 
 def new_orders(
-    keys: DataFrame, cleaned: DataFrame, first_id: int, created_at: datetime | None = None
+    keys: DataFrame,
+    cleaned: DataFrame,
+    shared: DataFrame,
+    first_id: int,
+    created_at: datetime | None = None,
 ) -> Numbered:
     """The second half of a merge: the keyed clean rows that the table lacks, with new ids."""
-    unmatched = _keyed(cleaned).join(keys, list(MATCH_KEY), "left_anti")
+    candidates, new = map(_keyed, _split(cleaned, shared))
+    unmatched = candidates.join(keys, list(MATCH_KEY), "left_anti").unionByName(new)
     rows, count = as_production_rows(unmatched, created_at, first_id)
     return Numbered(rows.withColumn("merge_action", F.lit("inserted")), count)
 
@@ -133,3 +150,7 @@ def narrowed(wide: DataFrame) -> DataFrame:
 
 def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumns(match_key()).where(filled(*MATCH_KEY))
+
+
+def _split(rows: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return split_by_filter(rows, F.xxhash64(*match_key().values()), shared)

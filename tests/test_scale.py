@@ -224,3 +224,16 @@ def assert_ids_are_shuffled_once_and_not_held_per_set(report):
 
 def test_the_slices_keep_no_table_of_ids_per_grouping_set(skewed):
     assert_ids_are_shuffled_once_and_not_held_per_set(dashboard.sales_slices(skewed[1]))
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(spark, shop_dir):
+    orders = read_table(spark, shop_dir, "published_orders")
+    keys = pin(updates.key_counts(orders))
+    chosen = keys.dropna().where("count = 1 AND last_id % 500 = 0").selectExpr("last_id AS id")
+    cleaned = pin(orders.join(chosen, "id"))
+    shared = pin(updates.shared_keys(keys, cleaned))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = updates.with_clean_values(orders, keys, cleaned, shared)
+        assert 10 * sum(map(sum, shuffles(merged))) < sum(*shuffles(orders.repartition("id")))
+    assert merged.count() == orders.count()
+    assert merged.where("merge_action = 'updated'").count() == cleaned.count() > 0
