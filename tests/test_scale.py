@@ -237,3 +237,7 @@ def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(spark, shop_dir):
         assert 10 * sum(map(sum, shuffles(merged))) < sum(*shuffles(orders.repartition("id")))
     assert merged.count() == orders.count()
     assert merged.where("merge_action = 'updated'").count() == cleaned.count() > 0
+
+
+def test_the_dashboard_keeps_no_table_of_ids_per_panel(skewed):
+    assert_ids_are_shuffled_once_and_not_held_per_set(dashboard.dashboard_figures(skewed[1]))
