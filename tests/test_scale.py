@@ -241,3 +241,12 @@ def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(spark, shop_dir):
 
 def test_the_dashboard_keeps_no_table_of_ids_per_panel(skewed):
     assert_ids_are_shuffled_once_and_not_held_per_set(dashboard.dashboard_figures(skewed[1]))
+
+
+def test_a_merge_gives_the_same_rows_when_its_key_filter_is_full(spark, shop_dir, monkeypatch):
+    def merged():
+        return all_queries()["merge_clean_orders"](spark, shop_dir).drop("id", "created_at")
+
+    expected = merged()
+    monkeypatch.setattr("orderlens.operators.repeats.FILTER_WORDS", 1)
+    assert_same_rows(merged(), expected)
