@@ -44,7 +44,8 @@ class LiveRevenue:
         if self.table.has(batch_id + 1):
             return
         month, amount = month_start(parse_date("order_date")), parse_money("total_price")
-        self.winners.upsert(batch.withColumns({"order_month": month, "amount": amount}), batch_id)
+        newest = latest_versions(batch).withColumns({"order_month": month, "amount": amount})
+        self.winners.upsert(newest, batch_id)
         entries = self.table.read(batch_id)
         for sign, rows in zip((-1, 1), self.winners.changes(batch_id)):
             entries = entries.union(rows.select("order_month", F.lit(sign), sign * F.col("amount")))

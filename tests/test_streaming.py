@@ -177,3 +177,17 @@ def test_an_upsert_merges_only_the_keys_that_have_several_rows(spark, warehouse)
     table.upsert(history.where("int(key) % 20 = 0"), 1)
     assert merged == [0, 20]
     assert_same_rows(table.read(), [(str(n), 1 if n % 20 else 2) for n in range(200)])
+
+
+def test_revenue_stores_only_the_newest_of_the_versions_in_a_batch(spark, warehouse, monkeypatch):
+    def counting(table, rows, batch_id):
+        arrived.append(rows.count())
+        upsert(table, rows, batch_id)
+
+    arrived, upsert = [], UpsertTable.upsert
+    monkeypatch.setattr(UpsertTable, "upsert", counting)
+    versions = [{"total_price": "1"}] * 9 + [{"total_price": "5", "loaded_at": TUESDAY}]
+    warehouse.staging.append("versions", staged_table(spark, *versions))
+    revenue = LiveRevenue(warehouse)
+    revenue.start(warehouse.staging.read_stream()).awaitTermination()
+    assert (arrived, tuples(revenue.read())) == ([1], [(None, 1, 5)])
