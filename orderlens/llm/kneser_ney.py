@@ -9,34 +9,40 @@ Below the empty context, the known tokens and a great many unseen words are all
 word never seen gets just one such share, so it is far less likely than any known word.
 
 Neither the counts nor the model are ever collected or broadcast. They are divided by hash into
-shards, whose number grows with the trusted text. A block of documents asks each shard once for its
-distinct n-grams there, gets back their figures, and works out the rest. N-grams are shuffled in
-compressed parcels, and however frequent one is, its shard hears of it only once per block.
+shards, whose number grows with the trusted text, and stay in the buckets they were written to. A
+block of documents asks each shard once for its distinct n-grams there, gets back their figures, and
+works out the rest. However frequent an n-gram is, its shard hears of it only once per block.
+
+Training is the same exchange, from the highest order down. A shard adds up what the blocks report,
+and tells one of them each n-gram's count. That block has the n-gram's tokens, so it can credit the
+shorter ones within it. Thus only keys and counts are shuffled to the shards, never words.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
-from itertools import groupby
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderlens.llm import parcels
-from orderlens.llm.arrays import bounds_of, opens_run, scramble, sort_hashes, sorted_distinct
+from orderlens.llm.arrays import bounds_of, opens_run, slices_by_weight, sort_hashes
 from orderlens.llm.documents import identified
-from orderlens.llm.texts import bounded_batches
-from orderlens.llm.word_tokens import START, is_repeat, tokenize
-from orderlens.sources.scratch import releasing_shuffles, stash, workspace
+from orderlens.llm.token_blocks import STRIDE, Block, stored_blocks
+from orderlens.llm.word_tokens import START, is_repeat
+from orderlens.sources.scratch import bucketed, releasing_shuffles, scratch_path, stash, workspace
 
-# A task holds the counts of all n-grams of this many tokens at once, at 72 bytes a known one.
+# A task holds the figures of all n-grams of this many tokens at once.
 BLOCK_TOKENS = 2_000_000
 # The model has a shard for every so many bytes of trusted text, and at least one for each core.
 SHARD_BYTES = 8 << 20
+# A shard answers for this much text in one task. A model too small for that is used in copies.
+ANSWERED_BYTES = 32 << 20
 # More text than this is scored in several turns, so that only one turn's questions lie on disk.
 # Each turn reads the whole model, so their number is bounded and they grow instead.
 TURN_BYTES = 48 << 20
@@ -45,37 +51,49 @@ MOST_TURNS = 4
 UNSEEN_WORDS = 2**24
 
 _DOCUMENT = "doc_id bigint, fingerprint bigint, lang string, digest bigint, n_words bigint"
-_CODEC = "zstd"
-
-# An entry is a key, its count, its total, and how many followers it has once, twice and more often.
-_ENTRY_WIDTH = 6
-_PARCEL = [("shard", pa.int32()), ("parcel", pa.list_(pa.binary()))]
-# Parcels of the kind "grams" hold tokens and counts, "sums" hold entries that are still to be added
-# up, and "model" finished ones. ``classes`` tells how many of those have each count up to 5.
-_COUNTED = pa.schema([*_PARCEL, ("kind", pa.string()), ("classes", pa.list_(pa.int64()))])
-_MESSAGE = pa.schema([*_PARCEL, ("block", pa.int64())])
-
-# The key of the empty n-gram, and the odd factor that sets a key apart from the token after it.
-_EMPTY = 42
-_FACTOR = 0x9E3779B185EBCA87
+# Spark allows no more buckets in a table.
+_MOST_BUCKETS = 100_000
+# So many sorted keys are looked up at a time, within the short stretch of a shard that they span.
+_SEARCHED = 2_048
+
+# Below the highest order, an n-gram's figures are its count, its total, and how many followers it
+# has once, twice and more often. Other keys have only a count.
+_FIGURES = 5
+_ADDRESS = [("shard", pa.int64()), ("order", pa.int64()), ("block", pa.int64())]
+_QUESTION = pa.schema([*_ADDRESS, ("keys", parcels.CUT)])
+_ANSWER = pa.schema([*_ADDRESS, ("figures", parcels.CUT)])
+_REPORT = pa.schema([*_QUESTION, ("figures", parcels.CUT)])
+# Either an answer, or a shard's entries, how many of them have each count up to 5, and their sum.
+_MERGED = pa.schema(
+    [
+        *_ANSWER,
+        ("parcel", pa.list_(pa.binary())),
+        ("classes", pa.list_(pa.int64())),
+        ("total", pa.int64()),
+    ]
+)
 
 
 class Smoothing(NamedTuple):
-    """The highest ``order``, the ``discounts`` of each order, and the number of known tokens."""
+    """The highest ``order``, the ``discounts`` of each order, and the number of known tokens.
+
+    ``empty`` has the figures of the empty context.
+    """
 
     order: int
     discounts: dict[int, list[float]]
     known_tokens: int
+    empty: list[int]
 
     def discount(self, order: int, counts: np.ndarray) -> np.ndarray:
         """What is taken from each of these counts."""
-        return np.array([0, *self.discounts[order]])[np.minimum(counts, 3)]
+        return np.array([0, *self.discounts[order]]).take(counts, mode="clip")
 
 
 class Model(NamedTuple):
-    """The smoothing, and a stored table with parcels of entries for each of the ``shards``.
+    """The smoothing, and a stored table with a parcel of entries for each order and shard.
 
-    The digest of every text that was learned has an entry too, with count 1.
+    The entries of order 0 are the digests of the texts that were learned.
     """
 
     smoothing: Smoothing
@@ -83,6 +101,15 @@ class Model(NamedTuple):
     shards: int
 
 
+class _Level(NamedTuple):
+    """The figures of a block's distinct n-grams of one order, and the place of each token's."""
+
+    places: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray | None = None
+    freed: np.ndarray | None = None
+
+
 def train(trusted: DataFrame, order: int = 3) -> Model:
     """Estimate the model from all n-grams of all words of the ``trusted`` texts.
 
@@ -90,20 +117,27 @@ def train(trusted: DataFrame, order: int = 3) -> Model:
     """
     if order < 2:
         raise ValueError("order must be at least 2")
-    spark, layout = trusted.sparkSession, from_arrow_schema(_COUNTED)
-    texts = identified(trusted).select("text").fillna("")
-    shards = max(ceil(_text_bytes(texts) / SHARD_BYTES), spark.sparkContext.defaultParallelism)
+    spark, texts = trusted.sparkSession, identified(trusted).select("text").fillna("")
+    size = _text_bytes(texts)
+    shards = max(ceil(size / SHARD_BYTES), spark.sparkContext.defaultParallelism)
+    buckets = min(shards, _MOST_BUCKETS)
     distinct = texts.distinct().withColumn("digest", _digest())
-    pending = distinct.mapInArrow(partial(_count, order, shards), layout)
-    finished, levels = F.col("kind") == "model", {}
-    with releasing_shuffles(spark), workspace(spark) as store:
+    with (
+        stored_blocks(distinct, order - 1, BLOCK_TOKENS, _block_buckets(spark, size)) as blocks,
+        bucketed(spark, scratch_path(spark, "model"), "shard", buckets) as append,
+    ):
+        reports = blocks.mapInArrow(partial(_count, order, shards), from_arrow_schema(_REPORT))
         for n in range(order, 0, -1):
-            dealt = pending.repartitionById(shards, "shard")
-            merged = store(dealt.mapInArrow(partial(_merge, n, shards), layout))
-            levels[n], pending = merged.where(finished), merged.where(~finished)
-        # What is still pending is each shard's part of the sums of the empty context.
-        counts = reduce(DataFrame.union, levels.values(), pending).select("shard", "parcel")
-        return Model(_smoothing(levels), stash(counts), shards)
+            # The middle orders have large reports, which lie on disk beside most of the model.
+            turns = 2 if 1 < n < order and size > TURN_BYTES else 1
+            for turn in range(turns):
+                dealt = reports.where(F.col("shard") % turns == turn).repartition(buckets, "shard")
+                summed = dealt.groupBy("shard").applyInArrow(_merge, from_arrow_schema(_MERGED))
+                merged = append(summed)
+            if n > 1:
+                reports = _credits(blocks, merged, n, shards)
+    entries = merged.where(F.isnull("block"))
+    return Model(_smoothing(entries, order), entries.select("shard", "order", "parcel"), shards)
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
@@ -115,9 +149,13 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     ``repetition`` is the share of words that repeat the one before, or an n-gram of the same text.
     """
     texts = identified(docs, "lang").withColumn("digest", _digest())
-    turns = min(_text_bytes(texts) // TURN_BYTES + 1, MOST_TURNS)
-    turn = F.pmod("fingerprint", F.lit(turns))
-    return reduce(DataFrame.union, [_scored(texts.where(turn == n), model) for n in range(turns)])
+    size = _text_bytes(texts)
+    turns = min(size // TURN_BYTES + 1, MOST_TURNS)
+    orders = [*range(model.smoothing.order, -1, -1)]
+    # To spare the disk further, the numerous longer n-grams are asked for one order at a time.
+    asked = [orders] if turns == 1 else [*([n] for n in orders[:-2]), orders[-2:]]
+    parts = [texts.where(F.pmod("fingerprint", F.lit(turns)) == n) for n in range(turns)]
+    return reduce(DataFrame.union, [_scored(part, size // turns, model, asked) for part in parts])
 
 
 def discounts(grams_by_count: Mapping[int, int]) -> list[float]:
@@ -138,284 +176,267 @@ def _text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def _scored(texts: DataFrame, model: Model) -> DataFrame:
-    smoothing, counts, shards = model
-    message = from_arrow_schema(_MESSAGE)
-
-    def ask(block: pa.Table) -> pa.Table:
-        grams = _distinct_grams(smoothing.order, block)
-        questions = parcels.by_shard(grams, [grams], shards)
-        return pa.Table.from_batches([_batch(_MESSAGE, questions, block=block["block"][0].as_py())])
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(smoothing, block, answers)
-
-    with releasing_shuffles(texts.sparkSession), workspace(texts.sparkSession) as store:
-        layout = f"number int, documents array<struct<{_DOCUMENT}>>, tokens binary"
-        packed = texts.mapInArrow(partial(_pack, smoothing.order), layout)
-        block = F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + F.col("number")
-        batches = store(packed.select(block.alias("block"), "documents", "tokens"))
-        asked = batches.groupBy("block").applyInArrow(ask, message)
-        dealt = asked.unionByName(counts, allowMissingColumns=True).repartitionById(shards, "shard")
-        model_first = dealt.sortWithinPartitions(F.asc_nulls_first("block"))
-        answers = store(model_first.mapInArrow(_answer, message))
-        blocks = batches.groupBy("block").cogroup(answers.groupBy("block"))
-        measured = f"{_DOCUMENT}, perplexity double, repetition double"
-        return stash(blocks.applyInArrow(score, measured))
-
-
-def _extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The keys of n-grams after one more token each."""
-    return scramble(keys.view(np.uint64) * _FACTOR + tokens.view(np.uint64)).view(np.int64)
-
-
-def _key(words: parcels.Columns, size: int) -> np.ndarray:
-    """The keys of ``size`` n-grams, given as one column for each of their tokens."""
-    return reduce(_extended, words, np.full(size, _EMPTY, np.int64))
+def _block_buckets(spark: SparkSession, text_bytes: int) -> int:
+    """A block has about as much text as a shard. With twice the buckets, few of them share one."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(ceil(2 * text_bytes / SHARD_BYTES), cores), _MOST_BUCKETS)
 
 
-def _keys(tokens: np.ndarray, order: int) -> list[np.ndarray]:
-    """For each order from 0, the :func:`_key` of the n-gram that ends at every token."""
-    keys = [_key([], len(tokens))]
-    for _ in range(order):
-        keys.append(_extended(np.roll(keys[-1], 1), tokens))
-    return keys
+def _each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    return (Block(batch.slice(n, 1)) for batch in batches for n in range(len(batch)))
 
 
-def _smoothing(levels: Mapping[int, DataFrame]) -> Smoothing:
-    classes = [rows.select(F.lit(n), F.posexplode("classes")) for n, rows in levels.items()]
-    tagged = reduce(DataFrame.union, classes).toDF("order", "class", "grams")
-    sizes = tagged.groupBy("order", "class").sum("grams").collect()
-    by_order = {n: {count: size for order, count, size in sizes if order == n} for n in levels}
-    taken = {n: discounts(by_count) for n, by_count in by_order.items()}
-    return Smoothing(len(levels), taken, sum(by_order[1].values()))
+def _by_order(rows: pa.Table) -> dict[int, pa.Table]:
+    orders = pc.unique(rows["order"]).to_pylist()
+    if len(orders) == 1:
+        return {orders[0]: rows}
+    return {n: rows.filter(pc.equal(rows["order"], n)) for n in orders}
 
 
-def _batch(schema: pa.Schema, rows: Iterable[dict], **shared: object) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([row | shared for row in rows], schema)
+def _addressed(
+    block: Block, order: int, shards: int, keys: np.ndarray, figures: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """A block's sorted keys as questions to their shards or, with ``figures``, as reports."""
+    shard, bounds = parcels.by_shard(keys, shards)
+    address = [shard, np.full(len(shard), order), np.full(len(shard), block.number)]
+    asked = pa.record_batch([*address, parcels.cut_keys(keys, bounds)], schema=_QUESTION)
+    if figures is None:
+        return asked
+    return asked.append_column("figures", parcels.cut_counts(figures, bounds))
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch)))
+def _replies(received: pa.Table, figures: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    address = received.select([name for name, _ in _ADDRESS])
+    return pa.table([*address.columns, parcels.cut_counts(figures, bounds)], schema=_ANSWER)
 
 
-def _summed(
-    keys: np.ndarray, figures: parcels.Columns, carried: parcels.Columns = ()
-) -> list[np.ndarray]:
-    """The distinct keys in order, what each has in the ``carried`` columns, and its sums."""
-    keys, by_key = sort_hashes(keys)
-    opens = opens_run(keys)
-    firsts, further = by_key[opens], np.flatnonzero(~opens)
-    groups, further = further - np.arange(1, len(further) + 1), by_key[further]
-    sums = [values[firsts].astype(np.int64, copy=False) for values in figures]
-    for summed, values in zip(sums, figures):
-        np.add.at(summed, groups, values[further].astype(np.int64, copy=False))
-    return [keys[opens], *(values[firsts] for values in carried), *sums]
-
-
-def _gram_parcels(words: parcels.Columns, shards: int) -> pa.RecordBatch:
-    """Count the n-grams that have these tokens, for the shards that they belong to."""
-    size = len(words[0])
-    keys, *columns = _summed(_key(words, size), [np.ones(size, bool)], words)
-    return _batch(_COUNTED, parcels.by_shard(keys, columns, shards), kind="grams")
-
-
-def _sum_parcels(keys: np.ndarray, figures: parcels.Columns, shards: int) -> pa.RecordBatch:
-    entries = _summed(keys, figures)
-    return _batch(_COUNTED, parcels.by_shard(entries[0], entries, shards), kind="sums")
-
-
-def _only_counted(counts: np.ndarray) -> list[np.ndarray]:
-    """The figures of entries that are no context."""
-    return [counts, *[np.zeros(len(counts), bool)] * (_ENTRY_WIDTH - 2)]
-
-
-def _tokenized(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Blocks of batches, each batch as its other columns, its tokens and its numbers of words."""
-    block, size = [], 0
-    for batch in bounded_batches(batches):
-        tokens, n_words = tokenize(batch["text"], order - 1)
-        block.append((batch.drop_columns("text"), tokens, n_words))
-        if (size := size + len(tokens)) >= BLOCK_TOKENS:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+def _figures(answers: pa.Table, keys: np.ndarray) -> np.ndarray:
+    """A row for each of a block's keys, from the answers of all their shards."""
+    return parcels.joined_counts(answers.sort_by("shard")["figures"], len(keys))
 
 
 def _count(order: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _tokenized(order, batches):
-        tokens = np.concatenate([tokens for _, tokens, _ in block])
-        ends = np.flatnonzero(tokens != START)
-        yield _gram_parcels([tokens[ends - back] for back in reversed(range(order))], shards)
-        digests = np.concatenate([others["digest"].to_numpy() for others, _, _ in block])
-        yield _sum_parcels(digests, _only_counted(np.ones_like(digests)), shards)
-
-
-def _merge(order: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Finish a shard's entries of one order, and pass on what they add to the order below."""
-    received = {"grams": [], "sums": []}
-    for row in _rows(batches):
-        received[row["kind"]].append(row["parcel"])
-    *words, counts = parcels.concatenated(received.pop("grams"), order + 1)
-    keys, *words, counts = _summed(_key(words, len(counts)), [counts], words)
-    if order > 1:
+    """Report each block's longest n-grams and its texts."""
+    for block in _each_block(batches):
+        keys, places = block.grams(order)
+        counts = np.bincount(places[block.tokens != START], minlength=len(keys))
+        yield _addressed(block, order, shards, keys, counts[:, None])
+        digests = block.distinct(0)
+        yield _addressed(block, 0, shards, digests, np.ones((len(digests), 1), np.int64))
+
+
+def _merge(reports: pa.Table) -> pa.Table:
+    """Add up a shard's entries, and tell one block that reported each of them its count."""
+    merged = []
+    for order, received in _by_order(reports).items():
+        keys, bounds = parcels.joined_keys(received["keys"])
+        figures = parcels.joined_counts(received["figures"], len(keys))
+        keys, by_key = sort_hashes(keys)
+        opens = opens_run(keys)
+        firsts, further = by_key.compress(opens), np.flatnonzero(~opens)
+        sums, groups = figures.take(firsts, axis=0), further - np.arange(1, len(further) + 1)
+        for summed, values in zip(sums.T, figures.take(by_key[further], axis=0).T):
+            np.add.at(summed, groups, values)
+        counts, told = sums[:, 0], np.zeros(len(keys), np.int64)
+        told[firsts] = counts
+        entries = {
+            "shard": received["shard"][0].as_py(),
+            "order": order,
+            "parcel": parcels.pack([keys.compress(opens), sums.ravel()]),
+            "classes": np.bincount(np.minimum(counts, 5)),
+            "total": counts.sum(),
+        }
+        merged.append(pa.Table.from_pylist([entries], _MERGED))
+        if order > 1:
+            merged.append(_replies(received, told[:, None], bounds))
+    return pa.concat_tables(merged, promote_options="default")
+
+
+def _credits(blocks: DataFrame, merged: DataFrame, order: int, shards: int) -> DataFrame:
+    """The reports of what the finished n-grams of one order add to the order below."""
+
+    def credit(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(row)
+        longer, (keys, places) = block.grams(order), block.grams(order - 1)
+        ends = np.empty(len(longer.keys), np.int32)
+        ends[longer.places] = np.arange(len(places), dtype=np.int32)
+        counts = _figures(answers, longer.keys)[:, 0]
+        ends, counts = ends.compress(counts > 0), counts.compress(counts > 0)
+        contexts = places.take(ends - 1).astype(np.int64)
+        cells = contexts * _FIGURES + 1 + np.minimum(counts, 3)
+        figures = np.bincount(cells, minlength=len(keys) * _FIGURES).reshape(-1, _FIGURES)
         # Below the highest order, an n-gram counts once for each token that it can follow.
-        yield _gram_parcels(words[1:], shards)
-    as_follower = [np.zeros(len(keys), bool), counts, counts == 1, counts == 2, counts > 2]
-    yield _sum_parcels(_key(words[:-1], len(keys)), as_follower, shards)
-
-    sums = parcels.concatenated(received.pop("sums"), _ENTRY_WIDTH)
-    keys, *figures = (np.append(own, sums.pop(0)) for own in (keys, *_only_counted(counts)))
-    entries = _summed(keys, figures)
-    finished = parcels.by_shard(entries[0], entries, shards)
-    yield _batch(_COUNTED, finished, kind="model", classes=np.bincount(np.minimum(counts, 5)))
-
-
-def _pack(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, block in enumerate(_tokenized(order, batches)):
-        for others, tokens, n_words in block:
-            documents = others.append_column("n_words", pa.array(n_words)).to_struct_array()
-            yield pa.record_batch(
-                {
-                    "number": pa.array([number], pa.int32()),
-                    "documents": pa.ListArray.from_arrays([0, len(documents)], documents),
-                    "tokens": [pa.compress(tokens, _CODEC, asbytes=True)],
-                }
-            )
-
-
-def _unpacked(order: int, block: pa.Table) -> Iterator[tuple]:
-    """Each batch of a block as its documents and their tokens."""
-    for documents, packed in zip(block["documents"], block["tokens"]):
-        documents = pa.RecordBatch.from_struct_array(documents.values)
-        bounds = bounds_of(documents["n_words"].to_numpy() + order)
-        tokens = pa.decompress(packed.as_buffer(), 8 * bounds[-1], _CODEC)
-        yield documents, np.frombuffer(tokens, np.int64)
-
-
-def _distinct_grams(order: int, block: pa.Table) -> np.ndarray:
-    found = []
-    for documents, tokens in _unpacked(order, block):
-        empty, single, *longer = _keys(tokens, order)
-        found += [documents["digest"].to_numpy(), empty[:1], sorted_distinct(single), *longer]
-    return sorted_distinct(np.concatenate(found))
-
-
-def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tell each block which of its n-grams a shard has, and their figures.
-
-    The shard's own parcels have no block and come first. The questions then stream past.
-    """
-
-    def entries(stored: Iterable[dict]) -> list[np.ndarray]:
-        keys, *figures = parcels.concatenated((row["parcel"] for row in stored), _ENTRY_WIDTH)
-        return _summed(keys, figures)
-
-    known, *figures = entries([])
-    for block, rows in groupby(_rows(batches), lambda row: row["block"]):
-        if block is None:
-            known, *figures = entries(rows)
-            continue
-        for row in rows:
-            (asked,) = parcels.unpack(row["parcel"])
-            places = np.searchsorted(known, asked)
-            found = places < len(known)
-            found[found] = known[places[found]] == asked[found]
-            places = places[found]
-            parcel = parcels.pack([found, *(values[places] for values in figures)])
-            yield _batch(_MESSAGE, [row], parcel=parcel)
-
-
-def _answered(
-    smoothing: Smoothing, block: pa.Table, answers: pa.Table
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The block's known n-grams and their figures, with a last entry of zeros for all others."""
-    in_order = answers.sort_by("shard")["parcel"].to_pylist()
-    found, *figures = parcels.concatenated(in_order, _ENTRY_WIDTH)
-    known = _distinct_grams(smoothing.order, block)[found > 0]
-    return np.append(known, np.iinfo(np.int64).max), [np.append(values, 0) for values in figures]
-
-
-def _score_block(smoothing: Smoothing, block: pa.Table, answers: pa.Table) -> pa.Table:
-    known, (counts, totals, *followers) = _answered(smoothing, block, answers)
-    freed = {
-        n - 1: sum(discount * times for discount, times in zip(taken, followers))
-        for n, taken in smoothing.discounts.items()
-    }
-
-    def look_up(order: int, grams: np.ndarray) -> dict[str, np.ndarray]:
-        distinct, inverse = _numbered(grams)
-        places = np.searchsorted(known, distinct)
-        places = np.where(known[places] == distinct, places, -1)[inverse]
-        if order not in freed:
-            return {"count": counts[places]}
-        return {"count": counts[places], "total": totals[places], "freed": freed[order][places]}
-
-    scored = []
-    for documents, tokens in _unpacked(smoothing.order, block):
-        n_words = documents["n_words"].to_numpy()
-        text = np.repeat(np.arange(len(n_words)), n_words + 1)
-        learned = look_up(smoothing.order, documents["digest"].to_numpy())["count"] > 0
-        keys, ends = _keys(tokens, smoothing.order), np.flatnonzero(tokens != START)
-        probabilities = _probabilities(smoothing, look_up, keys, ends, text, learned[text])
-        total = np.bincount(text, np.log(probabilities))
-        perplexity = pa.array(np.exp(-total / (n_words + 1)), mask=n_words == 0)
-        fresh = ~is_repeat(tokens[ends])
-        _, first = _groups(keys[-1][ends[fresh]] + text[fresh])
-        repeated = n_words + 1 - np.bincount(text[fresh], first)
-        repetition = pa.array(repeated / np.maximum(n_words, 1))
-        measured = documents.append_column("perplexity", perplexity)
-        scored.append(measured.append_column("repetition", repetition))
-    return pa.Table.from_batches(scored)
+        figures[:, 0] = np.bincount(places.take(ends), minlength=len(keys))
+        figures[:, 1] = np.bincount(contexts, counts, minlength=len(keys))
+        return pa.Table.from_batches([_addressed(block, order - 1, shards, keys, figures)])
+
+    told = merged.where((F.col("order") == order) & F.isnotnull("block")).select(_ANSWER.names)
+    paired = blocks.groupBy("block").cogroup(told.groupBy("block"))
+    return paired.applyInArrow(credit, from_arrow_schema(_REPORT))
+
+
+def _smoothing(entries: DataFrame, order: int) -> Smoothing:
+    classes = [F.sum(F.get("classes", count)) for count in range(1, 6)]
+    rows = entries.groupBy("order").agg(F.sum("total"), *classes).collect()
+    sums = {n: [0] * 6 for n in range(1, order + 1)}
+    sums |= {n: [value or 0 for value in values] for n, *values in rows if n}
+    taken = {n: discounts(dict(enumerate(sizes, 1))) for n, (_, *sizes) in sums.items()}
+    total, once, twice, *more = sums[1]
+    return Smoothing(order, taken, once + twice + sum(more), [0, total, once, twice, sum(more)])
+
+
+def _scored(
+    texts: DataFrame, text_bytes: int, model: Model, asked: Iterable[Sequence[int]]
+) -> DataFrame:
+    spark, smoothing = texts.sparkSession, model.smoothing
+    lead, buckets = smoothing.order - 1, _block_buckets(spark, text_bytes)
+    copies = ceil(text_bytes / (model.shards * ANSWERED_BYTES))
+
+    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+        return _score_block(smoothing, Block(row), answers)
+
+    with (
+        releasing_shuffles(spark),
+        workspace(spark) as store,
+        stored_blocks(texts, lead, BLOCK_TOKENS, buckets) as blocks,
+    ):
+        answers = [store(_answers(blocks, model, orders, copies)) for orders in asked]
+        paired = blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("block"))
+        measured = f"{_DOCUMENT}, perplexity double, repetition double"
+        return stash(paired.applyInArrow(score, measured))
+
+
+def _answers(blocks: DataFrame, model: Model, orders: Sequence[int], copies: int) -> DataFrame:
+    """The figures of the blocks' n-grams of these orders, from so many copies of the model."""
+    highest = model.smoothing.order
+
+    def answer(questions: pa.Table, entries: pa.Table) -> pa.Table:
+        return _answer(highest, questions, entries)
+
+    questions = blocks.mapInArrow(partial(_ask, orders, model.shards), from_arrow_schema(_QUESTION))
+    entries, group = model.counts.where(F.col("order").isin(orders)), ["shard"]
+    if copies > 1:
+        questions = questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
+        entries = entries.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        group.append("copy")
+    paired = questions.groupBy(group).cogroup(entries.groupBy(group))
+    return paired.applyInArrow(answer, from_arrow_schema(_ANSWER))
+
+
+def _ask(
+    orders: Sequence[int], shards: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in _each_block(batches):
+        yield from (_addressed(block, n, shards, block.distinct(n)) for n in orders)
+
+
+def _answer(highest: int, questions: pa.Table, entries: pa.Table) -> pa.Table:
+    """Tell each block the figures of its n-grams in a shard, which are 0 for the unknown ones."""
+    stored = dict(zip(entries["order"].to_pylist(), entries["parcel"]))
+    answers = [_ANSWER.empty_table()]
+    for order, received in _by_order(questions).items():
+        asked, bounds = parcels.joined_keys(received["keys"])
+        figures = np.zeros((len(asked), _FIGURES if 0 < order < highest else 1), np.int64)
+        if order in stored:
+            known, listed = parcels.unpack(stored[order].as_py())
+            found, places = _matches(asked, known)
+            figures[found] = listed.reshape(len(known), -1).take(places, axis=0)
+        answers.append(_replies(received, figures, bounds))
+    return pa.concat_tables(answers).combine_chunks()
+
+
+def _matches(asked: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are among the sorted ``known`` ones, and where. Searching in order is quickest."""
+    asked, by_key = sort_hashes(asked)
+    places = np.empty(len(asked), np.int64)
+    for first in range(0, len(asked), _SEARCHED):
+        part = asked[first : first + _SEARCHED]
+        low, high = np.searchsorted(known, part[[0, -1]])
+        places[first : first + _SEARCHED] = low + np.searchsorted(known[low:high], part)
+    found = np.flatnonzero(known.take(places, mode="clip") == asked)
+    return by_key[found], places[found]
+
+
+def _levels(smoothing: Smoothing, block: Block, answers: Mapping[int, pa.Table]) -> list[_Level]:
+    """What the model knows of a block's n-grams, from the empty one up."""
+
+    def level(n: int, places: np.ndarray, figures: np.ndarray) -> _Level:
+        if n == smoothing.order:
+            return _Level(places, figures[:, 0])
+        counts, totals, *followers = figures.T
+        freed = sum(taken * times for taken, times in zip(smoothing.discounts[n + 1], followers))
+        return _Level(places, counts.copy(), totals.copy(), freed)
+
+    levels = [level(0, np.zeros(len(block.tokens), np.int8), np.array([smoothing.empty]))]
+    for n in range(1, smoothing.order + 1):
+        keys, places = block.grams(n)
+        levels.append(level(n, places, _figures(answers[n], keys)))
+    return levels
+
+
+def _score_block(smoothing: Smoothing, block: Block, answers: pa.Table) -> pa.Table:
+    by_order, digests = _by_order(answers), block.grams(0)
+    learned = _figures(by_order[0], digests.keys)[digests.places, 0] > 0
+    levels = _levels(smoothing, block, by_order)
+    n_words = block.documents["n_words"].to_numpy()
+    lengths = n_words + smoothing.order
+    bounds = bounds_of(lengths)
+    total, repeated = np.zeros((2, len(n_words)))
+    for texts in slices_by_weight(lengths, STRIDE):
+        span = slice(bounds[texts.start], bounds[texts.stop])
+        tokens = block.tokens[span]
+        text = np.repeat(np.arange(texts.stop - texts.start), lengths[texts])
+        found = [each._replace(places=each.places[span].astype(np.int64)) for each in levels]
+        scored = tokens != START
+        own = np.flatnonzero(learned[texts][text])
+        probabilities = _probabilities(smoothing, found, scored, text, own)
+        total[texts] = np.bincount(text, np.log(np.where(scored, probabilities, 1)))
+        _, first = _within_texts(found[-1].places, text)
+        repeated[texts] = np.bincount(text, scored & (is_repeat(tokens) | ~first))
+    perplexity = pa.array(np.exp(-total / (n_words + 1)), mask=n_words == 0)
+    measured = block.documents.append_column("perplexity", perplexity)
+    repetition = pa.array(repeated / np.maximum(n_words, 1))
+    return pa.Table.from_batches([measured.append_column("repetition", repetition)])
 
 
 def _probabilities(
     smoothing: Smoothing,
-    look_up: Callable[[int, np.ndarray], dict[str, np.ndarray]],
-    keys: list[np.ndarray],
-    ends: np.ndarray,
+    levels: Sequence[_Level],
+    scored: np.ndarray,
     text: np.ndarray,
-    learned: np.ndarray,
+    own: np.ndarray,
 ) -> np.ndarray:
-    """The probability of each token at ``ends``, given its ``text`` and if that was learned."""
-    found = [look_up(n, each) for n, each in enumerate(keys)]
-    own_ends, own_text = ends[learned], text[learned]
-    counted = np.ones(len(own_ends))
-    probabilities, backoff = np.zeros(len(ends)), np.ones(len(ends))
+    """The probability of each token that is ``scored``. Those at ``own`` are of learned texts."""
+    own_text, counted = text[own], scored[own].astype(float)
+    groups = [(own_text, None), *(_within_texts(each.places[own], own_text) for each in levels[1:])]
+    probabilities, backoff = np.zeros(len(text)), np.ones(len(text))
     for n in range(smoothing.order, 0, -1):
-        count = found[n]["count"][ends]
-        total, freed = (found[n - 1][name][ends - 1] for name in ("total", "freed"))
-
-        # Take out what a learned text added. Its number, added to a key, keeps it from the others.
-        gram, first = _groups(keys[n][own_ends] + own_text)
-        context, _ = _groups(keys[n - 1][own_ends - 1] + own_text)
-        left = count[learned] - np.bincount(gram, counted)[gram].astype(np.int64)
-        lost = smoothing.discount(n, count[learned]) - smoothing.discount(n, left)
-        count[learned] = left
-        total[learned] -= np.bincount(context, counted)[context].astype(np.int64)
-        freed[learned] -= np.bincount(context, first * lost)[context]
+        count, shorter = levels[n].counts[levels[n].places], levels[n - 1]
+        before = np.roll(shorter.places, 1)
+        total, freed = shorter.totals[before], shorter.freed[before]
+
+        # Take out what a learned text added.
+        (gram, first), context = groups[n], np.roll(groups[n - 1][0], 1)
+        had = count[own]
+        left = had - np.bincount(gram, counted)[gram].astype(np.int64)
+        lost = smoothing.discount(n, had) - smoothing.discount(n, left)
+        count[own] = left
+        total[own] -= np.bincount(context, counted)[context].astype(np.int64)
+        freed[own] -= np.bincount(context, first * lost)[context]
         # An n-gram that only this text has is one token less for its shorter form to follow.
-        counted = first * (left == 0)
+        counted = (first & (left == 0) & (had > 0)).astype(float)
 
-        seen, total = total > 0, np.maximum(total, 1)
+        seen, total = total > 0, np.maximum(total, 1.0)
         probabilities += backoff * (count - smoothing.discount(n, count)) / total
         backoff *= np.where(seen, freed / total, 1)
     return probabilities + backoff / (smoothing.known_tokens + UNSEEN_WORDS)
 
 
-def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the place of each key among them."""
-    keys, by_key = sort_hashes(keys)
-    opens, places = opens_run(keys), np.empty(len(keys), np.int64)
-    places[by_key] = np.cumsum(opens) - 1
-    return keys[opens], places
-
-
-def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each key's group of equal keys, and a 1 for one member of every group."""
-    distinct, groups = _numbered(keys)
-    members, chosen = np.zeros(len(distinct), np.int64), np.zeros(len(keys))
-    members[groups] = np.arange(len(keys))
-    chosen[members] = 1
-    return groups, chosen
+def _within_texts(places: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the groups of equal n-grams of the same text, and mark the first of every group."""
+    in_order = np.sort(places << 32 | np.arange(len(places)))
+    at = in_order & 0xFFFFFFFF
+    opens = opens_run(in_order >> 32) | opens_run(text[at])
+    groups, first = np.empty_like(at), np.empty_like(opens)
+    groups[at], first[at] = np.cumsum(opens), opens
+    return groups, first

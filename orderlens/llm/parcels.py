@@ -1,16 +1,17 @@
 """Many rows of 64-bit integers as one Spark row, a parcel, of compressed columns.
 
 A shuffle costs far more per row than per byte. So a task cuts its rows by ranges of a hashed key,
-the shards, and sends one parcel to each.
+the shards, and sends one parcel to each. There are as many of these as tasks times shards, so they
+are cut and joined a whole column at a time. What is stored for longer is packed more tightly.
 """
 
 import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from orderlens.llm.arrays import opens_run
+from orderlens.llm.arrays import bounds_of, opens_run
 
 Columns = Sequence[np.ndarray]
 
@@ -18,6 +19,11 @@ Columns = Sequence[np.ndarray]
 _HEADER = "<qB?q"
 _CODEC = "zstd"
 
+# Every value in a few bytes. One that does not fit has all bits set there, and is listed in full.
+CUT = pa.struct([("short", pa.binary()), ("full", pa.binary())])
+# The bytes that usually hold the gap between two of a task's keys, and a count.
+_GAP_BYTES, _COUNT_BYTES = 6, 1
+
 
 def pack(columns: Columns) -> list[bytes]:
     """Compress each column without loss. They may differ in length."""
@@ -29,18 +35,56 @@ def unpack(parcel: Iterable[bytes]) -> list[np.ndarray]:
     return [_unpacked(packed) for packed in parcel]
 
 
-def concatenated(parcels: Iterable[Iterable[bytes]], width: int) -> list[np.ndarray]:
-    """The ``width`` columns of any number of parcels, end to end."""
-    nothing = [np.zeros(0, np.int64)] * width
-    return [np.concatenate(pieces) for pieces in zip(nothing, *map(unpack, parcels))]
+def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that have any of these sorted, hashed keys, and the bounds of each one's keys."""
+    shard = ((keys >> 32) + 2**31) * shards >> 32
+    firsts = np.flatnonzero(opens_run(shard))
+    return shard[firsts], np.append(firsts, len(keys))
+
 
+def cut_keys(keys: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Sorted keys as parcels with these bounds, none of them empty."""
+    gaps = np.diff(keys, prepend=0)
+    gaps[bounds[:-1]] = keys[bounds[:-1]]
+    return _cut(gaps, bounds, _GAP_BYTES)
 
-def by_shard(keys: np.ndarray, columns: Columns, shards: int) -> Iterator[dict]:
-    """Rows in the order of their hashed ``keys``, as a ``parcel`` for each ``shard`` with any."""
-    shard = ((keys >> 32) + 2**31) * shards >> 32
-    firsts = np.flatnonzero(opens_run(shard)).tolist()
-    for first, end in zip(firsts, [*firsts[1:], len(keys)]):
-        yield {"shard": int(shard[first]), "parcel": pack([each[first:end] for each in columns])}
+
+def joined_keys(parcels: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of any parcels from :func:`cut_keys` end to end, and the bounds of each parcel."""
+    gaps, bounds = _joined(parcels, _GAP_BYTES)
+    running = bounds_of(gaps)
+    return running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds)), bounds
+
+
+def cut_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The rows of a matrix of mostly small numbers, as parcels with these bounds."""
+    return _cut(counts.ravel(), bounds * counts.shape[1], _COUNT_BYTES)
+
+
+def joined_counts(parcels: pa.ChunkedArray, rows: int) -> np.ndarray:
+    """The matrix of all the ``rows`` in some parcels from :func:`cut_counts`."""
+    return _joined(parcels, _COUNT_BYTES)[0].reshape(rows, -1)
+
+
+def _cut(values: np.ndarray, bounds: np.ndarray, width: int) -> pa.Array:
+    values, mark = np.ascontiguousarray(values, "<i8").view("<u8"), 256**width - 1
+    short = np.ndarray(len(values), f"V{width}", np.minimum(values, mark), strides=8).copy()
+    large = np.flatnonzero(values >= mark)
+    parts = [_binary(short, bounds), _binary(values[large], np.searchsorted(large, bounds))]
+    return pa.StructArray.from_arrays(parts, fields=list(CUT))
+
+
+def _joined(parcels: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    short, full = (part.to_numpy() for part in parcels.flatten())
+    bounds, mark = bounds_of(np.fromiter(map(len, short), np.int64)) // width, 256**width - 1
+    values = np.ndarray(bounds[-1], "<i8", b"".join([*short, bytes(8)]), strides=width) & mark
+    values[values == mark] = np.frombuffer(b"".join(full), "<i8")
+    return values, bounds
+
+
+def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
 def _packed(values: np.ndarray) -> bytes:

@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from orderlens.llm.texts import NOT_WHITESPACE, Words, hash_words, split_words
+from orderlens.llm.arrays import expand, opens_run
+from orderlens.llm.texts import hash_words
 
 # The two marks and the repeats that follow them are small numbers, which no hash is likely to be.
 START, END = 1, 2
@@ -17,12 +18,18 @@ def tokenize(texts: pa.Array, lead: int) -> tuple[np.ndarray, np.ndarray]:
     Every text gets ``lead`` start marks and one end mark. A word equal to the one before becomes
     a token that tells how often it has now been repeated.
     """
-    words = split_words(texts, NOT_WHITESPACE)
-    hashes, repeats = hash_words(words.strings).view(np.int64), _repeats(words)
-    tokens = np.where(repeats > 0, END + np.minimum(repeats, _LONGEST_REPEAT), hashes)
-    places = np.stack([*[words.bounds[:-1]] * lead, words.bounds[1:]], axis=1).ravel()
+    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+    spelled = pieces.values.dictionary_encode()
+    # Whitespace at either end of a text leaves an empty piece there.
+    filled = np.flatnonzero(pc.binary_length(pieces.values).to_numpy() > 0)
+    words = spelled.indices.to_numpy()[filled]
+    bounds = np.searchsorted(filled, pieces.offsets.to_numpy())
+    tokens = hash_words(spelled.dictionary).view(np.int64).take(words)
+    repeats, times = _repeats(words, bounds)
+    tokens[repeats] = END + np.minimum(times, _LONGEST_REPEAT)
+    places = np.stack([*[bounds[:-1]] * lead, bounds[1:]], axis=1).ravel()
     marks = np.tile([*[START] * lead, END], len(texts))
-    return np.insert(tokens, places, marks), np.diff(words.bounds)
+    return np.insert(tokens, places, marks), np.diff(bounds)
 
 
 def is_repeat(tokens: np.ndarray) -> np.ndarray:
@@ -30,9 +37,10 @@ def is_repeat(tokens: np.ndarray) -> np.ndarray:
     return (tokens > END) & (tokens <= END + _LONGEST_REPEAT)
 
 
-def _repeats(words: Words) -> np.ndarray:
-    same = np.zeros(len(words.strings) + 1, bool)
-    same[1:-1] = pc.equal(words.strings[1:], words.strings[:-1]).to_numpy(zero_copy_only=False)
-    same[words.bounds] = False
-    places = np.arange(len(words.strings))
-    return places - np.maximum.accumulate(np.where(same[:-1], 0, places))
+def _repeats(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a word equals the one before it in its text, and how often it has by then."""
+    same = np.append(~opens_run(words), False)
+    same[bounds] = False
+    places = np.flatnonzero(same)
+    firsts = np.flatnonzero(~same[places - 1])
+    return places, expand(np.diff(firsts, append=len(places)))[1] + 1

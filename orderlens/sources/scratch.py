@@ -76,6 +76,29 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         yield store
 
 
+@contextmanager
+def bucketed(spark: SparkSession, path: str, column: str, buckets: int) -> Iterator[Store]:
+    """Lend a function that adds rows to a new table at ``path``, and returns all its rows so far.
+
+    Grouping these by ``column`` needs no shuffle. Rows that come in ``buckets`` partitions by that
+    column make the fewest files. The table is listed in the catalog only during the block; its
+    files and the returned rows outlast it.
+    """
+    name = f"orderlens_{uuid4().hex}"
+
+    def append(rows: DataFrame) -> DataFrame:
+        with releasing_shuffles(spark):
+            writer = rows.write.bucketBy(buckets, column)
+            writer.saveAsTable(name, "parquet", "append", path=path, compression="zstd")
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
+
+    try:
+        yield append
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

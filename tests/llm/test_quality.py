@@ -11,9 +11,10 @@ import pytest
 
 from orderlens.llm import kneser_ney, parcels, quality
 from orderlens.llm.arrays import sort_hashes
+from orderlens.llm.token_blocks import stored_blocks
 from orderlens.llm.word_tokens import END, START, tokenize
 from tests.llm.corpora import ODD_ROWS, altered, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, executed_plan, tuples
 
 
 def sentences(seed, count=12):
@@ -212,3 +213,37 @@ def test_hashes_that_differ_only_in_their_low_bits_are_sorted_too():
     in_order, places = sort_hashes(hashes)
     assert in_order.tolist() == sorted(hashes.tolist())
     assert places.tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
+def test_questions_are_shuffled_to_the_model_and_the_model_stays_in_place(spark, model):
+    texts = documents(spark, TRUSTED).selectExpr("text", "xxhash64(text) AS digest")
+    with stored_blocks(texts, lead=2, tokens=1_000, buckets=2) as blocks:
+        plan = executed_plan(kneser_ney._answers(blocks, model, [3, 2], copies=1))
+    assert plan.count("Exchange") == 1
+    assert not [table for table in spark.catalog.listTables() if "orderlens_" in table.name]
+
+
+def test_copies_of_a_small_model_change_no_perplexity(spark, model, monkeypatch):
+    texts, textbook = [sentences(seed) for seed in range(100, 120)], Textbook(TRUSTED, 3)
+    monkeypatch.setattr(kneser_ney, "ANSWERED_BYTES", len("".join(texts)) // (3 * model.shards))
+    found = kneser_ney.perplexities(documents(spark, texts).repartition(4), model)
+    expected = dict(enumerate(map(textbook.perplexity, texts)))
+    assert dict(tuples(found, "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-9)
+
+
+def test_parcels_cut_by_shard_keep_every_key_and_count_in_any_order():
+    keys = np.array([-(2**63), -5, 0, 2**48 - 1, 2**48, 2**49, 2**63 - 1])
+    counts = np.array([[0, 254], [255, 256], [1, 2**40], [3, 0], [7, 7], [9, 300], [2, 1]])
+    shards, bounds = parcels.by_shard(keys, 4)
+    assert (shards.tolist(), bounds.tolist()) == ([0, 1, 2, 3], [0, 1, 2, 6, 7])
+    cut = parcels.cut_keys(keys, bounds), parcels.cut_counts(counts, bounds)
+    swapped = [pa.chunked_array([column[2:], column[:2]]) for column in cut]
+    assert parcels.joined_keys(swapped[0])[0].tolist() == np.roll(keys, -2).tolist()
+    assert parcels.joined_counts(swapped[1], 7).tolist() == np.roll(counts, -2, axis=0).tolist()
+
+
+def test_only_ascii_whitespace_separates_tokens():
+    texts = [" a\tb\n\v\f\rc ", "a\x1cb\u00a0c\x00d\x85e", " \n", "a b c"]
+    tokens, n_words = tokenize(pa.array(texts), 1)
+    assert n_words.tolist() == [3, 1, 0, 3]
+    assert tokens[:5].tolist() == tokens[-5:].tolist()
