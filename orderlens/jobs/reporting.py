@@ -7,27 +7,30 @@ from orderlens.errors import reconcile
 from orderlens.functions.measures import revenue
 from orderlens.plans import dashboard, sketches, star_schema
 from orderlens.schemas import PRODUCTION, require_schema
+from orderlens.session import bounded_tasks
 from orderlens.sources.warehouse import Warehouse
 
 
 def refresh_dashboard(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """Replace ``dashboard.figures`` once every panel adds up to the table's revenue."""
     require_schema(orders, PRODUCTION, "production")
+    rows, overall = orders.agg(F.count("*"), revenue()).first()
 
     def panels_are_complete(figures: DataFrame) -> None:
-        rows, overall = orders.agg(F.count("*"), revenue()).first()
         panels = ["kpi", *dashboard.PANELS] if rows else ["kpi"]
         per_panel = dict(figures.groupBy("panel").sum("revenue").collect())
         reconcile("revenue per panel", per_panel, dict.fromkeys(panels, overall))
 
     figures = dashboard.dashboard_figures(orders)
-    return warehouse.save("dashboard.figures", figures, panels_are_complete)
+    with bounded_tasks(orders.sparkSession, rows):
+        return warehouse.save("dashboard.figures", figures, panels_are_complete)
 
 
 def refresh_slices(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """Replace ``dashboard.sales_slices``, which answers any setting of the filters by lookup."""
     require_schema(orders, PRODUCTION, "production")
-    return warehouse.save("dashboard.sales_slices", dashboard.sales_slices(orders))
+    with bounded_tasks(orders.sparkSession, orders.count()):
+        return warehouse.save("dashboard.sales_slices", dashboard.sales_slices(orders))
 
 
 def refresh_id_sketches(warehouse: Warehouse, orders: DataFrame) -> DataFrame:

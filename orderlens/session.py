@@ -4,7 +4,8 @@ Results do not depend on any of them, so every function also works in a session
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from math import ceil
 from threading import RLock
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A task sorts this many orders in about 100 MB.
+ROWS_PER_TASK = 200_000
+_SHUFFLED_BYTES_PER_ROW = 100
+
 _CHANGING_SETTINGS = RLock()
 
 
@@ -34,11 +39,36 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block, one thread at a time."""
     with _CHANGING_SETTINGS:
-        before = {key: spark.conf.get(key) for key in settings}
+        before = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
                 spark.conf.set(key, value)
             yield
         finally:
             for key, value in before.items():
-                spark.conf.set(key, value)
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def bounded_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """For a block of queries over so many ``rows``, have more tasks instead of larger ones.
+
+    Spark sizes a scan's tasks by compressed bytes and gives a shuffle a fixed number, so a task
+    that sorts well-compressed rows would come to hold gigabytes, and spill them. Neither number is
+    lowered here. A scan is not cut finer than the row groups of its files.
+    """
+    usual = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"),
+    }
+    tasks = ceil(rows / ROWS_PER_TASK)
+    too_few = [key for key, value in usual.items() if int(spark.conf.get(key, str(value))) < tasks]
+    if not too_few:
+        return nullcontext()
+    # Spark would merge the additional partitions of a shuffle again, up to this size.
+    merged = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    size = min(in_bytes(spark.conf.get(merged)), _SHUFFLED_BYTES_PER_ROW * ROWS_PER_TASK)
+    return temporary_settings(spark, dict.fromkeys(too_few, str(tasks)) | {merged: str(size)})

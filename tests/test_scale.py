@@ -250,3 +250,18 @@ def test_a_merge_gives_the_same_rows_when_its_key_filter_is_full(spark, shop_dir
     expected = merged()
     monkeypatch.setattr("orderlens.operators.repeats.FILTER_WORDS", 1)
     assert_same_rows(merged(), expected)
+
+
+@pytest.mark.parametrize("name", ["refresh_dashboard", "sales_slices"])
+def test_more_orders_give_a_report_more_tasks_instead_of_larger_ones(
+    spark, awkward_dir, monkeypatch, name
+):
+    rows = read_table(spark, awkward_dir, "published_orders").count()
+    monkeypatch.setattr("orderlens.session.ROWS_PER_TASK", rows // 20)
+    settings = spark.conf.getAll
+    with recorded_plans(spark) as plans:
+        report = all_queries()[name](spark, awkward_dir)
+    tasks = re.findall(r"hashpartitioning\(.*\b_id#\d+, (\d+)\)", "\n".join(plans))
+    assert min(map(int, tasks)) >= 20
+    assert spark.conf.getAll == settings
+    assert_same_rows(report, run_sql(awkward_dir, name))
