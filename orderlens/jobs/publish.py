@@ -10,6 +10,7 @@ from orderlens.errors import DataQualityError, reconcile
 from orderlens.functions.keys import lacks_key
 from orderlens.plans import cleaning, legacy, quality, updates
 from orderlens.schemas import PRODUCTION, STAGING, require_schema
+from orderlens.session import bounded_tasks
 from orderlens.sources.scratch import workspace
 from orderlens.sources.warehouse import Warehouse
 
@@ -81,15 +82,18 @@ def merge_orders(
     def ids_are_unique(stored: DataFrame) -> None:
         reconcile("merged rows", require_unique_ids(stored), before + added)
 
-    with workspace(warehouse.spark) as store:
-        cleaned = store(cleaning.clean_orders(staged, city_rules, city_zips))
+    spark, production = warehouse.spark, warehouse.production
+    with workspace(spark) as store, bounded_tasks(spark, staged.count()):
+        repeats = store(cleaning.repeated_orders(staged))
+        cleaned = store(cleaning.clean_orders(staged, city_rules, city_zips, repeats=repeats))
         warehouse.save("quarantine.keyless_orders", cleaned.where(lacks_key()))
         keys = store(updates.key_counts(published))
         before, last_id = keys.agg(F.sum("count"), F.max("last_id")).fillna(0).first()
-        shared = store(updates.shared_keys(keys, cleaned))
-        inserted, added = updates.new_orders(keys, cleaned, shared, last_id + 1, created_at)
-        rows = updates.with_clean_values(published, keys, cleaned, shared).unionByName(inserted)
-        merged = warehouse.production.replace_flagged(rows, "merge_action", ids_are_unique, version)
+        with bounded_tasks(spark, before):
+            shared = store(updates.shared_keys(keys, cleaned))
+            inserted, added = updates.new_orders(keys, cleaned, shared, last_id + 1, created_at)
+            rows = updates.with_clean_values(published, keys, cleaned, shared).unionByName(inserted)
+            merged = production.replace_flagged(rows, "merge_action", ids_are_unique, version)
     log.info("merged into %d published rows and inserted %d", before, added)
     published_id = F.when(F.col("merge_action") != "inserted", F.col("id")).alias("published_id")
     return merged.select(*PRODUCTION.names, published_id, "merge_action")

@@ -18,6 +18,7 @@ from orderlens.functions.text import blank_to_null, filled, is_missing, normalis
 from orderlens.operators.joins import join_salted
 from orderlens.operators.numbering import Numbered, number_rows
 from orderlens.operators.ranking import best_per_key
+from orderlens.operators.repeats import repeat_filter, split_by_filter
 from orderlens.plans.cities import with_clean_city, with_listed_zip
 from orderlens.schemas import (
     DATE_COLUMNS,
@@ -54,19 +55,33 @@ def clean_orders(
     *,
     extra_keys: Sequence[str] = (),
     cleaners: Cleaners = CLEANERS,
+    repeats: DataFrame | None = None,
 ) -> DataFrame:
     """One clean row per order, with the audit columns ``loaded_at`` and ``data_quality_flags``.
 
     An unreadable value becomes null and keeps its row. Pass other ``cleaners`` to change how
     columns are read, such as :func:`strict_cleaners` or a date parser with more formats. For
     exports with one row per line item, name the item's column in ``extra_keys``.
+
+    Given the stored :func:`repeated_orders` as ``repeats``, orders that were staged only once
+    skip the shuffle, at the price of another scan.
     """
     items = {f"_{name}": normalise(name) for name in extra_keys}
-    winners = latest_versions(staged.withColumns(items), within=list(items)).drop(*items)
-    cleaned = clean_values(winners, city_rules, city_zips, cleaners)
+    rows = staged.withColumns(items)
+    if repeats is None:
+        winners = latest_versions(rows, within=list(items))
+    else:
+        versions, single = split_by_filter(rows, F.xxhash64(order_identity()), repeats)
+        winners = latest_versions(versions, within=list(items)).unionByName(single)
+    cleaned = clean_values(winners.drop(*items), city_rules, city_zips, cleaners)
     return cleaned.withColumn("data_quality_flags", missing_key_flag())
 
 
+def repeated_orders(staged: DataFrame) -> DataFrame:
+    """A filter of the orders that were staged more than once."""
+    return repeat_filter(staged, F.xxhash64(order_identity()))
+
+
 def clean_lines(staged: DataFrame, city_rules: DataFrame, city_zips: DataFrame) -> DataFrame:
     """One clean row per product of each order, with its ``loaded_at``.
 

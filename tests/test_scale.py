@@ -21,7 +21,7 @@ from orderlens.queries import all_queries
 from orderlens.session import temporary_settings
 from orderlens.sources.datasets import read_table, read_tables
 from orderlens.sources.scratch import pin
-from tests.support import assert_same_rows, executed_plan, recorded_plans, run_sql
+from tests.support import assert_same_rows, executed_plan, recorded_plans, run_sql, staged_table
 
 # A cluster in miniature: nothing fits a broadcast, and a few kilobytes make a large partition.
 MINIATURE = {
@@ -265,3 +265,14 @@ def test_more_orders_give_a_report_more_tasks_instead_of_larger_ones(
     assert min(map(int, tasks)) >= 20
     assert spark.conf.getAll == settings
     assert_same_rows(report, run_sql(awkward_dir, name))
+
+
+def test_orders_that_were_staged_once_are_cleaned_without_a_shuffle(spark, lookups):
+    once = [{"order_id": f"O{n}", "customer_id": f"C{n}"} for n in range(3_000)]
+    again = [{"order_id": " o1", "customer_id": "c1", "city": "Oslo"}, *[{"order_id": None}] * 2]
+    staged = pin(staged_table(spark, *once, *again))
+    repeats = pin(cleaning.repeated_orders(staged))
+    plain = cleaning.clean_orders(staged, *lookups)
+    filtered = cleaning.clean_orders(staged, *lookups, repeats=repeats)
+    assert 10 * sum(map(sum, shuffles(filtered))) < sum(map(sum, shuffles(plain)))
+    assert_same_rows(filtered, plain)
