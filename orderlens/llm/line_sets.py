@@ -20,14 +20,22 @@ def numbered_lines(texts: DataFrame) -> DataFrame:
 
 def words_of(line: str | Column) -> Column:
     """What stands between a line's spaces, tabs and carriage returns."""
-    spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(_pieces(line), "")
+
+
+def _pieces(line: str | Column) -> Column:
+    """The words, and empty strings among them. Searching is much quicker than replacing."""
+    tab, carriage_return, space = F.lit("\t"), F.lit("\r"), F.lit(" ")
+    spaced = F.replace(F.replace(line, tab, space), carriage_return, space)
+    unusual = F.contains(line, tab) | F.contains(line, carriage_return)
+    return F.split(F.coalesce(F.when(unusual, spaced), line), " ")
 
 
 def count_words(texts: DataFrame, cells: int) -> DataFrame:
     """One row, with how often words occur in all texts: a logarithmic byte per cell of hashes."""
-    words = F.explode(words_of(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word")
-    occurrences = texts.select(words).select(F.pmod(F.xxhash64("word"), cells).alias("cell"))
+    pieces = F.explode(_pieces(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word")
+    words = texts.select(pieces).where(F.col("word") != "")
+    occurrences = words.select(F.pmod(F.xxhash64("word"), cells).alias("cell"))
     counts = occurrences.union(texts.sparkSession.range(cells)).groupBy("cell").count()
     in_order = F.sort_array(F.collect_list(F.col("cell") * 128 + F.floor(2 * F.log2("count"))))
     return counts.agg(F.transform(in_order, lambda x: (x % 128).cast("tinyint")).alias("counts"))
@@ -42,31 +50,39 @@ def sketch_lines(
     one. The prefix is so long that a set with the similarity ``ratio`` must share a word of it.
     """
 
-    def rank(word: Column) -> Column:
-        hashed = F.xxhash64(word)
+    def rank(hashed: Column) -> Column:
         # Named only here, the counts are read in place; a second use would copy them to every row.
         count = F.col("counts")[F.pmod(hashed, cells)].cast("bigint")
         tie_break = F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
         # Numbers that cannot be null are sorted without boxing.
         return F.coalesce(F.shiftleft(count, _HASH_BITS).bitwiseOR(tie_break), F.lit(0))
 
-    def flipped(by: str) -> Column:
-        return F.expr(f"aggregate(ranks, 0L, (bits, x) -> bits ^ shiftleft({by}, int(x & 63L)))")
+    def flipped(start: Column, length: Column) -> Column:
+        def flip(bits: Column, hashed: Column) -> Column:
+            place = hashed.bitwiseAND(63).cast("int")
+            return bits.bitwiseXOR(F.call_function("shiftleft", zero + 1, place))
+
+        return F.aggregate(F.slice("by_sign", start, length), zero, flip)
 
-    ranks = F.array_distinct(F.sort_array(F.transform(words_of("line"), rank)))
+    zero, middle = F.lit(0).cast("bigint"), F.array_position("by_sign", 0).cast("int")
+    every_hash = F.transform(_pieces("line"), lambda piece: F.xxhash64(piece))
+    hashes = F.array_remove(F.array_distinct(every_hash), F.xxhash64(F.lit("")))
+    ranks = F.sort_array(F.transform("hashes", rank))
+    # The sign of a hash picks the half of the bitmap, so each half goes over its own words only.
+    by_sign = F.sort_array(F.concat("hashes", F.array(zero)))
     spare = F.expr(f"size(ranks) * {ratio.denominator - ratio.numerator}L div {ratio.denominator}")
+    # Exploding a single value has the hashes worked out once, in a step apart from the counts.
     return (
         numbered_lines(texts)
+        .select(*PLACE, F.explode(F.array(hashes)).alias("hashes"))
         .withColumn("counts", word_counts.scalar())
-        .select(*PLACE, ranks.alias("ranks"))
+        .select(*PLACE, ranks.alias("ranks"), by_sign.alias("by_sign"))
         .select(
             *PLACE,
             F.xxhash64("ranks").alias("digest"),
             F.size("ranks").cast("bigint").alias("size"),
-            flipped(by="shiftright(x, 6) & 1L").alias("high_bits"),
-            flipped(by="1L").alias("both_halves"),
+            flipped(F.lit(1), middle - 1).alias("high_bits"),
+            flipped(middle + 1, F.size("by_sign")).alias("low_bits"),
             F.slice("ranks", 1, spare.cast("int") + 1).alias("prefix"),
         )
-        .withColumn("low_bits", F.col("both_halves").bitwiseXOR(F.col("high_bits")))
-        .drop("both_halves")
     )

@@ -6,7 +6,8 @@ from fractions import Fraction
 
 import pytest
 
-from orderlens.llm import lines
+from orderlens.llm import line_sets, lines
+from orderlens.llm.documents import identified
 from orderlens.llm.lines import drop_repeated_lines
 from tests.llm.corpora import ODD_ROWS, altered, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -79,3 +80,19 @@ def test_a_crowd_is_not_paired_up_and_odd_rows_stay_as_they_are(spark, monkeypat
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(documents(spark, []), rarity_cells=16).isEmpty()
+
+
+def test_a_sketch_hashes_each_word_once_and_flips_one_bit_for_it(spark):
+    line = " ".join(f"w{n}" for n in range(40))
+    others = [f"\t{line}  w0\r", *[f"{line} x{n}" for n in range(20)]]
+    texts = identified(documents(spark, ["\n".join([line, *others])]))
+    sketches = line_sets.sketch_lines(texts, line_sets.count_words(texts, 16), 16, Fraction(4, 5))
+    plan = sketches._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("xxhash64(lambda") == 1
+    first, same, *longer = sorted(sketches.collect())
+    assert first[3:] == same[3:]
+
+    def flips(row, half):
+        return ((row[half] ^ first[half]) % 2**64).bit_count()
+
+    assert {(flips(row, "low_bits"), flips(row, "high_bits")) for row in longer} == {(0, 1), (1, 0)}
