@@ -15,29 +15,30 @@ ENTRY = ["word", "at", *SET]
 def may_match(ratio: Fraction) -> Column:
     """The filters, for the entries ``a`` and ``b`` of the first word that two sets share.
 
-    The bitmap filter comes first, since it rules out the most.
+    The bitmap filter comes first, since it rules out the most. Sizes are reckoned as doubles, which
+    are exact for numbers this small and, unlike integers, need no overflow check for every pair.
     """
     a, b = ({name: F.col(f"{side}.{name}") for name in ENTRY} for side in "ab")
     part, whole = ratio.numerator, ratio.denominator
-    both = a["size"] + b["size"]
+    one, other = (entry["size"].cast("double") for entry in (a, b))
+    both = one + other
     low, high = (F.bit_count(a[half].bitwiseXOR(b[half])) for half in ("low_bits", "high_bits"))
-    words_left = F.least(a["size"] - a["at"], b["size"] - b["at"])
+    words_left = F.least(one - a["at"], other - b["at"])
     return (
         (a["word"] == b["word"])
-        & ((low + high).cast("bigint") * (whole + part) <= both * (whole - part))
-        & (F.least(a["size"], b["size"]) * whole >= F.greatest(a["size"], b["size"]) * part)
+        & ((low.cast("double") + high) * (whole + part) <= both * (whole - part))
+        & (F.least(one, other) * whole >= F.greatest(one, other) * part)
         & (words_left * (whole + part) >= both * part)
         & (a["digest"] != b["digest"])
     )
 
 
-def hopeful_entries(sketches: DataFrame, ratio: Fraction) -> DataFrame:
-    """The entries of distinct sets that pass the filters with some other one.
+def hopeful_entries(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The entries of the distinct ``sets`` that pass the filters with some other one.
 
     A semi join stops at the first partner, so a crowd of similar lines costs linear work, and
     Spark can split the partition of a hot word.
     """
-    sets = sketches.select(*SET, "prefix").distinct()
     entries = sets.select(*SET, F.posexplode("prefix").alias("at", "word"))
     entries = entries.withColumn("word", F.hash("word"))
     return entries.alias("a").join(entries.alias("b"), may_match(ratio), "left_semi")

@@ -1,6 +1,7 @@
 """The work that line removal does for every word: counting it, and ranking it within its line."""
 
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,10 @@ PLACE = ["doc_id", "fingerprint", "line_no"]
 # A word's rank has twice the binary logarithm of its count above this many bits of its hash.
 _HASH_BITS = 56
 
+# Neighbouring cells are counted in one row. A task then keeps a small table, in which words are
+# found much sooner, and has this many times fewer rows to shuffle.
+_CELLS_PER_ROW = 16
+
 
 def numbered_lines(texts: DataFrame) -> DataFrame:
     """Each ``line`` that has a word, with its place."""
@@ -33,12 +38,21 @@ def _pieces(line: str | Column) -> Column:
 
 def count_words(texts: DataFrame, cells: int) -> DataFrame:
     """One row, with how often words occur in all texts: a logarithmic byte per cell of hashes."""
-    pieces = F.explode(_pieces(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word")
-    words = texts.select(pieces).where(F.col("word") != "")
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
+    words = lines.select(F.explode(_pieces("line")).alias("word")).where(F.col("word") != "")
     occurrences = words.select(F.pmod(F.xxhash64("word"), cells).alias("cell"))
-    counts = occurrences.union(texts.sparkSession.range(cells)).groupBy("cell").count()
-    in_order = F.sort_array(F.collect_list(F.col("cell") * 128 + F.floor(2 * F.log2("count"))))
-    return counts.agg(F.transform(in_order, lambda x: (x % 128).cast("tinyint")).alias("counts"))
+    row, slot = F.expr(f"cell div {_CELLS_PER_ROW}"), F.col("cell") % _CELLS_PER_ROW
+    placed = occurrences.select(row.alias("row"), slot.alias("slot"))
+    slots = F.array(*[F.count(F.when(F.col("slot") == n, 1)) for n in range(_CELLS_PER_ROW)])
+    counted = placed.groupBy("row").agg(slots.alias("slots"))
+
+    # Unused rows are filled in afterwards: a union before the count would buffer every word.
+    every_row = texts.sparkSession.range(ceil(cells / _CELLS_PER_ROW)).toDF("row")
+    counts = F.coalesce("slots", F.array_repeat(F.lit(0), _CELLS_PER_ROW))
+    levels = F.transform(counts, lambda count: F.floor(2 * F.log2(count + 1)).cast("tinyint"))
+    rows = every_row.join(counted, "row", "left").select("row", levels.alias("levels"))
+    in_order = F.sort_array(F.collect_list(F.struct("row", "levels")))
+    return rows.agg(F.slice(F.flatten(in_order["levels"]), 1, cells).alias("counts"))
 
 
 def sketch_lines(
@@ -57,12 +71,12 @@ def sketch_lines(
         # Numbers that cannot be null are sorted without boxing.
         return F.coalesce(F.shiftleft(count, _HASH_BITS).bitwiseOR(tie_break), F.lit(0))
 
-    def flipped(start: Column, length: Column) -> Column:
+    def flipped(half: str) -> Column:
         def flip(bits: Column, hashed: Column) -> Column:
             place = hashed.bitwiseAND(63).cast("int")
             return bits.bitwiseXOR(F.call_function("shiftleft", zero + 1, place))
 
-        return F.aggregate(F.slice("by_sign", start, length), zero, flip)
+        return F.aggregate(half, zero, flip)
 
     zero, middle = F.lit(0).cast("bigint"), F.array_position("by_sign", 0).cast("int")
     every_hash = F.transform(_pieces("line"), lambda piece: F.xxhash64(piece))
@@ -70,19 +84,26 @@ def sketch_lines(
     ranks = F.sort_array(F.transform("hashes", rank))
     # The sign of a hash picks the half of the bitmap, so each half goes over its own words only.
     by_sign = F.sort_array(F.concat("hashes", F.array(zero)))
+    negative = F.slice("by_sign", 1, middle - 1).alias("negative")
+    positive = F.slice("by_sign", middle + 1, F.size("by_sign")).alias("positive")
     spare = F.expr(f"size(ranks) * {ratio.denominator - ratio.numerator}L div {ratio.denominator}")
-    # Exploding a single value has the hashes worked out once, in a step apart from the counts.
+    # Spark compiles array functions only where they make a column of their own; as the argument of
+    # an explode or an aggregate they box every number. Exploding a single value keeps those columns
+    # in steps of their own, apart from the counts.
     return (
         numbered_lines(texts)
-        .select(*PLACE, F.explode(F.array(hashes)).alias("hashes"))
+        .select(*PLACE, hashes.alias("hashes"))
+        .select(*PLACE, "hashes", by_sign.alias("by_sign"))
+        .select(*PLACE, "hashes", negative, positive)
+        .withColumn("hashes", F.explode(F.array("hashes")))
         .withColumn("counts", word_counts.scalar())
-        .select(*PLACE, ranks.alias("ranks"), by_sign.alias("by_sign"))
+        .select(*PLACE, ranks.alias("ranks"), "negative", "positive")
         .select(
             *PLACE,
             F.xxhash64("ranks").alias("digest"),
             F.size("ranks").cast("bigint").alias("size"),
-            flipped(F.lit(1), middle - 1).alias("high_bits"),
-            flipped(middle + 1, F.size("by_sign")).alias("low_bits"),
+            flipped("negative").alias("high_bits"),
+            flipped("positive").alias("low_bits"),
             F.slice("ranks", 1, spare.cast("int") + 1).alias("prefix"),
         )
     )

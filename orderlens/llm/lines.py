@@ -52,15 +52,10 @@ def drop_repeated_lines(
     with workspace(docs.sparkSession) as store:
         word_counts = store(count_words(texts, rarity_cells))
         sketches = store(sketch_lines(texts, word_counts, rarity_cells, ratio))
-        first = F.min(F.struct(*PLACE)).alias("first")
-        sets = sketches.groupBy(SET).agg(first, F.count("*").alias("copies"))
-        hopeful = store(hopeful_entries(sketches, ratio))
-        marks = store(hopeful.select(*SET, F.lit(True).alias("hopeful")).distinct())
-        sets = store(sets.join(marks, SET, "left").where("hopeful OR copies > 1"))
-        suspects = store(hopeful.join(sets.where("hopeful").select(*SET, "first"), SET))
-        similar = _earlier_matches(texts, suspects, ratio, store)
-
-        copied = broadcast_if_few(sets.where(F.col("copies") > 1).select(*SET, "first"))
+        single, copied = _distinct_sets(sketches, store)
+        similar = _earlier_matches(texts, single.unionByName(copied), ratio, store)
+
+        copied = broadcast_if_few(copied.drop("prefix"))
         copies = join_lookup(sketches, copied, SET, "inner").select(F.struct(*PLACE), "first")
         condemned = copies.union(similar).toDF("line", "match").where("line > match")
         reason = F.struct(
@@ -74,11 +69,26 @@ def drop_repeated_lines(
     return _without_removed(join_documents(texts, removals, "left"))
 
 
-def _earlier_matches(
-    texts: DataFrame, suspects: DataFrame, ratio: Fraction, store: Store
-) -> DataFrame:
+def _distinct_sets(sketches: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The sets of one line and those of several, each with its ``prefix`` and ``first`` place.
+
+    Digests alone tell which sets repeat, so only the lines of those are sorted and grouped.
+    """
+    repeated = sketches.groupBy("digest").count().where("count > 1").select("digest")
+    repeated = broadcast_if_few(store(repeated))
+    lines = sketches.select(*SET, "prefix", F.struct(*PLACE).alias("first"))
+    copies = join_lookup(lines, repeated, ["digest"], "left_semi").groupBy(*SET, "prefix")
+    copied = store(copies.agg(F.min("first").alias("first")))
+    return lines.join(repeated, "digest", "left_anti"), copied
+
+
+def _earlier_matches(texts: DataFrame, sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     """The ``first`` place of each set that has a similar one before it, with such a ``match``."""
-    wording = store(_lines_at(texts, store(suspects.select("first.*").distinct())))
+    entries = store(hopeful_entries(sets, ratio))
+    digests = broadcast_if_few(store(entries.select("digest").distinct()))
+    places = store(sets.join(digests, "digest", "left_semi").drop("prefix"))
+    suspects = store(entries.join(broadcast_if_few(places), SET))
+    wording = store(_lines_at(texts, places.select("first.*")))
 
     def verified(later: DataFrame, earlier: DataFrame, *conditions: Column) -> DataFrame:
         hopeful = [may_match(ratio), F.col("b.first") < F.col("a.first"), *conditions]
@@ -96,24 +106,25 @@ def _earlier_matches(
 
     matched = verified(dealt(_HANDS), leaders(_HANDS), F.col("a.hand") == F.col("b.hand"))
     for earlier in (leaders(_HANDS**2), suspects):
-        matched = matched.union(verified(suspects.join(matched, "first", "left_anti"), earlier))
+        settled = broadcast_if_few(matched.select("first"))
+        matched = matched.union(verified(suspects.join(settled, "first", "left_anti"), earlier))
     return matched
 
 
 def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
     wanted, place = broadcast_if_few(places), F.struct(*PLACE).alias("place")
     lines = numbered_lines(join_documents(texts, wanted, "left_semi"))
-    return lines.select(place, "line").join(wanted.select(place), "place", "left_semi").distinct()
+    found = lines.select(place, "line").join(wanted.select(place), "place", "left_semi").distinct()
+    return found.withColumn("size", F.size(F.array_distinct(words_of("line"))).cast("bigint"))
 
 
 def _similar(pairs: DataFrame, wording: DataFrame, ratio: Fraction) -> DataFrame:
     ends = ("first", "match")
     for end in ends:
-        pairs = join_lookup(pairs, wording.toDF(end, f"{end}_line"), [end], "inner")
-    one, other = (words_of(f"{end}_line") for end in ends)
-    common = F.size(F.array_intersect(one, other)).cast("bigint")
-    either = F.size(F.array_union(one, other)).cast("bigint")
-    return pairs.where(common * ratio.denominator >= either * ratio.numerator)
+        pairs = join_lookup(pairs, wording.toDF(end, f"{end}_line", f"{end}_size"), [end], "inner")
+    common = F.size(F.array_intersect(*[words_of(f"{end}_line") for end in ends])).cast("bigint")
+    both = F.col("first_size") + F.col("match_size")
+    return pairs.where(common * (ratio.denominator + ratio.numerator) >= both * ratio.numerator)
 
 
 def _without_removed(docs: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Line removal against comparing every line with every earlier one."""
 
+import math
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -10,7 +12,8 @@ from orderlens.llm import line_sets, lines
 from orderlens.llm.documents import identified
 from orderlens.llm.lines import drop_repeated_lines
 from tests.llm.corpora import ODD_ROWS, altered, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
+from tests.test_scale import shuffles
 
 
 def word_set(line):
@@ -96,3 +99,34 @@ def test_a_sketch_hashes_each_word_once_and_flips_one_bit_for_it(spark):
         return ((row[half] ^ first[half]) % 2**64).bit_count()
 
     assert {(flips(row, "low_bits"), flips(row, "high_bits")) for row in longer} == {(0, 1), (1, 0)}
+
+
+def test_every_word_is_counted_without_shuffling_a_row_for_each_cell(spark):
+    cells, text = 100_003, f"{prose(1, 300)}\n\na\tb  a\r\n{prose(2, 300)}"
+    words = frame(spark, "word string", [(word,) for word in re.findall("[^ \t\r\n]+", text)])
+    seen = Counter(cell for (cell,) in words.selectExpr(f"pmod(xxhash64(word), {cells})").collect())
+    counts = line_sets.count_words(identified(documents(spark, [text])), cells)
+    assert sum(map(sum, shuffles(counts))) < 4 * cells
+    assert counts.first().counts == [int(2 * math.log2(seen[cell] + 1)) for cell in range(cells)]
+
+
+def test_a_sketch_keeps_array_functions_out_of_the_steps_that_are_not_compiled(spark):
+    texts = identified(documents(spark, ["a b a"]))
+    sketches = line_sets.sketch_lines(texts, line_sets.count_words(texts, 16), 16, Fraction(4, 5))
+    plan = sketches._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_distinct" in plan
+    assert not re.search(r"Generate .*array_distinct|aggregate\(slice", plan)
+
+
+def test_repeated_lines_and_repeated_rows_reach_the_join_as_one_set(spark, monkeypatch):
+    find, joined = lines.hopeful_entries, []
+
+    def counting(sets, ratio):
+        joined.append(sets.count())
+        return find(sets, ratio)
+
+    monkeypatch.setattr(lines, "hopeful_entries", counting)
+    docs = documents(spark, ["a b c d\nd c b a\nx y", "a b c d e e\na b c d\nz"])
+    found = drop_repeated_lines(docs.union(docs.where("doc_id = 0")), rarity_cells=16)
+    assert_same_rows(found.select("doc_id", "text"), [*[(0, "a b c d\nx y")] * 2, (1, "z")])
+    assert joined == [4]
